@@ -1,0 +1,34 @@
+"""Choose one row per key, however many rows a key has."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from nightledger.operators.lookup import shuffle_partitions, spread
+from nightledger.operators.ranking import top_rows
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str]) -> DataFrame:
+    """Each key's row with the greatest ``order``; a null there counts as the oldest."""
+    newest_first = [F.desc_nulls_last(column) for column in order]
+    return top_rows(rows, "_age", newest_first, 1, within=key).drop("_age")
+
+
+def with_first_flag(
+    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Keep every row, and flag exactly one per key: the first by ``order``.
+
+    A key's rows compete in salted heats, and only the winners of the heats meet in one task.
+    """
+
+    def leads(heat: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*key, heat).orderBy(*order)) == 1
+
+    heats = rows.withColumn("_heat", spread(rows.columns, shuffle_partitions(rows)))
+    heats = heats.withColumn(name, leads(F.col("_heat")))
+    final = F.when(~F.col(name), F.col("_heat"))
+    return heats.withColumn(name, F.col(name) & leads(final)).drop("_heat")
