@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import UNDATED_MONTH
 from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
 from nightledger.functions.parsing import valid_date
-from nightledger.operators.dedupe import latest_per_key
 from nightledger.operators.lookup import lookup
+from nightledger.operators.ranking import latest_per_key
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.star import fact_rows
-from nightledger.runtime import concurrently, materialize
+from nightledger.runtime import concurrently, stage
 from nightledger.schemas import FACT_AVAILABILITY, INPUT_TABLES, SIGHTING_ORDER
 from nightledger.sources.layout import MONTH, by_month_and_listing, with_month
 from nightledger.sources.versions import AppendedTable, PartitionedTable, StoredTable
@@ -69,12 +69,12 @@ class StoredFact:
 
     def _replace_nights(self, updates: DataFrame, cleaner: Cleaner) -> None:
         latest = latest_per_key(updates.drop("received_at"), ["listing_id", "date"], SIGHTING_ORDER)
-        offered = materialize(with_month(fact_rows(cleaner.priced(latest), *SIGHTING_ORDER)))
+        offered = stage(with_month(fact_rows(cleaner.priced(latest), *SIGHTING_ORDER)))
 
         applied = self.table.read_touched_by(offered).where(F.col("update_id").isNotNull())
         applied = applied.select(*_KEY, F.struct(*SIGHTING_ORDER).alias("applied"))
         newer = F.col("applied").isNull() | (F.struct(*SIGHTING_ORDER) > F.col("applied"))
-        changes = materialize(offered.join(applied, _KEY, "left").where(newer).drop("applied"))
+        changes = stage(offered.join(applied, _KEY, "left").where(newer).drop("applied"))
         if changes.isEmpty():
             return
         kept = lookup(self.table.read_touched_by(changes), changes.select(*_KEY), _KEY, "left_anti")
@@ -82,7 +82,7 @@ class StoredFact:
 
     def _set_aside(self, updates: DataFrame) -> None:
         distinct = updates.dropDuplicates(["update_id"])
-        unseen = materialize(distinct.join(self.set_aside.read(), "update_id", "left_anti"))
+        unseen = stage(distinct.join(self.set_aside.read(), "update_id", "left_anti"))
         if not unseen.isEmpty():
             self.set_aside.write(unseen)
 

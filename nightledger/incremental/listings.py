@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import PRICE
 from nightledger.functions.parsing import readable_amount
-from nightledger.operators.dedupe import latest_per_key
-from nightledger.operators.ranking import with_dense_key
+from nightledger.operators.ranking import latest_per_key, with_dense_key
 from nightledger.operators.sorted_rows import SortedRows
 from nightledger.plans.cleaning import label
 from nightledger.plans.star import LOCATION_COLUMNS, LOCATION_ORDER

@@ -8,8 +8,8 @@ FROM (SELECT coalesce(neighbourhood_cleansed, 'Unknown') AS neighbourhood,
              coalesce(neighbourhood_group_cleansed, 'Unknown') AS area,
              coalesce(city, 'Port Averil') AS city, coalesce(state, 'WA') AS state,
              coalesce(zipcode, 'Unknown') AS zipcode, coalesce(country, 'United States') AS country,
-             coalesce(nullif(u.latitude, 'NaN'::DOUBLE), m.latitude) AS latitude,
-             coalesce(nullif(u.longitude, 'NaN'::DOUBLE), m.longitude) AS longitude
+             if(NOT isnan(u.latitude), u.latitude, m.latitude) AS latitude,
+             if(NOT isnan(u.longitude), u.longitude, m.longitude) AS longitude
       FROM listing_updates u LEFT JOIN listing_medians m ON true
       EXCEPT
       SELECT * EXCLUDE (location_id) FROM build_dim_location)

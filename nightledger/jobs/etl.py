@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedupe import latest_per_key
+from nightledger.operators.ranking import latest_per_key
 from nightledger.plans.cleaning import Cleaner, Home
 from nightledger.plans.star import build_tables
 from nightledger.quality.constraints import Tables
 from nightledger.quality.report import REPORT_COLUMNS, QualityWatch
-from nightledger.runtime import concurrently, materialize
+from nightledger.runtime import concurrently, stage
 from nightledger.schemas import MARKET_TABLES, ddl
 from nightledger.sources.processed_csv import write_processed
 from nightledger.sources.raw_csv import read_deliveries
@@ -34,7 +34,7 @@ def tables_from_deliveries(files: DataFrame) -> dict[str, DataFrame]:
         if kind == "listings":
             known = records.where(F.col("id").isNotNull())
             records = latest_per_key(known, ["id"], ["file_id", "position"])
-        return materialize(records.select(*MARKET_TABLES[kind]))
+        return stage(records.select(*MARKET_TABLES[kind]))
 
     tables = concurrently(files.sparkSession, [partial(parsed, kind) for kind in MARKET_TABLES])
     return dict(zip(MARKET_TABLES, tables))

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.jobs import etl, load, publish
+from nightledger.jobs import etl, load
+from nightledger.jobs.publish import publish_tables
 from nightledger.jobs.refresh import refresh_dashboards
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket, WarehouseMarket
-from nightledger.plans.star import build_tables
+from nightledger.plans.star import build_dimensions, build_tables
 from nightledger.quality.constraints import with_declared_types
 from nightledger.quality.report import load_checks
 from nightledger.reports.dashboards import market_report
@@ -64,7 +66,7 @@ def processed_csv_round_trip(
 ) -> DataFrame:
     """Export the listing dimension, and read back the records that fit the warehouse's types."""
     processed_dir = output_dir or new_run_folder(spark, "processed")
-    listings = build_tables(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
+    listings = build_dimensions(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
     with Versions(spark, processed_dir).writing() as folder:
         write_processed(listings, DIM_LISTING, folder)
     records = read_processed(spark, processed_dir, [DIM_LISTING])[DIM_LISTING]
@@ -76,7 +78,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the tables and load them in order, up to the first that breaks a constraint."""
     processed_dir, warehouse = _destinations(spark, output_dir)
     etl_full_rebuild(spark, data_dir, processed_dir)
-    return load.load_strictly(processed_dir, warehouse)
+    return load.load_strictly(read_processed(spark, processed_dir), warehouse)
 
 
 def warehouse_load_quarantine(
@@ -85,7 +87,7 @@ def warehouse_load_quarantine(
     """Export the tables, load the valid records and count every record by its outcome."""
     processed_dir, warehouse = _destinations(spark, output_dir)
     etl_full_rebuild(spark, data_dir, processed_dir)
-    load.load_with_quarantine(processed_dir, warehouse)
+    load.load_with_quarantine(read_processed(spark, processed_dir), warehouse)
     return load.load_outcomes(warehouse)
 
 
@@ -102,7 +104,7 @@ def csv_to_market_report(
     """The whole flow: delivered CSV files, processed tables, warehouse, monthly market report."""
     processed_dir, warehouse = _destinations(spark, output_dir)
     etl_csv_to_processed(spark, data_dir, processed_dir)
-    load.load_with_quarantine(processed_dir, warehouse)
+    load.load_with_quarantine(read_processed(spark, processed_dir), warehouse)
     return market_report(WarehouseMarket(warehouse.tables()))
 
 
@@ -114,11 +116,14 @@ def database_bulk_load(
     Without connection ``settings`` this is a trial run against a database inside the job's own
     process, which only a local session can use.
     """
-    raw = TableFolder(spark, data_dir)
-    if settings is not None:
-        return publish.publish_market(raw, Database(spark, DatabaseSettings.from_mapping(settings)))
-    with in_process_database(spark) as database:
-        return publish.publish_market(raw, database)
+    if settings is None:
+        target = in_process_database(spark)
+    else:
+        target = nullcontext(Database(spark, DatabaseSettings.from_mapping(settings)))
+    with target as database:
+        _, warehouse = _destinations(spark, None)
+        load.load_with_quarantine(build_tables(Cleaner(TableFolder(spark, data_dir))), warehouse)
+        return publish_tables(warehouse.tables(), database)
 
 
 def dashboard_refresh(

@@ -11,7 +11,7 @@ from nightledger.functions.availability import is_booked
 from nightledger.plans.cleaning import dated
 from nightledger.plans.market import Market
 from nightledger.plans.measures import evaluate
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 from nightledger.schemas import AREA_GROUP
 
 HORIZON_DAYS = 28
@@ -27,7 +27,7 @@ def predict_night_bookings(listings: DataFrame, calendar: DataFrame) -> DataFram
     to eight weeks before the end, and the four weeks that followed. It is then given the history
     up to four weeks before the end, so no tested night has any part in its own prediction.
     """
-    nights = materialize(
+    nights = stage(
         dated(calendar.dropna(subset="listing_id"))
         .groupBy("listing_id", "date")
         .agg(F.max(is_booked().cast("smallint")).alias("booked_flag"))
@@ -36,7 +36,7 @@ def predict_night_bookings(listings: DataFrame, calendar: DataFrame) -> DataFram
     last_date = nights.agg(F.max("date")).first()[0]
     nights = nights.withColumn("age", F.datediff(F.lit(last_date).cast("date"), "date"))
 
-    examples = materialize(_with_history(nights, 2 * HORIZON_DAYS).select("booked_flag", "inputs"))
+    examples = stage(_with_history(nights, 2 * HORIZON_DAYS).select("booked_flag", "inputs"))
     size, booked = examples.agg(F.count("*"), F.count_if(F.col("booked_flag") == 1)).first()
     tested = _with_history(nights, HORIZON_DAYS)
     if 0 < booked < size:
@@ -86,7 +86,7 @@ def forecast_booking_rates(market: Market) -> DataFrame:
     The forecast starts at the area's last known rate and settles on the mean of its last 28.
     Each window holds one row per day of one area.
     """
-    daily = materialize(evaluate(market, ["nights", "booking_rate"], [AREA_GROUP, "date"]))
+    daily = stage(evaluate(market, ["nights", "booking_rate"], [AREA_GROUP, "date"]))
     tested = F.datediff(daily.agg(F.max("date")).scalar(), "date") < HORIZON_DAYS
 
     recency = F.row_number().over(Window.partitionBy(AREA_GROUP).orderBy(F.desc("date")))

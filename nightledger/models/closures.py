@@ -16,7 +16,7 @@ from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
 from nightledger.plans.cleaning import Cleaner, dated
 from nightledger.plans.star import listing_attributes
 from nightledger.reports.demand import availability_changes
-from nightledger.runtime import materialize, union_all
+from nightledger.runtime import stage, union_all
 
 # The assumed chance that a run of up to so many nights is guests rather than a closure.
 STAY_CHANCE_BY_LENGTH = {14: 0.95, 30: 0.7, 60: 0.3}
@@ -32,7 +32,7 @@ def correct_for_closures(cleaner: Cleaner, updates: DataFrame) -> DataFrame:
 
     The corrected figures weigh every unavailable night by the chance that its run is a stay.
     """
-    runs = with_stay_chance(materialize(calendar_runs(cleaner, updates)))
+    runs = with_stay_chance(stage(calendar_runs(cleaner, updates)))
     nights, unavailable = F.sum("nights"), F.sum("unavailable_nights")
     likely = F.sum(F.col("unavailable_nights") * F.col("stay_chance"))
     likely_revenue = (F.col("revenue") * F.col("stay_chance")).cast(TOTAL)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.parsing import known_number, readable_amount
 from nightledger.operators.lookup import lookup
 from nightledger.plans.cleaning import label
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 from nightledger.schemas import AREA_GROUP, NEIGHBOURHOOD
 
 HOLD_OUT_EVERY = 5
@@ -84,7 +84,7 @@ def _regressed(rows: DataFrame, training_rows: int) -> DataFrame:
         regParam=_RIDGE_LISTINGS / training_rows,
     )
     scored = learner.fit(vectors.dropna(subset="target")).transform(vectors)
-    return materialize(scored.select("listing_id", "split", "price", "target", "prediction", *_PLACES))
+    return stage(scored.select("listing_id", "split", "price", "target", "prediction", *_PLACES))
 
 
 def _with_place_effects(rows: DataFrame) -> DataFrame:

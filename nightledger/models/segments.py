@@ -53,7 +53,7 @@ def segment_listings(
 def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Sorted centres. Where k-means leaves a segment empty, the remotest point starts one."""
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(vectors)
     found = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [centre.tolist() for centre, size in found if size]
     while len(centres) < segments:

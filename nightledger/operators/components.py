@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.lookup import lookup
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 
 
 def connected_components(edges: DataFrame, block_of: Callable[[Column], Column]) -> DataFrame:
@@ -23,17 +23,17 @@ def connected_components(edges: DataFrame, block_of: Callable[[Column], Column])
     ``block_of`` puts nodes into blocks with a bounded number of edges. The components inside each
     block are found in one step, which leaves only the edges between blocks for the passes.
     """
-    edges = materialize(edges)
-    merges = [materialize(_components_inside_blocks(edges, block_of))]
+    edges = stage(edges)
+    merges = [stage(_components_inside_blocks(edges, block_of))]
     edges = edges.where(block_of(F.col("a")) != block_of(F.col("b")))
-    while not (edges := materialize(_contracted(edges, merges[-1]))).isEmpty():
-        merges.append(materialize(_nearest_leaders(edges, seed=len(merges))))
+    while not (edges := stage(_contracted(edges, merges[-1]))).isEmpty():
+        merges.append(stage(_nearest_leaders(edges, seed=len(merges))))
 
     labels = merges.pop()
     while merges:
         earlier = merges.pop()
         merged_later = labels.join(earlier, "node", "left_anti")
-        labels = materialize(_relabelled(earlier, "component", labels).unionByName(merged_later))
+        labels = stage(_relabelled(earlier, "component", labels).unionByName(merged_later))
     return labels
 
 

@@ -14,27 +14,32 @@ _PIECES_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table within the session's
     broadcast threshold is left for Spark to broadcast, so ``rows`` are not shuffled at all.
     Beyond it, each hot key (null included) is cut into pieces in proportion to its rows, and
-    only that key's table rows are repeated, once per piece.
+    only that key's table rows are repeated, once per piece. Hot keys are sought in ``like``, if
+    that cheaper frame has much the same keys as ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    hot_keys = F.broadcast(_hot_keys(rows if like is None else like, keys))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = with_salt(rows, spread(rows.columns, pieces))
+    salted = with_salt(rows, _spread(rows.columns, pieces))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -46,16 +51,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(plan.optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def spread(columns: Sequence[str], pieces: Column | int) -> Column:
+def _spread(columns: Sequence[str], pieces: Column) -> Column:
     """A salt below ``pieces`` that separates even exact copies from different partitions.
 
     It ignores the order of rows, so a task that is run again sends each row to the same place.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(pieces)).cast("int")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.hash(*columns) % pieces + F.spark_partition_id(), pieces)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,7 +65,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     The shares add up to one, so there are fewer such keys than pieces in the whole shuffle. They
     are estimated from a sample, which decides where rows are joined but never whether.
     """
-    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_PARTITION * partitions
     probe = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.geo import AXES, chord_length
 from nightledger.operators.lookup import lookup
-from nightledger.runtime import materialize, union_all
+from nightledger.runtime import stage, union_all
 
 CROWD = 64
 
@@ -62,7 +62,7 @@ def within_reach(
 
     while True:
         targets = placed(targets, "", level)
-        crowds = materialize(_crowded_cells(targets, keys, summaries, crowd))
+        crowds = stage(_crowded_cells(targets, keys, summaries, crowd))
         any_crowd = not crowds.isEmpty()
         sparse = lookup(targets, crowds.select(*keys), keys, "left_anti") if any_crowd else targets
         boxes = placed(crowds.unionByName(_point_boxes(sparse, keys, summaries)), "low_", level - 1)
@@ -74,9 +74,9 @@ def within_reach(
         partly = partly.where((_nearest() <= reach) & (_farthest() > reach))
         if still_open:
             partly = still_open(partly, reached[-1])
-        probes = materialize(placed(partly, "low_", level).select(*points.columns, *_CELL))
+        probes = stage(placed(partly, "low_", level).select(*points.columns, *_CELL))
         targets = lookup(targets, probes.select(*keys).distinct(), keys, "left_semi")
-        targets = materialize(targets)
+        targets = stage(targets)
         level += 1
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import ratio
 from nightledger.operators.lookup import lookup
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 
 
 def with_share(rows: DataFrame, name: str, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's part in its group's sum of ``value``; null where that sum is 0."""
-    rows = materialize(rows)
+    rows = stage(rows)
     totals = rows.groupBy(*within).agg(F.sum(value).alias("_total"))
     totalled = lookup(rows, totals, within) if within else rows.withColumn("_total", totals.scalar())
     return totalled.select(*rows.columns, ratio(F.col(value), F.col("_total")).alias(name))

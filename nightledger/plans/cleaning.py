@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,7 @@ class Cleaner:
         self.raw = raw
         self._text_defaults = {**TEXT_DEFAULTS, **asdict(home)}
         self._medians: dict[str, float | Decimal | None] = {}
+        self._price_lock, self._attribute_lock = Lock(), Lock()
 
     def listings(self, *columns: str) -> DataFrame:
         """The cleaned listings: the named columns, or all of them."""
@@ -69,7 +71,7 @@ class Cleaner:
 
     def fill(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Clean ``columns`` of any listing records with this market's defaults and medians."""
-        self.medians(name for name in columns if name in FILLED_WITH_MEDIAN)
+        self.attribute_medians(name for name in columns if name in FILLED_WITH_MEDIAN)
         return records.select(*(self._filled(name).alias(name) for name in columns))
 
     def calendar(self) -> DataFrame:
@@ -88,15 +90,13 @@ class Cleaner:
 
     def median_price(self) -> Column:
         """The median over all calendar rows that have their own or their listing's price."""
-        return F.lit(self.medians([NIGHT_PRICE])[NIGHT_PRICE]).cast(PRICE)
+        with self._price_lock:
+            return F.lit(self._remembered([NIGHT_PRICE])[NIGHT_PRICE]).cast(PRICE)
 
-    def medians(self, series: Iterable[str]) -> dict[str, float | Decimal | None]:
-        """The exact medians of some ``MEDIAN_SERIES``; None where no value is known."""
-        series = list(series)
-        unknown = [name for name in series if name not in self._medians]
-        if unknown:
-            self._medians.update(exact_medians(self.median_inputs(unknown), unknown))
-        return {name: self._medians[name] for name in series}
+    def attribute_medians(self, names: Iterable[str]) -> dict[str, float | None]:
+        """The exact medians of listing columns, taken together; None where no value is known."""
+        with self._attribute_lock:
+            return self._remembered(list(names))
 
     def median_inputs(self, series: Sequence[str]) -> DataFrame:
         """What the medians are taken over: ``series``, ``value`` (null if missing), ``weight``."""
@@ -107,6 +107,11 @@ class Cleaner:
             parts.append(stacked.withColumn("weight", F.lit(1).cast("bigint")))
         return union_all(parts)
 
+    def _remembered(self, series: list[str]) -> dict:
+        if unknown := [name for name in series if name not in self._medians]:
+            self._medians.update(exact_medians(self.median_inputs(unknown), unknown))
+        return {name: self._medians[name] for name in series}
+
     def _night_price_counts(self) -> DataFrame:
         """Count nights by their price in cents or, if they have none, by the listing to ask.
 
@@ -186,7 +191,7 @@ def with_night_prices(nights: DataFrame, listings: DataFrame, fallback: Column)
     if fits_broadcast(prices):
         joined = parsed.join(prices, "listing_id", "left")
     else:
-        asking = lookup(parsed.where(F.col("price").isNull()), prices, "listing_id")
+        asking = lookup(parsed.where(F.col("price").isNull()), prices, "listing_id", like=nights)
         joined = union_all([asking, with_own_price(nights)])
     filled = {"price_source": first_known, "price": F.coalesce(*sources.values())}
     return joined.withColumns(filled).drop("listing_price")

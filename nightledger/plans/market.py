@@ -22,7 +22,7 @@ from nightledger.functions.parsing import readable_amount, valid_date
 from nightledger.operators.lookup import fits_broadcast, lookup
 from nightledger.plans.cleaning import Cleaner, Home, dated, listing_prices
 from nightledger.plans.star import LOCATION_COLUMNS, calendar_dates, listing_attributes
-from nightledger.runtime import concurrently, materialize
+from nightledger.runtime import concurrently, stage
 from nightledger.schemas import DIM_DATE, DIM_LISTING, FACT_AVAILABILITY, Table
 from nightledger.sources.layout import MONTH
 from nightledger.sources.tables import TableFolder
@@ -255,9 +255,9 @@ class MarketSnapshot(Market):
         self._by_listing, self._by_date, self._listings = concurrently(
             spark,
             [
-                lambda: materialize(market.keeping_unmatched().night_totals(["listing_id"])),
-                lambda: materialize(market.night_totals(["date"])),
-                lambda: materialize(market.listings(*LISTING_ATTRIBUTES)),
+                lambda: stage(market.keeping_unmatched().night_totals(["listing_id"])),
+                lambda: stage(market.night_totals(["date"])),
+                lambda: stage(market.listings(*LISTING_ATTRIBUTES)),
             ],
         )
 

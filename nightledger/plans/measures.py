@@ -117,6 +117,7 @@ def evaluate(
         return add_up(parts, of_nights + of_listings, by, levels).select(*shown, *formulas(measures))
 
     nights = add_up(_night_totals(market, of_nights, by), ["nights", *of_nights], by, levels)
+    nights = nights.where("nights > 0")
     listings = listing_totals(market, of_listings, listing_keys)
     if not listing_keys:
         overall = listings.select(F.struct(*of_listings)).scalar()
@@ -176,7 +177,12 @@ def add_up(
     summed = parts.groupBy(*by).agg(*sums)
     if not levels:
         return summed
-    return summed.groupingSets(levels, *by).agg(F.grouping_id().cast("int").alias("level"), *sums)
+    # A blank row makes Spark yield the grand total even of nothing, as standard SQL does.
+    blank = parts.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("blank"))
+    levelled = union_all([summed, blank]).groupingSets(levels, *by).agg(
+        F.grouping_id().cast("int").alias("level"), *sums, (F.count("*") > F.count("blank")).alias("real")
+    )
+    return levelled.where(F.col("real") | (F.col("level") == 2 ** len(by) - 1)).drop("real")
 
 
 def _night_totals(market: Market, totals: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -2,9 +2,9 @@
 SELECT column_name, count(value) AS known_values, count(id) - count(value) AS missing_values,
        median(value) AS median_value
 FROM (SELECT column_name, id,
-             nullif(CASE column_name WHEN 'bathrooms' THEN bathrooms WHEN 'bedrooms' THEN bedrooms
-                         WHEN 'beds' THEN beds WHEN 'latitude' THEN latitude ELSE longitude END,
-                    'NaN'::DOUBLE) AS value
+             CASE column_name WHEN 'bathrooms' THEN bathrooms WHEN 'bedrooms' THEN bedrooms
+                  WHEN 'beds' THEN beds WHEN 'latitude' THEN latitude ELSE longitude END AS given,
+             if(isnan(given), NULL, given) AS value
       FROM unnest(['bathrooms', 'bedrooms', 'beds', 'latitude', 'longitude']) names(column_name)
       LEFT JOIN listings ON true)
 GROUP BY column_name

@@ -3,13 +3,14 @@
     dim_date <- fact_availability -> dim_listing -> dim_location
                                                  -> dim_room_type
 
-The builders keep every row, sound or not; judging rows is the business of the load. Room type
+The builders keep every row, sound or not; refusing rows is the business of the load. Room type
 and location keys are positions in sort order, so the tables are always rebuilt together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,8 +106,9 @@ def listing_dimension(
     # Structs are equal if their nulls are, so listings without coordinates find their location.
     location = F.struct(*LOCATION_COLUMNS).alias("location")
     listings = listings.select(*attributes, "room_type", location)
-    listings = lookup(listings, locations.select(location, "location_id"), "location")
-    return lookup(listings, room_types, "room_type").select(*columns)
+    keys = cleaner.listings("room_type", *LOCATION_COLUMNS).select("room_type", location)
+    listings = lookup(listings, locations.select(location, "location_id"), "location", like=keys)
+    return lookup(listings, room_types, "room_type", like=keys).select(*columns)
 
 
 def fact_rows(nights: DataFrame, *kept: str) -> DataFrame:
@@ -133,31 +135,33 @@ def availability_fact(cleaner: Cleaner) -> DataFrame:
     return fact_rows(cleaner.priced(cleaner.raw["calendar"]))
 
 
-def build_tables(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, DataFrame]:
-    """All five tables, in load order.
-
-    ``keys_only`` leaves prices and attributes out of the fact and the listing dimension, which
-    saves a pass over the calendar when only keys are to be checked.
-    """
+def build_dimensions(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, DataFrame]:
+    """The four dimensions, in load order."""
 
     def locations_after_medians() -> DataFrame:
-        cleaner.medians(() if keys_only else FILLED_WITH_MEDIAN)
+        cleaner.attribute_medians(() if keys_only else FILLED_WITH_MEDIAN)
         return location_dimension(cleaner)
 
     calendar = cleaner.raw["calendar"]
-    fact, room_types, locations = concurrently(
-        calendar.sparkSession,
-        [
-            lambda: fact_keys(calendar) if keys_only else availability_fact(cleaner),
-            lambda: room_type_dimension(cleaner),
-            locations_after_medians,
-        ],
-    )
+    steps = [partial(room_type_dimension, cleaner), locations_after_medians]
+    if not keys_only:
+        steps.append(cleaner.median_price)
+    room_types, locations, *_ = concurrently(calendar.sparkSession, steps)
     columns = [*DIM_LISTING.key, *DIM_LISTING.parents] if keys_only else DIM_LISTING.columns
     return {
         DIM_DATE: date_dimension(calendar),
         DIM_ROOM_TYPE: room_types,
         DIM_LOCATION: locations,
         DIM_LISTING: listing_dimension(cleaner, room_types, locations, columns),
-        FACT_AVAILABILITY: fact,
     }
+
+
+def build_tables(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, DataFrame]:
+    """All five tables, in load order.
+
+    ``keys_only`` leaves prices and attributes out of the fact and the listing dimension, which
+    saves a pass over the calendar when only keys are to be checked.
+    """
+    dimensions = build_dimensions(cleaner, keys_only)
+    fact = fact_keys(cleaner.raw["calendar"]) if keys_only else availability_fact(cleaner)
+    return {**dimensions, FACT_AVAILABILITY: fact}

@@ -3,81 +3,95 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedupe import with_first_flag
-from nightledger.operators.lookup import lookup
 from nightledger.runtime import union_all
-from nightledger.schemas import FACT_AVAILABILITY, Field, Table
-
-LOADED = "loaded"
+from nightledger.schemas import FACT_AVAILABILITY, LOADED, Field, Table
+from nightledger.sources.layout import MONTH, with_month
 
 Tables = Mapping[Table, DataFrame]
 
 
-def misfit(column: Field) -> Column:
-    """Whether a value, or its text, is beyond the column's length, range or precision."""
-    value = F.col(column.name)
-    if column.max_length:
-        return value.isNotNull() & (F.length(value) > column.max_length)
-    return value.isNotNull() & value.try_cast(column.spark_type).isNull()
+def with_declared_types(records: DataFrame, table: Table) -> DataFrame:
+    """Cast records to the table's types. ``misfit_values`` holds, as JSON, what didn't fit.
+
+    Empty text becomes null, as it does on its way through a processed file.
+    """
+
+    def cast(column: Field) -> str:
+        if column.spark_type == "STRING":
+            return f"nullif({column.name}, '') AS {column.name}"
+        return f"try_cast({column.name} AS {column.spark_type}) AS {column.name}"
 
+    def misfit(column: Field) -> str:
+        if column.spark_type != "STRING":
+            return f"({column.name} IS NULL AND given.{column.name} IS NOT NULL)"
+        return f"length({column.name}) > {column.max_length}" if column.max_length else "false"
 
-def with_declared_types(records: DataFrame, table: Table) -> DataFrame:
-    """Cast records to the table's types. ``misfit_values`` holds, as JSON, what didn't fit."""
-    misfits = {column.name: misfit(column) for column in table.fields}
-    culprits = F.struct(*(F.when(bad, F.col(name)).alias(name) for name, bad in misfits.items()))
-    return records.select(
-        *(F.col(name).try_cast(kind).alias(name) for name, kind in table.spark_types.items()),
-        F.when(_any(misfits.values()), F.to_json(culprits)).alias("misfit_values"),
+    culprits = ", ".join(f"IF({misfit(f)}, given.{f.name}, NULL) {f.name}" for f in table.fields)
+    any_misfit = " OR ".join(map(misfit, table.fields))
+    return records.selectExpr("struct(*) AS given", *map(cast, table.fields)).selectExpr(
+        *table.columns, f"IF({any_misfit}, to_json(struct({culprits})), NULL) AS misfit_values"
     )
 
 
-def with_row_outcome(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Give each row of ``with_declared_types`` the first ``outcome`` that it earns by itself.
+def classify(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Each distinct row of ``with_declared_types`` with its ``outcome`` and number of ``copies``.
 
-    The outcomes are ``bad_type``, ``null_value``, ``bad_flags``, ``no_parent`` and ``loaded``.
-    A parent must hold each of its keys once.
+    A record gets the first outcome that applies: ``bad_type``, ``null_value``, ``bad_flags``,
+    ``no_parent``, ``repeated_key`` or ``loaded``. Of a night's sound records, a booked one is
+    loaded before an open one, and then the cheapest. A parent must hold each key once.
+
+    Copies are counted before anything is shuffled, which leaves even the busiest night with one
+    row per flag and price. The fact comes out in ranges of month and listing, ready to be stored.
     """
+    apart = F.when(F.col("outcome").isNotNull(), F.xxhash64(*rows.columns))
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    rows = rows.withColumn("outcome", _own_flaw(table))
     for key, parent in table.parents.items():
-        rows = lookup(rows, parents[parent].select(key, F.lit(True).alias(f"{key}_found")), key)
-    outcome = (
-        F.when(F.col("misfit_values").isNotNull(), "bad_type")
-        .when(_any(F.col(name).isNull() for name in table.required), "null_value")
-        .when(breaks_checks(table), "bad_flags")
-        .when(_any(F.col(f"{key}_found").isNull() for key in table.parents), "no_parent")
-        .otherwise(LOADED)
-    )
-    return rows.select(*table.columns, outcome.alias("outcome"), "misfit_values")
-
+        orphaned = F.coalesce("outcome", F.when(F.col("found").isNull(), "no_parent"))
+        rows = _with_found(rows, parents[parent], key).withColumn("outcome", orphaned).drop("found")
 
-def with_outcome(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Like ``with_row_outcome``, but of sound records with one key all but one are ``repeated_key``.
+    rivals = [*table.key, "apart"]
+    preference = [F.asc(name) for name in table.columns if name not in table.key]
+    rows = rows.withColumn("apart", apart)
+    if table is FACT_AVAILABILITY:
+        rivals, preference = [MONTH, *rivals], [F.desc("booked_flag"), F.asc("price")]
+        rows = with_month(rows).repartitionByRange(*rivals)
+    first = F.row_number().over(Window.partitionBy(*rivals).orderBy(*preference)) == 1
+    rows = rows.withColumn("kept", (first & F.col("outcome").isNull()).cast("bigint"))
 
-    The night that stays is a booked one before an open one, and then the cheapest.
-    """
-    preferred = [F.desc("booked_flag"), F.asc("price")] if table is FACT_AVAILABILITY else []
-    order = [*preferred, *(F.asc(name) for name in table.columns if name not in table.key)]
-    judged = with_row_outcome(rows, table, parents)
-    ranked = with_first_flag(judged, "first", [*table.key, "outcome"], order)
-    repeated = (F.col("outcome") == LOADED) & ~F.col("first")
-    outcome = F.when(repeated, "repeated_key").otherwise(F.col("outcome"))
-    return ranked.withColumn("outcome", outcome).drop("first")
+    record = [name for name in rows.columns if name not in ("copies", "outcome", "apart", "kept")]
+    fates = f"'{LOADED}', kept, coalesce(outcome, 'repeated_key'), copies - kept"
+    return rows.selectExpr(*record, f"stack(2, {fates}) AS (outcome, copies)").where("copies > 0")
 
 
 def count_bad_records(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """One row: ``file_rows``, and the ``bad_rows`` among them, with every copy of a repeated key."""
-    per_key = (
-        with_row_outcome(rows, table, parents)
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("copies"), F.count_if(F.col("outcome") != LOADED).alias("bad"))
+    """One row: ``file_rows``, and the ``bad_rows`` among them, counting all of a repeated key.
+
+    Counts are added up again after each foreign key, so the fact meets the listings with one row
+    per listing.
+    """
+    to_check = list(table.parents)
+    sound = (F.count("*") == 1) & (F.count(_own_flaw(table)) == 0)
+    counts = rows.groupBy(*table.key).agg(
+        F.count("*").alias("records"),
+        sound.cast("bigint").alias("sound"),
+        *(F.max(key).alias(key) for key in to_check if key not in table.key),
     )
-    bad = F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.col("bad"))
-    return per_key.agg(_total(F.col("copies")).alias("file_rows"), _total(bad).alias("bad_rows"))
+    while to_check:
+        key = to_check.pop()
+        counts = _with_found(counts, parents[table.parents[key]], key).groupBy(*to_check).agg(
+            F.sum("records").alias("records"),
+            _total(F.when(F.col("found"), F.col("sound"))).alias("sound"),
+        )
+    records, sound = _total(F.col("records")), _total(F.col("sound"))
+    return counts.agg(records.alias("file_rows"), (records - sound).alias("bad_rows"))
 
 
 def breaks_checks(table: Table) -> Column:
@@ -112,10 +126,9 @@ def foreign_key_report(tables: Tables) -> DataFrame:
 
     def checked(child: Table, key: str, parent: Table) -> DataFrame:
         uses = tables[child].groupBy(key).count()
-        known = tables[parent].groupBy(key).agg(F.lit(True).alias("found"))
         filled = F.col(key).isNotNull()
         orphan = filled & F.col("found").isNull()
-        return uses.join(known, key, "left").agg(
+        return _with_found(uses, tables[parent].select(key).distinct(), key).agg(
             F.lit(child.name).alias("child_table"),
             F.lit(key).alias("column_name"),
             F.lit(parent.name).alias("parent_table"),
@@ -150,16 +163,30 @@ def misfit_report(dimensions: Tables) -> DataFrame:
     """One row per built value that is too large for its warehouse column."""
 
     def checked(table: Table, rows: DataFrame) -> DataFrame:
-        names = F.array(*(F.when(misfit(f), f.name) for f in narrowed_fields(table)))
-        return rows.select(
+        (key,) = (column for column in table.fields if column.name in table.key)
+        at_risk = replace(table, fields=(key, *narrowed_fields(table)))
+        return with_declared_types(rows, at_risk).select(
             F.lit(table.name).alias("table_name"),
-            F.col(*table.key).cast("bigint").alias("row_key"),
-            F.explode(names).alias("column_name"),
-        ).where(F.col("column_name").isNotNull())
+            F.col(key.name).cast("bigint").alias("row_key"),
+            F.explode(F.json_object_keys("misfit_values")).alias("column_name"),
+        )
 
     return union_all(checked(*item) for item in dimensions.items())
 
 
+def _own_flaw(table: Table) -> Column:
+    """The first rule that a row breaks all by itself; null if there is none."""
+    return (
+        F.when(F.col("misfit_values").isNotNull(), "bad_type")
+        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in table.required)), "null_value")
+        .when(breaks_checks(table), "bad_flags")
+    )
+
+
+def _with_found(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    return rows.join(parent.select(key, F.lit(True).alias("found")), key, "left")
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 

@@ -47,7 +47,7 @@ def check_flag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension values that exceed the length, range or precision of their column."""
     cleaner = Cleaner(TableFolder(spark, data_dir))
-    cleaner.medians(FILLED_WITH_MEDIAN)
+    cleaner.attribute_medians(FILLED_WITH_MEDIAN)
     room_types, locations = concurrently(
         spark, [lambda: star.room_type_dimension(cleaner), lambda: star.location_dimension(cleaner)]
     )

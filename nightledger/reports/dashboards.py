@@ -5,7 +5,9 @@ Each takes a ``Market``, so it runs on raw tables or on the warehouse, sliced or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import MONTH_NAMES
@@ -192,7 +194,7 @@ def top_listings_per_area(market: Market, count: int = 10) -> DataFrame:
     return top.select(AREA_GROUP, "revenue_rank", "listing_id", "estimated_revenue", "revenue_share")
 
 
-def _by_revenue():
+def _by_revenue() -> list[Column]:
     return [F.desc("estimated_revenue"), F.asc("listing_id")]
 
 
@@ -205,7 +207,7 @@ def top_areas(market: Market) -> DataFrame:
     }
     areas = evaluate(market, list(ranks.values()), [AREA_GROUP, NEIGHBOURHOOD])
 
-    def entry(rank: str, measure: str):
+    def entry(rank: str, measure: str) -> Column:
         # One sort serves all three ranks: the double orders means, the decimal exact totals.
         value = -F.col(measure)
         score = F.struct(value.cast("double").alias("near"), value.cast(TOTAL).alias("exact"))
@@ -230,3 +232,31 @@ def property_profile(market: Market) -> DataFrame:
     sums = [column for column in totals.columns if column not in attributes]
     keys = ["attribute", "attribute_value"]
     return summarise(totals.unpivot(sums, attributes, *keys), PROFILE_MEASURES, keys)
+
+
+DATASETS: dict[str, Callable[[Market], DataFrame]] = {
+    dataset.__name__: dataset
+    for dataset in (
+        overview_kpis,
+        market_report,
+        measure_cube,
+        daily_trend,
+        period_trend,
+        month_name_summary,
+        revenue_by_weekday,
+        booking_rate_heatmap,
+        booked_nights_heatmap,
+        listings_by_room_type,
+        room_type_summary,
+        price_vs_review_score,
+        area_summary,
+        area_matrix,
+        listing_map,
+        top_neighbourhoods_by_price,
+        top_listings_by_revenue,
+        top_listings_per_area,
+        top_areas,
+        host_profile,
+        property_profile,
+    )
+}

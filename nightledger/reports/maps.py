@@ -16,7 +16,7 @@ from nightledger.plans.cleaning import label, with_own_price
 from nightledger.plans.market import Market
 from nightledger.plans.measures import summarise
 from nightledger.reports.dashboards import AREA_MEASURES, map_totals
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 
 _BITS_PER_AXIS = 21
 _BLOCK_BITS_PER_AXIS = 8
@@ -44,7 +44,7 @@ def nearby_prices(listings: DataFrame, metres: float = 250, crowd: int = CROWD)
         F.col("id").alias("listing_id"), "price", label("room_type"), *position_in_space()
     )
     # Sines may differ in the last bit between executors, and positions are join keys.
-    placed = materialize(placed.withColumn("cents", to_cents(F.col("price")).cast("double")))
+    placed = stage(placed.withColumn("cents", to_cents(F.col("price")).cast("double")))
     spots = placed.groupBy(*spot).agg(F.count("*").alias("homes"), F.sum("cents").alias("cents"))
     summaries = {"homes": F.sum, "cents": F.sum}
     around = (
@@ -74,7 +74,7 @@ def clusters(listings: DataFrame, metres: float = 100, crowd: int = CROWD) -> Da
     if EARTH_RADIUS_METRES / side >= 2 ** (_BITS_PER_AXIS - 1):
         raise ValueError(f"steps of {metres} metres are too short for the grid; use 13 or more")
     placed = listings.where(on_the_globe()).select("id", *position_in_space())
-    placed = materialize(placed.withColumn("node", _cell_number(side)))
+    placed = stage(placed.withColumn("node", _cell_number(side)))
 
     def links(reached: DataFrame) -> DataFrame:
         ends = ("node", "near_node")
@@ -91,7 +91,7 @@ def clusters(listings: DataFrame, metres: float = 100, crowd: int = CROWD) -> Da
 
     cells = placed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("homes"))
     cells = cells.join(components, "node", "left")
-    cells = materialize(cells.withColumn("component", F.coalesce("component", "node")))
+    cells = stage(cells.withColumn("component", F.coalesce("component", "node")))
     totals = cells.groupBy("component").agg(
         F.min("id").alias("cluster_id"), F.sum("homes").alias("cluster_size")
     )

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.sources.files import Location
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a join's small side turns out to fit, hash it instead of sorting the nights.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A calendar row takes about four bytes of Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -70,6 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that is removed when the application ends.
+
+    Use it for many rows or for the small side of a join: readers can skip columns, and Catalyst
+    knows the true size instead of guessing it from the plan that made the rows.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, new_run_folder(spark, "staged"))
+    rows.write.mode("errorifexists").parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that small ones don't idle the cluster.
 

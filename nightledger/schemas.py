@@ -227,5 +227,8 @@ FACT_AVAILABILITY = Table(
     },
 )
 
+# The outcome of a record that a load accepts.
+LOADED = "loaded"
+
 # In load order: every table comes after its parents.
 WAREHOUSE_TABLES = (DIM_DATE, DIM_ROOM_TYPE, DIM_LOCATION, DIM_LISTING, FACT_AVAILABILITY)

@@ -33,6 +33,11 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run created removed when the application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -43,14 +43,14 @@ class FactIngest(TableStream):
             .when(amount.isNull(), "no_price")
             .otherwise(ACCEPTED)
         )
-        judged = lookup(batch, self._prices, "listing_id").withColumn("outcome", outcome).persist()
+        classified = lookup(batch, self._prices, "listing_id").withColumn("outcome", outcome).persist()
         try:
-            nights = judged.where(F.col("outcome") == ACCEPTED).withColumn("price", amount)
+            nights = classified.where(F.col("outcome") == ACCEPTED).withColumn("price", amount)
             nights = nights.select("*", *availability_flags(), night_revenue().alias("estimated_revenue"))
             self.fact.write(nights, number)
-            self.quarantine.write(judged.where(F.col("outcome") != ACCEPTED), number)
+            self.quarantine.write(classified.where(F.col("outcome") != ACCEPTED), number)
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
     def read(self) -> DataFrame:
         """Rows per month and outcome, with the bookings and revenue of the accepted ones."""
