@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nightledger.operators.lookup import lookup
 from nightledger.operators.ranking import with_dense_key
 from nightledger.plans.cleaning import label, with_own_price
-from nightledger.runtime import materialize
+from nightledger.runtime import stage
 from nightledger.schemas import AREA_GROUP, NEIGHBOURHOOD
 
 DIRECT_KINDS = 500
@@ -33,7 +33,7 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
     With more, conjugate gradients solve it without ever forming the matrix.
     """
     guests = F.coalesce("accommodates", F.lit(0)).alias("accommodates")
-    cells = materialize(
+    cells = stage(
         with_own_price(listings)
         .where("price > 0")
         .groupBy(
@@ -49,7 +49,7 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
         effects = F.lit(_solve_directly(cells, kind_count).tolist()).cast("array<double>")
         fitted = cells.withColumn("effect", F.element_at(effects, F.col("kind_id")))
     else:
-        fitted = lookup(cells, _solve_iteratively(materialize(cells)), "kind_id")
+        fitted = lookup(cells, _solve_iteratively(stage(cells)), "kind_id")
 
     homes, mix = F.sum("homes"), F.sum(F.col("homes") * F.col("effect"))
     market_mix = fitted.agg(mix / homes).scalar()
@@ -105,13 +105,13 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     residual, direction, pushed = F.col("residual"), F.col("direction"), F.col("pushed")
     scaled = residual / F.col("weight")
     state = centred(cells, F.col("logs")).withColumnRenamed("deviation", "residual")
-    state = materialize(state.withColumns({"effect": F.lit(0.0), "direction": scaled}))
+    state = stage(state.withColumns({"effect": F.lit(0.0), "direction": scaled}))
     error = first_error = dot(state, residual, scaled)
     while error > _TOLERANCE**2 * first_error:
         moved = lookup(cells, state.select("kind_id", "direction"), "kind_id")
         response = centred(moved, F.col("homes") * direction).drop("weight")
         state = state.join(response, "kind_id").withColumn("pushed", F.col("deviation") + direction)
-        state = materialize(state.drop("deviation"))
+        state = stage(state.drop("deviation"))
         step = error / dot(state, direction, pushed)
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * pushed}

@@ -39,11 +39,15 @@ NULL_TOKENS = (
     "null",
 )
 
+# Quotes are escaped by doubling. Without the second option Spark takes NUL for an escape too.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Possessive quantifiers throughout: matching takes linear time and no stack, at any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -52,12 +56,22 @@ def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     Calendars hold no free text, so their files can be split among tasks. A file whose header
     differs from the others' fails the job instead of shifting columns.
     """
-    text = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=kind != "calendar"
-    )
-    absent = {name: F.lit(None).cast("string") for name in MARKET_TABLES[kind]}
-    absent = {name: null for name, null in absent.items() if name not in text.columns}
-    return _typed(text.withColumns(absent), MARKET_TABLES[kind])
+    columns = MARKET_TABLES[kind]
+    # Left to detect CRLF, Spark would rewrite it inside quoted text as well. So records end at
+    # LF here, and the CR that stays behind on a last field or a blank line is removed.
+    reader = spark.read.options(header=True, enforceSchema=False, lineSep="\n", **QUOTING)
+    text = reader.csv(path, multiLine=kind != "calendar")
+    text = text.toDF(*(name.removesuffix("\r") for name in text.columns))
+    if text.columns:
+        text = text.where(~text[0].eqNullSafe("\r"))
+
+    def field(name: str) -> Column:
+        if name not in text.columns:
+            return F.lit(None).cast("string")
+        without_last = F.left(name, F.length(name) - 1)
+        return F.when(text[name].endswith("\r"), without_last).otherwise(text[name])
+
+    return _typed(text.select(*(field(name).alias(name) for name in columns)), columns)
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -113,8 +127,9 @@ def _quoted_field(name: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def _typed(text: DataFrame, columns: Mapping[str, str], kept: tuple[str, ...] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,37 +16,46 @@ from nightledger import statements
 from nightledger.schemas import INPUT_TABLES
 
 
-def database_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table in ``folder``."""
-    connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
-
-
 def stated(name: str, folder: str) -> pa.Table:
-    """The result of the library's SQL statement ``name`` over ``folder``."""
-    with database_over(folder) as connection:
+    """The result of the library's SQL statement ``name`` over the input tables in ``folder``."""
+    with duckdb.connect() as connection:
+        for table in INPUT_TABLES:
+            path = Path(folder, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(statements.sql_for(name)).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples."""
+    rows = rows.select(*columns or "*")
+    return [tuple(row) for row in rows.sort(*rows.columns).collect()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Doubles may differ by rounding noise; everything else must be equal."""
-    actual, expected = (_sorted(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    """Doubles may differ in their last digits; everything else must be equal."""
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
+        assert found.type == wanted.type, name
         if pa.types.is_floating(found.type):
             assert pc.is_null(found).equals(pc.is_null(wanted)), name
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
         elif not found.equals(wanted):
-            differences = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
-            assert not differences[:5], name
+            pairs = zip(found.to_pylist(), wanted.to_pylist())
+            raise AssertionError(f"{name}: {[pair for pair in pairs if pair[0] != pair[1]][:5]}")
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = [f.name for f in table.schema if not pa.types.is_floating(f.type)]
     keys = {name: table[name] for name in exact}
     keys |= {n: table[n].cast(pa.float32()) for n in table.column_names if n not in exact}

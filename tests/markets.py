@@ -166,7 +166,7 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
             "lineterminator": draw.choice(["\n", "\r\n", "\n\n"]),
             "quoting": draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         }
-        content = draw.choice(["", "﻿"]) + csv_text(columns, rows, **dialect) + "1,2"
+        content = draw.choice(["", "\ufeff"]) + csv_text(columns, rows, **dialect) + "1,2"
         return {"file_id": file_id, "file_path": f"{file_id}.csv", "kind": kind, "content": content}
 
     busy_night = {"listing_id": BUSY_LISTING, "date": "2023-11-22", "available": "f", "price": None}
