@@ -11,6 +11,7 @@ from nightledger.functions.money import PRICE
 
 OPEN = "t"
 UNAVAILABLE = "f"
+FLAGS = ("available_flag", "booked_flag")
 
 
 def filled_availability() -> Column:
@@ -27,13 +28,10 @@ def is_booked() -> Column:
 
 def availability_flags() -> list[Column]:
     """``available_flag`` and ``booked_flag``, as numbers because the measures add them up."""
-    return [
-        is_open().cast("smallint").alias("available_flag"),
-        is_booked().cast("smallint").alias("booked_flag"),
-    ]
+    states = (is_open(), is_booked())
+    return [state.cast("smallint").alias(name) for name, state in zip(FLAGS, states)]
 
 
 def night_revenue() -> Column:
     """A booked night's ``price`` and 0 for any other; null only for a night without a price."""
-    price = F.col("price")
-    return F.when(is_booked(), price).when(price.isNotNull(), F.lit(0).cast(PRICE))
+    return F.expr("IF(booked_flag = 1 OR price IS NULL, price, 0)").cast(PRICE)

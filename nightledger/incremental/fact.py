@@ -26,7 +26,8 @@ class StoredFact:
     def __init__(self, spark: SparkSession, folder: str):
         columns = {**FACT_AVAILABILITY.spark_types, **SIGHTING_ORDER, MONTH: "INT"}
         self.table = PartitionedTable(spark, f"{folder}/nights", columns, by=MONTH)
-        self.set_aside = AppendedTable(spark, f"{folder}/set_aside", INPUT_TABLES["calendar_updates"])
+        as_sent = INPUT_TABLES["calendar_updates"]
+        self.set_aside = AppendedTable(spark, f"{folder}/set_aside", as_sent)
 
     def store(self, fact: DataFrame) -> None:
         """Write built fact rows, replacing the months that they fall in."""
@@ -132,14 +133,15 @@ class MonthlySummary:
 
 
 def _summarised(nights: DataFrame, room_types: DataFrame) -> DataFrame:
-    per_listing = nights.groupBy(MONTH, "listing_id").agg(
-        F.count("*").alias("nights"),
-        F.sum("booked_flag").alias("booked_nights"),
-        sum_cents(to_cents(F.col("estimated_revenue"))).alias("estimated_revenue"),
-    )
+    totals = {
+        "nights": F.count("*"),
+        "booked_nights": F.sum("booked_flag"),
+        "estimated_revenue": sum_cents(to_cents(F.col("estimated_revenue"))),
+    }
+    per_listing = nights.groupBy(MONTH, "listing_id").agg(*(t.alias(n) for n, t in totals.items()))
     return (
         per_listing.join(room_types, "listing_id")
         .groupBy(MONTH, "room_type")
-        .agg(*(F.sum(name).alias(name) for name in ("nights", "booked_nights", "estimated_revenue")))
+        .agg(*(F.sum(name).alias(name) for name in totals))
         .withColumn("booking_rate", ratio(F.col("booked_nights"), F.col("nights")))
     )

@@ -34,7 +34,8 @@ class StoredListings:
 
     def start_from(self, listings: DataFrame) -> None:
         """Store the original records, unless that has been done already."""
-        self.table.write(listings.withColumns(dict.fromkeys(SIGHTING_ORDER, F.lit(None))), version=0)
+        originals = listings.withColumns(dict.fromkeys(SIGHTING_ORDER, F.lit(None)))
+        self.table.write(originals, version=0)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*LISTING_COLUMNS)
@@ -80,7 +81,8 @@ class StoredLocations:
         """Add the cleaned ``locations`` that aren't members yet, numbered on in sort order."""
         stored = self.read()
         location = F.struct(*LOCATION_COLUMNS).alias("location")
-        unseen = locations.select(location).distinct().join(stored.select(location), "location", "left_anti")
+        seen, members = locations.select(location).distinct(), stored.select(location)
+        unseen = seen.join(members, "location", "left_anti")
         last_key = stored.agg(F.max("location_id")).first()[0] or 0
         added = with_dense_key(unseen.select("location.*"), "location_id", LOCATION_ORDER, last_key)
         if not added.isEmpty():
@@ -94,7 +96,8 @@ def price_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     same instant, only the one with the highest id counts.
     """
     tracked = ["price", "room_type"]
-    values = [F.col("id").alias("listing_id"), readable_amount("price").alias("price"), label("room_type")]
+    price = readable_amount("price").alias("price")
+    values = [F.col("id").alias("listing_id"), price, label("room_type")]
     later = updates.select(*values, F.col("scraped_at").alias("valid_from"), "update_id")
     later = latest_per_key(later, ["listing_id", "valid_from"], ["update_id"]).drop("update_id")
     sightings = union_all([later, listings.select(*values)])

@@ -55,7 +55,9 @@ def etl_csv_to_processed(
     return etl.run_etl(spark, raw, output_dir or new_run_folder(spark, "processed"))
 
 
-def etl_full_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def etl_full_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the full raw tables into five processed tables; returns the quality report."""
     raw = TableFolder(spark, data_dir)
     return etl.run_etl(spark, raw, output_dir or new_run_folder(spark, "processed"))
@@ -91,7 +93,9 @@ def warehouse_load_quarantine(
     return load.load_outcomes(warehouse)
 
 
-def warehouse_verify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_verify(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the tables as built, and run the checks that follow a load on what is stored."""
     _, warehouse = _destinations(spark, output_dir)
     load.store_as_built(build_tables(Cleaner(TableFolder(spark, data_dir))), warehouse)
@@ -135,7 +139,7 @@ def dashboard_refresh(
 
 
 def _destinations(spark: SparkSession, output_dir: str | None) -> tuple[str, Warehouse]:
-    """Each output folder gets a namespace of its own, so that runs don't swap each other's tables."""
+    """Each output folder gets its own namespace, so that runs never share a table."""
     folder = output_dir or new_run_folder(spark, "warehouse")
     namespace = f"rentals_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     return f"{folder}/processed", Warehouse(spark, f"{folder}/warehouse", namespace)

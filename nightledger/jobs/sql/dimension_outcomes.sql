@@ -4,7 +4,8 @@
 WITH misfits AS (SELECT DISTINCT table_name, row_key, true AS misfit FROM check_column_types),
 parents AS (
     SELECT table_name, row_key,
-           CASE WHEN misfit THEN 'bad_type' WHEN blank THEN 'null_value' ELSE 'loaded' END AS outcome
+           CASE WHEN misfit THEN 'bad_type' WHEN blank THEN 'null_value'
+                ELSE 'loaded' END AS outcome
     FROM (SELECT 'dim_date' AS table_name, date_id AS row_key, false AS blank FROM build_dim_date
           UNION ALL SELECT 'dim_room_type', room_type_id, room_type = '' FROM build_dim_room_type
           UNION ALL SELECT 'dim_location', location_id, false FROM build_dim_location)

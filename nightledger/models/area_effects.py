@@ -11,7 +11,10 @@ where ``n`` counts an area's listings by kind and ``N`` is their sum.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +57,9 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
     homes, mix = F.sum("homes"), F.sum(F.col("homes") * F.col("effect"))
     market_mix = fitted.agg(mix / homes).scalar()
     areas = fitted.groupBy("area").agg(
-        homes.alias("listing_count"), (F.sum("logs") / homes).alias("level"), (mix / homes).alias("mix")
+        homes.alias("listing_count"),
+        (F.sum("logs") / homes).alias("level"),
+        (mix / homes).alias("mix"),
     )
     return areas.select(
         "area.*",
@@ -67,9 +72,7 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
 def _solve_directly(cells: DataFrame, kind_count: int) -> np.ndarray:
     """Each task sums its areas' terms into one matrix, with the right-hand side as last column."""
 
-    def summed_terms(batches):
-        import pandas as pd
-
+    def summed_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system = np.zeros((kind_count, kind_count + 1))
         for areas in batches:
             for kinds, homes, logs in areas.itertuples(index=False):

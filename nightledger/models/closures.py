@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.availability import is_booked
 from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
+from nightledger.functions.parsing import readable_amount
 from nightledger.plans.cleaning import Cleaner, dated
 from nightledger.plans.star import listing_attributes
 from nightledger.reports.demand import availability_changes
@@ -49,41 +50,53 @@ def correct_for_closures(cleaner: Cleaner, updates: DataFrame) -> DataFrame:
 
 
 def calendar_runs(cleaner: Cleaner, updates: DataFrame) -> DataFrame:
-    """One row per run of unavailable days of a known listing, together with the days up to the next.
-
-    Rows of all three sources are first reduced to one per listing and day, which bounds the window.
-    """
-    nights = dated(cleaner.priced(cleaner.raw["calendar"].dropna(subset="listing_id"))).select(
-        "listing_id", "date", is_booked().alias("booked"), to_cents(F.col("price")).alias("cents")
-    )
-    reviews = dated(cleaner.raw["reviews"]).select("listing_id", "date", F.lit(True).alias("review"))
-    pickups = availability_changes(updates).select("listing_id", "date", F.col("booked").alias("pickup"))
-    days = union_all([nights, reviews, pickups]).groupBy("listing_id", "date").agg(
-        F.count("booked").alias("nights"),
-        F.count_if("booked").alias("unavailable_nights"),
-        F.sum(F.col("cents") * F.col("booked").cast("int")).alias("cents"),
-        F.count_if("review").alias("reviews"),
-        F.count_if("pickup").alias("pickups"),
-    )
-
+    """One row per run of a known listing's unavailable days, with the days up to the next run."""
     in_order = Window.partitionBy("listing_id").orderBy("date")
     closed_day = F.when(F.col("unavailable_nights") > 0, F.col("date"))
     continues = F.datediff(closed_day, F.lag(closed_day).over(in_order)).eqNullSafe(1)
-    numbered = days.withColumn("starts", closed_day.isNotNull() & ~continues)
-    numbered = numbered.withColumn("run", F.count_if("starts").over(in_order))
-
     review_day = F.when((F.col("reviews") > 0) & closed_day.isNull(), F.col("date"))
     review_delay = F.datediff(F.min(review_day), F.max(closed_day))
-    runs = numbered.groupBy("listing_id", "run").agg(
-        F.min(closed_day).alias("first_date"),
-        F.count(closed_day).alias("length"),
-        F.sum("nights").alias("nights"),
-        F.sum("unavailable_nights").alias("unavailable_nights"),
-        sum_cents(F.col("cents")).alias("revenue"),
-        F.coalesce(review_delay <= REVIEW_DELAY_DAYS, F.lit(False)).alias("reviewed"),
-        F.bool_or(closed_day.isNotNull() & (F.col("pickups") > 0)).alias("picked_up"),
+    runs = (
+        _listing_days(cleaner.raw["calendar"], cleaner.raw["reviews"], updates)
+        .withColumn("starts", closed_day.isNotNull() & ~continues)
+        .withColumn("run", F.count_if("starts").over(in_order))
+        .groupBy("listing_id", "run")
+        .agg(
+            F.min(closed_day).alias("first_date"),
+            F.count(closed_day).alias("length"),
+            *(F.sum(name).alias(name) for name in ("nights", "unavailable_nights", "unpriced")),
+            sum_cents(F.col("own_cents")).alias("own_revenue"),
+            F.coalesce(review_delay <= REVIEW_DELAY_DAYS, F.lit(False)).alias("reviewed"),
+            F.bool_or(closed_day.isNotNull() & (F.col("pickups") > 0)).alias("picked_up"),
+        )
+        .where("nights > 0")
+        .join(listing_attributes(cleaner, ["minimum_nights", "price"]), "listing_id")
+    )
+    revenue = F.zeroifnull("own_revenue") + F.col("unpriced") * F.col("price")
+    return runs.withColumn("revenue", revenue.cast(TOTAL)).drop("own_revenue", "unpriced", "price")
+
+
+def _listing_days(calendar: DataFrame, reviews: DataFrame, updates: DataFrame) -> DataFrame:
+    """All three sources reduced to one row per listing and day, which bounds a listing's window."""
+    day = ("listing_id", "date")
+    cents = F.when(is_booked(), to_cents(readable_amount("price")))
+    events = [
+        dated(calendar).select(*day, is_booked().alias("booked"), cents.alias("cents")),
+        dated(reviews).select(*day, F.lit(True).alias("review")),
+        availability_changes(updates).select(*day, F.col("booked").alias("pickup")),
+    ]
+    return (
+        union_all(events)
+        .groupBy(*day)
+        .agg(
+            F.count("booked").alias("nights"),
+            F.count_if("booked").alias("unavailable_nights"),
+            (F.count_if("booked") - F.count("cents")).alias("unpriced"),
+            F.sum("cents").alias("own_cents"),
+            F.count_if("review").alias("reviews"),
+            F.count_if("pickup").alias("pickups"),
+        )
     )
-    return runs.where("nights > 0").join(listing_attributes(cleaner, ["minimum_nights"]), "listing_id")
 
 
 def with_stay_chance(runs: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ _NUMBERS = {
 _CATEGORIES = ("room_type", "property_type", "bed_type")
 _PLACES = ("city", AREA_GROUP, NEIGHBOURHOOD)
 
-_CATEGORY_SLOTS = 512
+_HASH_SLOTS = 512
 _RIDGE_LISTINGS = 2.0
-_PLACE_PRIOR_LISTINGS = 4.0
+_PRIOR_LISTINGS = 4.0
 _LARGEST_RESIDUAL = 1.0
 
 
@@ -65,7 +65,8 @@ def predict_listing_prices(listings: DataFrame) -> DataFrame:
     else:
         fitted = _with_place_effects(_regressed(rows, size))
         fitted = fitted.withColumn("prediction", _clamped(F.col("prediction"), lowest, highest))
-    return fitted.select("listing_id", "split", "price", F.exp("prediction").alias("predicted_price"))
+    predicted = F.exp("prediction").alias("predicted_price")
+    return fitted.select("listing_id", "split", "price", predicted)
 
 
 def _log_number(name: str, greatest: int, usual: int) -> Column:
@@ -74,7 +75,7 @@ def _log_number(name: str, greatest: int, usual: int) -> Column:
 
 
 def _regressed(rows: DataFrame, training_rows: int) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(_CATEGORIES), outputCol="kinds")
+    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(_CATEGORIES), outputCol="kinds")
     assembler = VectorAssembler(inputCols=[*_NUMBERS, "kinds"], outputCol="features")
     vectors = assembler.transform(hasher.transform(rows))
     learner = LinearRegression(
@@ -88,14 +89,15 @@ def _regressed(rows: DataFrame, training_rows: int) -> DataFrame:
 
 
 def _with_place_effects(rows: DataFrame) -> DataFrame:
-    residual = _clamped(F.col("target") - F.col("prediction"), -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+    miss = F.col("target") - F.col("prediction")
+    residual = _clamped(miss, -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
     training = rows.dropna(subset="target")
     effect = F.lit(0.0)
     for depth in range(1, len(_PLACES) + 1):
         place, total, count = _PLACES[:depth], f"residuals_{depth}", f"listings_{depth}"
         sums = training.groupBy(*place).agg(F.sum(residual).alias(total), F.count("*").alias(count))
         rows = lookup(rows, sums, place)
-        pulled = (F.col(total) + _PLACE_PRIOR_LISTINGS * effect) / (F.col(count) + _PLACE_PRIOR_LISTINGS)
+        pulled = (F.col(total) + _PRIOR_LISTINGS * effect) / (F.col(count) + _PRIOR_LISTINGS)
         effect = F.coalesce(pulled, effect)
     return rows.withColumn("prediction", F.col("prediction") + effect)
 

@@ -64,7 +64,8 @@ def _nearest_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     names = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return lookup(rows, names, column).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    named = lookup(rows, names, column)
+    return named.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

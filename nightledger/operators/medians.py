@@ -1,10 +1,18 @@
-"""Exact medians of whole columns, found by narrowing a histogram instead of sorting."""
+"""Exact medians of whole columns, found by narrowing a histogram instead of sorting.
+
+A pass counts values into buckets, on the map side, and picks the bucket that holds the middle.
+Unless that bucket's own extremes settle the matter, the next pass splits it again. Only bucket
+counts are shuffled, and at most two rows per series are collected. The first pass knows no range
+and uses buckets of equal relative width. They tell every cent apart up to about 650.00, so a
+median price takes one pass; coordinates take two or three.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightledger.runtime import union_all
@@ -12,79 +20,65 @@ from nightledger.runtime import union_all
 _BUCKETS = 2**16
 
 
-@dataclass(frozen=True)
-class _Range:
-    """Holds the middle two values of a series, at these positions (from 1) within it."""
+class Middle(NamedTuple):
+    """The middle two of ``count`` values; they are the same one if that is odd."""
 
-    low: float
-    high: float
-    first: int
-    second: int
+    lower: float
+    upper: float
+    count: int
 
 
-def middle_values(values: DataFrame, buckets: int = _BUCKETS) -> dict[str, tuple[float, float]]:
-    """The middle two values of each series; they are the same one for an odd count.
+def middle_values(values: DataFrame, buckets: int = _BUCKETS) -> dict[str, Middle]:
+    """The middle of each series that has a value.
 
     ``values`` has the columns ``series`` (one of a few names), ``value`` (a double, skipped if
-    null) and ``weight`` (how often it occurs). A series without values is left out.
-
-    A pass counts values into buckets, on the map side, and picks the bucket that holds the
-    middle. Unless that bucket's own extremes settle the matter, the next pass splits it again.
-    Only bucket counts are shuffled, and at most two rows per series are collected. The first
-    pass knows no range and uses buckets of equal relative width, which tell every cent apart up
-    to about 650.00, so a median price takes one pass.
+    null) and ``weight`` (how often it occurs).
     """
-    values = values.where(F.col("value").isNotNull())
-    value = F.col("value")
-    histogram = _histogram(values.withColumn("place", F.signum(value) * F.log1p(F.abs(value))), buckets)
-    size = F.sum("weight").over(Window.partitionBy("series"))
-    histogram = histogram.withColumns(
-        {"first": F.shiftright(size + 1, 1), "second": F.shiftright(size + 2, 1)}
+    values = values.where("value IS NOT NULL")
+    histogram = _histogram(values, F.expr("signum(value) * log1p(abs(value))"), buckets).selectExpr(
+        "*", "sum(weight) OVER (PARTITION BY series) AS size", "0L AS below_range"
     )
-
-    settled: dict[str, tuple[float, float]] = {}
+    settled = {}
     while True:
-        open_ranges = {}
+        unsettled = []
         for series, found in _middle_buckets(histogram).items():
-            outcome = _settle(found)
-            if isinstance(outcome, _Range):
-                open_ranges[series] = outcome
+            if middle := _settle(found):
+                settled[series] = Middle(*middle, found[0].size)
             else:
-                settled[series] = outcome
-        if not open_ranges:
+                unsettled += found
+        if not unsettled:
             return settled
-        histogram = union_all(
-            _split(values.where(F.col("series") == series), within, buckets)
-            for series, within in open_ranges.items()
-        )
+        histogram = union_all(_split(values, bucket, buckets) for bucket in unsettled)
 
 
-def _histogram(placed: DataFrame, buckets: int) -> DataFrame:
-    return placed.groupBy("series", F.rint(F.col("place") * buckets).alias("bucket")).agg(
-        F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+def _histogram(values: DataFrame, place: Column, buckets: int) -> DataFrame:
+    return values.groupBy("series", F.rint(place * buckets).alias("bucket")).agg(
+        *map(F.expr, ("sum(weight) AS weight", "min(value) AS low", "max(value) AS high"))
     )
 
 
-def _split(values: DataFrame, within: _Range, buckets: int) -> DataFrame:
-    inside = values.where(F.col("value").between(within.low, within.high))
-    place = (F.col("value") - within.low) / (within.high - within.low)
-    positions = {"first": within.first, "second": within.second}
-    return _histogram(inside.withColumn("place", place), buckets).withColumns(
-        {name: F.lit(position).cast("bigint") for name, position in positions.items()}
+def _split(values: DataFrame, bucket: Row, buckets: int) -> DataFrame:
+    value = F.col("value")
+    inside = (F.col("series") == bucket.series) & value.between(bucket.low, bucket.high)
+    place = (value - bucket.low) / (bucket.high - bucket.low)
+    return _histogram(values.where(inside), place, buckets).selectExpr(
+        "*", f"{bucket.size}L AS size", f"{bucket.below}L AS below_range"
     )
 
 
 def _middle_buckets(histogram: DataFrame) -> dict[str, list[Row]]:
-    """Per series, the one or two buckets with a middle position, counted from their start."""
-    before = F.sum("weight").over(Window.partitionBy("series").orderBy("low")) - F.col("weight")
-    relative = histogram.withColumns({name: F.col(name) - before for name in ("first", "second")})
-    found: dict[str, list[Row]] = {}
-    for bucket in relative.where("first <= weight AND second >= 1").collect():
-        found.setdefault(bucket.series, []).append(bucket)
+    """Per series, the buckets that hold the middle positions ``first`` and ``second``."""
+    running = "sum(weight) OVER (PARTITION BY series ORDER BY low)"
+    placed = histogram.selectExpr("*", f"below_range + {running} - weight AS below").selectExpr(
+        "*", "(size + 1) DIV 2 - below AS first", "(size + 2) DIV 2 - below AS second"
+    )
+    found = defaultdict(list)
+    for bucket in placed.where("first <= weight AND second >= 1").collect():
+        found[bucket.series].append(bucket)
     return found
 
 
-def _settle(found: list[Row]) -> tuple[float, float] | _Range:
+def _settle(found: list[Row]) -> tuple[float, float] | None:
     if len(found) == 2:
         return min(bucket.high for bucket in found), max(bucket.low for bucket in found)
     (bucket,) = found
@@ -93,4 +87,4 @@ def _settle(found: list[Row]) -> tuple[float, float] | _Range:
     extremes = {1: bucket.low, bucket.weight: bucket.high}
     if bucket.first in extremes and bucket.second in extremes:
         return extremes[bucket.first], extremes[bucket.second]
-    return _Range(bucket.low, bucket.high, bucket.first, bucket.second)
+    return None

@@ -66,7 +66,8 @@ def within_reach(
         any_crowd = not crowds.isEmpty()
         sparse = lookup(targets, crowds.select(*keys), keys, "left_anti") if any_crowd else targets
         boxes = placed(crowds.unionByName(_point_boxes(sparse, keys, summaries)), "low_", level - 1)
-        reached.append(lookup(probes, boxes, keys, "inner").where(_farthest() <= reach).select(result))
+        wholly = lookup(probes, boxes, keys, "inner").where(_farthest() <= reach)
+        reached.append(wholly.select(result))
         if not any_crowd:
             return union_all(reached)
 

@@ -86,8 +86,8 @@ def top_rows(
     """
     if not within:
         rows = rows.orderBy(*order).limit(count)
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-    return numbered.where(F.col(name) <= count)
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str]) -> DataFrame:

@@ -16,5 +16,8 @@ def with_share(rows: DataFrame, name: str, value: str, within: Sequence[str] = (
     """Add each row's part in its group's sum of ``value``; null where that sum is 0."""
     rows = stage(rows)
     totals = rows.groupBy(*within).agg(F.sum(value).alias("_total"))
-    totalled = lookup(rows, totals, within) if within else rows.withColumn("_total", totals.scalar())
+    if within:
+        totalled = lookup(rows, totals, within)
+    else:
+        totalled = rows.withColumn("_total", totals.scalar())
     return totalled.select(*rows.columns, ratio(F.col(value), F.col("_total")).alias(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from nightledger.functions.availability import filled_availability
 from nightledger.functions.money import PRICE, to_cents
 from nightledger.functions.parsing import known_number, once, readable_amount, valid_date
 from nightledger.operators.lookup import fits_broadcast, lookup
-from nightledger.operators.medians import middle_values
-from nightledger.runtime import union_all
+from nightledger.operators.medians import Middle, middle_values
+from nightledger.runtime import concurrently, union_all
 from nightledger.schemas import AREA_GROUP, LISTING_COLUMNS, NEIGHBOURHOOD
 
 UNKNOWN = "Unknown"
@@ -62,7 +63,7 @@ class Cleaner:
     def __init__(self, raw: Mapping[str, DataFrame], home: Home = Home()):
         self.raw = raw
         self._text_defaults = {**TEXT_DEFAULTS, **asdict(home)}
-        self._medians: dict[str, float | Decimal | None] = {}
+        self._middles: dict[str, Middle | None] = {}
         self._price_lock, self._attribute_lock = Lock(), Lock()
 
     def listings(self, *columns: str) -> DataFrame:
@@ -71,8 +72,17 @@ class Cleaner:
 
     def fill(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Clean ``columns`` of any listing records with this market's defaults and medians."""
-        self.attribute_medians(name for name in columns if name in FILLED_WITH_MEDIAN)
-        return records.select(*(self._filled(name).alias(name) for name in columns))
+        series = [NIGHT_PRICE if name == "price" else name for name in columns]
+        medians = self.medians(name for name in series if name in MEDIAN_SERIES)
+        fills = {**self._text_defaults, **dict.fromkeys(FILLED_WITH_ZERO, 0), **medians}
+
+        def filled(name: str) -> Column:
+            if name == "price":
+                return F.coalesce(readable_amount(name), self.median_price())
+            given = known_number(name) if LISTING_COLUMNS[name] == "DOUBLE" else F.col(name)
+            return F.coalesce(given, F.lit(fills[name])) if name in fills else given
+
+        return records.select(*(filled(name).alias(name) for name in columns))
 
     def calendar(self) -> DataFrame:
         """The calendar with real dates, filled availability, prices and their ``price_source``."""
@@ -85,72 +95,87 @@ class Cleaner:
         )
 
     def priced(self, nights: DataFrame) -> DataFrame:
-        """Give nights their own price, else their listing's, else the calendar's median."""
-        return with_night_prices(nights, self.raw["listings"], self.median_price())
+        """Turn ``price`` text into the night's own amount, else its listing's, else the median.
+
+        ``price_source`` says which it was. If the listings are too many to broadcast, only the
+        nights without a price of their own are shuffled to meet them.
+        """
+        parsed, prices = nights.withColumn("price", readable_amount("price")), self.listing_prices
+        if fits_broadcast(prices):
+            joined = parsed.join(prices, "listing_id", "left")
+        else:
+            asking = lookup(parsed.where("price IS NULL"), prices, "listing_id", like=nights)
+            joined = union_all([asking, with_own_price(nights)])
+
+        amounts = (F.col("price"), F.col("listing_price"), self.median_price())
+        sources = [F.when(a.isNotNull(), s) for a, s in zip(amounts, ("own", "listing", "median"))]
+        return joined.withColumns(
+            {"price_source": F.coalesce(*sources, F.lit("none")), "price": F.coalesce(*amounts)}
+        ).drop("listing_price")
+
+    @cached_property
+    def listing_prices(self) -> DataFrame:
+        return listing_prices(self.raw["listings"])
 
     def median_price(self) -> Column:
         """The median over all calendar rows that have their own or their listing's price."""
-        with self._price_lock:
-            return F.lit(self._remembered([NIGHT_PRICE])[NIGHT_PRICE]).cast(PRICE)
-
-    def attribute_medians(self, names: Iterable[str]) -> dict[str, float | None]:
-        """The exact medians of listing columns, taken together; None where no value is known."""
+        return F.lit(self.medians([NIGHT_PRICE])[NIGHT_PRICE]).cast(PRICE)
+
+    def medians(self, series: Iterable[str]) -> dict[str, float | Decimal | None]:
+        """Exact medians of ``MEDIAN_SERIES``, a price's to the cent; None without values."""
+        return {name: _median(name, middle) for name, middle in self.middles(series).items()}
+
+    def middles(self, series: Iterable[str]) -> dict[str, Middle | None]:
+        """The middle values behind ``medians``. The two tables are searched side by side."""
+        series = list(series)
+        unknown = [name for name in series if name not in self._middles]
+        searches = [self._find_price_middle] if NIGHT_PRICE in unknown else []
+        if attributes := [name for name in unknown if name != NIGHT_PRICE]:
+            searches.append(partial(self._find_attribute_middles, attributes))
+        if searches:
+            concurrently(self.raw["listings"].sparkSession, searches)
+        return {name: self._middles[name] for name in series}
+
+    def _find_attribute_middles(self, names: list[str]) -> None:
         with self._attribute_lock:
-            return self._remembered(list(names))
-
-    def median_inputs(self, series: Sequence[str]) -> DataFrame:
-        """What the medians are taken over: ``series``, ``value`` (null if missing), ``weight``."""
-        parts = [self._night_price_counts()] if NIGHT_PRICE in series else []
-        if attributes := [name for name in series if name != NIGHT_PRICE]:
-            values = self.raw["listings"].select(*(known_number(n).alias(n) for n in attributes))
-            stacked = values.unpivot([], attributes, "series", "value")
-            parts.append(stacked.withColumn("weight", F.lit(1).cast("bigint")))
-        return union_all(parts)
-
-    def _remembered(self, series: list[str]) -> dict:
-        if unknown := [name for name in series if name not in self._medians]:
-            self._medians.update(exact_medians(self.median_inputs(unknown), unknown))
-        return {name: self._medians[name] for name in series}
+            if names := [name for name in names if name not in self._middles]:
+                values = self.raw["listings"].select(*(known_number(n).alias(n) for n in names))
+                stacked = values.unpivot([], names, "series", "value").selectExpr("*", "1L weight")
+                self._middles |= dict.fromkeys(names) | middle_values(stacked)
+
+    def _find_price_middle(self) -> None:
+        with self._price_lock:
+            if NIGHT_PRICE not in self._middles:
+                self._middles |= {NIGHT_PRICE: None} | middle_values(self._night_price_counts())
 
     def _night_price_counts(self) -> DataFrame:
         """Count nights by their price in cents or, if they have none, by the listing to ask.
 
         Both kinds of number share one column, which gives the join two rows per key at most.
         """
-        own = self.raw["calendar"].select(
-            "listing_id", to_cents(readable_amount("price")).alias("cents")
-        )
-        counts = own.groupBy(
-            F.col("cents").isNotNull().alias("has_own"), F.coalesce("cents", "listing_id").alias("key")
-        ).agg(F.count("*").alias("weight"))
-        asked = listing_prices(self.raw["listings"]).withColumnRenamed("listing_id", "key")
-        cents = F.when(F.col("has_own"), F.col("key")).otherwise(to_cents(F.col("listing_price")))
-        return counts.join(asked, "key", "left").select(
-            F.lit(NIGHT_PRICE).alias("series"), (cents / 100).alias("value"), "weight"
+        return (
+            self.raw["calendar"]
+            .withColumn("cents", to_cents(readable_amount("price")))
+            .selectExpr("cents IS NOT NULL AS has_own", "coalesce(cents, listing_id) AS number")
+            .groupBy("has_own", "number")
+            .count()
+            .join(self.listing_prices, F.expr("number = listing_id"), "left")
+            .selectExpr(
+                f"'{NIGHT_PRICE}' AS series",
+                "IF(has_own, number, bigint(listing_price * 100)) / 100 AS value",
+                "count AS weight",
+            )
         )
 
-    def _filled(self, name: str) -> Column:
-        if name == "price":
-            return F.coalesce(readable_amount(name), self.median_price())
-        if name in self._text_defaults:
-            return F.coalesce(name, F.lit(self._text_defaults[name]))
-        if name in FILLED_WITH_MEDIAN:
-            return F.coalesce(known_number(name), F.lit(self._medians[name]))
-        if name in FILLED_WITH_ZERO:
-            return F.coalesce(known_number(name) if LISTING_COLUMNS[name] == "DOUBLE" else name, F.lit(0))
-        return F.col(name)
-
-
-def exact_medians(values: DataFrame, series: Sequence[str]) -> dict[str, float | Decimal | None]:
-    """The medians of ``Cleaner.median_inputs``; the night price is rounded half up to cents."""
-    medians = dict.fromkeys(series)
-    for name, (lower, upper) in middle_values(values).items():
-        if name == NIGHT_PRICE:
-            middle = (Decimal(repr(lower)) + Decimal(repr(upper))) / 2
-            medians[name] = middle.quantize(Decimal("0.01"), ROUND_HALF_UP)
-        else:
-            medians[name] = lower if lower == upper else lower / 2 + upper / 2
-    return medians
+
+def _median(series: str, middle: Middle | None) -> float | Decimal | None:
+    if middle is None:
+        return None
+    lower, upper, _ = middle
+    if series == NIGHT_PRICE:
+        mean = (Decimal(repr(lower)) + Decimal(repr(upper))) / 2
+        return mean.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return lower if lower == upper else lower / 2 + upper / 2
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -174,24 +199,3 @@ def listing_prices(listings: DataFrame) -> DataFrame:
     return listings.select(
         F.col("id").alias("listing_id"), readable_amount("price").alias("listing_price")
     )
-
-
-def with_night_prices(nights: DataFrame, listings: DataFrame, fallback: Column) -> DataFrame:
-    """Turn the ``price`` text of nights into an amount, and add the ``price_source`` it came from.
-
-    If the listings are too many to broadcast, only nights without a price of their own are
-    shuffled to meet them.
-    """
-    sources = {"own": F.col("price"), "listing": F.col("listing_price"), "median": fallback}
-    first_known = F.coalesce(
-        *(F.when(amount.isNotNull(), source) for source, amount in sources.items()), F.lit("none")
-    )
-    parsed = nights.withColumn("price", readable_amount("price"))
-    prices = listing_prices(listings)
-    if fits_broadcast(prices):
-        joined = parsed.join(prices, "listing_id", "left")
-    else:
-        asking = lookup(parsed.where(F.col("price").isNull()), prices, "listing_id", like=nights)
-        joined = union_all([asking, with_own_price(nights)])
-    filled = {"price_source": first_known, "price": F.coalesce(*sources.values())}
-    return joined.withColumns(filled).drop("listing_price")

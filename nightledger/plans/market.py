@@ -15,12 +15,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.availability import availability_flags
+from nightledger.functions.availability import FLAGS, availability_flags
 from nightledger.functions.dates import DATE_ATTRIBUTES, date_attributes
 from nightledger.functions.money import TOTAL, sum_cents, to_cents
 from nightledger.functions.parsing import readable_amount, valid_date
 from nightledger.operators.lookup import fits_broadcast, lookup
-from nightledger.plans.cleaning import Cleaner, Home, dated, listing_prices
+from nightledger.plans.cleaning import Cleaner, Home, dated
 from nightledger.plans.star import LOCATION_COLUMNS, calendar_dates, listing_attributes
 from nightledger.runtime import concurrently, stage
 from nightledger.schemas import DIM_DATE, DIM_LISTING, FACT_AVAILABILITY, Table
@@ -45,7 +45,8 @@ def split_attributes(names: Iterable[str]) -> tuple[list[str], list[str]]:
     unknown = [n for n in names if n not in LISTING_ATTRIBUTES and n not in DATE_ATTRIBUTES]
     if unknown:
         raise ValueError(f"unknown attributes: {', '.join(unknown)}")
-    return [n for n in names if n in LISTING_ATTRIBUTES], [n for n in names if n in DATE_ATTRIBUTES]
+    of_dates = [name for name in names if name in DATE_ATTRIBUTES]
+    return [name for name in names if name not in of_dates], of_dates
 
 
 class Market(ABC):
@@ -71,19 +72,28 @@ class Market(ABC):
         return self._changed(_slicers=kept)
 
     def keeping_unmatched(self) -> Self:
-        """The same market, but nights without a listing or a date group under null attributes."""
+        """The same market, but nights without a listing or a date stay, with null attributes."""
         return self._changed(_keeps_unmatched=True)
 
     def listings(self, *attributes: str) -> DataFrame:
         """One row per listing: ``listing_id`` and the named attributes."""
-        sliced_by, _ = self._sliced_by()
-        listings = self._all_listings(_distinct(attributes, sliced_by))
-        return self._passing(listings, sliced_by).select(*_distinct(["listing_id"], attributes))
+        listings = self._all_listings(_distinct(attributes, self._listing_slicers))
+        chosen = self._passing(listings, self._listing_slicers)
+        return chosen.select(*_distinct(["listing_id"], attributes))
 
     def dates(self, *attributes: str) -> DataFrame:
         """The named attributes of every date that the calendar holds."""
         return self._described(self._all_dates(), attributes)
 
+    def nights(self, *attributes: str, money: bool = True) -> DataFrame:
+        """One row per night: ``listing_id``, the attributes, both flags and ``night_price``."""
+        listing_keys, date_keys = split_attributes(attributes)
+        if listing_keys or self._listing_slicers:
+            nights = self._nights_of_listings(listing_keys, date_keys, money)
+        else:
+            nights = self._nights(date_keys, money)
+        return nights.select(*_distinct(["listing_id"], attributes), *_night_values(money))
+
     def night_totals(self, by: Sequence[str], money: bool = True) -> DataFrame:
         """Partial sums of the ``COUNT_TOTALS`` and, if wanted, the ``MONEY_TOTALS``.
 
@@ -92,36 +102,58 @@ class Market(ABC):
         the shuffle nor the join sees a busy listing's rows one by one.
         """
         listing_keys, date_keys = split_attributes(by)
-        sliced_by, _ = self._sliced_by()
-        if not (listing_keys or sliced_by):
+        if not (listing_keys or self._listing_slicers):
             return self._totals(date_keys, money, per_listing=False)
-        listings, how = self.listings(*listing_keys), self._join_type(sliced_by)
-        if _DAILY_ATTRIBUTES.isdisjoint(date_keys):
-            return self._totals(date_keys, money, per_listing=True).join(listings, "listing_id", how)
-        nights = self._nights(date_keys, money).select("listing_id", *date_keys, *_values(money))
-        return _added_up(lookup(nights, listings, "listing_id", how), by, money)
+        if _is_daily(date_keys):
+            return _added_up(self.nights(*by, money=money), by, money)
+        totals = self._totals(date_keys, money, per_listing=True)
+        how = self._join_type(self._listing_slicers)
+        return totals.join(self.listings(*listing_keys), "listing_id", how)
+
+    @abstractmethod
+    def _all_listings(self, attributes: Sequence[str]) -> DataFrame:
+        """``listing_id`` and at least the named attributes, before slicing."""
+
+    @abstractmethod
+    def _all_dates(self) -> DataFrame:
+        """Each ``date`` once, before slicing."""
+
+    @abstractmethod
+    def _nights(self, date_keys: Sequence[str], money: bool) -> DataFrame:
+        """The nights that pass the date slicers, whatever their listing."""
+
+    def _nights_of_listings(
+        self, listing_keys: Sequence[str], date_keys: Sequence[str], money: bool
+    ) -> DataFrame:
+        nights, listings = self._nights(date_keys, money), self.listings(*listing_keys)
+        return lookup(nights, listings, "listing_id", self._join_type(self._listing_slicers))
 
     def _totals(self, date_keys: Sequence[str], money: bool, per_listing: bool) -> DataFrame:
         by = ["listing_id", *date_keys] if per_listing else date_keys
         return _added_up(self._nights(date_keys, money), by, money)
 
+    @property
+    def _listing_slicers(self) -> list[str]:
+        return split_attributes(dict(self._slicers))[0]
+
+    @property
+    def _date_slicers(self) -> list[str]:
+        return split_attributes(dict(self._slicers))[1]
+
     def _changed(self, **state) -> Self:
         view = copy.copy(self)
         vars(view).update(state)
         return view
 
-    def _join_type(self, sliced_by: Sequence[str]) -> str:
-        return "left" if self._keeps_unmatched and not sliced_by else "inner"
+    def _join_type(self, slicers: Sequence[str]) -> str:
+        return "left" if self._keeps_unmatched and not slicers else "inner"
 
     def _described(self, rows: DataFrame, date_keys: Sequence[str]) -> DataFrame:
         """The rows whose ``date`` passes the slicers, with its named attributes in its place."""
-        _, sliced_by = self._sliced_by()
         others = [column for column in rows.columns if column != "date"]
-        described = rows.select(*others, *date_attributes(_distinct(date_keys, sliced_by)))
-        return self._passing(described, sliced_by).select(*others, *date_keys)
-
-    def _sliced_by(self) -> tuple[list[str], list[str]]:
-        return split_attributes(dict(self._slicers))
+        attributes = date_attributes(_distinct(date_keys, self._date_slicers))
+        chosen = self._passing(rows.select(*others, *attributes), self._date_slicers)
+        return chosen.drop(*set(self._date_slicers).difference(date_keys))
 
     def _passing(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
         for name, values in self._slicers:
@@ -129,18 +161,6 @@ class Market(ABC):
                 rows = rows.where(F.col(name).isin(values))
         return rows
 
-    @abstractmethod
-    def _all_listings(self, attributes: Sequence[str]) -> DataFrame:
-        """``listing_id`` and at least the named attributes, before slicing."""
-
-    @abstractmethod
-    def _all_dates(self) -> DataFrame:
-        """Each ``date`` once, before slicing."""
-
-    @abstractmethod
-    def _nights(self, date_keys: Sequence[str], money: bool) -> DataFrame:
-        """The nights that pass the date slicers: listing, date keys, flags and maybe ``price``."""
-
 
 class RawMarket(Market):
     """Answers straight from the raw tables, cleaning only what a report asks for."""
@@ -162,53 +182,69 @@ class RawMarket(Market):
     def _nights(self, date_keys: Sequence[str], money: bool) -> DataFrame:
         return self._with_dates(self._flagged(priced=money), date_keys)
 
+    def _nights_of_listings(
+        self, listing_keys: Sequence[str], date_keys: Sequence[str], money: bool
+    ) -> DataFrame:
+        """One join brings both the attributes and the price that a night may fall back on."""
+        nights = self._with_dates(self._flagged(priced=False), date_keys)
+        if money:
+            nights = nights.withColumn("night_price", readable_amount("price"))
+        listings = self.listings(*listing_keys, *(["price"] if money else []))
+        how = self._join_type(self._listing_slicers)
+        joined = lookup(nights.drop("price"), listings, "listing_id", how, self.raw["calendar"])
+        if not money:
+            return joined
+        price = F.coalesce("night_price", "price", self.cleaner.median_price())
+        return joined.withColumn("night_price", price)
+
     def _totals(self, date_keys: Sequence[str], money: bool, per_listing: bool) -> DataFrame:
-        daily = not _DAILY_ATTRIBUTES.isdisjoint(date_keys)
-        if money and not daily:
-            prices = listing_prices(self.raw["listings"])
-            if per_listing or not fits_broadcast(prices):
-                return self._totals_filled_late(prices, date_keys, per_listing)
-        if per_listing or not (date_keys or self._sliced_by()[1]):
+        """Add up before anything is joined or parsed, wherever that leaves fewer rows."""
+        if money and not _is_daily(date_keys):
+            if per_listing or not fits_broadcast(self.cleaner.listing_prices):
+                return self._totals_filled_late(date_keys, per_listing)
+        if per_listing or not (date_keys or self._date_slicers):
             return super()._totals(date_keys, money, per_listing)
-        return self._with_dates(_added_up(self._flagged(priced=money), ["date"], money), date_keys)
+        by_date_text = _added_up(self._flagged(priced=money), ["date"], money)
+        return self._with_dates(by_date_text, date_keys)
 
-    def _totals_filled_late(
-        self, prices: DataFrame, date_keys: Sequence[str], per_listing: bool
-    ) -> DataFrame:
+    def _totals_filled_late(self, date_keys: Sequence[str], per_listing: bool) -> DataFrame:
         """Add up first, then fill: a listing's nights without a price all take the same one."""
         nights = self._with_dates(self._flagged(priced=False), date_keys)
-        nights = nights.withColumn("price", readable_amount("price"))
-        unpriced = F.col("price").isNull()
+        nights = nights.withColumn("night_price", readable_amount("price"))
         if not per_listing:
-            nights = nights.withColumn("listing_id", F.when(unpriced, F.col("listing_id")))
-        booked_unpriced = F.count_if(unpriced & (F.col("booked_flag") == 1)).alias("booked_unpriced")
-        totals = _added_up(nights, ["listing_id", *date_keys], True, booked_unpriced)
+            nights = nights.withColumn("listing_id", F.expr("nvl2(night_price, NULL, listing_id)"))
+        to_fill = F.expr("count_if(night_price IS NULL AND booked_flag = 1) AS booked_unpriced")
+        totals = _added_up(nights, ["listing_id", *date_keys], True, to_fill)
 
         fill = F.coalesce("listing_price", self.cleaner.median_price())
 
-        def topped_up(total: str, nights_to_fill: Column) -> Column:
-            return (F.coalesce(total, F.lit(0)) + nights_to_fill * fill).cast(TOTAL)
+        def topped_up(total: str, unpriced_nights: str) -> Column:
+            return (F.zeroifnull(total) + F.expr(unpriced_nights) * fill).cast(TOTAL)
 
-        filled = totals.join(prices, "listing_id", "left").withColumns(
+        filled = totals.join(self.cleaner.listing_prices, "listing_id", "left").withColumns(
             {
-                "price_total": topped_up("price_total", F.col("nights") - F.col("priced_nights")),
-                "revenue_total": topped_up("revenue_total", F.col("booked_unpriced")),
+                "price_total": topped_up("price_total", "nights - priced_nights"),
+                "revenue_total": topped_up("revenue_total", "booked_unpriced"),
                 "priced_nights": F.when(fill.isNotNull(), F.col("nights")).otherwise(0),
             }
         )
         return filled.drop("listing_price", "booked_unpriced")
 
     def _flagged(self, priced: bool) -> DataFrame:
+        """Nights with their ``date`` text, and a ``night_price`` or else their ``price`` text."""
         nights = self.raw["calendar"].select("listing_id", "date", *availability_flags(), "price")
-        return self.cleaner.priced(nights).drop("price_source") if priced else nights
+        if not priced:
+            return nights
+        nights = self.cleaner.priced(nights).drop("price_source")
+        return nights.withColumnRenamed("price", "night_price")
 
     def _with_dates(self, rows: DataFrame, date_keys: Sequence[str]) -> DataFrame:
         """Swap the ``date`` text of nights, or of totals by that text, for date attributes."""
-        _, sliced_by = self._sliced_by()
-        if not (date_keys or sliced_by):
+        if not (date_keys or self._date_slicers):
             return rows.drop("date")
-        parsed = rows.withColumn("date", valid_date("date")) if self._keeps_unmatched else dated(rows)
-        return self._described(parsed, date_keys)
+        if self._keeps_unmatched:
+            return self._described(rows.withColumn("date", valid_date("date")), date_keys)
+        return self._described(dated(rows), date_keys)
 
 
 class WarehouseMarket(Market):
@@ -219,27 +255,26 @@ class WarehouseMarket(Market):
 
     def _all_listings(self, attributes: Sequence[str]) -> DataFrame:
         own = [name for name in attributes if name in DIM_LISTING.columns]
-        listings = self.tables[DIM_LISTING].select(
-            *_distinct(["listing_id"], own), *DIM_LISTING.parents
-        )
+        stored = self.tables[DIM_LISTING]
+        listings = stored.select(*_distinct(["listing_id"], own, DIM_LISTING.parents))
         for key, parent in DIM_LISTING.parents.items():
             if wanted := [name for name in attributes if name in parent.columns]:
-                listings = lookup(listings, self.tables[parent].select(key, *wanted), key)
+                members = self.tables[parent].select(key, *wanted)
+                listings = lookup(listings, members, key, like=stored)
         return listings
 
     def _all_dates(self) -> DataFrame:
         return self.tables[DIM_DATE].select("date")
 
     def _nights(self, date_keys: Sequence[str], money: bool) -> DataFrame:
-        nights = self.tables[FACT_AVAILABILITY]
-        values = _values(money)
-        _, sliced_by = self._sliced_by()
-        if date_keys or sliced_by:
+        nights = self.tables[FACT_AVAILABILITY].withColumnRenamed("price", "night_price")
+        values = _night_values(money)
+        if date_keys or self._date_slicers:
             # With the month in the join, a date slicer prunes the stored fact's folders.
             keys = [key for key in ("date_id", MONTH) if key in nights.columns]
             dates = self.dates(*_distinct(keys, date_keys))
             nights = nights.select("listing_id", *keys, *values)
-            nights = lookup(nights, dates, keys, self._join_type(sliced_by))
+            nights = lookup(nights, dates, keys, self._join_type(self._date_slicers))
         return nights.select("listing_id", *date_keys, *values)
 
 
@@ -268,30 +303,30 @@ class MarketSnapshot(Market):
         return self._market.dates("date")
 
     def _nights(self, date_keys: Sequence[str], money: bool) -> DataFrame:
-        source = self._market._changed(
-            _slicers=self._market._slicers + self._slicers, _keeps_unmatched=self._keeps_unmatched
-        )
-        nights = source._nights(date_keys, money)
-        if self._market._sliced_by()[0]:
-            return lookup(nights, self._listings.select("listing_id"), "listing_id", "left_semi")
-        return nights
+        source = self._market.keeping_unmatched() if self._keeps_unmatched else self._market
+        nights = source.nights(*_distinct(date_keys, self._date_slicers), money=money)
+        return self._passing(nights, self._date_slicers)
 
     def _totals(self, date_keys: Sequence[str], money: bool, per_listing: bool) -> DataFrame:
-        if not (date_keys or self._sliced_by()[1]):
+        if not (date_keys or self._date_slicers):
             return self._by_listing
         if not (per_listing or self._keeps_unmatched):
             return self._described(self._by_date, date_keys)
         return super()._totals(date_keys, money, per_listing)
 
 
-def _values(money: bool) -> list[str]:
-    return ["available_flag", "booked_flag", "price"] if money else ["available_flag", "booked_flag"]
+def _is_daily(date_keys: Iterable[str]) -> bool:
+    return not _DAILY_ATTRIBUTES.isdisjoint(date_keys)
+
+
+def _night_values(money: bool) -> tuple[str, ...]:
+    return (*FLAGS, "night_price") if money else FLAGS
 
 
 def _added_up(nights: DataFrame, by: Sequence[str], money: bool, *more: Column) -> DataFrame:
-    sums = dict(zip(COUNT_TOTALS, (F.count("*"), F.sum("available_flag"), F.sum("booked_flag"))))
+    sums = dict(zip(COUNT_TOTALS, (F.count("*"), *map(F.sum, FLAGS))))
     if money:
-        nights = nights.withColumn("cents", to_cents(F.col("price")))
+        nights = nights.withColumn("cents", to_cents(F.col("night_price")))
         cents = F.col("cents")
         amounts = (F.count(cents), sum_cents(cents), sum_cents(cents * F.col("booked_flag")))
         sums.update(zip(MONEY_TOTALS, amounts))

@@ -109,28 +109,15 @@ def evaluate(
     ``levels`` asks for subtotals. The result then starts with ``level``, in which each attribute
     of ``by`` is a binary digit that is 1 where the row sums over it and shows it as null.
     """
-    listing_keys, date_keys = split_attributes(by)
+    _, date_keys = split_attributes(by)
     of_nights, of_listings = totals_behind(measures)
-    shown = ["level", *by] if levels else list(by)
-    if not (date_keys and of_listings):
-        parts = partial_totals(market, measures, by)
-        return add_up(parts, of_nights + of_listings, by, levels).select(*shown, *formulas(measures))
-
-    nights = add_up(_night_totals(market, of_nights, by), ["nights", *of_nights], by, levels)
-    nights = nights.where("nights > 0")
-    listings = listing_totals(market, of_listings, listing_keys)
-    if not listing_keys:
-        overall = listings.select(F.struct(*of_listings)).scalar()
-        joined = nights.withColumn("overall", overall).select("*", "overall.*")
+    if date_keys and of_listings:
+        parts = _night_totals(market, of_nights, by)
+        nights = add_up(parts, ["nights", *of_nights], by, levels).where("nights > 0")
+        totals = _with_listing_totals(nights, market, of_listings, by, levels)
     else:
-        listing_levels = levels and list({tuple(k for k in s if k in listing_keys): 0 for s in levels})
-        undated = listings.withColumns({key: F.lit(0) for key in date_keys})
-        listings = add_up(undated, of_listings, by, listing_levels)
-        date_digits = sum(2**digit for digit, key in enumerate(reversed(by)) if key in date_keys)
-        level = [F.col("level").bitwiseOR(date_digits).alias("level")] if levels else []
-        group = F.struct(*level, *listing_keys).alias("group")
-        joined = nights.select("*", group).join(listings.select(group, *of_listings), "group")
-    return joined.select(*shown, *formulas(measures))
+        totals = add_up(partial_totals(market, measures, by), of_nights + of_listings, by, levels)
+    return totals.select(*(["level"] if levels else []), *by, *formulas(measures))
 
 
 def partial_totals(market: Market, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -154,7 +141,8 @@ def totals_behind(measures: Sequence[str]) -> tuple[list[str], list[str]]:
     if unknown or not measures:
         raise ValueError(f"unknown measures {unknown}; choose from {', '.join(MEASURES)}")
     totals = list(dict.fromkeys(total for name in measures for total in MEASURES[name].totals))
-    return [t for t in totals if t not in _LISTING_TOTALS], [t for t in totals if t in _LISTING_TOTALS]
+    of_listings = [total for total in totals if total in _LISTING_TOTALS]
+    return [total for total in totals if total not in of_listings], of_listings
 
 
 def formulas(measures: Sequence[str]) -> list[Column]:
@@ -179,10 +167,36 @@ def add_up(
         return summed
     # A blank row makes Spark yield the grand total even of nothing, as standard SQL does.
     blank = parts.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("blank"))
-    levelled = union_all([summed, blank]).groupingSets(levels, *by).agg(
-        F.grouping_id().cast("int").alias("level"), *sums, (F.count("*") > F.count("blank")).alias("real")
-    )
-    return levelled.where(F.col("real") | (F.col("level") == 2 ** len(by) - 1)).drop("real")
+    level = F.grouping_id().cast("int").alias("level")
+    real = (F.count("*") > F.count("blank")).alias("real")
+    levelled = union_all([summed, blank]).groupingSets(levels, *by).agg(level, *sums, real)
+    return levelled.where(F.col("real") | (F.col("level") == _digits(by, by))).drop("real")
+
+
+def _with_listing_totals(
+    rows: DataFrame, market: Market, totals: list[str], by: Sequence[str], levels: Levels | None
+) -> DataFrame:
+    """Give each row the totals of its listings, which are the same whatever its date."""
+    listing_keys, date_keys = split_attributes(by)
+    listings = listing_totals(market, totals, listing_keys)
+    if not listing_keys:
+        overall = listings.select(F.struct(*totals)).scalar()
+        return rows.withColumn("overall", overall).select("*", "overall.*")
+
+    group = F.struct(*listing_keys)
+    if levels:
+        dateless = {tuple(key for key in listing_keys if key in level) for level in levels}
+        listings = listings.withColumns(dict.fromkeys(date_keys, F.lit(0)))
+        listings = add_up(listings, totals, by, sorted(dateless))
+        over_all_dates = F.col("level").bitwiseOR(_digits(by, date_keys))
+        group = F.struct(*listing_keys, over_all_dates.alias("level"))
+    listings = listings.select(group.alias("group"), *totals)
+    return rows.withColumn("group", group).join(listings, "group")
+
+
+def _digits(by: Sequence[str], summed_over: Sequence[str]) -> int:
+    """The ``level`` of rows that sum over some of the attributes ``by``."""
+    return sum(2**digit for digit, key in enumerate(reversed(by)) if key in summed_over)
 
 
 def _night_totals(market: Market, totals: Sequence[str], by: Sequence[str]) -> DataFrame:

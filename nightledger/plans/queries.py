@@ -1,15 +1,13 @@
 """The cleaning steps and warehouse tables, as queries over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.availability import availability_flags, night_revenue
-from nightledger.functions.dates import date_attributes
-from nightledger.functions.parsing import readable_amount, valid_date
-from nightledger.operators.lookup import lookup
+from nightledger.functions.availability import night_revenue
 from nightledger.plans import star
-from nightledger.plans.cleaning import MEDIAN_SERIES, Cleaner, exact_medians
-from nightledger.runtime import materialize
+from nightledger.plans.cleaning import FILLED_WITH_MEDIAN, MEDIAN_SERIES, NIGHT_PRICE, Cleaner
+from nightledger.plans.market import RawMarket
+from nightledger.runtime import union_all
 from nightledger.schemas import AREA_GROUP, DIM_LISTING, NEIGHBOURHOOD
 from nightledger.sources.tables import TableFolder, read_table
 
@@ -26,23 +24,22 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six exact medians that cleaning uses, with the values behind and filled by each."""
-    inputs = Cleaner(TableFolder(spark, data_dir)).median_inputs(MEDIAN_SERIES)
-    counts = materialize(inputs.groupBy("series", "value").agg(F.sum("weight").alias("weight")))
-
-    def described(series: str, median):
-        def weight(known: bool):
-            matches = (F.col("series") == series) & (F.col("value").isNotNull() == known)
-            return F.coalesce(F.sum(F.when(matches, F.col("weight"))), F.lit(0))
+    cleaner = Cleaner(TableFolder(spark, data_dir))
+    middles, medians = cleaner.middles(MEDIAN_SERIES), cleaner.medians(MEDIAN_SERIES)
 
+    def line(series: str) -> Column:
+        known = F.lit(middles[series].count if middles[series] else 0).cast("bigint")
         return F.struct(
             F.lit(series).alias("column_name"),
-            weight(True).alias("known_values"),
-            weight(False).alias("missing_values"),
-            F.lit(median).cast("double").alias("median_value"),
+            known.alias("known_values"),
+            (F.col("count") - known).alias("missing_values"),
+            F.lit(medians[series]).cast("double").alias("median_value"),
         )
 
-    rows = [described(*item) for item in exact_medians(counts, MEDIAN_SERIES).items()]
-    return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return union_all(
+        cleaner.raw[table].groupBy().count().select(F.inline(F.array(*map(line, series))))
+        for table, series in {"listings": FILLED_WITH_MEDIAN, "calendar": [NIGHT_PRICE]}.items()
+    )
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,23 +73,9 @@ def build_fact_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nights_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every night beside its date and listing attributes, for ad hoc analysis.
-
-    One join brings both the attributes and the price that a night without its own falls back on.
-    """
-    cleaner = Cleaner(TableFolder(spark, data_dir))
-    attributes = ("host_id", "property_type", "room_type", AREA_GROUP, NEIGHBOURHOOD, "zipcode")
-    listings = star.listing_attributes(cleaner, [*attributes, "price"])
-    nights = cleaner.raw["calendar"].withColumns(
-        {"date": valid_date("date"), "price": readable_amount("price")}
-    )
-    joined = lookup(nights, listings.withColumnRenamed("price", "listing_price"), "listing_id")
-    price = F.coalesce("price", "listing_price", cleaner.median_price())
-    return joined.withColumn("price", price).select(
-        "listing_id",
-        *date_attributes(["date", "month_name", "day_name", "is_weekend"]),
-        *attributes,
-        *availability_flags(),
-        "price",
-        night_revenue().alias("estimated_revenue"),
-    )
+    """Every night beside its date and listing attributes, for ad hoc analysis."""
+    of_dates = ("date", "month_name", "day_name", "is_weekend")
+    of_listings = ("host_id", "property_type", "room_type", AREA_GROUP, NEIGHBOURHOOD, "zipcode")
+    market = RawMarket.in_folder(spark, data_dir).keeping_unmatched()
+    nights = market.nights(*of_dates, *of_listings).withColumnRenamed("night_price", "price")
+    return nights.withColumn("estimated_revenue", night_revenue())

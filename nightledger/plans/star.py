@@ -83,7 +83,7 @@ def summarise_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def listing_attributes(cleaner: Cleaner, columns: Sequence[str]) -> DataFrame:
-    """``listing_id`` and cleaned attributes under their warehouse names, review summary included."""
+    """``listing_id`` and cleaned attributes or review figures, under their warehouse names."""
     names = list(dict.fromkeys(["listing_id", *columns]))
     own = [name for name in names if name not in REVIEW_SUMMARY_COLUMNS]
     listings = cleaner.listings(*(_RAW_NAMES.get(name, name) for name in own)).toDF(*own)
@@ -113,14 +113,8 @@ def listing_dimension(
 
 def fact_rows(nights: DataFrame, *kept: str) -> DataFrame:
     """The fact's columns, and ``kept``, for calendar rows whose ``price`` is an amount already."""
-    return nights.withColumn("date", valid_date("date")).select(
-        "listing_id",
-        date_id(F.col("date")).alias("date_id"),
-        *availability_flags(),
-        "price",
-        night_revenue().alias("estimated_revenue"),
-        *kept,
-    )
+    keyed = fact_keys(nights, "price", *kept).withColumn("estimated_revenue", night_revenue())
+    return keyed.select(*FACT_AVAILABILITY.columns, *kept)
 
 
 def fact_keys(calendar: DataFrame, *kept: str) -> DataFrame:
@@ -139,7 +133,7 @@ def build_dimensions(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, D
     """The four dimensions, in load order."""
 
     def locations_after_medians() -> DataFrame:
-        cleaner.attribute_medians(() if keys_only else FILLED_WITH_MEDIAN)
+        cleaner.medians(() if keys_only else FILLED_WITH_MEDIAN)
         return location_dimension(cleaner)
 
     calendar = cleaner.raw["calendar"]

@@ -29,7 +29,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         ),
         F.array(),
     )
-    missing = F.filter(needed, lambda name: F.coalesce(field_text(name), F.lit("")).isin(*NULL_TOKENS))
+    gaps = F.filter(needed, lambda name: F.ifnull(field_text(name), F.lit("")).isin(*NULL_TOKENS))
     is_record = F.col("fields").isNotNull()
     absent = F.array_join(F.array_except(needed, "header"), ",").alias("absent_columns")
     audited = (
@@ -38,7 +38,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(
             F.count("fields").alias("records"),
             F.count_if(is_record & (F.size("fields") != F.size("header"))).alias("ragged_records"),
-            F.sum(F.when(is_record, F.size(missing)).otherwise(0)).alias("missing_values"),
+            F.sum(F.when(is_record, F.size(gaps)).otherwise(0)).alias("missing_values"),
         )
     )
     return audited.select(

@@ -146,7 +146,7 @@ def not_null_report(tables: Tables) -> DataFrame:
     def checked(table: Table, rows: DataFrame) -> DataFrame:
         nulls = ", ".join(f"'{name}', count(*) - count(`{name}`)" for name in table.required)
         counted = rows.selectExpr("count(*) AS checked_rows", f"map({nulls}) AS nulls")
-        listed = counted.select("checked_rows", F.explode("nulls").alias("column_name", "null_rows"))
+        listed = counted.select("*", F.explode("nulls").alias("column_name", "null_rows"))
         return listed.select(
             F.lit(table.name).alias("table_name"), "column_name", "checked_rows", "null_rows"
         )

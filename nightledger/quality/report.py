@@ -36,7 +36,10 @@ WATCHED_COLUMNS = {
     DIM_LISTING: ("listing_id", "listing_name", "room_type_id", "location_id", "price"),
     FACT_AVAILABILITY: ("listing_id", "date_id", "available_flag", "booked_flag", "price"),
 }
-_STATISTICS = {DIM_DATE: ("date", ("min", "max")), FACT_AVAILABILITY: ("price", ("min", "max", "avg"))}
+_STATISTICS = {
+    DIM_DATE: ("date", ("min", "max")),
+    FACT_AVAILABILITY: ("price", ("min", "max", "avg")),
+}
 
 
 class _Metric(NamedTuple):

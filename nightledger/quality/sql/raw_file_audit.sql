@@ -4,7 +4,7 @@ SELECT file_id, file_path, f.kind, count(position) FILTER (position > 1) AS reco
        coalesce(array_to_string(list_sort(list_filter(
            any_value(needed), lambda name: NOT list_contains(coalesce(any_value(header), []), name)
        )), ','), '') AS absent_columns,
-       coalesce(sum(len(list_filter(needed, lambda name: cells[list_position(header, name)] IS NULL)))
+       coalesce(sum(len(list_filter(needed, lambda n: cells[list_position(header, n)] IS NULL)))
                     FILTER (position > 1), 0)::BIGINT AS missing_values
 FROM (SELECT *, CASE kind
           WHEN 'calendar' THEN ['listing_id', 'date', 'available', 'price']

@@ -87,7 +87,12 @@ def period_trend(market: Market) -> DataFrame:
     starts = {"day": F.col("date")}
     starts |= {grain: F.trunc("date", grain) for grain in ("week", "month", "quarter", "year")}
     periods = F.array(*(F.struct(F.lit(g), start.alias("start")) for g, start in starts.items()))
-    measures = ["average_daily_price", "available_nights", "unavailable_nights", "estimated_revenue"]
+    measures = [
+        "average_daily_price",
+        "available_nights",
+        "unavailable_nights",
+        "estimated_revenue",
+    ]
     keys = ["grain", "period_start"]
     daily = partial_totals(market, measures, ["date"])
     return summarise(daily.select("*", F.inline(periods).alias(*keys)), measures, keys)
@@ -191,7 +196,7 @@ def top_listings_per_area(market: Market, count: int = 10) -> DataFrame:
     earned = evaluate(market, ["estimated_revenue"], ["listing_id", AREA_GROUP])
     shares = with_share(earned, "revenue_share", "estimated_revenue", [AREA_GROUP])
     top = top_rows(shares, "revenue_rank", _by_revenue(), count, within=[AREA_GROUP])
-    return top.select(AREA_GROUP, "revenue_rank", "listing_id", "estimated_revenue", "revenue_share")
+    return top.select(AREA_GROUP, "revenue_rank", *shares.drop(AREA_GROUP).columns)
 
 
 def _by_revenue() -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_id
@@ -12,8 +12,8 @@ from nightledger.operators.lookup import lookup
 from nightledger.plans.cleaning import (
     FILLED_WITH_MEDIAN,
     NIGHT_PRICE,
+    Cleaner,
     dated,
-    with_night_prices,
     with_own_price,
 )
 from nightledger.plans.market import Market, RawMarket
@@ -23,34 +23,38 @@ from nightledger.schemas import AREA_GROUP
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def filling_medians(listings: DataFrame, calendar: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """The six medians that fill gaps, each off by at most ``1 / accuracy`` of its values in rank."""
+def filling_medians(cleaner: Cleaner, accuracy: int = 5000) -> DataFrame:
+    """A value for each filling median that is off by at most ``1 / accuracy`` in rank.
 
-    def estimated(values: DataFrame) -> DataFrame:
-        rows = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("known_values"),
-                F.percentile_approx(name, 0.5, accuracy).alias("median_estimate"),
-            )
-            for name in values.columns
-        ]
-        return values.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    Sketches do in one pass over the listings what takes several exactly. Night prices are few
+    distinct values, so counting them is cheaper than sketching them, and has no error at all.
+    """
+
+    def line(name: str, known: Column, estimate: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            known.cast("bigint").alias("known_values"),
+            estimate.cast("double").alias("median_estimate"),
+        )
 
-    attributes = listings.select(*(known_number(name).alias(name) for name in FILLED_WITH_MEDIAN))
-    nights = with_night_prices(calendar.select("listing_id", "price"), listings, F.lit(None))
-    prices = nights.select(F.col("price").cast("double").alias(NIGHT_PRICE))
-    return estimated(attributes).unionByName(estimated(prices))
+    lines = [
+        line(name, F.count(values), F.percentile_approx(values, 0.5, accuracy))
+        for name, values in zip(FILLED_WITH_MEDIAN, map(known_number, FILLED_WITH_MEDIAN))
+    ]
+    price, _, priced_nights = cleaner.middles([NIGHT_PRICE])[NIGHT_PRICE] or (None, None, 0)
+    lines.append(line(NIGHT_PRICE, F.lit(priced_nights), F.lit(price)))
+    return cleaner.raw["listings"].agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def price_quantiles(market: RawMarket, accuracy: int = 1000) -> DataFrame:
     """Typical and high asking prices by area and month, off by at most ``1 / accuracy`` in rank."""
-    asked = dated(with_own_price(market.raw["calendar"])).select(
+    calendar = market.raw["calendar"]
+    asked = dated(with_own_price(calendar)).select(
         "listing_id", month_id(F.col("date")).alias("month_id"), F.col("price").cast("double")
     )
     quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
     return (
-        lookup(asked, market.listings(AREA_GROUP), "listing_id", "inner")
+        lookup(asked, market.listings(AREA_GROUP), "listing_id", "inner", like=calendar)
         .groupBy(AREA_GROUP, "month_id")
         .agg(
             F.count("*").alias("nights"),

@@ -24,9 +24,9 @@ _BLOCK_BITS_PER_AXIS = 8
 
 def grid_cells(market: Market, zooms: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """The map summed into cells; at zoom ``z`` a cell is ``10 ** -z`` degrees wide."""
-    scales = F.array(*(F.struct(F.lit(z).alias("zoom"), F.lit(10**z).alias("scale")) for z in zooms))
+    scales = F.array(*(F.struct(F.lit(zoom), F.lit(10**zoom)) for zoom in zooms))
     cells = {"cell_y": "latitude", "cell_x": "longitude"}
-    totals = map_totals(market).select("*", F.inline(scales))
+    totals = map_totals(market).select("*", F.inline(scales).alias("zoom", "scale"))
     totals = totals.withColumns(
         {cell: F.floor(F.col(axis) * F.col("scale")).cast("int") for cell, axis in cells.items()}
     )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from nightledger.functions.availability import is_booked
 from nightledger.functions.dates import DATE_ATTRIBUTES
 from nightledger.functions.money import mean_amount, sum_cents, to_cents
-from nightledger.functions.parsing import known_number, readable_amount
-from nightledger.operators.lookup import lookup
+from nightledger.functions.parsing import known_number, once, readable_amount
 from nightledger.operators.ranking import exact_quantiles, with_mean_rank
 from nightledger.plans.cleaning import dated, with_own_price
-from nightledger.plans.market import RawMarket
+from nightledger.plans.market import Market, RawMarket
 from nightledger.schemas import AREA_GROUP
 
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
@@ -30,13 +29,12 @@ CORRELATED_TARGETS = ("price", "booking_rate")
 _SEGMENT = (AREA_GROUP, "room_type")
 
 
-def price_distribution(market: RawMarket) -> DataFrame:
+def price_distribution(market: Market) -> DataFrame:
     """Exact percentiles of night prices by area and room type. Only distinct prices are sorted."""
-    nights = market.raw["calendar"].select("listing_id", readable_amount("price").alias("own_price"))
-    placed = lookup(nights, market.listings(*_SEGMENT, "price"), "listing_id", "inner")
-    counts = placed.groupBy(*_SEGMENT, F.coalesce("own_price", "price").alias("price")).count()
-    nights_in_all = F.sum("count").alias("nights")
-    return exact_quantiles(counts, _SEGMENT, "price", PERCENTILES, F.col("count"), [nights_in_all])
+    counts = market.nights(*_SEGMENT).groupBy(*_SEGMENT, "night_price").count()
+    counts = counts.withColumn("night_price", once(F.col("night_price"))).dropna()
+    nights = F.sum("count").alias("nights")
+    return exact_quantiles(counts, _SEGMENT, "night_price", PERCENTILES, F.col("count"), [nights])
 
 
 def weekend_premium(market: RawMarket) -> DataFrame:
@@ -90,7 +88,8 @@ def attribute_correlations(listings: DataFrame, calendar: DataFrame) -> DataFram
     stacked = ", ".join(f"{number}, {x}, {y}" for number, (x, y) in enumerate(pairs))
     cell = ["pair", "x", "y"]
     cells = values.selectExpr(f"stack({len(pairs)}, {stacked})").toDF(*cell).dropna()
-    sides = cells.groupBy(*cell).count().select("*", F.posexplode(F.array("x", "y")).alias("side", "value"))
+    counts = cells.groupBy(*cell).count()
+    sides = counts.select("*", F.posexplode(F.array("x", "y")).alias("side", "value"))
 
     weight = F.col("count")
     ranked = with_mean_rank(sides, "rank", ["pair", "side"], "value", weight)

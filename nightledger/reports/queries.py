@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.functions.dates import month_id
+from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket
 from nightledger.plans.measures import MEASURES, evaluate
 from nightledger.plans.to_date import SPANS, running_revenue, to_date_revenue
@@ -65,7 +66,7 @@ def listing_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's revenue for every day of the calendar, with its month, quarter and year so far."""
+    """Each area's revenue on every calendar day, with its month, quarter and year so far."""
     return to_date_revenue(RawMarket.in_folder(spark, data_dir), [AREA_GROUP])
 
 
@@ -213,8 +214,7 @@ def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six filling medians, estimated in one pass within a known rank error."""
-    raw = TableFolder(spark, data_dir)
-    return estimates.filling_medians(raw["listings"], raw["calendar"])
+    return estimates.filling_medians(Cleaner(TableFolder(spark, data_dir)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: listing_distances
-WITH RECURSIVE links AS MATERIALIZED (SELECT here, there FROM listing_distances WHERE metres <= 100),
+WITH RECURSIVE
+links AS MATERIALIZED (SELECT here, there FROM listing_distances WHERE metres <= 100),
 reachable AS (
     SELECT here AS listing_id, there AS member FROM links
     UNION

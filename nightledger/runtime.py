@@ -92,10 +92,12 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
 
     All tasks have ended by the time this returns or raises the first failure.
     """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
     in_session = inheritable_thread_target(spark)
-    tasks = [in_session(task) for task in tasks]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        started = [pool.submit(task) for task in tasks]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        started = [pool.submit(in_session(task)) for task in tasks]
     return [task.result() for task in started]
 
 

@@ -134,5 +134,5 @@ def _unquoted(field: Column) -> Column:
 
 def _typed(text: DataFrame, columns: Mapping[str, str], kept: tuple[str, ...] = ()) -> DataFrame:
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    known = text.selectExpr(*kept, *(f"IF(`{c}` IN ({tokens}), NULL, `{c}`) `{c}`" for c in columns))
+    known = text.selectExpr(*kept, *(f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in columns))
     return known.select(*kept, *(readable_as(c, t).alias(c) for c, t in columns.items()))

@@ -47,11 +47,17 @@ class Versions:
 
 
 class StoredTable:
-    """A Parquet table in which each version replaces all of the one before."""
+    """A Parquet table in which each version replaces all of the one before.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str]):
+    If ``by`` names a column, each of its values gets a folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Mapping[str, str], by: str | None = None
+    ):
         self.spark = spark
         self.columns = dict(columns)
+        self.by = by
         self.versions = Versions(spark, folder)
 
     def has_version(self, number: int) -> bool:
@@ -75,10 +81,7 @@ class StoredTable:
             return
         typed = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
         with self.versions.writing(version) as folder:
-            self._save(typed, folder)
-
-    def _save(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.parquet(folder.path)
+            typed.write.parquet(folder.path, partitionBy=self.by)
 
     def _scan(self, folders: Collection[Location]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.columns))
@@ -100,10 +103,6 @@ class PartitionedTable(StoredTable):
     A version replaces the partitions that it has rows for, and the others stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], by: str):
-        super().__init__(spark, folder, columns)
-        self.by = by
-
     def partition_versions(self) -> dict[int, int]:
         """For each partition, the number of the version that last wrote it."""
         return {value: number for value, (number, _) in self._partitions().items()}
@@ -127,6 +126,3 @@ class PartitionedTable(StoredTable):
                 if column == self.by:
                     newest[int(value)] = (number, folder / name)
         return newest
-
-    def _save(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.partitionBy(self.by).parquet(folder.path)

@@ -5,63 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.availability import availability_flags, is_booked, is_open, night_revenue
-from nightledger.functions.dates import date_id
 from nightledger.functions.money import sum_cents, to_cents
-from nightledger.functions.parsing import readable_amount, valid_date
+from nightledger.functions.parsing import readable_amount
 from nightledger.operators.lookup import lookup
 from nightledger.plans.cleaning import listing_prices
-from nightledger.runtime import union_all
-from nightledger.schemas import CALENDAR_COLUMNS, FACT_AVAILABILITY
+from nightledger.plans.star import fact_rows
+from nightledger.schemas import CALENDAR_COLUMNS, FACT_AVAILABILITY, ddl
 from nightledger.sources.layout import MONTH, with_month
 from nightledger.sources.versions import AppendedTable
 from nightledger.streaming.base import TableStream
 
 ACCEPTED = "accepted"
 
+_COLUMNS = {
+    **FACT_AVAILABILITY.spark_types,
+    "refused_row": f"STRUCT<{ddl(CALENDAR_COLUMNS)}>",
+    "outcome": "STRING",
+}
+
 
 class FactIngest(TableStream):
-    """Appends to ``fact`` and ``quarantine``. A stream has no median, so a night needs a price."""
+    """Appends to the fact and to the quarantine in one write, with a folder per outcome.
+
+    A stream has no median to fall back on, so a night needs its own or its listing's price.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(folder)
         self._prices = listing_prices(listings).withColumn("known", F.lit(True))
-        self.fact = AppendedTable(spark, f"{folder}/fact", FACT_AVAILABILITY.spark_types)
-        refused = {**CALENDAR_COLUMNS, "date_id": "INT", "outcome": "STRING"}
-        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", refused)
+        self.table = AppendedTable(spark, f"{folder}/nights", _COLUMNS, by="outcome")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        parsed = source.withColumns({"day": valid_date("date"), "amount": readable_amount("price")})
-        return parsed.withColumn("date_id", date_id(F.col("day"))).drop("day")
+        return source.select(*CALENDAR_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        amount = F.coalesce("amount", "listing_price")
-        outcome = (
+        priced = lookup(batch, self._prices, "listing_id").withColumns(
+            {
+                "as_sent": F.struct(*CALENDAR_COLUMNS),
+                "price": F.coalesce(readable_amount("price"), "listing_price"),
+            }
+        )
+        flaw = (
             F.when(F.col("date_id").isNull(), "bad_date")
             .when(F.col("known").isNull(), "unknown_listing")
-            .when(~(is_open() | is_booked()), "bad_flag")
-            .when(amount.isNull(), "no_price")
-            .otherwise(ACCEPTED)
+            .when(F.col("available_flag") == F.col("booked_flag"), "bad_flag")
+            .when(F.col("price").isNull(), "no_price")
         )
-        classified = lookup(batch, self._prices, "listing_id").withColumn("outcome", outcome).persist()
-        try:
-            nights = classified.where(F.col("outcome") == ACCEPTED).withColumn("price", amount)
-            nights = nights.select("*", *availability_flags(), night_revenue().alias("estimated_revenue"))
-            self.fact.write(nights, number)
-            self.quarantine.write(classified.where(F.col("outcome") != ACCEPTED), number)
-        finally:
-            classified.unpersist()
+        rows = fact_rows(priced, "known", "as_sent").withColumns(
+            {
+                "refused_row": F.when(flaw.isNotNull(), F.col("as_sent")),
+                "outcome": F.coalesce(flaw, F.lit(ACCEPTED)),
+            }
+        )
+        self.table.write(rows, number)
+
+    def fact(self) -> DataFrame:
+        accepted = self.table.read().where(F.col("outcome") == ACCEPTED)
+        return accepted.select(*FACT_AVAILABILITY.columns)
+
+    def quarantine(self) -> DataFrame:
+        """The refused calendar rows as they were sent, each with its ``outcome``."""
+        refused = self.table.read().where(F.col("outcome") != ACCEPTED)
+        return refused.select("refused_row.*", "outcome")
 
     def read(self) -> DataFrame:
         """Rows per month and outcome, with the bookings and revenue of the accepted ones."""
-        accepted = self.fact.read().withColumn("outcome", F.lit(ACCEPTED))
-        refused = self.quarantine.read().select("date_id", "outcome")
+        accepted = F.col("outcome") == ACCEPTED
+        revenue = sum_cents(to_cents(F.col("estimated_revenue")))
         return (
-            with_month(union_all([accepted, refused]))
+            with_month(self.table.read())
             .groupBy(MONTH, "outcome")
             .agg(
                 F.count("*").alias("row_count"),
-                F.sum("booked_flag").alias("booked_nights"),
-                sum_cents(to_cents(F.col("estimated_revenue"))).alias("estimated_revenue"),
+                F.when(accepted, F.sum("booked_flag")).alias("booked_nights"),
+                F.when(accepted, revenue).alias("estimated_revenue"),
             )
         )

@@ -43,11 +43,12 @@ class NightState(TableStream):
         return sightings.select(*_NIGHT, *_LATEST, last_priced.alias("last_priced"))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        latest = F.max(F.struct(*_LATEST)).alias("latest")
         merged = (
             self.table.read_touched_by(batch)
             .unionByName(batch)
             .groupBy(*_NIGHT)
-            .agg(F.max(F.struct(*_LATEST)).alias("latest"), F.max("last_priced").alias("last_priced"))
+            .agg(latest, F.max("last_priced").alias("last_priced"))
             .select(*_NIGHT, "latest.*", "last_priced")
         )
         self.table.write(by_month_and_listing(merged, day="date"), number)

@@ -96,8 +96,8 @@ _FLAGS = [None, "", "T", " t", "no"]
 _TEXTS = [None, "", "NA", "All", "Unknown", " padded ", 'a "b", c\\', "two\r\nlines", "é", "é"]
 _TEXTS += ["🏠" * 100, "～", "x" * 300]
 _NUMBERS = [None, math.nan, math.inf, -0.0, 999.994, 999.995, 1.005]
-_PLACES = [(None, None), (math.nan, 3.0), (4711.0, 8.0), (47110.0, 8.0), (90.0, 10.0), (90.0, -70.0)]
-_PLACES += [(0.0, 180.0), (0.0003, -179.9998), (-0.0000005, -0.0000015), (10.0, 20.0)]
+_PLACES = [(None, None), (math.nan, 3.0), (4711.0, 8.0), (47110.0, 8.0), (90.0, 10.0)]
+_PLACES += [(90.0, -70.0), (0.0, 180.0), (0.0003, -179.9998), (-5e-7, -15e-7), (10.0, 20.0)]
 
 BUSY_LISTING = 7
 
@@ -126,7 +126,9 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
             "property_type": mostly(draw.choice(["Flat", "Hut"]), _TEXTS),
             "room_type": mostly(draw.choice(["Whole", "Room"]), _TEXTS),
             "accommodates": mostly(draw.randrange(1, 4), [None, 32767, 32768, -1]),
-            **{n: mostly(draw.randrange(6) / 2, _NUMBERS) for n in ("bathrooms", "bedrooms", "beds")},
+            "bathrooms": mostly(draw.randrange(6) / 2, _NUMBERS),
+            "bedrooms": mostly(draw.randrange(6) / 2, _NUMBERS),
+            "beds": mostly(draw.randrange(6) / 2, _NUMBERS),
             "bed_type": mostly("Bed", _TEXTS),
             "price": price(),
             "minimum_nights": mostly(2, [None, 2**31 - 1]),
@@ -141,8 +143,9 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
         }
 
     def night(span: int = 160) -> dict:
+        known_id = mostly(draw.choice(ids[:-4]), [BUSY_LISTING], 0.3)
         return {
-            "listing_id": mostly(mostly(draw.choice(ids[:-4]), [BUSY_LISTING], 0.3), [None, 999], 0.05),
+            "listing_id": mostly(known_id, [None, 999], 0.05),
             "date": day(span),
             "available": mostly(draw.choice("tf"), _FLAGS),
             "price": price(),
@@ -161,7 +164,8 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
         return draw.sample(updates, len(updates))
 
     def delivery(file_id: int, kind: str, rows: Rows) -> dict:
-        columns = draw.sample([*MARKET_TABLES[kind], "extra"], len(MARKET_TABLES[kind]) + file_id % 2)
+        needed = MARKET_TABLES[kind]
+        columns = draw.sample([*needed, "extra"], len(needed) + file_id % 2)
         dialect = {
             "lineterminator": draw.choice(["\n", "\r\n", "\n\n"]),
             "quoting": draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
@@ -170,7 +174,12 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
         return {"file_id": file_id, "file_path": f"{file_id}.csv", "kind": kind, "content": content}
 
     busy_night = {"listing_id": BUSY_LISTING, "date": "2023-11-22", "available": "f", "price": None}
-    records = {"listings": lambda: listing(draw.choice([None, *ids])), "calendar": night, "reviews": review}
+    records = {
+        "listings": lambda: listing(draw.choice([None, *ids])),
+        "calendar": night,
+        "reviews": review,
+    }
+    updated_ids = [BUSY_LISTING, 1, 2, 900, 901]
     files = [
         delivery(3 * n + offset, kind, [record() for _ in range(40 * n)])
         for n in range(4)
@@ -187,7 +196,7 @@ def awkward_market(seed: int = 3) -> dict[str, Rows]:
         "calendar": [night() for _ in range(3000)] + [busy_night] * 1500,
         "reviews": [review() for _ in range(300)],
         "calendar_updates": sightings([night(draw.choice([3, 200])) for _ in range(600)]),
-        "listing_updates": sightings([listing(draw.choice([BUSY_LISTING, 1, 2, 900, 901])) for _ in range(60)]),
+        "listing_updates": sightings([listing(draw.choice(updated_ids)) for _ in range(60)]),
         "raw_files": files,
         "slicer_selections": named(
             INPUT_TABLES["slicer_selections"],

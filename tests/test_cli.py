@@ -30,7 +30,8 @@ def test_from_raw_files_to_reports(run, tmp_path):
     write_raw_files(tmp_path, worked_market())
     assert run("etl --raw @ --processed @/csv --city Lyon")[1].count() == 27
     assert run("load --processed @/csv --warehouse @/store")[0] == 0
-    assert tuples(run("verify --warehouse @/store")[1], "fact_rows", "invalid_flag_rows") == [(6, 0)]
+    _, checks = run("verify --warehouse @/store")
+    assert tuples(checks, "fact_rows", "invalid_flag_rows") == [(6, 0)]
 
     _, cards = run("report overview_kpis --warehouse @/store --slice month_name January May")
     assert tuples(cards, "listing_count", "estimated_revenue") == [(4, 1200)]

@@ -37,7 +37,8 @@ def test_even_malformed_files_are_read_as_python_reads_them(spark):
         for position, record in enumerate(records):
             fields = (None if text in NULL_TOKENS else text for text in [*record, ""][:2])
             expected.append((file_id, position, *fields))
-    found = read_deliveries(deliveries(spark, [f"city,name\n{body}" for body in bodies]), "listings")
+    files = deliveries(spark, [f"city,name\n{body}" for body in bodies])
+    found = read_deliveries(files, "listings")
     assert tuples(found, "file_id", "position", "city", "name") == expected
 
 
@@ -55,7 +56,7 @@ def test_the_last_delivery_of_a_listing_counts(spark):
 
 def test_a_file_reads_the_same_from_its_path_and_from_a_delivery(spark, tmp_path):
     names = random_texts(200, PIECES)
-    rows = [{"zipcode": "0071", "name": name, "id": n, "beds": "two"} for n, name in enumerate(names)]
+    rows = [{"zipcode": "07", "name": name, "id": n, "beds": "two"} for n, name in enumerate(names)]
     content = "\ufeff" + csv_text(["zipcode", "extra", "name", "id", "beds"], rows) + "\r\n007\r\n"
     (tmp_path / "listings.csv").write_bytes(content.encode())
     from_path = read_raw_csv(spark, str(tmp_path / "listings.csv"), "listings")

@@ -70,9 +70,8 @@ def test_booked_listings(spark, folder, nights):
 
 def test_booked_listings_beyond_what_a_sketch_counts_exactly(spark):
     ids = spark.range(300_000)
-    raw = {
-        "listings": ids.selectExpr("id", f"'North' AS {AREA_GROUP}"),
-        "calendar": ids.selectExpr("id listing_id", "'2024-05-01' date", "'f' available", "'' price"),
-    }
+    listings = ids.selectExpr("id", f"'North' {AREA_GROUP}")
+    calendar = ids.selectExpr("id listing_id", "'2024-05-01' date", "'f' available", "'' price")
+    raw = {"listings": listings, "calendar": calendar}
     estimates = [row.booked_listings for row in booked_listings(RawMarket(raw)).collect()]
     assert estimates == [pytest.approx(300_000, rel=0.02)] * 4

@@ -29,7 +29,7 @@ def fact(spark, cleaner, tmp_path):
     return fact
 
 
-def test_the_fact_and_its_summary_after_overlapping_batches(spark, cleaner, fact, awkward_dir, tmp_path):
+def test_fact_and_summary_after_overlapping_batches(spark, cleaner, fact, awkward_dir, tmp_path):
     summary = MonthlySummary(spark, str(tmp_path / "summary"))
     room_types = listing_attributes(cleaner, ["room_type"])
     summary.refresh(fact, room_types)
@@ -70,7 +70,8 @@ def test_files_of_a_month_hold_sorted_ranges_of_listings(at_scale, fact):
     largest = 0
     for month in fact.table.live_folders():
         files = [pq.read_table(file)["listing_id"] for file in Path(month.path).glob("*.parquet")]
-        ranges = sorted((ids.fill_null(-99).to_pylist() for ids in files), key=lambda r: (r[0], r[-1]))
+        ranges = [ids.fill_null(-99).to_pylist() for ids in files]
+        ranges.sort(key=lambda ids: (ids[0], ids[-1]))
         listing_ids = [listing_id for ids in ranges for listing_id in ids]
         assert listing_ids == sorted(listing_ids)
         largest = max(largest, len(files))

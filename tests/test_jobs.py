@@ -55,7 +55,8 @@ def with_more(records, table, *lines: str):
 @pytest.fixture(scope="module")
 def faulty(records):
     records = with_more(records, DIM_LOCATION, "2,,,,," + "9" * 31)
-    records = with_more(records, DIM_LISTING, "5,,,,,1,2", "6,,,,,1,1,40000", "7,,,,,9,1", "4,Z,,,,1,1")
+    listings = ["5,,,,,1,2", "6,,,,,1,1,40000", "7,,,,,9,1", "4,Z,,,,1,1"]
+    records = with_more(records, DIM_LISTING, *listings)
     return with_more(
         records,
         FACT_AVAILABILITY,
@@ -72,7 +73,7 @@ def faulty(records):
 
 
 def test_sound_files_load_whole_and_a_rerun_doubles_nothing(records, warehouse):
-    expected = [(n, name, size, 0, "loaded", size) for n, (name, size) in enumerate(SIZES.items(), 1)]
+    expected = [(at, name, n, 0, "loaded", n) for at, (name, n) in enumerate(SIZES.items(), 1)]
     for _ in range(2):
         report = load.load_strictly(records, warehouse)
         assert tuples(report, "load_order", *report.drop("load_order").columns) == expected
@@ -114,7 +115,7 @@ def test_the_quarantine_gets_every_bad_record_with_its_reason(faulty, warehouse)
         ("fact_availability", "null_value", 1, 1),
         ("fact_availability", "repeated_key", 4, 22),
     ]
-    refused = warehouse.files.read_quarantine(FACT_AVAILABILITY).where("outcome = 'bad_type'")
+    refused = warehouse.quarantine()[FACT_AVAILABILITY].where("outcome = 'bad_type'")
     assert json.loads(refused.first().misfit_values) == {"price": "cheap"}
 
     stored = warehouse.tables()

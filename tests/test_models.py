@@ -20,7 +20,14 @@ from nightledger.sources.tables import TableFolder, read_table
 from tests.compare import assert_same_rows, stated, tuples
 from tests.markets import as_frame, write_market
 
-MODELS = [name for name, value in vars(queries).items() if getattr(value, "__module__", "") == queries.__name__]
+MODELS = [
+    "mix_adjusted_area_prices",
+    "listing_segments",
+    "listing_price_model",
+    "night_booking_model",
+    "booking_rate_forecast",
+    "blocked_night_inference",
+]
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +144,8 @@ def test_the_tested_weeks_have_no_part_in_their_predictions(spark, awkward_dir):
     first_tested = nights[last_four_weeks(nights)].date.min()
     flipped = F.expr(f"IF(date >= '{first_tested}', IF(available = 't', 'f', 't'), available)")
     calendars = (raw["calendar"], raw["calendar"].withColumn("available", flipped))
-    assert_same_rows(*(predict_night_bookings(raw["listings"], c).drop("booked_flag") for c in calendars))
+    predictions = (predict_night_bookings(raw["listings"], calendar) for calendar in calendars)
+    assert_same_rows(*(rows.drop("booked_flag") for rows in predictions))
     markets = (RawMarket({"listings": raw["listings"], "calendar": c}) for c in calendars)
     assert_same_rows(*(forecast_booking_rates(market).drop("booking_rate") for market in markets))
 
@@ -152,7 +160,8 @@ def test_closures_are_told_from_stays_where_the_truth_is_known(spark, tmp_path):
             length = draw.choice([2, 3, 4, 7, 25] if guests else [25, 45, 90])
             days = [str(start + timedelta(today + n)) for n in range(length + 16)]
             night = {"listing_id": listing_id, "date": days[0], "price": "$10"}
-            calendar += [{**night, "date": d, "available": "ft"[n >= length]} for n, d in enumerate(days)]
+            states = "f" * length + "t" * 16
+            calendar += [{**night, "date": d, "available": s} for d, s in zip(days, states)]
             if draw.random() < (0.7 if guests else 0.02):
                 reviews.append({**night, "id": len(reviews), "date": days[length + 2]})
             if draw.random() < (0.6 if guests else 0.1):
@@ -167,14 +176,17 @@ def test_closures_are_told_from_stays_where_the_truth_is_known(spark, tmp_path):
 
     found = queries.blocked_night_inference(spark, folder).toPandas()
     truth = found.listing_id.map(stayed)
-    error, naive = ((g - truth).abs().mean() for g in (found.likely_booked_nights, found.unavailable_nights))
+    guesses = (found.likely_booked_nights, found.unavailable_nights)
+    error, naive = ((guess - truth).abs().mean() for guess in guesses)
     assert error < 0.2 * naive
-    assert np.allclose(found.corrected_revenue.astype(float), 10 * found.likely_booked_nights, atol=0.1)
+    assert np.allclose(found.corrected_revenue.astype(float), 10 * guesses[0], atol=0.1)
 
 
 def test_corrections_start_from_the_plain_estimates(spark, awkward_dir):
-    nights = stated("market_rows", awkward_dir).filter(pc.field("known") & pc.field("date").is_valid())
-    expected = nights.group_by("id").aggregate([("id", "count"), ("booked_flag", "sum"), ("revenue", "sum")])
+    nights = stated("market_rows", awkward_dir)
+    nights = nights.filter(pc.field("known") & pc.field("date").is_valid())
+    totals = [("id", "count"), ("booked_flag", "sum"), ("revenue", "sum")]
+    expected = nights.group_by("id").aggregate(totals)
     found = queries.blocked_night_inference(spark, awkward_dir)
     plain = tuples(found, "listing_id", "nights", "unavailable_nights", "estimated_revenue")
     assert plain == sorted(tuple(row.values()) for row in expected.to_pylist())

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import groupby
+from statistics import median_high, median_low
 
 import numpy as np
 import pandas as pd
@@ -69,16 +70,16 @@ def test_middle_values(spark, buckets):
         "endless": [-math.inf, 1.0, math.inf, math.inf],
         "adjacent": [1.0, 1.0, math.nextafter(1, 2), math.nextafter(1, 2)],
     }
-    rows = [(name, *counted) for name, values in series.items() for counted in Counter(values).items()]
+    rows = [(name, *counted) for name, v in series.items() for counted in Counter(v).items()]
     values = spark.createDataFrame(
         [*rows, ("none", None, 5)], "series STRING, value DOUBLE, weight BIGINT"
     )
-    expected = {n: (sorted(v)[(len(v) - 1) // 2], sorted(v)[len(v) // 2]) for n, v in series.items()}
+    expected = {name: (median_low(v), median_high(v), len(v)) for name, v in series.items()}
     assert middle_values(values, buckets) == expected
 
 
 def test_sliced_windows_equal_plain_ones(spark, at_scale):
-    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, NULL, id % 40) AS key", "id", "id % 5 AS weight")
+    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, NULL, id % 40) key", "id", "id % 5 weight")
     key, weight = ["key"], F.col("weight")
     sliced = (
         SortedRows.of(rows, ["key", "id"])

@@ -22,7 +22,8 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert shared_folder(cluster) == "hdfs:///scratch"
     assert shared_folder(session("local[2]", {}))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))

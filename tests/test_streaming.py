@@ -5,8 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger.sources.files import Location
+from nightledger.sources.tables import read_table, stream_table
 from nightledger.streaming import queries
-from tests.compare import assert_same_rows, stated
+from nightledger.streaming.fact_ingest import FactIngest
+from tests.compare import assert_same_rows, stated, tuples
 from tests.markets import as_arrow, awkward_market
 
 SOURCES = {
@@ -38,9 +40,10 @@ def test_three_deliveries_and_two_stops(spark, awkward_dir, tmp_path, monkeypatc
                 publish(mark)
             raise OSError("stopped")
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patched:
             patched.setattr(Location, "touch", stop)
-            run()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run()
 
     deliver(0)
     run_until_stop(after_publishing=False)
@@ -50,3 +53,13 @@ def test_three_deliveries_and_two_stops(spark, awkward_dir, tmp_path, monkeypatc
     deliver(2)
     run()
     assert_same_rows(run(), stated(name, awkward_dir))
+
+
+def test_refused_rows_are_kept_as_they_were_sent(spark, worked_dir, tmp_path):
+    ingest = FactIngest(spark, str(tmp_path), read_table(spark, worked_dir, "listings"))
+    ingest.catch_up(stream_table(spark, worked_dir, "calendar"))
+    assert tuples(ingest.fact(), "listing_id", "price") == [(1, 1000), (1, 1200), (2, 80), (2, 100)]
+    assert tuples(ingest.quarantine()) == [
+        (3, "2016-12-31", None, None, "no_price"),
+        (3, "2017-01-01", "t", "abc", "no_price"),
+    ]

@@ -31,7 +31,8 @@ def tables(market):
 
 
 def test_a_night_takes_its_own_price_then_its_listings_then_the_median(market, tables):
-    sources = [row[2] for row in tuples(market.cleaner.calendar(), "listing_id", "date", "price_source")]
+    nights = tuples(market.cleaner.calendar(), "listing_id", "date", "price_source")
+    sources = [source for *_, source in nights]
     assert sources == ["own", "listing", "listing", "own", "median", "median"]
     assert tuples(tables[FACT_AVAILABILITY]) == [
         (1, 20161231, 1, 0, 1000, 0),
