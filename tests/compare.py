@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import statements
 from nightledger.schemas import INPUT_TABLES
@@ -27,9 +27,24 @@ def stated(name: str, folder: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def plans_for_huge_inputs(spark: SparkSession) -> Iterator[None]:
+    """No table counts as small, and no shuffle shrinks to one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

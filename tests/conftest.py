@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from nightledger.runtime import build_session
+from tests.compare import plans_for_huge_inputs
 from tests.markets import awkward_market, worked_market, write_market
 
 
@@ -29,16 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan as for huge inputs: no table counts as small, and no shuffle shrinks to one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with plans_for_huge_inputs(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

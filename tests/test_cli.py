@@ -1,5 +1,7 @@
 """The command line, from three raw CSV files to a sliced report."""
 
+import os
+
 import pytest
 
 from nightledger.cli import main
@@ -10,12 +12,12 @@ from tests.markets import csv_text, worked_market
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a command line in which ``@`` is the test's folder; gives the exit code and the rows."""
+    """Run a command line in which ``@`` is a relative folder; gives the exit code and the rows."""
     saved = (str(tmp_path / f"result-{number}") for number in range(99))
 
     def command(line: str):
         result = next(saved)
-        words = [word.replace("@", str(tmp_path)) for word in line.split()]
+        words = [word.replace("@", os.path.relpath(tmp_path)) for word in line.split()]
         return main([*words, "--save", result], spark), spark.read.parquet(result)
 
     return command

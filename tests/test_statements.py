@@ -2,12 +2,15 @@
 
 import inspect
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from nightledger import statements
-from tests.compare import assert_same_rows, physical_plan, stated
+from tests.compare import assert_same_rows, physical_plan, plans_for_huge_inputs, stated
 
 PACKAGES = ("plans", "quality", "reports", "jobs", "incremental", "streaming")
 STATED = {
@@ -18,16 +21,43 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_market(spark, sample_dir, name):
-    assert_same_rows(STATED[name](spark, sample_dir), stated(name, sample_dir))
+def run_ahead(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Run the queries of a class's selected tests a few at a time, as each leaves cores idle."""
 
+    def run(name: str) -> tuple[str, pa.Table]:
+        result = STATED[name](spark, folder)
+        return physical_plan(result), result.toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_for_huge_inputs(spark, at_scale, awkward_dir, name):
-    result = STATED[name](spark, awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_rows(result, stated(name, awkward_dir))
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in selected)
+        yield {name: pool.submit(run, name) for name in names}
+
+
+class TestOnTheSampleMarket:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample_dir):
+        yield from run_ahead(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, sample_dir, name):
+        _, rows = results[name].result()
+        assert_same_rows(rows, stated(name, sample_dir))
+
+
+class TestOnOddRowsWithThePlansForHugeInputs:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with plans_for_huge_inputs(spark):
+            yield from run_ahead(request, spark, awkward_dir)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, awkward_dir, name):
+        plan, rows = results[name].result()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert_same_rows(rows, stated(name, awkward_dir))
 
 
 @pytest.mark.parametrize(
