@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import UNDATED_MONTH
 from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
 from nightledger.functions.parsing import valid_date
+from nightledger.incremental.sightings import never_updated, newer_than_stored
 from nightledger.operators.lookup import lookup
 from nightledger.operators.ranking import latest_per_key
 from nightledger.plans.cleaning import Cleaner
@@ -31,8 +32,7 @@ class StoredFact:
 
     def store(self, fact: DataFrame) -> None:
         """Write built fact rows, replacing the months that they fall in."""
-        rows = with_month(fact).withColumns(dict.fromkeys(SIGHTING_ORDER, F.lit(None)))
-        self.table.write(by_month_and_listing(rows))
+        self.table.write(by_month_and_listing(never_updated(with_month(fact))))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*FACT_AVAILABILITY.columns, "update_id")
@@ -54,7 +54,8 @@ class StoredFact:
 
     def describe_months(self) -> DataFrame:
         """Rows, listings, first and last date and revenue of each stored month."""
-        per_listing = self.table.read().groupBy(MONTH, "listing_id").agg(
+        nights = self.table.read()
+        per_listing = nights.groupBy(MONTH, "listing_id").agg(
             F.count("*").alias("rows"),
             F.min("date_id").alias("first"),
             F.max("date_id").alias("last"),
@@ -71,11 +72,7 @@ class StoredFact:
     def _replace_nights(self, updates: DataFrame, cleaner: Cleaner) -> None:
         latest = latest_per_key(updates.drop("received_at"), ["listing_id", "date"], SIGHTING_ORDER)
         offered = stage(with_month(fact_rows(cleaner.priced(latest), *SIGHTING_ORDER)))
-
-        applied = self.table.read_touched_by(offered).where(F.col("update_id").isNotNull())
-        applied = applied.select(*_KEY, F.struct(*SIGHTING_ORDER).alias("applied"))
-        newer = F.col("applied").isNull() | (F.struct(*SIGHTING_ORDER) > F.col("applied"))
-        changes = stage(offered.join(applied, _KEY, "left").where(newer).drop("applied"))
+        changes = newer_than_stored(offered, self.table.read_touched_by(offered), _KEY)
         if changes.isEmpty():
             return
         kept = lookup(self.table.read_touched_by(changes), changes.select(*_KEY), _KEY, "left_anti")

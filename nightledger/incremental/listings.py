@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import PRICE
 from nightledger.functions.parsing import readable_amount
+from nightledger.incremental.sightings import never_updated, newer_than_stored
 from nightledger.operators.ranking import latest_per_key, with_dense_key
 from nightledger.operators.sorted_rows import SortedRows
 from nightledger.plans.cleaning import label
 from nightledger.plans.star import LOCATION_COLUMNS, LOCATION_ORDER
-from nightledger.runtime import materialize, union_all
+from nightledger.runtime import union_all
 from nightledger.schemas import DIM_LOCATION, LISTING_COLUMNS, SIGHTING_ORDER
 from nightledger.sources.versions import AppendedTable, StoredTable
 
@@ -34,8 +35,7 @@ class StoredListings:
 
     def start_from(self, listings: DataFrame) -> None:
         """Store the original records, unless that has been done already."""
-        originals = listings.withColumns(dict.fromkeys(SIGHTING_ORDER, F.lit(None)))
-        self.table.write(originals, version=0)
+        self.table.write(never_updated(listings), version=0)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*LISTING_COLUMNS)
@@ -44,9 +44,7 @@ class StoredListings:
         """Let each id's latest update replace its whole record, nulls included."""
         stored = self.table.read()
         latest = latest_per_key(updates.select(*stored.columns), ["id"], SIGHTING_ORDER)
-        applied = stored.select("id", F.struct(*SIGHTING_ORDER).alias("applied"))
-        newer = F.col("applied").isNull() | (F.struct(*SIGHTING_ORDER) > F.col("applied"))
-        changes = materialize(latest.join(applied, "id", "left").where(newer).drop("applied"))
+        changes = newer_than_stored(latest, stored, ["id"])
         if not changes.isEmpty():
             self.table.write(stored.join(changes, "id", "left_anti").unionByName(changes))
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from nightledger.operators.ranking import latest_per_key
 from nightledger.plans.cleaning import Cleaner, Home
 from nightledger.plans.star import build_tables
-from nightledger.quality.constraints import Tables
 from nightledger.quality.report import REPORT_COLUMNS, QualityWatch
 from nightledger.runtime import concurrently, stage
-from nightledger.schemas import MARKET_TABLES, ddl
+from nightledger.schemas import MARKET_TABLES, Tables, ddl
 from nightledger.sources.processed_csv import write_processed
 from nightledger.sources.raw_csv import read_deliveries
 from nightledger.sources.versions import Versions

@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightledger.jobs import etl, load
 from nightledger.jobs.publish import publish_tables
@@ -19,7 +18,7 @@ from nightledger.jobs.refresh import refresh_dashboards
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket, WarehouseMarket
 from nightledger.plans.star import build_dimensions, build_tables
-from nightledger.quality.constraints import with_declared_types
+from nightledger.quality.records import with_declared_types
 from nightledger.quality.report import load_checks
 from nightledger.reports.dashboards import market_report
 from nightledger.runtime import new_run_folder
@@ -29,7 +28,7 @@ from nightledger.sources.database import Database, DatabaseSettings, in_process_
 from nightledger.sources.processed_csv import read_processed, write_processed
 from nightledger.sources.raw_csv import read_deliveries
 from nightledger.sources.tables import TableFolder, read_table
-from nightledger.sources.versions import Versions
+from nightledger.sources.versions import StoredTable, Versions
 
 
 def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +65,19 @@ def etl_full_rebuild(
 def processed_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the listing dimension, and read back the records that fit the warehouse's types."""
+    """Export the listing dimension, and read back the records that fit the warehouse's types.
+
+    The others are kept in the folder ``set_aside``, with the values that didn't fit.
+    """
     processed_dir = output_dir or new_run_folder(spark, "processed")
     listings = build_dimensions(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
     with Versions(spark, processed_dir).writing() as folder:
         write_processed(listings, DIM_LISTING, folder)
     records = read_processed(spark, processed_dir, [DIM_LISTING])[DIM_LISTING]
     typed = with_declared_types(records, DIM_LISTING)
-    return typed.where(F.col("misfit_values").isNull()).drop("misfit_values")
+    set_aside = StoredTable(spark, f"{processed_dir}/set_aside", dict(typed.dtypes))
+    set_aside.write(typed.where("misfit_values IS NOT NULL"))
+    return typed.where("misfit_values IS NULL").drop("misfit_values")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.availability import is_booked
+from nightledger.operators.day_runs import day_masks, seen_days
 from nightledger.plans.cleaning import dated
 from nightledger.plans.market import Market
 from nightledger.plans.measures import evaluate
@@ -27,12 +28,10 @@ def predict_night_bookings(listings: DataFrame, calendar: DataFrame) -> DataFram
     to eight weeks before the end, and the four weeks that followed. It is then given the history
     up to four weeks before the end, so no tested night has any part in its own prediction.
     """
-    nights = stage(
-        dated(calendar.dropna(subset="listing_id"))
-        .groupBy("listing_id", "date")
-        .agg(F.max(is_booked().cast("smallint")).alias("booked_flag"))
-        .join(listings.select(F.col("id").alias("listing_id")), "listing_id", "left_semi")
-    )
+    masks = day_masks(dated(calendar), "listing_id", is_booked())
+    known = masks.join(listings.select(F.col("id").alias("listing_id")), "listing_id")
+    nights = seen_days(stage(known), "listing_id")
+    nights = nights.withColumn("booked_flag", F.col("marked").cast("smallint"))
     last_date = nights.agg(F.max("date")).first()[0]
     nights = nights.withColumn("age", F.datediff(F.lit(last_date).cast("date"), "date"))
 

@@ -28,6 +28,13 @@ def day_masks(rows: DataFrame, key: str, marked: Column) -> DataFrame:
     )
 
 
+def seen_days(masks: DataFrame, key: str) -> DataFrame:
+    """Unpack masks again: one row per ``key`` and seen ``date``, with ``marked`` as 0 or 1."""
+    days = _with_each_day(masks).where(F.getbit("seen", "offset") == 1)
+    marked = F.getbit("marked", "offset").alias("marked")
+    return days.select(key, F.date_from_unix_date("day").alias("date"), marked)
+
+
 def marked_runs(masks: DataFrame, key: str) -> DataFrame:
     """One row per maximal run of marked days: ``first_date``, ``last_date`` and ``days``.
 
@@ -52,19 +59,13 @@ def marked_runs(masks: DataFrame, key: str) -> DataFrame:
     def holds(mask: str) -> Column:
         return F.getbit(mask, "offset") == 1
 
-    edges = (
-        masks.withColumns(
-            {
-                "starts": F.col("marked").bitwiseAND(F.bitwise_not(day_before("marked"))),
-                "ends": F.col("marked").bitwiseAND(F.bitwise_not(day_after("marked"))),
-                "seen_before": day_before("seen"),
-                "seen_after": day_after("seen"),
-            }
-        )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-        .where(holds("starts") | holds("ends"))
-        .withColumn("day", F.col("block") * _BLOCK_DAYS + F.col("offset"))
-    )
+    shifted = {
+        "starts": F.col("marked").bitwiseAND(F.bitwise_not(day_before("marked"))),
+        "ends": F.col("marked").bitwiseAND(F.bitwise_not(day_after("marked"))),
+        "seen_before": day_before("seen"),
+        "seen_after": day_after("seen"),
+    }
+    edges = _with_each_day(masks.withColumns(shifted)).where(holds("starts") | holds("ends"))
     edge = F.struct("day", holds("seen_after").alias("seen_after"))
     next_edge = F.lead(edge).over(Window.partitionBy(key).orderBy("day"))
     runs = edges.withColumn("end", F.when(holds("ends"), edge).otherwise(next_edge))
@@ -75,3 +76,8 @@ def marked_runs(masks: DataFrame, key: str) -> DataFrame:
         (F.col("end.day") - F.col("day") + 1).alias("days"),
         (holds("seen_before") & F.col("end.seen_after")).alias("enclosed"),
     )
+
+
+def _with_each_day(masks: DataFrame) -> DataFrame:
+    days = masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+    return days.withColumn("day", F.col("block") * _BLOCK_DAYS + F.col("offset"))

@@ -9,21 +9,22 @@ has more than a fixed number of partners, however dense the points are, and noth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import product
+from itertools import count, product
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.geo import AXES, chord_length
-from nightledger.operators.lookup import lookup
+from nightledger.operators.lookup import fits_broadcast, lookup
 from nightledger.runtime import stage, union_all
 
 CROWD = 64
 
 _SPLIT = 4
+_TASKS_PER_CORE = 2
 _TILE_MARGIN = 1.001
 _CELL = [f"cell_{axis}" for axis in AXES]
 
@@ -53,32 +54,38 @@ def within_reach(
     reach = chord_length(metres) ** 2
     keys = [*by, *_CELL]
     result = [*points.columns, *(f"near_{name}" for name in summaries)]
-    probes = _with_tiles_in_reach(points, cell_side(metres, 0))
-    targets, level, reached = points, 1, []
-
-    def placed(rows: DataFrame, prefix: str, depth: int) -> DataFrame:
-        side = cell_side(metres, depth)
-        return rows.withColumns({f"cell_{a}": F.floor(F.col(prefix + a) / side) for a in AXES})
-
-    while True:
-        targets = placed(targets, "", level)
+    tasks = _TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+
+    def in_cells(rows: DataFrame, level: int, corner: str = "") -> DataFrame:
+        side = cell_side(metres, level)
+        return rows.withColumns({f"cell_{a}": F.floor(F.col(corner + a) / side) for a in AXES})
+
+    def compared(probes: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
+        """Each probe beside the boxes inside the cell, one level up, that it looks into."""
+        boxes = in_cells(boxes, level - 1, "low_")
+        if fits_broadcast(boxes):
+            # A probe is a few bytes but much work, so sizing tasks by bytes would give too few.
+            probes = probes.repartition(tasks, *AXES)
+        return lookup(probes, boxes, keys, "inner")
+
+    probes, targets, reached = _with_tiles_in_reach(points, cell_side(metres, 0)), points, []
+    for level in count(1):
+        targets = in_cells(targets, level)
         crowds = stage(_crowded_cells(targets, keys, summaries, crowd))
-        any_crowd = not crowds.isEmpty()
-        sparse = lookup(targets, crowds.select(*keys), keys, "left_anti") if any_crowd else targets
-        boxes = placed(crowds.unionByName(_point_boxes(sparse, keys, summaries)), "low_", level - 1)
-        wholly = lookup(probes, boxes, keys, "inner").where(_farthest() <= reach)
-        reached.append(wholly.select(result))
-        if not any_crowd:
-            return union_all(reached)
-
-        partly = lookup(probes, placed(crowds, "low_", level - 1), keys, "inner")
-        partly = partly.where((_nearest() <= reach) & (_farthest() > reach))
+        all_sparse = crowds.isEmpty()
+        sparse = targets if all_sparse else lookup(targets, crowds.select(*keys), keys, "left_anti")
+        boxes = crowds.unionByName(_point_boxes(sparse, keys, summaries))
+        reached.append(compared(probes, boxes, level).where(_farthest() <= reach).select(result))
+        if all_sparse:
+            break
+
+        on_the_edge = (_nearest() <= reach) & (_farthest() > reach)
+        partly = compared(probes, crowds, level).where(on_the_edge)
         if still_open:
             partly = still_open(partly, reached[-1])
-        probes = stage(placed(partly, "low_", level).select(*points.columns, *_CELL))
-        targets = lookup(targets, probes.select(*keys).distinct(), keys, "left_semi")
-        targets = stage(targets)
-        level += 1
+        probes = stage(in_cells(partly, level, "low_").select(*points.columns, *_CELL))
+        targets = stage(lookup(targets, probes.select(*keys).distinct(), keys, "left_semi"))
+    return union_all(reached)
 
 
 def _with_tiles_in_reach(points: DataFrame, side: float) -> DataFrame:
@@ -105,7 +112,7 @@ def _crowded_cells(
     return cells.where(F.col("members") > crowd).drop("members")
 
 
-def _point_boxes(points: DataFrame, keys: list[str], summaries: Mapping[str, object]) -> DataFrame:
+def _point_boxes(points: DataFrame, keys: list[str], summaries: Iterable[str]) -> DataFrame:
     return points.select(
         *keys,
         *(F.col(axis).alias(f"{end}_{axis}") for end in ("low", "high") for axis in AXES),

@@ -23,7 +23,7 @@ from nightledger.operators.lookup import fits_broadcast, lookup
 from nightledger.plans.cleaning import Cleaner, Home, dated
 from nightledger.plans.star import LOCATION_COLUMNS, calendar_dates, listing_attributes
 from nightledger.runtime import concurrently, stage
-from nightledger.schemas import DIM_DATE, DIM_LISTING, FACT_AVAILABILITY, Table
+from nightledger.schemas import DIM_DATE, DIM_LISTING, FACT_AVAILABILITY, Tables
 from nightledger.sources.layout import MONTH
 from nightledger.sources.tables import TableFolder
 
@@ -250,7 +250,7 @@ class RawMarket(Market):
 class WarehouseMarket(Market):
     """Answers from the five warehouse tables, joining only the dimensions that a report uses."""
 
-    def __init__(self, tables: Mapping[Table, DataFrame]):
+    def __init__(self, tables: Tables):
         self.tables = tables
 
     def _all_listings(self, attributes: Sequence[str]) -> DataFrame:

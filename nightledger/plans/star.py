@@ -75,9 +75,9 @@ def location_dimension(cleaner: Cleaner) -> DataFrame:
 
 def summarise_reviews(reviews: DataFrame) -> DataFrame:
     """Per listing id, its reviews that have an id and the first and last valid review date."""
-    dated = reviews.where(F.col("listing_id").isNotNull()).withColumn("date", valid_date("date"))
+    parsed = reviews.dropna(subset="listing_id").withColumn("date", valid_date("date"))
     summaries = (F.count("id"), F.min("date"), F.max("date"))
-    return dated.groupBy("listing_id").agg(
+    return parsed.groupBy("listing_id").agg(
         *(summary.alias(name) for name, summary in zip(REVIEW_SUMMARY_COLUMNS, summaries))
     )
 

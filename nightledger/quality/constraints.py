@@ -1,102 +1,15 @@
-"""The warehouse's constraints as queries, since Parquet tables enforce none of their own."""
+"""The warehouse's constraints as reports: which of them any five tables break, and how often."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.quality.records import with_declared_types, with_found
 from nightledger.runtime import union_all
-from nightledger.schemas import FACT_AVAILABILITY, LOADED, Field, Table
-from nightledger.sources.layout import MONTH, with_month
-
-Tables = Mapping[Table, DataFrame]
-
-
-def with_declared_types(records: DataFrame, table: Table) -> DataFrame:
-    """Cast records to the table's types. ``misfit_values`` holds, as JSON, what didn't fit.
-
-    Empty text becomes null, as it does on its way through a processed file.
-    """
-
-    def cast(column: Field) -> str:
-        if column.spark_type == "STRING":
-            return f"nullif({column.name}, '') AS {column.name}"
-        return f"try_cast({column.name} AS {column.spark_type}) AS {column.name}"
-
-    def misfit(column: Field) -> str:
-        if column.spark_type != "STRING":
-            return f"({column.name} IS NULL AND given.{column.name} IS NOT NULL)"
-        return f"length({column.name}) > {column.max_length}" if column.max_length else "false"
-
-    culprits = ", ".join(f"IF({misfit(f)}, given.{f.name}, NULL) {f.name}" for f in table.fields)
-    any_misfit = " OR ".join(map(misfit, table.fields))
-    return records.selectExpr("struct(*) AS given", *map(cast, table.fields)).selectExpr(
-        *table.columns, f"IF({any_misfit}, to_json(struct({culprits})), NULL) AS misfit_values"
-    )
-
-
-def classify(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Each distinct row of ``with_declared_types`` with its ``outcome`` and number of ``copies``.
-
-    A record gets the first outcome that applies: ``bad_type``, ``null_value``, ``bad_flags``,
-    ``no_parent``, ``repeated_key`` or ``loaded``. Of a night's sound records, a booked one is
-    loaded before an open one, and then the cheapest. A parent must hold each key once.
-
-    Copies are counted before anything is shuffled, which leaves even the busiest night with one
-    row per flag and price. The fact comes out in ranges of month and listing, ready to be stored.
-    """
-    apart = F.when(F.col("outcome").isNotNull(), F.xxhash64(*rows.columns))
-    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    rows = rows.withColumn("outcome", _own_flaw(table))
-    for key, parent in table.parents.items():
-        orphaned = F.coalesce("outcome", F.when(F.col("found").isNull(), "no_parent"))
-        rows = _with_found(rows, parents[parent], key).withColumn("outcome", orphaned).drop("found")
-
-    rivals = [*table.key, "apart"]
-    preference = [F.asc(name) for name in table.columns if name not in table.key]
-    rows = rows.withColumn("apart", apart)
-    if table is FACT_AVAILABILITY:
-        rivals, preference = [MONTH, *rivals], [F.desc("booked_flag"), F.asc("price")]
-        rows = with_month(rows).repartitionByRange(*rivals)
-    first = F.row_number().over(Window.partitionBy(*rivals).orderBy(*preference)) == 1
-    rows = rows.withColumn("kept", (first & F.col("outcome").isNull()).cast("bigint"))
-
-    record = [name for name in rows.columns if name not in ("copies", "outcome", "apart", "kept")]
-    fates = f"'{LOADED}', kept, coalesce(outcome, 'repeated_key'), copies - kept"
-    return rows.selectExpr(*record, f"stack(2, {fates}) AS (outcome, copies)").where("copies > 0")
-
-
-def count_bad_records(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """One row: ``file_rows``, and the ``bad_rows`` among them, counting all of a repeated key.
-
-    Counts are added up again after each foreign key, so the fact meets the listings with one row
-    per listing.
-    """
-    to_check = list(table.parents)
-    sound = (F.count("*") == 1) & (F.count(_own_flaw(table)) == 0)
-    counts = rows.groupBy(*table.key).agg(
-        F.count("*").alias("records"),
-        sound.cast("bigint").alias("sound"),
-        *(F.max(key).alias(key) for key in to_check if key not in table.key),
-    )
-    while to_check:
-        key = to_check.pop()
-        counts = _with_found(counts, parents[table.parents[key]], key).groupBy(*to_check).agg(
-            F.sum("records").alias("records"),
-            _total(F.when(F.col("found"), F.col("sound"))).alias("sound"),
-        )
-    records, sound = _total(F.col("records")), _total(F.col("sound"))
-    return counts.agg(records.alias("file_rows"), (records - sound).alias("bad_rows"))
-
-
-def breaks_checks(table: Table) -> Column:
-    """Whether a row fails a check constraint. As in SQL, an unknown result passes."""
-    return _any(F.expr(f"({condition}) IS FALSE") for condition in table.checks.values())
+from nightledger.schemas import Field, Table, Tables
 
 
 def primary_key_report(tables: Tables) -> DataFrame:
@@ -104,7 +17,7 @@ def primary_key_report(tables: Tables) -> DataFrame:
 
     def checked(table: Table, rows: DataFrame) -> DataFrame:
         copies = F.col("count")
-        incomplete = _any(F.col(name).isNull() for name in table.key)
+        incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
         repeated = ~incomplete & (copies > 1)
         return (
             rows.groupBy(*table.key)
@@ -128,7 +41,7 @@ def foreign_key_report(tables: Tables) -> DataFrame:
         uses = tables[child].groupBy(key).count()
         filled = F.col(key).isNotNull()
         orphan = filled & F.col("found").isNull()
-        return _with_found(uses, tables[parent].select(key).distinct(), key).agg(
+        return with_found(uses, tables[parent].select(key).distinct(), key).agg(
             F.lit(child.name).alias("child_table"),
             F.lit(key).alias("column_name"),
             F.lit(parent.name).alias("parent_table"),
@@ -174,22 +87,5 @@ def misfit_report(dimensions: Tables) -> DataFrame:
     return union_all(checked(*item) for item in dimensions.items())
 
 
-def _own_flaw(table: Table) -> Column:
-    """The first rule that a row breaks all by itself; null if there is none."""
-    return (
-        F.when(F.col("misfit_values").isNotNull(), "bad_type")
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in table.required)), "null_value")
-        .when(breaks_checks(table), "bad_flags")
-    )
-
-
-def _with_found(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return rows.join(parent.select(key, F.lit(True).alias("found")), key, "left")
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
 def _total(values: Column) -> Column:
-    return F.coalesce(F.sum(values), F.lit(0))
+    return F.zeroifnull(F.sum(values))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.plans import star
 from nightledger.plans.cleaning import FILLED_WITH_MEDIAN, Cleaner
 from nightledger.quality import audits, constraints
+from nightledger.quality.records import breaks_checks
 from nightledger.quality.report import quality_report
 from nightledger.runtime import concurrently
 from nightledger.schemas import DIM_LISTING, DIM_LOCATION, DIM_ROOM_TYPE, FACT_AVAILABILITY
@@ -41,7 +42,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_flag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that are neither open nor booked, with the text that made them so."""
     nights = star.fact_keys(read_table(spark, data_dir, "calendar"), "available")
-    return nights.where(constraints.breaks_checks(FACT_AVAILABILITY))
+    return nights.where(breaks_checks(FACT_AVAILABILITY))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

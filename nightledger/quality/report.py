@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.quality.constraints import Tables, breaks_checks
+from nightledger.functions.money import mean_amount, sum_cents, to_cents
+from nightledger.quality.records import breaks_checks
 from nightledger.runtime import union_all
 from nightledger.schemas import (
     DIM_DATE,
@@ -18,6 +16,8 @@ from nightledger.schemas import (
     FACT_AVAILABILITY,
     NEIGHBOURHOOD,
     Table,
+    Tables,
+    ddl,
 )
 
 REPORT_COLUMNS = {
@@ -27,6 +27,7 @@ REPORT_COLUMNS = {
     "number_value": "DOUBLE",
     "date_value": "DATE",
 }
+_LINES = f"ARRAY<STRUCT<{ddl(REPORT_COLUMNS)}>>"
 
 # The columns whose nulls are worth a line in the report.
 WATCHED_COLUMNS = {
@@ -36,24 +37,12 @@ WATCHED_COLUMNS = {
     DIM_LISTING: ("listing_id", "listing_name", "room_type_id", "location_id", "price"),
     FACT_AVAILABILITY: ("listing_id", "date_id", "available_flag", "booked_flag", "price"),
 }
-_STATISTICS = {
-    DIM_DATE: ("date", ("min", "max")),
-    FACT_AVAILABILITY: ("price", ("min", "max", "avg")),
-}
-
-
-class _Metric(NamedTuple):
-    column: str
-    name: str
-    aggregate: str
-    is_date: bool = False
 
 
 def quality_report(tables: Tables) -> DataFrame:
     """The report for any five tables, built or stored, in one pass over each."""
-    return union_all(
-        _lines(table, rows.agg(*_aggregates(table))) for table, rows in tables.items()
-    )
+    measured = union_all(rows.agg(_lines(table).alias("lines")) for table, rows in tables.items())
+    return measured.select(F.inline("lines"))
 
 
 class QualityWatch:
@@ -61,19 +50,16 @@ class QualityWatch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._observations: dict[Table, Observation] = {}
+        self._observations: list[Observation] = []
 
     def watched(self, table: Table, rows: DataFrame) -> DataFrame:
-        self._observations[table] = Observation()
-        return rows.observe(self._observations[table], *_aggregates(table))
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], F.to_json(_lines(table)).alias("lines"))
 
     def report(self) -> DataFrame:
         """Call this once every watched frame has been written."""
-        one_row = self._spark.range(1, numPartitions=1)
-        return union_all(
-            _lines(table, one_row.select(*(F.lit(v).alias(k) for k, v in observed.get.items())))
-            for table, observed in self._observations.items()
-        )
+        lines = (F.from_json(F.lit(seen.get["lines"]), _LINES) for seen in self._observations)
+        return self._spark.range(1, numPartitions=1).select(F.inline(F.concat(*lines)))
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -84,7 +70,7 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def load_checks(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def load_checks(tables: Tables) -> DataFrame:
     """One row to read after a load: sizes, date range, broken flags and missing prices."""
     sizes = {table: f"{table.name}_rows" for table in tables} | {FACT_AVAILABILITY: "fact_rows"}
     further = {
@@ -104,33 +90,23 @@ def load_checks(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in names))
 
 
-def _metrics(table: Table) -> list[_Metric]:
-    column, statistics = _STATISTICS.get(table, (None, ()))
-    return [
-        _Metric("*", "row_count", "count(*)"),
-        *(_Metric(c, "null_count", f"count(*) - count(`{c}`)") for c in WATCHED_COLUMNS[table]),
-        *(_Metric(column, name, f"{name}(`{column}`)", column == "date") for name in statistics),
-    ]
-
-
-def _aggregates(table: Table) -> list:
-    def exact(metric: _Metric) -> str:
-        # Spark's own mean of decimals keeps only six places.
-        mean = f"try_divide(double(sum(`{metric.column}`)), count(`{metric.column}`))"
-        return mean if metric.name == "avg" else metric.aggregate
-
-    return [
-        F.expr(f"CAST({exact(metric)} AS {'STRING' if metric.is_date else 'DOUBLE'}) AS m{index}")
-        for index, metric in enumerate(_metrics(table))
-    ]
-
-
-def _lines(table: Table, measured: DataFrame) -> DataFrame:
-    """Turn the one row of ``_aggregates`` into a line per metric."""
-
-    def line(index: int, metric: _Metric) -> str:
-        number, day = ("NULL", f"m{index}") if metric.is_date else (f"m{index}", "NULL")
-        return f"'{table.name}', '{metric.column}', '{metric.name}', double({number}), date({day})"
-
-    lines = [line(*numbered) for numbered in enumerate(_metrics(table))]
-    return measured.selectExpr(f"stack({len(lines)}, {', '.join(lines)})").toDF(*REPORT_COLUMNS)
+def _lines(table: Table) -> Column:
+    """An aggregate that gives all of a table's report lines as one array."""
+
+    def line(column: str, metric: str, value: Column, under: str = "number_value") -> Column:
+        cells = {"table_name": table.name, "column_name": column, "metric": metric}
+        cells[under] = value.cast(REPORT_COLUMNS[under])
+        return F.struct(*(F.lit(cells.get(name)) for name in REPORT_COLUMNS))
+
+    lines = [line("*", "row_count", F.count("*"))]
+    for column in WATCHED_COLUMNS[table]:
+        lines.append(line(column, "null_count", F.count("*") - F.count(column)))
+    if table is DIM_DATE:
+        lines.append(line("date", "min", F.min("date"), under="date_value"))
+        lines.append(line("date", "max", F.max("date"), under="date_value"))
+    if table is FACT_AVAILABILITY:
+        total = sum_cents(to_cents(F.col("price")))
+        lines.append(line("price", "min", F.min("price")))
+        lines.append(line("price", "max", F.max("price")))
+        lines.append(line("price", "avg", mean_amount(total, F.count("price"))))
+    return F.array(*lines).cast(_LINES)

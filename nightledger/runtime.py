@@ -33,12 +33,14 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session tuned for this library. Leave ``master`` to ``spark-submit`` on a cluster."""
     builder = SparkSession.builder.appName("nightledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **settings}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @cache

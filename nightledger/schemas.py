@@ -6,6 +6,8 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 LISTING_COLUMNS = {
     "id": "BIGINT",
     "name": "STRING",
@@ -131,6 +133,9 @@ class Table:
         return replace(self, fields=tuple(fields))
 
 
+# The rows of warehouse tables, at any stage from built to stored.
+Tables = Mapping[Table, DataFrame]
+
 DIM_DATE = Table(
     "dim_date",
     "One row per date that occurs in the calendar.",

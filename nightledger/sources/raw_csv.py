@@ -47,6 +47,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CHUNK_RECORDS = 2000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -83,55 +84,60 @@ def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {kind: read_raw_csv(spark, file.path, kind) for kind, file in files.items()}
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, wanted: Column) -> DataFrame:
     """One row per record of each file's ``content``, and one without ``fields`` if it has none.
 
-    The file's other columns are kept. ``header`` holds the column names, ``position`` counts the
-    records from 0, and ``fields`` holds their texts, still quoted; read them with ``field_text``.
+    The file's other columns are kept. ``position`` counts the records from 0, ``fields`` holds
+    their texts, still quoted, and ``width`` is the header's number of fields. ``places`` says
+    where each column name in the array ``wanted`` is found, from 0, or -1 if nowhere.
+
+    The task that reads a file only finds where its records end. They are then dealt out in
+    chunks, so that one very large file is taken apart by many tasks.
     """
     kept = [column for column in files.columns if column != "content"]
     content = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
-    lines = files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("lines"))
-    header = F.transform(_split_fields(F.get("lines", 0)), _unquoted)
-    records = lines.withColumn("header", F.coalesce(header, F.array())).select(
-        *kept,
-        "header",
-        F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("position", "record"),
+    header = F.transform(_split_fields(F.get("lines", 0)), unquoted)
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    layout = F.struct(places.alias("places"), F.size("header").alias("width"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(_CHUNK_RECORDS))
+    return (
+        files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("lines"))
+        .withColumn("header", F.coalesce(header, F.array()))
+        .withColumn("layout", layout)
+        .withColumn("start", F.explode(starts))
+        .withColumn("chunk", F.slice("lines", F.col("start") + 2, _CHUNK_RECORDS))
+        .repartition("file_id", "start")
+        .select(*kept, "layout.*", "start", F.posexplode_outer("chunk").alias("offset", "record"))
+        .withColumn("position", F.col("start") + F.col("offset"))
+        .withColumn("fields", _split_fields(F.col("record")))
+        .drop("start", "offset", "record")
     )
-    return records.withColumn("fields", _split_fields(F.col("record"))).drop("record")
-
-
-def field_text(name: Column) -> Column:
-    """A record's text under the column ``name``; null if the header or the record lacks it."""
-    return _unquoted(_quoted_field(name))
 
 
 def read_deliveries(files: DataFrame, kind: str) -> DataFrame:
     """The typed records of all files of one ``kind``, with their ``file_id`` and ``position``."""
     columns = MARKET_TABLES[kind]
     origin = ("file_id", "position")
-    records = split_records(files.where(F.col("kind") == kind).select("file_id", "content"))
-    records = records.where(F.col("position").isNotNull())
-    quoted = records.select(*origin, *(_quoted_field(F.lit(c)).alias(c) for c in columns))
-    text = quoted.withColumns({name: _unquoted(F.col(name)) for name in columns})
+    files = files.where(F.col("kind") == kind).select("file_id", "content")
+    records = split_records(files, F.lit(list(columns))).where("position IS NOT NULL")
+    fields = (f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(columns))
+    quoted = records.selectExpr(*origin, *fields)
+    text = quoted.withColumns({name: unquoted(quoted[name]) for name in columns})
     return _typed(text, columns, origin)
 
 
-def _split_fields(record: Column) -> Column:
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
-
-
-def _quoted_field(name: Column) -> Column:
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-
-
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for."""
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), text).otherwise(field)
 
 
+def _split_fields(record: Column) -> Column:
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+
+
 def _typed(text: DataFrame, columns: Mapping[str, str], kept: tuple[str, ...] = ()) -> DataFrame:
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
     known = text.selectExpr(*kept, *(f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in columns))

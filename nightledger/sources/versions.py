@@ -14,6 +14,7 @@ from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.schemas import ddl
 from nightledger.sources.files import Location
@@ -67,6 +68,14 @@ class StoredTable:
         """The rows as they are now; later writes don't change the returned frame."""
         return self._scan(self.live_folders())
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows that have one of ``values`` in the column ``by``; other folders are skipped."""
+        return self.read().where(F.col(self.by).isin(*values))
+
+    def read_touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``changes`` has rows."""
+        return self.read_partitions(row[0] for row in changes.select(self.by).distinct().collect())
+
     def read_version(self, number: int) -> DataFrame:
         """Just the rows that one version wrote."""
         return self._scan([self.versions.finished()[number]])
@@ -107,14 +116,6 @@ class PartitionedTable(StoredTable):
         """For each partition, the number of the version that last wrote it."""
         return {value: number for value, (number, _) in self._partitions().items()}
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        stored = self._partitions()
-        return self._scan([stored[value][1] for value in values if value in stored])
-
-    def read_touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` has rows."""
-        return self.read_partitions(row[0] for row in changes.select(self.by).distinct().collect())
-
     def live_folders(self) -> list[Location]:
         return [folder for _, folder in self._partitions().values()]
 

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.availability import is_booked
+from nightledger.functions.dates import month_id
 from nightledger.functions.money import TOTAL, mean_amount, sum_cents, to_cents
 from nightledger.functions.parsing import readable_amount
 from nightledger.plans.cleaning import label
-from nightledger.runtime import materialize
 from nightledger.schemas import AREA_GROUP
-from nightledger.sources.versions import StoredTable
-from nightledger.streaming.base import TableStream
+from nightledger.sources.versions import AppendedTable, StoredTable
+from nightledger.streaming.base import TableStream, not_seen_before
 
+_UPDATE = {
+    "update_id": "BIGINT",
+    "listing_id": "BIGINT",
+    "scrape_date": "DATE",
+    "timely": "BOOLEAN",
+    "booked": "BOOLEAN",
+    "cents": "BIGINT",
+    "scrape_month": "INT",
+}
 _KEY = {"scrape_date": "DATE", AREA_GROUP: "STRING"}
 _TOTALS = {
     "timely_updates": "BIGINT",
@@ -39,28 +48,39 @@ class AreaActivity(TableStream):
         super().__init__(folder)
         self._areas = listings.select(F.col("id").alias("listing_id"), label(AREA_GROUP))
         self._late_after = late_after
+        self.seen = AppendedTable(spark, f"{folder}/seen", _UPDATE, by="scrape_month")
         self.table = StoredTable(spark, f"{folder}/activity", {**_KEY, **_TOTALS})
 
     def prepare(self, source: DataFrame) -> DataFrame:
         timely = F.col("received_at") <= F.col("scraped_at") + F.lit(self._late_after)
-        return source.dropna(subset="listing_id").dropDuplicates(["update_id"]).select(
+        day = F.col("scraped_at").cast("date")
+        return source.dropna(subset="listing_id").select(
+            "update_id",
             "listing_id",
-            F.col("scraped_at").cast("date").alias("scrape_date"),
+            day.alias("scrape_date"),
             timely.alias("timely"),
             (timely & is_booked()).alias("booked"),
             F.when(timely, to_cents(readable_amount("price"))).alias("cents"),
+            month_id(day).alias("scrape_month"),
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        per_listing = batch.groupBy("listing_id", "scrape_date").agg(
-            F.count_if("timely").alias("timely_updates"),
-            F.count_if("booked").alias("booked_updates"),
-            F.count("cents").alias("priced_updates"),
-            sum_cents(F.col("cents")).alias("price_total"),
-            F.count_if(~F.col("timely")).alias("late_updates"),
+        # Copies of an update share their day of sighting, so other months needn't be searched.
+        earlier = self.seen.read_touched_by(batch)
+        self.seen.write(not_seen_before(batch, earlier, ["update_id"]), number)
+        added = (
+            self.seen.read_version(number)
+            .groupBy("listing_id", "scrape_date")
+            .agg(
+                F.count_if("timely").alias("timely_updates"),
+                F.count_if("booked").alias("booked_updates"),
+                F.count("cents").alias("priced_updates"),
+                sum_cents(F.col("cents")).alias("price_total"),
+                F.count_if(~F.col("timely")).alias("late_updates"),
+            )
+            .join(self._areas, "listing_id")
+            .drop("listing_id")
         )
-        # Running the batch, exactly once and also on a repeat, is what advances the seen ids.
-        added = self._areas.join(materialize(per_listing), "listing_id").drop("listing_id")
         merged = self.table.read().unionByName(added).groupBy(*_KEY)
         self.table.write(merged.agg(*(F.sum(name).alias(name) for name in _TOTALS)), number)
 

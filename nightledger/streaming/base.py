@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.operators.lookup import fits_broadcast
+
 
 class TableStream(ABC):
     """A stream whose checkpoint and tables live together under one folder.
@@ -44,3 +46,15 @@ class TableStream(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far, from the stored tables."""
+
+
+def not_seen_before(rows: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct ``rows`` whose ``key`` is not in ``seen``.
+
+    A redelivery may come at any time, so keys can never expire; a table holds them at less cost
+    than a state store. For a small batch that table is only scanned, never shuffled.
+    """
+    seen, arrived = seen.select(*key), rows.select(*key)
+    if fits_broadcast(arrived):
+        seen = seen.join(arrived, key, "left_semi")
+    return rows.distinct().join(seen, key, "left_anti")

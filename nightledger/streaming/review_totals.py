@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import valid_date
-from nightledger.runtime import materialize
-from nightledger.sources.versions import StoredTable
-from nightledger.streaming.base import TableStream
+from nightledger.runtime import union_all
+from nightledger.sources.versions import AppendedTable, StoredTable
+from nightledger.streaming.base import TableStream, not_seen_before
 
+_REVIEW = {"listing_id": "BIGINT", "id": "BIGINT"}
 _COLUMNS = {
     "listing_id": "BIGINT",
     "distinct_reviews": "BIGINT",
@@ -23,25 +24,31 @@ class ReviewTotals(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
+        self.seen = AppendedTable(spark, f"{folder}/seen", _REVIEW)
         self.table = StoredTable(spark, f"{folder}/totals", _COLUMNS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        """A review's id and its date travel as two rows, so a repeated id can bring a new date.
-
-        The state is keyed by the whole row, which spreads a busy listing over all partitions.
-        """
-        reviews = source.dropna(subset="listing_id").withColumn("date", valid_date("date"))
-        apart = reviews.selectExpr("listing_id", "stack(2, id, NULL, NULL, date) AS (id, date)")
-        return apart.dropDuplicates()
+        return source.dropna(subset="listing_id").withColumn("date", valid_date("date"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        added = batch.groupBy("listing_id").agg(F.count("id"), F.min("date"), F.max("date"))
-        # Running the batch, exactly once and also on a repeat, is what advances the seen rows.
-        added = materialize(added.toDF(*_COLUMNS))
-        merged = self.read().unionByName(added).groupBy("listing_id").agg(
-            F.sum("distinct_reviews"), F.min("first_review_date"), F.max("last_review_date")
+        """Only new ids add to the count, but any row may move the first or the last date."""
+        ids = batch.select(*_REVIEW).dropna()
+        self.seen.write(not_seen_before(ids, self.seen.read(), list(_REVIEW)), number)
+        parts = [
+            self.read(),
+            self.seen.read_version(number).selectExpr("listing_id", "1L AS distinct_reviews"),
+            batch.selectExpr("listing_id", "date AS first_review_date", "date AS last_review_date"),
+        ]
+        merged = (
+            union_all(parts)
+            .groupBy("listing_id")
+            .agg(
+                F.zeroifnull(F.sum("distinct_reviews")).alias("distinct_reviews"),
+                F.min("first_review_date").alias("first_review_date"),
+                F.max("last_review_date").alias("last_review_date"),
+            )
         )
-        self.table.write(merged.toDF(*_COLUMNS), number)
+        self.table.write(merged, number)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,6 +6,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.jobs.etl import tables_from_deliveries
 from nightledger.jobs.queries import processed_csv_round_trip
@@ -48,6 +49,14 @@ def test_a_very_long_field_full_of_quotes(spark):
     assert tuples(read_deliveries(files, "listings"), "id", "name") == [(1, name)]
 
 
+@pytest.mark.parametrize("records", [0, 1, 2000, 2001, 9000])
+def test_a_large_file_is_taken_apart_by_several_tasks(spark, at_scale, records):
+    files = deliveries(spark, ["id\n" + "".join(f"{n}\n" for n in range(records))])
+    found = read_deliveries(files, "listings").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.position, row.id) for row in found) == [(n, n) for n in range(records)]
+    assert records < 9000 or len({row.task for row in found}) > 1
+
+
 def test_the_last_delivery_of_a_listing_counts(spark):
     files = deliveries(spark, ["id,name\n1,old\n2,kept\n,nameless", "name,id\nnewer,1\nnewest,1\n"])
     listings = tables_from_deliveries(files)["listings"]
