@@ -9,13 +9,14 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.catalogue import all_queries
 from nightledger.jobs import etl, load
 from nightledger.jobs.publish import publish_tables
 from nightledger.jobs.refresh import refresh_dashboards
 from nightledger.plans.cleaning import Home
 from nightledger.plans.market import Market, WarehouseMarket
 from nightledger.plans.measures import MEASURES, evaluate, rollup
-from nightledger.plans.to_date import GRAINS, to_date_revenue
+from nightledger.plans.to_date import to_date_revenue
 from nightledger.quality.report import load_checks
 from nightledger.reports.dashboards import DATASETS
 from nightledger.runtime import build_session
@@ -46,8 +47,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
-    refused = "status" in result.columns and result.where(result.status == load.REFUSED).count()
-    return 1 if refused else 0
+    strict_load = options.run is _load and not options.quarantine
+    return int(strict_load and not result.where(result.status == load.REFUSED).isEmpty())
 
 
 def _etl(spark: SparkSession, options: Options) -> DataFrame:
@@ -98,7 +99,13 @@ def _measure(spark: SparkSession, options: Options) -> DataFrame:
 
 def _to_date(spark: SparkSession, options: Options) -> DataFrame:
     """Evaluate month-, quarter- and year-to-date revenue."""
-    return to_date_revenue(_market(spark, options), options.by, options.grain)
+    return to_date_revenue(_market(spark, options), options.by)
+
+
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run any query, merge, stream or model over a folder of Parquet input tables."""
+    stored = {"output_dir": options.output} if options.output else {}
+    return all_queries()[options.name](spark, options.tables, **stored)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -161,6 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--subtotals", action="store_true")
 
     option = command("to-date", _to_date, sliced)
-    option("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    option("--grain", choices=GRAINS, default="date")
+    option("--by", nargs="*", default=["date"], metavar="ATTRIBUTE")
+
+    option = command("query", _query)
+    option("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))
+    option("--tables", required=True, metavar="FOLDER")
+    option("--output", metavar="FOLDER", help="where a query that stores tables keeps them")
     return parser

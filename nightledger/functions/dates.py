@@ -51,6 +51,10 @@ DATE_ATTRIBUTES: dict[str, Callable[[Column], Column]] = {
     "quarter_start": lambda day: F.trunc(day, "quarter"),
     "year_start": lambda day: F.trunc(day, "year"),
 }
+# The attributes that are the same for all days of a month.
+MONTHLY_ATTRIBUTES = frozenset(
+    name for name in DATE_ATTRIBUTES if name.startswith(("month", "quarter", "year"))
+)
 
 
 def date_attributes(names: Iterable[str]) -> list[Column]:

@@ -88,15 +88,15 @@ def _regressed(rows: DataFrame, training_rows: int) -> DataFrame:
     return stage(scored.select("listing_id", "split", "price", "target", "prediction", *_PLACES))
 
 
-def _with_place_effects(rows: DataFrame) -> DataFrame:
+def _with_place_effects(scored: DataFrame) -> DataFrame:
     miss = F.col("target") - F.col("prediction")
     residual = _clamped(miss, -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
-    training = rows.dropna(subset="target")
-    effect = F.lit(0.0)
+    training = scored.dropna(subset="target")
+    rows, effect = scored, F.lit(0.0)
     for depth in range(1, len(_PLACES) + 1):
         place, total, count = _PLACES[:depth], f"residuals_{depth}", f"listings_{depth}"
         sums = training.groupBy(*place).agg(F.sum(residual).alias(total), F.count("*").alias(count))
-        rows = lookup(rows, sums, place)
+        rows = lookup(rows, sums, place, like=scored)
         pulled = (F.col(total) + _PRIOR_LISTINGS * effect) / (F.col(count) + _PRIOR_LISTINGS)
         effect = F.coalesce(pulled, effect)
     return rows.withColumn("prediction", F.col("prediction") + effect)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.availability import FLAGS, availability_flags
-from nightledger.functions.dates import DATE_ATTRIBUTES, date_attributes
+from nightledger.functions.dates import DATE_ATTRIBUTES, MONTHLY_ATTRIBUTES, date_attributes
 from nightledger.functions.money import TOTAL, sum_cents, to_cents
 from nightledger.functions.parsing import readable_amount, valid_date
 from nightledger.operators.lookup import fits_broadcast, lookup
@@ -75,6 +75,10 @@ class Market(ABC):
         """The same market, but nights without a listing or a date stay, with null attributes."""
         return self._changed(_keeps_unmatched=True)
 
+    def keeps_months_whole(self, date_keys: Iterable[str]) -> bool:
+        """Whether neither these attributes nor the slicers tell two days of one month apart."""
+        return MONTHLY_ATTRIBUTES.issuperset([*date_keys, *self._date_slicers])
+
     def listings(self, *attributes: str) -> DataFrame:
         """One row per listing: ``listing_id`` and the named attributes."""
         listings = self._all_listings(_distinct(attributes, self._listing_slicers))

@@ -4,32 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.functions.dates import date_attributes
 from nightledger.functions.money import TOTAL
 from nightledger.plans.market import Market, split_attributes
 
 SPANS = {"revenue_mtd": "month", "revenue_qtd": "quarter", "revenue_ytd": "year"}
-GRAINS = ("date", "month_start")
 
 
-def to_date_revenue(market: Market, by: Sequence[str] = (), grain: str = "date") -> DataFrame:
-    """Running revenue for every group of listings, at the end of every day or month.
+def to_date_revenue(market: Market, by: Sequence[str] = ("date",)) -> DataFrame:
+    """Running revenue by any attributes, up to the last calendar date that a row stands for.
 
-    Date slicers choose the periods that are shown but never cut the totals. A period in which a
-    group has no night carries the quarter and the year forward; a span without a night is null.
+    Date attributes and date slicers thus choose where the totals end, but never cut them. Every
+    group of listings gets a row for every such date; a span in which it has no night is null.
     """
-    if grain not in GRAINS or split_attributes(by)[1]:
-        raise ValueError(f"group by listing attributes, at one of the grains {GRAINS}")
-    shown = market.dates(grain).distinct()
-    if by:
-        periods = shown.agg(F.collect_list(grain)).scalar()
-        groups = market.listings(*by).select(*by)
+    listing_keys, date_keys = split_attributes(by)
+    period = "month_start" if market.keeps_months_whole(date_keys) else "date"
+    dates = market.dates(*dict.fromkeys([*date_keys, period]))
+    shown = dates.groupBy(*date_keys).agg(F.max(period).alias("end")).select("end").toDF(period)
+    if listing_keys:
+        ends = shown.agg(F.collect_list(period)).scalar()
+        groups = market.listings(*listing_keys).select(*listing_keys)
         groups = groups if "listing_id" in by else groups.distinct()
-        shown = groups.withColumn(grain, periods).withColumn(grain, F.explode(grain))
-    totals = market.over_all_dates().night_totals([*by, grain])
-    return running_revenue(totals, by, grain, shown)
+        shown = groups.withColumn(period, ends).withColumn(period, F.explode(period))
+
+    totals = market.over_all_dates().night_totals([*listing_keys, period])
+    running = running_revenue(totals, listing_keys, period, shown).withColumnRenamed(period, "date")
+    return running.select(*listing_keys, *date_attributes(date_keys), *SPANS).select(*by, *SPANS)
 
 
 def running_revenue(
@@ -48,7 +51,7 @@ def running_revenue(
     )
     periods = periods.withColumns({span: F.trunc(period, span) for span in SPANS.values()})
 
-    def so_far(span: str):
+    def so_far(span: str) -> Column:
         window = Window.partitionBy(*by, "year", span).orderBy(period)
         return F.sum("estimated_revenue").over(window).cast(TOTAL)
 

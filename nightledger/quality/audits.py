@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.availability import is_booked
@@ -15,7 +15,7 @@ from nightledger.operators.day_runs import day_masks, marked_runs
 from nightledger.plans.cleaning import Cleaner, dated
 from nightledger.runtime import union_all
 from nightledger.schemas import MARKET_TABLES
-from nightledger.sources.raw_csv import NULL_TOKENS, split_records, unquoted
+from nightledger.sources.raw_csv import split_records
 
 _PARSED_COLUMNS = {"listings": ["price"], "calendar": ["price", "date"], "reviews": ["date"]}
 
@@ -29,21 +29,16 @@ def audit_files(files: DataFrame) -> DataFrame:
         ),
         F.array(),
     )
-
-    def is_missing(place: Column) -> Column:
-        return F.ifnull(unquoted(F.get("fields", place)), F.lit("")).isin(*NULL_TOKENS)
-
-    is_record = F.col("position").isNotNull()
-    missing = F.when(is_record, F.size(F.filter("places", is_missing))).otherwise(0)
+    missing = F.when(F.col("position").isNotNull(), F.size(F.filter("cells", F.isnull)))
     absent = F.filter(needed, lambda _, number: F.col("places")[number] < 0)
     return (
         split_records(files, needed)
         .groupBy("file_id", "file_path", "kind", "places")
         .agg(
             F.count("position").alias("records"),
-            F.count_if(is_record & (F.size("fields") != F.col("width"))).alias("ragged_records"),
+            F.count_if("ragged").alias("ragged_records"),
             F.array_join(absent, ",").alias("absent_columns"),
-            F.sum(missing).alias("missing_values"),
+            F.zeroifnull(F.sum(missing)).alias("missing_values"),
         )
         .drop("places")
     )

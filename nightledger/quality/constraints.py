@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.quality.records import with_declared_types, with_found
+from nightledger.quality.records import with_declared_types
 from nightledger.runtime import union_all
 from nightledger.schemas import Field, Table, Tables
 
@@ -39,9 +39,10 @@ def foreign_key_report(tables: Tables) -> DataFrame:
 
     def checked(child: Table, key: str, parent: Table) -> DataFrame:
         uses = tables[child].groupBy(key).count()
+        known = tables[parent].select(key, F.lit(True).alias("found")).distinct()
         filled = F.col(key).isNotNull()
         orphan = filled & F.col("found").isNull()
-        return with_found(uses, tables[parent].select(key).distinct(), key).agg(
+        return uses.join(known, key, "left").agg(
             F.lit(child.name).alias("child_table"),
             F.lit(key).alias("column_name"),
             F.lit(parent.name).alias("parent_table"),

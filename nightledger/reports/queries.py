@@ -6,11 +6,10 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.functions.dates import month_id
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket
 from nightledger.plans.measures import MEASURES, evaluate
-from nightledger.plans.to_date import SPANS, running_revenue, to_date_revenue
+from nightledger.plans.to_date import running_revenue, to_date_revenue
 from nightledger.reports import dashboards, demand, estimates, maps, prices, selections
 from nightledger.schemas import AREA_GROUP
 from nightledger.sources.tables import TableFolder, read_table
@@ -61,13 +60,12 @@ def sliced_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly statement per listing: its month, quarter and year so far."""
-    running = to_date_revenue(RawMarket.in_folder(spark, data_dir), ["listing_id"], "month_start")
-    return running.select("listing_id", month_id(running.month_start).alias("month_id"), *SPANS)
+    return to_date_revenue(RawMarket.in_folder(spark, data_dir), ["listing_id", "month_id"])
 
 
 def area_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's revenue on every calendar day, with its month, quarter and year so far."""
-    return to_date_revenue(RawMarket.in_folder(spark, data_dir), [AREA_GROUP])
+    """Each area's month-, quarter- and year-to-date revenue on every day of the calendar."""
+    return to_date_revenue(RawMarket.in_folder(spark, data_dir), [AREA_GROUP, "date"])
 
 
 def period_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 -- uses: market_rows, build_dim_date
 SELECT a.area AS neighbourhood_group_cleansed, d.date,
-       (sum(revenue) FILTER (t.date = d.date))::DECIMAL(22, 2) AS estimated_revenue,
        (sum(revenue) FILTER (month(t.date) = d.month))::DECIMAL(22, 2) AS revenue_mtd,
        (sum(revenue) FILTER (quarter(t.date) = d.quarter))::DECIMAL(22, 2) AS revenue_qtd,
        sum(revenue)::DECIMAL(22, 2) AS revenue_ytd

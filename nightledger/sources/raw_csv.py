@@ -66,13 +66,14 @@ def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if text.columns:
         text = text.where(~text[0].eqNullSafe("\r"))
 
-    def field(name: str) -> Column:
+    def cell(name: str) -> Column:
         if name not in text.columns:
             return F.lit(None).cast("string")
         without_last = F.left(name, F.length(name) - 1)
-        return F.when(text[name].endswith("\r"), without_last).otherwise(text[name])
+        field = F.when(text[name].endswith("\r"), without_last).otherwise(text[name])
+        return _unless_missing(field)
 
-    return _typed(text.select(*(field(name).alias(name) for name in columns)), columns)
+    return text.select(*(cell(name).alias(name) for name in columns)).select(*_typed(columns))
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -85,32 +86,37 @@ def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def split_records(files: DataFrame, wanted: Column) -> DataFrame:
-    """One row per record of each file's ``content``, and one without ``fields`` if it has none.
+    """One row per record of each file's ``content``, or one without ``position`` if it has none.
 
-    The file's other columns are kept. ``position`` counts the records from 0, ``fields`` holds
-    their texts, still quoted, and ``width`` is the header's number of fields. ``places`` says
-    where each column name in the array ``wanted`` is found, from 0, or -1 if nowhere.
+    The file's other columns are kept. For each column name in the array ``wanted``, ``places``
+    has its place in the header (from 0, or -1) and ``cells`` the record's text, null if missing.
+    ``ragged`` tells that the record has more or fewer fields than the header.
 
     The task that reads a file only finds where its records end. They are then dealt out in
     chunks, so that one very large file is taken apart by many tasks.
     """
     kept = [column for column in files.columns if column != "content"]
     content = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
-    header = F.transform(_split_fields(F.get("lines", 0)), unquoted)
+    header = F.transform(_split_fields(F.get("lines", 0)), _unquoted)
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    layout = F.struct(places.alias("places"), F.size("header").alias("width"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(_CHUNK_RECORDS))
-    return (
+    chunks = (
         files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("lines"))
         .withColumn("header", F.coalesce(header, F.array()))
-        .withColumn("layout", layout)
+        .withColumns({"places": places, "width": F.size("header")})
         .withColumn("start", F.explode(starts))
         .withColumn("chunk", F.slice("lines", F.col("start") + 2, _CHUNK_RECORDS))
         .repartition("file_id", "start")
-        .select(*kept, "layout.*", "start", F.posexplode_outer("chunk").alias("offset", "record"))
-        .withColumn("position", F.col("start") + F.col("offset"))
-        .withColumn("fields", _split_fields(F.col("record")))
-        .drop("start", "offset", "record")
+    )
+
+    records = chunks.select("*", F.posexplode_outer("chunk").alias("offset", "record"))
+    texts = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
+    return records.withColumn("fields", _split_fields(F.col("record"))).select(
+        *kept,
+        (F.col("start") + F.col("offset")).alias("position"),
+        "places",
+        F.transform(texts, _unless_missing).alias("cells"),
+        (F.array_size("fields") != F.col("width")).alias("ragged"),
     )
 
 
@@ -119,26 +125,28 @@ def read_deliveries(files: DataFrame, kind: str) -> DataFrame:
     columns = MARKET_TABLES[kind]
     origin = ("file_id", "position")
     files = files.where(F.col("kind") == kind).select("file_id", "content")
-    records = split_records(files, F.lit(list(columns))).where("position IS NOT NULL")
-    fields = (f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(columns))
-    quoted = records.selectExpr(*origin, *fields)
-    text = quoted.withColumns({name: unquoted(quoted[name]) for name in columns})
-    return _typed(text, columns, origin)
+    return (
+        split_records(files, F.lit(list(columns)))
+        .where("position IS NOT NULL")
+        .selectExpr(*origin, *(f"cells[{number}] AS {name}" for number, name in enumerate(columns)))
+        .select(*origin, *_typed(columns))
+    )
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a field stands for."""
+def _split_fields(record: Column) -> Column:
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), text).otherwise(field)
 
 
-def _split_fields(record: Column) -> Column:
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def _typed(text: DataFrame, columns: Mapping[str, str], kept: tuple[str, ...] = ()) -> DataFrame:
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    known = text.selectExpr(*kept, *(f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in columns))
-    return known.select(*kept, *(readable_as(c, t).alias(c) for c, t in columns.items()))
+def _typed(columns: Mapping[str, str]) -> list[Column]:
+    return [readable_as(name, sql_type).alias(name) for name, sql_type in columns.items()]

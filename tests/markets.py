@@ -43,7 +43,9 @@ def write_market(folder: Path, **tables: Rows) -> str:
     """Write all input tables into ``folder``; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_TABLES:
-        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        # Given Parquet's minimum and maximum, which leave NaN out, DuckDB assumes there is none.
+        rows = as_arrow(name, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 

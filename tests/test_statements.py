@@ -1,24 +1,17 @@
 """Every query that can be stated in SQL returns exactly what its statement returns."""
 
-import inspect
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 
 import pyarrow as pa
 import pytest
 
 from nightledger import statements
+from nightledger.catalogue import all_queries
 from tests.compare import assert_same_rows, physical_plan, plans_for_huge_inputs, stated
 
-PACKAGES = ("plans", "quality", "reports", "jobs", "incremental", "streaming")
-STATED = {
-    name: query
-    for package in PACKAGES
-    for name, query in vars(import_module(f"nightledger.{package}.queries")).items()
-    if name in statements.names() and "data_dir" in inspect.signature(query).parameters
-}
+STATED = {name: query for name, query in all_queries().items() if name in statements.names()}
 
 
 def run_ahead(request, spark, folder: str) -> Iterator[dict[str, Future]]:

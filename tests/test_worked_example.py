@@ -107,6 +107,6 @@ def test_a_month_slicer_narrows_the_nights_but_not_the_listings(market):
 
 def test_running_totals_start_again_in_january(market):
     assert tuples(to_date_revenue(market)) == [
-        (date(2016, 12, 31), 630, 630, 630, 630),
-        (date(2017, 1, 1), 1200, 1200, 1200, 1200),
+        (date(2016, 12, 31), 630, 630, 630),
+        (date(2017, 1, 1), 1200, 1200, 1200),
     ]
