@@ -78,12 +78,8 @@ def _regressed(rows: DataFrame, training_rows: int) -> DataFrame:
     hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(_CATEGORIES), outputCol="kinds")
     assembler = VectorAssembler(inputCols=[*_NUMBERS, "kinds"], outputCol="features")
     vectors = assembler.transform(hasher.transform(rows))
-    learner = LinearRegression(
-        labelCol="target",
-        solver="normal",
-        standardization=False,
-        regParam=_RIDGE_LISTINGS / training_rows,
-    )
+    ridge = _RIDGE_LISTINGS / training_rows
+    learner = LinearRegression(labelCol="target", solver="normal", regParam=ridge)
     scored = learner.fit(vectors.dropna(subset="target")).transform(vectors)
     return stage(scored.select("listing_id", "split", "price", "target", "prediction", *_PLACES))
 

@@ -2,14 +2,18 @@
 
 A pass counts values into buckets, on the map side, and picks the bucket that holds the middle.
 Unless that bucket's own extremes settle the matter, the next pass splits it again. Only bucket
-counts are shuffled, and at most two rows per series are collected. The first pass knows no range
-and uses buckets of equal relative width. They tell every cent apart up to about 650.00, so a
-median price takes one pass; coordinates take two or three.
+counts are shuffled, and at most two rows per column are collected.
+
+The first pass knows no range and uses buckets of equal relative width. They tell every cent apart
+up to about 650.00, so a median price takes one pass; coordinates take two or three. One task adds
+up a column's buckets, of which there are at most 700,000 for coordinates and 3 million for the
+whole range of prices, however many rows there are.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,13 +32,18 @@ class Middle(NamedTuple):
     count: int
 
 
-def middle_values(values: DataFrame, buckets: int = _BUCKETS) -> dict[str, Middle]:
-    """The middle of each series that has a value.
+def middle_values(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None, buckets: int = _BUCKETS
+) -> dict[str, Middle]:
+    """The middle of each column of doubles that has a value; nulls are skipped.
 
-    ``values`` has the columns ``series`` (one of a few names), ``value`` (a double, skipped if
-    null) and ``weight`` (how often it occurs).
+    The column ``weight``, if given, says how many rows each row stands for.
     """
-    values = values.where("value IS NOT NULL")
+    values = (
+        rows.selectExpr(*columns, f"{weight or '1L'} AS weight")
+        .unpivot("weight", list(columns), "series", "value")
+        .where("value IS NOT NULL")
+    )
     histogram = _histogram(values, F.expr("signum(value) * log1p(abs(value))"), buckets).selectExpr(
         "*", "sum(weight) OVER (PARTITION BY series) AS size", "0L AS below_range"
     )

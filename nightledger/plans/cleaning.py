@@ -140,13 +140,13 @@ class Cleaner:
         with self._attribute_lock:
             if names := [name for name in names if name not in self._middles]:
                 values = self.raw["listings"].select(*(known_number(n).alias(n) for n in names))
-                stacked = values.unpivot([], names, "series", "value").selectExpr("*", "1L weight")
-                self._middles |= dict.fromkeys(names) | middle_values(stacked)
+                self._middles |= dict.fromkeys(names) | middle_values(values, names)
 
     def _find_price_middle(self) -> None:
         with self._price_lock:
             if NIGHT_PRICE not in self._middles:
-                self._middles |= {NIGHT_PRICE: None} | middle_values(self._night_price_counts())
+                found = middle_values(self._night_price_counts(), [NIGHT_PRICE], weight="count")
+                self._middles[NIGHT_PRICE] = found.get(NIGHT_PRICE)
 
     def _night_price_counts(self) -> DataFrame:
         """Count nights by their price in cents or, if they have none, by the listing to ask.
@@ -160,11 +160,8 @@ class Cleaner:
             .groupBy("has_own", "number")
             .count()
             .join(self.listing_prices, F.expr("number = listing_id"), "left")
-            .selectExpr(
-                f"'{NIGHT_PRICE}' AS series",
-                "IF(has_own, number, bigint(listing_price * 100)) / 100 AS value",
-                "count AS weight",
-            )
+            .selectExpr("IF(has_own, number, bigint(listing_price * 100)) AS cents", "count")
+            .withColumn(NIGHT_PRICE, F.col("cents") / 100)
         )
 
 

@@ -53,13 +53,16 @@ def price_quantiles(market: RawMarket, accuracy: int = 1000) -> DataFrame:
         "listing_id", month_id(F.col("date")).alias("month_id"), F.col("price").cast("double")
     )
     quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
+    # Spark sorts rows by group to build many sketches, and a number sorts faster than a name.
+    sort_key = F.xxhash64(AREA_GROUP, "month_id").alias("sort_key")
     return (
         lookup(asked, market.listings(AREA_GROUP), "listing_id", "inner", like=calendar)
-        .groupBy(AREA_GROUP, "month_id")
+        .groupBy(sort_key, AREA_GROUP, "month_id")
         .agg(
             F.count("*").alias("nights"),
             *(quantiles[n].cast(PRICE).alias(name) for n, name in enumerate(PRICE_QUANTILES)),
         )
+        .drop("sort_key")
     )
 
 

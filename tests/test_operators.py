@@ -25,6 +25,7 @@ from nightledger.operators.ranking import (
     with_shared_rank,
 )
 from nightledger.operators.sorted_rows import SortedRows
+from nightledger.schemas import ddl
 from tests.compare import assert_same_rows, physical_plan, tuples
 
 
@@ -70,12 +71,11 @@ def test_middle_values(spark, buckets):
         "endless": [-math.inf, 1.0, math.inf, math.inf],
         "adjacent": [1.0, 1.0, math.nextafter(1, 2), math.nextafter(1, 2)],
     }
-    rows = [(name, *counted) for name, v in series.items() for counted in Counter(v).items()]
-    values = spark.createDataFrame(
-        [*rows, ("none", None, 5)], "series STRING, value DOUBLE, weight BIGINT"
-    )
+    columns = [*series, "empty"]
+    rows = [{name: v, "n": n} for name in series for v, n in Counter(series[name]).items()]
+    counts = spark.createDataFrame(rows, ddl({**dict.fromkeys(columns, "DOUBLE"), "n": "BIGINT"}))
     expected = {name: (median_low(v), median_high(v), len(v)) for name, v in series.items()}
-    assert middle_values(values, buckets) == expected
+    assert middle_values(counts, columns, "n", buckets) == expected
 
 
 def test_sliced_windows_equal_plain_ones(spark, at_scale):
