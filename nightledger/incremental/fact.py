@@ -1,22 +1,24 @@
-"""The stored fact, and a monthly summary that follows it."""
+"""The stored fact, into which later calendar sightings are merged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import UNDATED_MONTH
-from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
-from nightledger.functions.parsing import valid_date
-from nightledger.incremental.sightings import never_updated, newer_than_stored
+from nightledger.functions.money import TOTAL, sum_cents, to_cents
+from nightledger.incremental.sightings import (
+    latest_per_night,
+    names_a_night,
+    never_updated,
+    newer_than_stored,
+)
 from nightledger.operators.lookup import lookup
-from nightledger.operators.ranking import latest_per_key
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.star import fact_rows
 from nightledger.runtime import concurrently, stage
 from nightledger.schemas import FACT_AVAILABILITY, INPUT_TABLES, SIGHTING_ORDER
 from nightledger.sources.layout import MONTH, by_month_and_listing, with_month
-from nightledger.sources.versions import AppendedTable, PartitionedTable, StoredTable
+from nightledger.sources.versions import AppendedTable, PartitionedTable
 
 _KEY = list(FACT_AVAILABILITY.key)
 
@@ -43,12 +45,11 @@ class StoredFact:
         Only months in which something changes are rewritten. Updates without a listing id or a
         valid date name no night and are kept in ``set_aside``.
         """
-        usable = F.col("listing_id").isNotNull() & valid_date("date").isNotNull()
         concurrently(
             updates.sparkSession,
             [
-                lambda: self._replace_nights(updates.where(usable), cleaner),
-                lambda: self._set_aside(updates.where(~usable)),
+                lambda: self._replace_nights(updates, cleaner),
+                lambda: self._set_aside(updates.where(~names_a_night())),
             ],
         )
 
@@ -70,8 +71,8 @@ class StoredFact:
         )
 
     def _replace_nights(self, updates: DataFrame, cleaner: Cleaner) -> None:
-        latest = latest_per_key(updates.drop("received_at"), ["listing_id", "date"], SIGHTING_ORDER)
-        offered = stage(with_month(fact_rows(cleaner.priced(latest), *SIGHTING_ORDER)))
+        latest = cleaner.priced(latest_per_night(updates))
+        offered = stage(with_month(fact_rows(latest, *SIGHTING_ORDER)))
         changes = newer_than_stored(offered, self.table.read_touched_by(offered), _KEY)
         if changes.isEmpty():
             return
@@ -83,62 +84,3 @@ class StoredFact:
         unseen = stage(distinct.join(self.set_aside.read(), "update_id", "left_anti"))
         if not unseen.isEmpty():
             self.set_aside.write(unseen)
-
-
-class MonthlySummary:
-    """Nights, bookings and revenue by month and room type, over dated nights of known listings.
-
-    ``revenue_before`` keeps the revenue that the first summary showed.
-    """
-
-    _COLUMNS = {
-        MONTH: "INT",
-        "room_type": "STRING",
-        "nights": "BIGINT",
-        "booked_nights": "BIGINT",
-        "booking_rate": "DOUBLE",
-        "estimated_revenue": TOTAL,
-        "revenue_before": TOTAL,
-    }
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, self._COLUMNS)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def refresh(self, fact: StoredFact, room_types: DataFrame) -> None:
-        """Summarise again just the months that the fact has rewritten since the last refresh.
-
-        A summary is stored under the number of the fact version that it reflects, so it can't
-        miss or repeat a change. ``room_types`` has each ``listing_id`` with its ``room_type``.
-        """
-        reflected = max(self.table.versions.finished(), default=None)
-        written = fact.table.partition_versions()
-        stale = [month for month, at in written.items() if reflected is None or at > reflected]
-        if not stale:
-            return
-        nights = fact.table.read_partitions(set(stale) - {UNDATED_MONTH})
-        fresh, stored = _summarised(nights, room_types), self.read()
-        if reflected is None:
-            fresh = fresh.withColumn("revenue_before", F.col("estimated_revenue"))
-        else:
-            key = [MONTH, "room_type"]
-            fresh = fresh.join(stored.select(*key, "revenue_before"), key, "left")
-        merged = stored.where(~F.col(MONTH).isin(stale)).unionByName(fresh)
-        self.table.write(merged, version=max(written.values()))
-
-
-def _summarised(nights: DataFrame, room_types: DataFrame) -> DataFrame:
-    totals = {
-        "nights": F.count("*"),
-        "booked_nights": F.sum("booked_flag"),
-        "estimated_revenue": sum_cents(to_cents(F.col("estimated_revenue"))),
-    }
-    per_listing = nights.groupBy(MONTH, "listing_id").agg(*(t.alias(n) for n, t in totals.items()))
-    return (
-        per_listing.join(room_types, "listing_id")
-        .groupBy(MONTH, "room_type")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumn("booking_rate", ratio(F.col("booked_nights"), F.col("nights")))
-    )

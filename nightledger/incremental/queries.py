@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.incremental.fact import MonthlySummary, StoredFact
+from nightledger.incremental.fact import StoredFact
 from nightledger.incremental.listings import (
     HISTORY_COLUMNS,
     StoredListings,
     StoredLocations,
     price_history,
 )
+from nightledger.incremental.summary import MonthlySummary
 from nightledger.plans import star
 from nightledger.plans.cleaning import Cleaner
+from nightledger.plans.market import RawMarket
 from nightledger.runtime import new_run_folder
 from nightledger.sources.tables import TableFolder
 from nightledger.sources.versions import StoredTable
@@ -34,7 +36,9 @@ def fact_partitioned_write(
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored fact after later calendar sightings have been merged into it."""
     cleaner = Cleaner(TableFolder(spark, data_dir))
-    fact = _stored_fact(spark, cleaner, output_dir or new_run_folder(spark, "fact"))
+    fact = StoredFact(spark, output_dir or new_run_folder(spark, "fact"))
+    if not fact.table.has_version(0):
+        fact.store(star.availability_fact(cleaner))
     fact.merge(cleaner.raw["calendar_updates"], cleaner)
     return fact.read()
 
@@ -43,13 +47,10 @@ def monthly_summary_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The summary by month and room type after calendar updates, beside the revenue before."""
-    folder = output_dir or new_run_folder(spark, "summary")
-    cleaner = Cleaner(TableFolder(spark, data_dir))
-    room_types = star.listing_attributes(cleaner, ["room_type"])
-    fact, summary = _stored_fact(spark, cleaner, folder), MonthlySummary(spark, f"{folder}/summary")
-    summary.refresh(fact, room_types)
-    fact.merge(cleaner.raw["calendar_updates"], cleaner)
-    summary.refresh(fact, room_types)
+    market = RawMarket.in_folder(spark, data_dir)
+    summary = MonthlySummary(spark, output_dir or new_run_folder(spark, "summary"), market)
+    summary.start()
+    summary.merge(market.raw["calendar_updates"])
     return summary.read()
 
 
@@ -79,10 +80,3 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     history = StoredTable(spark, output_dir or new_run_folder(spark, "history"), HISTORY_COLUMNS)
     history.write(price_history(raw["listings"], raw["listing_updates"]))
     return history.read()
-
-
-def _stored_fact(spark: SparkSession, cleaner: Cleaner, folder: str) -> StoredFact:
-    fact = StoredFact(spark, folder)
-    if not fact.table.has_version(0):
-        fact.store(star.availability_fact(cleaner))
-    return fact

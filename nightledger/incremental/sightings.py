@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.parsing import valid_date
+from nightledger.operators.ranking import latest_per_key
 from nightledger.runtime import stage
-from nightledger.schemas import SIGHTING_ORDER
+from nightledger.schemas import CALENDAR_COLUMNS, SIGHTING_ORDER
+
+NIGHT = ["listing_id", "date"]
+
+
+def names_a_night() -> Column:
+    """Whether a calendar update has the listing id and the valid date that it takes to apply it."""
+    return F.col("listing_id").isNotNull() & valid_date("date").isNotNull()
+
+
+def latest_per_night(updates: DataFrame) -> DataFrame:
+    """Each night's latest calendar update. A day has one valid spelling, so its text is its key."""
+    usable = updates.where(names_a_night()).select(*CALENDAR_COLUMNS, *SIGHTING_ORDER)
+    return latest_per_key(usable, NIGHT, SIGHTING_ORDER)
 
 
 def never_updated(rows: DataFrame) -> DataFrame:

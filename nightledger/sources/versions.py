@@ -78,7 +78,11 @@ class StoredTable:
 
     def read_version(self, number: int) -> DataFrame:
         """Just the rows that one version wrote."""
-        return self._scan([self.versions.finished()[number]])
+        return self.read_versions([number])
+
+    def read_versions(self, numbers: Iterable[int]) -> DataFrame:
+        finished = self.versions.finished()
+        return self._scan([finished[number] for number in numbers])
 
     def live_folders(self) -> list[Location]:
         """The folders that ``read`` needs; the others only hold history."""
@@ -107,23 +111,16 @@ class AppendedTable(StoredTable):
 
 
 class PartitionedTable(StoredTable):
-    """A table with one folder per value of the integer column ``by``.
+    """A table with one folder per value of the column ``by``.
 
     A version replaces the partitions that it has rows for, and the others stay where they are.
     """
 
-    def partition_versions(self) -> dict[int, int]:
-        """For each partition, the number of the version that last wrote it."""
-        return {value: number for value, (number, _) in self._partitions().items()}
-
     def live_folders(self) -> list[Location]:
-        return [folder for _, folder in self._partitions().values()]
-
-    def _partitions(self) -> dict[int, tuple[int, Location]]:
-        newest = {}
-        for number, folder in self.versions.finished().items():
-            for name in folder.names():
-                column, _, value = name.partition("=")
-                if column == self.by:
-                    newest[int(value)] = (number, folder / name)
-        return newest
+        newest = {
+            name: folder / name
+            for folder in self.versions.finished().values()
+            for name in folder.names()
+            if name.startswith(f"{self.by}=")
+        }
+        return list(newest.values())

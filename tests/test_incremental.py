@@ -1,15 +1,18 @@
 """Merges give the same tables however their updates are split, ordered, repeated or stopped."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from nightledger.incremental import queries
-from nightledger.incremental.fact import MonthlySummary, StoredFact
+from nightledger.incremental.fact import StoredFact
 from nightledger.incremental.listings import StoredListings
+from nightledger.incremental.summary import MonthlySummary
 from nightledger.plans.cleaning import Cleaner
-from nightledger.plans.star import availability_fact, listing_attributes
+from nightledger.plans.market import RawMarket
+from nightledger.plans.star import availability_fact
 from nightledger.sources.files import Location
 from nightledger.sources.tables import TableFolder
 from tests.compare import assert_same_rows, stated
@@ -29,37 +32,44 @@ def fact(spark, cleaner, tmp_path):
     return fact
 
 
-def test_fact_and_summary_after_overlapping_batches(spark, cleaner, fact, awkward_dir, tmp_path):
-    summary = MonthlySummary(spark, str(tmp_path / "summary"))
-    room_types = listing_attributes(cleaner, ["room_type"])
-    summary.refresh(fact, room_types)
-    for number, batch in enumerate(OUT_OF_ORDER):
+def test_the_fact_after_overlapping_batches(cleaner, fact, awkward_dir, tmp_path):
+    for batch in OUT_OF_ORDER:
         fact.merge(cleaner.raw["calendar_updates"].where(batch), cleaner)
-        if number != 1:
-            summary.refresh(fact, room_types)
     assert_same_rows(fact.read(), stated("fact_upsert", awkward_dir))
-    assert_same_rows(summary.read(), stated("monthly_summary_refresh", awkward_dir))
 
     updates = stated("night_updates", awkward_dir).to_pandas()
     assert fact.set_aside.read().count() == updates[["listing_id", "date"]].isna().any(axis=1).sum()
 
     files = set(tmp_path.rglob("*"))
     fact.merge(cleaner.raw["calendar_updates"], cleaner)
-    summary.refresh(fact, room_types)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_summary_after_overlapping_batches_and_a_stop(spark, awkward_dir, tmp_path):
+    market = RawMarket.in_folder(spark, awkward_dir)
+    first, second, everything = (market.raw["calendar_updates"].where(b) for b in OUT_OF_ORDER)
+    summary = MonthlySummary(spark, str(tmp_path), market)
+    summary.start()
+    summary.merge(first)
+    with patch.object(summary.table, "write", side_effect=OSError), pytest.raises(OSError):
+        summary.merge(second)
+    summary.merge(everything)
+    assert_same_rows(summary.read(), stated("monthly_summary_refresh", awkward_dir))
+
+    files = set(tmp_path.rglob("*"))
+    queries.monthly_summary_refresh(spark, awkward_dir, str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_merge_rewrites_only_the_months_that_change(cleaner, fact):
+    before = set(fact.table.live_folders())
     fact.merge(cleaner.raw["calendar_updates"].where("date LIKE '2024-01-%'"), cleaner)
-    assert [month for month, at in fact.table.partition_versions().items() if at > 0] == [202401]
-
+    rewritten = set(fact.table.live_folders()) - before
+    assert [Path(month.path).name for month in rewritten] == ["month_id=202401"]
 
-def test_a_merge_that_stops_before_its_end_can_be_repeated(cleaner, fact, awkward_dir, monkeypatch):
-    def stop(location):
-        raise OSError("stopped")
 
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(Location, "touch", stop)
+def test_a_merge_that_stops_before_its_end_can_be_repeated(cleaner, fact, awkward_dir):
+    with patch.object(Location, "touch", side_effect=OSError), pytest.raises(OSError):
         fact.merge(cleaner.raw["calendar_updates"], cleaner)
     assert_same_rows(fact.read().drop("update_id"), stated("build_fact_availability", awkward_dir))
     fact.merge(cleaner.raw["calendar_updates"], cleaner)

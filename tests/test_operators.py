@@ -25,6 +25,7 @@ from nightledger.operators.ranking import (
     with_shared_rank,
 )
 from nightledger.operators.sorted_rows import SortedRows
+from nightledger.runtime import materialize
 from nightledger.schemas import ddl
 from tests.compare import assert_same_rows, physical_plan, tuples
 
@@ -55,6 +56,14 @@ def test_a_salted_lookup_spreads_hot_keys(at_scale, skewed, names):
     assert largest_share(lookup(skewed, names, "key")) < 1 / 4
 
 
+def test_a_repeated_task_salts_alike_whatever_the_order_of_its_rows(at_scale, skewed, names):
+    def placed(rows):
+        joined = lookup(materialize(rows), names, "key", like=skewed)
+        return joined.withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(placed(skewed), placed(skewed.sortWithinPartitions(F.desc("value"))))
+
+
 def test_a_lookup_in_a_small_table_shuffles_nothing(skewed, names):
     assert "hashpartitioning" not in physical_plan(lookup(skewed, names, "key"))
 
