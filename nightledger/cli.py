@@ -23,13 +23,12 @@ from nightledger.runtime import build_session
 from nightledger.sources.catalog import Warehouse
 from nightledger.sources.database import Database, DatabaseSettings
 from nightledger.sources.processed_csv import read_processed
-from nightledger.sources.raw_csv import read_raw_folder
 from nightledger.sources.tables import TableFolder, read_table
 
 DATABASE_PREFIX = "NIGHTLEDGER_DB_"
 
 _RAW_READERS = {
-    "csv": read_raw_folder,
+    "csv": etl.tables_from_csv,
     "parquet": TableFolder,
     "deliveries": lambda spark, folder: etl.tables_from_deliveries(
         read_table(spark, folder, "raw_files")

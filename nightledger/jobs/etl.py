@@ -15,12 +15,18 @@ from nightledger.quality.report import REPORT_COLUMNS, QualityWatch
 from nightledger.runtime import concurrently, stage
 from nightledger.schemas import MARKET_TABLES, Tables, ddl
 from nightledger.sources.processed_csv import write_processed
-from nightledger.sources.raw_csv import read_deliveries
+from nightledger.sources.raw_csv import read_deliveries, read_raw_folder
 from nightledger.sources.versions import Versions
 
 REPORT_NAME = "quality_report.parquet"
 
 
+def tables_from_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw tables in a folder of three CSV files, parsed once because a build rereads them."""
+    tables = read_raw_folder(spark, folder)
+    return dict(zip(tables, concurrently(spark, [partial(stage, t) for t in tables.values()])))
+
+
 def tables_from_deliveries(files: DataFrame) -> dict[str, DataFrame]:
     """The raw tables in a table of delivered CSV files, parsed once and kept.
 

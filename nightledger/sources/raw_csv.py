@@ -62,16 +62,17 @@ def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     # LF here, and the CR that stays behind on a last field or a blank line is removed.
     reader = spark.read.options(header=True, enforceSchema=False, lineSep="\n", **QUOTING)
     text = reader.csv(path, multiLine=kind != "calendar")
-    text = text.toDF(*(name.removesuffix("\r") for name in text.columns))
-    if text.columns:
+    header = [name.removesuffix("\r") for name in text.columns]
+    text = text.toDF(*(f"field_{place}" for place in range(len(header))))
+    if header:
         text = text.where(~text[0].eqNullSafe("\r"))
 
     def cell(name: str) -> Column:
-        if name not in text.columns:
+        if name not in header:
             return F.lit(None).cast("string")
-        without_last = F.left(name, F.length(name) - 1)
-        field = F.when(text[name].endswith("\r"), without_last).otherwise(text[name])
-        return _unless_missing(field)
+        field = text[header.index(name)]
+        without_last = F.left(field, F.length(field) - 1)
+        return _unless_missing(F.when(field.endswith("\r"), without_last).otherwise(field))
 
     return text.select(*(cell(name).alias(name) for name in columns)).select(*_typed(columns))
 

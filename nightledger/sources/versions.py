@@ -68,13 +68,10 @@ class StoredTable:
         """The rows as they are now; later writes don't change the returned frame."""
         return self._scan(self.live_folders())
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows that have one of ``values`` in the column ``by``; other folders are skipped."""
-        return self.read().where(F.col(self.by).isin(*values))
-
     def read_touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` has rows."""
-        return self.read_partitions(row[0] for row in changes.select(self.by).distinct().collect())
+        """The stored rows of the partitions in which ``changes`` has rows; others are skipped."""
+        touched = [row[self.by] for row in changes.select(self.by).distinct().collect()]
+        return self.read().where(F.col(self.by).isin(touched))
 
     def read_version(self, number: int) -> DataFrame:
         """Just the rows that one version wrote."""
