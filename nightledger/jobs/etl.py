@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.ranking import latest_per_key
-from nightledger.plans.cleaning import Cleaner, Home
-from nightledger.plans.star import build_tables
+from nightledger.plans.cleaning import MEDIAN_SERIES, Cleaner, Home
+from nightledger.plans.star import BuiltTables
 from nightledger.quality.report import REPORT_COLUMNS, QualityWatch
-from nightledger.runtime import concurrently, stage
+from nightledger.runtime import concurrently, for_each, stage
 from nightledger.schemas import MARKET_TABLES, Tables, ddl
 from nightledger.sources.processed_csv import write_processed
 from nightledger.sources.raw_csv import read_deliveries, read_raw_folder
@@ -24,7 +24,7 @@ REPORT_NAME = "quality_report.parquet"
 def tables_from_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The raw tables in a folder of three CSV files, parsed once because a build rereads them."""
     tables = read_raw_folder(spark, folder)
-    return dict(zip(tables, concurrently(spark, [partial(stage, t) for t in tables.values()])))
+    return for_each(spark, tables, lambda kind: stage(tables[kind]))
 
 
 def tables_from_deliveries(files: DataFrame) -> dict[str, DataFrame]:
@@ -41,8 +41,7 @@ def tables_from_deliveries(files: DataFrame) -> dict[str, DataFrame]:
             records = latest_per_key(known, ["id"], ["file_id", "position"])
         return stage(records.select(*MARKET_TABLES[kind]))
 
-    tables = concurrently(files.sparkSession, [partial(parsed, kind) for kind in MARKET_TABLES])
-    return dict(zip(MARKET_TABLES, tables))
+    return for_each(files.sparkSession, MARKET_TABLES, parsed)
 
 
 def run_etl(
@@ -53,24 +52,17 @@ def run_etl(
     The report blocks nothing and is stored beside the tables. The export replaces the one before
     as a whole, and only once it is complete.
     """
-    listings = raw["listings"]
-    _, tables = concurrently(
-        spark, [partial(require_unique_ids, listings), partial(build_tables, Cleaner(raw, home))]
-    )
-    return export_tables(spark, tables, processed_dir)
+    cleaner = Cleaner(raw, home)
+    medians = partial(cleaner.medians, MEDIAN_SERIES)
+    concurrently(spark, [partial(require_unique_ids, raw["listings"]), medians])
+    return export_tables(spark, BuiltTables(cleaner), processed_dir)
 
 
 def export_tables(spark: SparkSession, tables: Tables, processed_dir: str) -> DataFrame:
     """Write built tables as the next export, and return the quality report taken on the way."""
     watch = QualityWatch(spark)
     with Versions(spark, processed_dir).writing() as folder:
-        concurrently(
-            spark,
-            [
-                partial(write_processed, watch.watched(table, rows), table, folder)
-                for table, rows in tables.items()
-            ],
-        )
+        for_each(spark, tables, lambda t: write_processed(watch.watched(t, tables[t]), t, folder))
         report_path = (folder / REPORT_NAME).path
         watch.report().write.parquet(report_path)
     return spark.read.schema(ddl(REPORT_COLUMNS)).parquet(report_path)

@@ -17,7 +17,7 @@ from nightledger.jobs.publish import publish_tables
 from nightledger.jobs.refresh import refresh_dashboards
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket, WarehouseMarket
-from nightledger.plans.star import build_dimensions, build_tables
+from nightledger.plans.star import BuiltTables
 from nightledger.quality.records import with_declared_types
 from nightledger.quality.report import load_checks
 from nightledger.reports.dashboards import market_report
@@ -70,7 +70,7 @@ def processed_csv_round_trip(
     The others are kept in the folder ``set_aside``, with the values that didn't fit.
     """
     processed_dir = output_dir or new_run_folder(spark, "processed")
-    listings = build_dimensions(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
+    listings = BuiltTables(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
     with Versions(spark, processed_dir).writing() as folder:
         write_processed(listings, DIM_LISTING, folder)
     records = read_processed(spark, processed_dir, [DIM_LISTING])[DIM_LISTING]
@@ -102,7 +102,7 @@ def warehouse_verify(
 ) -> DataFrame:
     """Store the tables as built, and run the checks that follow a load on what is stored."""
     _, warehouse = _destinations(spark, output_dir)
-    load.store_as_built(build_tables(Cleaner(TableFolder(spark, data_dir))), warehouse)
+    load.store_as_built(BuiltTables(Cleaner(TableFolder(spark, data_dir))), warehouse)
     return load_checks(warehouse.tables())
 
 
@@ -130,7 +130,7 @@ def database_bulk_load(
         target = nullcontext(Database(spark, DatabaseSettings.from_mapping(settings)))
     with target as database:
         _, warehouse = _destinations(spark, None)
-        load.load_with_quarantine(build_tables(Cleaner(TableFolder(spark, data_dir))), warehouse)
+        load.load_with_quarantine(BuiltTables(Cleaner(TableFolder(spark, data_dir))), warehouse)
         return publish_tables(warehouse.tables(), database)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import count, product
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -89,12 +89,10 @@ def within_reach(
 
 
 def _with_tiles_in_reach(points: DataFrame, side: float) -> DataFrame:
-    lowest = [F.floor(F.col(axis) / side - 0.5) for axis in AXES]
-    tiles = [
-        F.struct(*((low + step).alias(name) for low, step, name in zip(lowest, steps, _CELL)))
-        for steps in product((0, 1), repeat=len(AXES))
-    ]
-    return points.select("*", F.inline(F.array(*tiles)))
+    for axis, cell in zip(AXES, _CELL):
+        lower = F.floor(F.col(axis) / side - 0.5)
+        points = points.withColumn(cell, F.explode(F.array(lower, lower + 1)))
+    return points
 
 
 def _crowded_cells(

@@ -161,7 +161,7 @@ def add_up(
     parts: DataFrame, totals: Sequence[str], by: Sequence[str], levels: Levels | None = None
 ) -> DataFrame:
     """Sum partial totals by ``by``, or at each of its ``levels``."""
-    sums = [F.sum(name).alias(name) for name in dict.fromkeys(totals)]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in dict.fromkeys(totals)]
     summed = parts.groupBy(*by).agg(*sums)
     if not levels:
         return summed

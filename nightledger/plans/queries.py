@@ -64,7 +64,7 @@ def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing dimension: cleaned attributes, two foreign keys and the review summary."""
-    return star.build_dimensions(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
+    return star.BuiltTables(Cleaner(TableFolder(spark, data_dir)))[DIM_LISTING]
 
 
 def build_fact_availability(spark: SparkSession, data_dir: str) -> DataFrame:

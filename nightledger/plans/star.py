@@ -9,8 +9,9 @@ and location keys are positions in sort order, so the tables are always rebuilt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from nightledger.functions.parsing import valid_date
 from nightledger.operators.lookup import lookup
 from nightledger.operators.ranking import with_dense_key
 from nightledger.plans.cleaning import FILLED_WITH_MEDIAN, Cleaner, dated
-from nightledger.runtime import concurrently
+from nightledger.runtime import concurrently, for_each
 from nightledger.schemas import (
     AREA_GROUP,
     DIM_DATE,
@@ -129,33 +130,59 @@ def availability_fact(cleaner: Cleaner) -> DataFrame:
     return fact_rows(cleaner.priced(cleaner.raw["calendar"]))
 
 
-def build_dimensions(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, DataFrame]:
-    """The four dimensions, in load order."""
+class BuiltTables(Mapping[Table, DataFrame]):
+    """The five tables in load order, each built when it is first asked for, from any thread.
 
-    def locations_after_medians() -> DataFrame:
-        cleaner.medians(() if keys_only else FILLED_WITH_MEDIAN)
-        return location_dimension(cleaner)
+    A job that writes them side by side thus starts on the fact while keys are still being given
+    out. ``keys_only`` leaves prices and attributes out of the fact and the listing dimension,
+    which saves a pass over the calendar when only keys are to be checked.
+    """
 
-    calendar = cleaner.raw["calendar"]
-    steps = [partial(room_type_dimension, cleaner), locations_after_medians]
-    if not keys_only:
-        steps.append(cleaner.median_price)
-    room_types, locations, *_ = concurrently(calendar.sparkSession, steps)
-    columns = [*DIM_LISTING.key, *DIM_LISTING.parents] if keys_only else DIM_LISTING.columns
-    return {
-        DIM_DATE: date_dimension(calendar),
-        DIM_ROOM_TYPE: room_types,
-        DIM_LOCATION: locations,
-        DIM_LISTING: listing_dimension(cleaner, room_types, locations, columns),
-    }
+    def __init__(self, cleaner: Cleaner, keys_only: bool = False):
+        self._cleaner = cleaner
+        self._keys_only = keys_only
+        self._calendar = cleaner.raw["calendar"]
+        self._builders = {
+            DIM_DATE: partial(date_dimension, self._calendar),
+            DIM_ROOM_TYPE: partial(room_type_dimension, cleaner),
+            DIM_LOCATION: self._locations,
+            DIM_LISTING: self._listings,
+            FACT_AVAILABILITY: self._fact,
+        }
+        self._locks = {table: Lock() for table in self._builders}
+        self._built: dict[Table, DataFrame] = {}
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        with self._locks[table]:
+            if table not in self._built:
+                self._built[table] = self._builders[table]()
+        return self._built[table]
+
+    def __iter__(self) -> Iterator[Table]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+    def _locations(self) -> DataFrame:
+        # The passes that find the coordinates' medians can find those of the listings as well.
+        self._cleaner.medians(() if self._keys_only else FILLED_WITH_MEDIAN)
+        return location_dimension(self._cleaner)
+
+    def _listings(self) -> DataFrame:
+        steps = [lambda: self[DIM_ROOM_TYPE], lambda: self[DIM_LOCATION]]
+        columns = [*DIM_LISTING.key, *DIM_LISTING.parents]
+        if not self._keys_only:
+            steps.append(self._cleaner.median_price)
+            columns = DIM_LISTING.columns
+        room_types, locations, *_ = concurrently(self._calendar.sparkSession, steps)
+        return listing_dimension(self._cleaner, room_types, locations, columns)
+
+    def _fact(self) -> DataFrame:
+        return fact_keys(self._calendar) if self._keys_only else availability_fact(self._cleaner)
 
 
 def build_tables(cleaner: Cleaner, keys_only: bool = False) -> dict[Table, DataFrame]:
-    """All five tables, in load order.
-
-    ``keys_only`` leaves prices and attributes out of the fact and the listing dimension, which
-    saves a pass over the calendar when only keys are to be checked.
-    """
-    dimensions = build_dimensions(cleaner, keys_only)
-    fact = fact_keys(cleaner.raw["calendar"]) if keys_only else availability_fact(cleaner)
-    return {**dimensions, FACT_AVAILABILITY: fact}
+    """All of ``BuiltTables`` at once."""
+    tables = BuiltTables(cleaner, keys_only)
+    return for_each(cleaner.raw["calendar"].sparkSession, tables, lambda table: tables[table])

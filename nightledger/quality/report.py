@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import mean_amount, sum_cents, to_cents
 from nightledger.quality.records import breaks_checks
 from nightledger.runtime import union_all
 from nightledger.schemas import (
@@ -50,15 +49,15 @@ class QualityWatch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._observations: list[Observation] = []
+        self._observations = {table: Observation() for table in WATCHED_COLUMNS}
 
     def watched(self, table: Table, rows: DataFrame) -> DataFrame:
-        self._observations.append(Observation())
-        return rows.observe(self._observations[-1], F.to_json(_lines(table)).alias("lines"))
+        return rows.observe(self._observations[table], F.to_json(_lines(table)).alias("lines"))
 
     def report(self) -> DataFrame:
-        """Call this once every watched frame has been written."""
-        lines = (F.from_json(F.lit(seen.get["lines"]), _LINES) for seen in self._observations)
+        """Call this once all five tables have been watched and written."""
+        observed = (observation.get["lines"] for observation in self._observations.values())
+        lines = (F.from_json(F.lit(text), _LINES) for text in observed)
         return self._spark.range(1, numPartitions=1).select(F.inline(F.concat(*lines)))
 
 
@@ -93,20 +92,16 @@ def load_checks(tables: Tables) -> DataFrame:
 def _lines(table: Table) -> Column:
     """An aggregate that gives all of a table's report lines as one array."""
 
-    def line(column: str, metric: str, value: Column, under: str = "number_value") -> Column:
-        cells = {"table_name": table.name, "column_name": column, "metric": metric}
-        cells[under] = value.cast(REPORT_COLUMNS[under])
-        return F.struct(*(F.lit(cells.get(name)) for name in REPORT_COLUMNS))
+    def line(column: str, metric: str, number: str = "NULL", day: str = "NULL") -> str:
+        return f"('{table.name}', '{column}', '{metric}', double({number}), date({day}))"
 
-    lines = [line("*", "row_count", F.count("*"))]
+    lines = [line("*", "row_count", "count(*)")]
     for column in WATCHED_COLUMNS[table]:
-        lines.append(line(column, "null_count", F.count("*") - F.count(column)))
+        lines.append(line(column, "null_count", f"count(*) - count({column})"))
     if table is DIM_DATE:
-        lines.append(line("date", "min", F.min("date"), under="date_value"))
-        lines.append(line("date", "max", F.max("date"), under="date_value"))
+        lines += [line("date", end, day=f"{end}(date)") for end in ("min", "max")]
     if table is FACT_AVAILABILITY:
-        total = sum_cents(to_cents(F.col("price")))
-        lines.append(line("price", "min", F.min("price")))
-        lines.append(line("price", "max", F.max("price")))
-        lines.append(line("price", "avg", mean_amount(total, F.count("price"))))
-    return F.array(*lines).cast(_LINES)
+        lines += [line("price", end, f"{end}(price)") for end in ("min", "max")]
+        # Spark's own mean of decimals keeps only six places.
+        lines.append(line("price", "avg", "try_divide(double(sum(price)), count(price))"))
+    return F.expr(f"array({', '.join(lines)})").cast(_LINES)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.sources.files import Location
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -103,6 +104,11 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     return [task.result() for task in started]
 
 
+def for_each(spark: SparkSession, items: Collection[K], job: Callable[[K], T]) -> dict[K, T]:
+    """Run ``job`` on all ``items`` ``concurrently``, and give the results by item."""
+    return dict(zip(items, concurrently(spark, [partial(job, item) for item in items])))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
