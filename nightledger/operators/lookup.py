@@ -67,7 +67,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = _PIECES_PER_PARTITION * partitions
-    probe = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_PROBE_FRACTION, seed=0)
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    probe = hashes.sample(fraction=_PROBE_FRACTION, seed=0)
     counts = probe.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     sized = counts.select("_key_hash", F.ceil(share * all_pieces).cast("int").alias("_pieces"))
