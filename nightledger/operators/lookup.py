@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from nightledger.runtime import materialize
 
@@ -39,7 +40,7 @@ def lookup(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = with_salt(rows, _spread(rows.columns, pieces))
+    salted = with_salt(rows, _spread(hashable_columns(rows), pieces))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -51,7 +52,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(plan.optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _spread(columns: Sequence[str], pieces: Column) -> Column:
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The columns that Spark can hash: all but those with a map or a variant in them."""
+
+    def hashable(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return all(hashable(field.dataType) for field in kind)
+        if isinstance(kind, ArrayType):
+            return hashable(kind.elementType)
+        return not isinstance(kind, MapType | VariantType)
+
+    return [named(field.name) for field in rows.schema if hashable(field.dataType)]
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _spread(columns: Sequence[Column], pieces: Column) -> Column:
     """A salt below ``pieces`` that separates even exact copies from different partitions.
 
     It ignores the order of rows, so a task that is run again sends each row to the same place.

@@ -33,7 +33,7 @@ class SortedRows:
         # cuts come from a sample and are stored, so that every later read sees the same ones.
         ranged = rows.repartitionByRange(*order, F.spark_partition_id())
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(sliced, sliced, tuple(order), sliced.rdd.getNumPartitions() <= 1)
+        return cls(sliced, sliced, tuple(order), sliced.where(F.col(_SLICE) > 0).isEmpty())
 
     @property
     def rows(self) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, partial, reduce
 from typing import TypeVar
 
@@ -17,7 +18,10 @@ from nightledger.sources.files import Location
 K = TypeVar("K")
 T = TypeVar("T")
 
+Stage = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results never depend on these; they only make the jobs cheaper.
 SESSION_SETTINGS = {
@@ -87,9 +91,31 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Location(spark, new_run_folder(spark, "staged"))
-    rows.write.mode("errorifexists").parquet(folder.path)
+    staged = _written(rows, folder)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return staged
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` for the steps of a long job, which keeps the job's use of disk low.
+
+    A step's shuffle files go as soon as its table is written, and the tables go at the end of the
+    block. Whatever must outlast the block has to be written elsewhere before then.
+    """
+    folder = Location(spark, new_run_folder(spark, "scratch"))
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        folder.remove_now()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -43,6 +43,11 @@ class Location:
         system, path = self._resolve()
         system.deleteOnExit(path)
 
+    def remove_now(self) -> None:
+        """Remove a scratch folder that this run created."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
