@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -56,12 +58,10 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``values`` are in the ascending array ``ordered``, and where those are."""
-    places = np.searchsorted(ordered, values)
-    found = places < len(ordered)
-    found[found] = ordered[places[found]] == values[found]
-    return found, places[found]
+def find(known: ArrayLike, values: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` are among the distinct ``known`` ones, and where those are."""
+    places = pc.index_in(values, known if isinstance(known, pa.ChunkedArray) else pa.array(known))
+    return places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
 
 
 def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

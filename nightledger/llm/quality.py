@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import counted, owners_of, run_sums, scramble
+from nightledger.llm.arrays import counted, find, owners_of, run_sums, scramble
 from nightledger.llm.columns import utf8, with_computed, with_facts
 from nightledger.llm.words import BLANKS, LINE_BYTES, Spans
 from nightledger.runtime import stage
@@ -173,7 +172,7 @@ def _repeat_words(words: Spans) -> np.ndarray:
     firsts, per_text = words.windows(REPEAT_WINDOW)
     windows = _within_text(words.window_hashes(firsts, REPEAT_WINDOW), per_text)
     distinct, times = counted(windows)
-    repeated = pc.is_in(windows, pa.array(distinct[times > 1])).to_numpy(zero_copy_only=False)
+    repeated, _ = find(distinct[times > 1], windows)
     return run_sums(words.covered(firsts[repeated], REPEAT_WINDOW), words.offsets)
 
 

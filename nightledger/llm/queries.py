@@ -9,18 +9,23 @@ from nightledger.llm import (
     byte_bpe,
     chat,
     chat_template,
+    lm_scoring,
     mixing,
     quality,
     sharding,
     token_counts,
 )
 from nightledger.llm.columns import with_facts
+from nightledger.llm.jaccard_join import JaccardJoin
+from nightledger.llm.search import SearchIndex
+from nightledger.llm.substring_dedup import SubstringDedup
 from nightledger.runtime import new_run_folder, stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
+QUERY_EVERY, HITS = 20, 10
 CONTEXT_TOKENS = 4096
 CHAT_BUDGET, CHAT_HISTORY = 512, 128
 
@@ -47,6 +52,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its 5-word shingles, and the first document that links of 80 % lead to."""
+    return JaccardJoin().groups(read_documents(spark, data_dir)).drop("n_rows")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as 40 shuffled shards, and list where each one was stored."""
     folder = output or new_run_folder(spark, "shards")
@@ -61,6 +71,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 hits in the whole corpus for the whole text of every 20th document id."""
+    docs = read_documents(spark, data_dir)
+    asking = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    queries = asking.select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs).search(queries, HITS)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, its tokens, and whether these exceed a context of 4,096."""
     return token_counts.count_tokens(read_documents(spark, data_dir), PIECE_MODEL).select(
@@ -81,6 +99,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept", *reasons)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a subword model fitted to four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = lm_scoring.PieceModel.from_file(PIECE_MODEL)
+    return lm_scoring.score_documents(read_documents(spark, data_dir), model, held_out)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text read back from the windows.
 
@@ -108,6 +133,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the passages of 50 words or more that an earlier one has."""
+    cut = SubstringDedup().remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "text", "n_removed_words", "removed_spans")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the decoded bytes."""
     encoded = byte_bpe.encode(read_documents(spark, data_dir), BYTE_RANKS)
