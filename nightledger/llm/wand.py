@@ -13,7 +13,7 @@ cut at the same documents, and the queries of a batch move from block to block t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +29,7 @@ _BATCH_QUERIES = 512
 _BATCH_TERMS = 2**18
 _LONG_LISTS = 2048
 # A list is long if this share of a batch's query-document pairs have its term in some block.
-_LONG_SHARE = 1 / 256
+_LONG_SHARE = 1 / 128
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,18 @@ class Bags:
     def alike_together(self) -> tuple[Bags, np.ndarray]:
         """The texts that have terms, their terms numbered from 0; and the term of each number.
 
-        They are ordered by their most widespread term, which separates languages and so keeps
+        They are ordered by the term that they use most, which separates languages and so keeps
         block maxima low, and then from long to short.
         """
         coded = pa.array(self.terms).dictionary_encode()
         codes, sizes = coded.indices.to_numpy(), np.diff(self.offsets)
         texts = np.flatnonzero(sizes)
-        spread = np.maximum.reduceat(np.bincount(codes)[codes], self.offsets[texts])
-        order = texts[np.lexsort((-sizes[texts], -spread))]
-        return Bags(self.ids, self.offsets, codes, self.counts).take(order), coded.dictionary.to_numpy()
+        # A term goes by the number of texts that have it, which also breaks ties between terms.
+        uses = self.counts.astype(np.int64) << 32
+        uses |= np.bincount(codes)[codes]
+        favourites = np.maximum.reduceat(uses, self.offsets[texts]) % 2**32
+        order = texts[np.lexsort((-sizes[texts], -favourites))]
+        return replace(self, terms=codes).take(order), coded.dictionary.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,8 @@ class BlockMaxIndex:
         terms, slots = np.repeat(terms, shard.list_lengths[asked]), shard.slots[postings]
         counts, lengths = shard.counts[postings], shard.doc_lengths[slots]
         self._scores = bm25.term_scores(queries.idf[terms], counts, lengths)
-        blocks, self._places = np.divmod(slots, block_docs)
+        blocks, places = np.divmod(slots, block_docs)
+        self._places = places.astype(np.min_scalar_type(block_docs - 1))
         self._doc_ids, self._block_docs = shard.doc_ids, block_docs
         self.completed_scores = 0
 
@@ -157,9 +161,9 @@ class BlockMaxIndex:
         long = np.flatnonzero(shares >= _LONG_SHARE)
         long = long[np.argsort(-shares[long])[:_LONG_LISTS]]
         is_long, columns = find(long, batch.terms)
-        long_weights = np.zeros((len(long), len(best)))
-        long_weights[columns, askers[is_long]] = weights[is_long]
-        long_bounds = maxima[:, long] @ long_weights
+        long_weights = np.zeros((len(best), len(long)))
+        long_weights[askers[is_long], columns] = weights[is_long]
+        long_bounds = maxima[:, long] @ long_weights.T
         askers, short, weights = askers[~is_long], batch.terms[~is_long], weights[~is_long]
         by_asker, short = np.searchsorted(askers, np.arange(len(best) + 1)), short.astype(np.int64)
 
@@ -175,19 +179,16 @@ class BlockMaxIndex:
             read = np.flatnonzero(live[askers] & (counts > 0))
             counts = counts[read]
             postings = ranges(starts[block][short[read]], counts)
-            cells = np.repeat(askers[read] * size, counts) + self._places[postings]
-            gains = np.repeat(weights[read], counts) * self._scores[postings]
+            cells, gains = np.repeat(askers[read] * size, counts), np.repeat(weights[read], counts)
+            cells += self._places.take(postings)
+            gains *= self._scores.take(postings)
             partial = np.bincount(cells, gains, len(best) * size).reshape(-1, size)
             pivoted = np.flatnonzero(live & (partial.max(axis=1) >= needed))
             if not len(pivoted):
                 continue
 
-            present = np.flatnonzero(lengths[block][long])
-            counts = lengths[block][long[present]]
-            postings = ranges(starts[block][long[present]], counts)
-            decoded = np.zeros((len(present), size))
-            decoded[owners_of(counts), self._places[postings]] = self._scores[postings]
-            scores = partial[pivoted] + long_weights[present].take(pivoted, axis=1).T @ decoded
+            decoded = self._decoded(starts[block][long], lengths[block][long])
+            scores = long_weights[pivoted] @ decoded + partial[pivoted]
             self.completed_scores += scores.size
 
             gaining = scores.max(axis=1) >= thresholds[pivoted]
@@ -196,6 +197,14 @@ class BlockMaxIndex:
             rows, places = np.nonzero(scores >= np.maximum(best[queries, :1], SCORE_UNIT))
             yield queries[rows], self._doc_ids[block * size + places], scores[rows, places]
 
+    def _decoded(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Some segments as rows with a score, or 0, for each document of their block."""
+        postings = ranges(starts, lengths)
+        rows = np.zeros(len(starts) * self._block_docs)
+        cells = np.repeat(np.arange(0, len(rows), self._block_docs), lengths)
+        rows[cells + self._places.take(postings)] = self._scores.take(postings)
+        return rows.reshape(-1, self._block_docs)
+
     def _by_block_and_term(self, terms: np.ndarray) -> Iterator[np.ndarray]:
         """Tables of the start, the length and the maximum of each term's segment in each block."""
         segments = ranges(self._first_segment[terms], self._segment_counts[terms])

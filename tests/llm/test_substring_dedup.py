@@ -85,16 +85,16 @@ def test_the_sample_corpus_is_cut_as_by_brute_force(spark, sample_dir, sample_te
 
 
 def test_worked_cuts_with_odd_ids_and_clashing_columns(spark):
-    passage = prose("passage", 80)
+    passage, own = prose("passage", 80), prose("own", 40)
     near = passage.replace(passage.split()[40], "changed")
     rows = [(None, passage), (1, f"first {passage}"), (2, f"a\n{near}\n\nb"), (3, passage)]
-    rows += [(4, f"c {passage} d"), (4, f"c {passage} d"), (4, "other text"), (5, None), (6, "")]
+    rows += [*[(4, f"c {passage} {own}")] * 2, (4, "other text"), (5, None), (6, "")]
     docs = with_clashing_columns(documents(spark, rows), "removed_spans", "n_removed_words")
     left = SubstringDedup().drop_repeats(docs)
     assert left.columns == docs.columns
     assert tuples(left, "doc_id", "text") == [
         *rows[:2],
-        *((2, "a\n\nb"), (4, "c d"), (4, "c d")),
+        *((2, "a\n\nb"), (4, f"c {own}"), (4, f"c {own}")),
         *rows[-3:],
     ]
     assert_clashing_columns_survive(left.collect())
