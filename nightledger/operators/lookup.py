@@ -1,4 +1,4 @@
-"""A many-to-few join that survives hot keys."""
+"""Many-to-few joins that survive hot keys and shuffle no more than they must."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from nightledger.runtime import materialize
 
 _PROBE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
+_FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -20,20 +21,27 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table within the session's
     broadcast threshold is left for Spark to broadcast, so ``rows`` are not shuffled at all.
     Beyond it, each hot key (null included) is cut into pieces in proportion to its rows, and
-    only that key's table rows are repeated, once per piece. Hot keys are sought in ``like``, if
-    that cheaper frame has much the same keys as ``rows``.
+    only that key's table rows are repeated, once per piece.
+
+    Hot keys are taken from ``counts``, the keys with their ``count``, if those are known. Else they
+    are estimated from a sample, which decides where rows are joined but never whether. It is drawn
+    from ``like``, if that cheaper frame has much the same keys as ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows if like is None else like, keys))
+    if counts is None:
+        probe = (rows if like is None else like).select(*keys)
+        counts = probe.sample(fraction=_PROBE_FRACTION, seed=0).groupBy(*keys).count()
+    hot_keys = F.broadcast(_hot_keys(counts, keys))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
@@ -45,6 +53,22 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def probably_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are among the ``others``, and perhaps more, without a shuffle.
+
+    This is a Bloom filter of a fixed size, so its broadcast is bounded. It lets about one row in a
+    hundred through by chance with three million other keys, and more with more.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, _FILTER_WORDS)
+    places = (F.shiftrightunsigned(hashed, shift).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places)
+    mask = first.bitwiseOR(second)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    matches = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), matches, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Catalyst's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = table._jdf.queryExecution()
@@ -78,17 +102,14 @@ def _spread(columns: Sequence[Column], pieces: Column) -> Column:
     return F.pmod(F.hash(*columns) % pieces + F.spark_partition_id(), pieces)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the keys that outgrow one piece, with the number of pieces each needs.
 
-    The shares add up to one, so there are fewer such keys than pieces in the whole shuffle. They
-    are estimated from a sample, which decides where rows are joined but never whether.
+    The shares add up to one, so there are fewer such keys than pieces in the whole shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = _PIECES_PER_PARTITION * partitions
-    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
-    probe = hashes.sample(fraction=_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("_key_hash").count()
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    sized = counts.select("_key_hash", F.ceil(share * all_pieces).cast("int").alias("_pieces"))
-    return materialize(sized.where(F.col("_pieces") > 1))
+    pieces = F.ceil(share * _PIECES_PER_PARTITION * partitions).cast("int")
+    hot = counts.withColumn("_pieces", pieces).where(F.col("_pieces") > 1)
+    by_hash = hot.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+    return materialize(by_hash.agg(F.max("_pieces").alias("_pieces")))
