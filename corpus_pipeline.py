@@ -17,7 +17,7 @@ from nightledger.runtime import stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as null and empty texts do, or whose source does."""
+    """Drop the documents of blocked sources, and those that fail a rule, as null texts do."""
     return quality.drop_low_quality(docs, F.col("source"))
 
 

@@ -192,7 +192,8 @@ def _sums_by_document(
         f"{texts.select('doc_id', 'held_out').schema.toDDL()}, n_words BIGINT, n_known BIGINT, "
         "base_score DOUBLE, score DOUBLE, rare ARRAY<BINARY>"
     )
-    rows = store(texts.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id()))
+    rows = texts.mapInArrow(add_up, schema)
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
     of_rare_words = (
         rows.select("row", F.explode("rare").alias("text"))
         .join(scored.where(~frequent), "text")

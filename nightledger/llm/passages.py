@@ -52,7 +52,7 @@ class PassageHasher:
                 )
 
     def details(self, portion: pa.RecordBatch) -> dict[str, pa.Array]:
-        """The ``DETAILS`` of the runs over the given ``anchors``, and of ``collided`` paragraphs."""
+        """The ``DETAILS`` of the runs over the ``anchors``, and of ``collided`` paragraphs."""
         words, firsts, lengths = self._words_and_paragraphs(portion)
 
         def by_text(starts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
@@ -69,9 +69,10 @@ class PassageHasher:
         sets = words.shingle_sets(self.width, firsts, lengths)
         band_offsets = np.arange(len(firsts) + 1) * self.banding.bands
         bands = lists_of(band_offsets, self.banding.keys(*sets).ravel())
+        members = lists_of(*sets)
         return {
             "runs": by_text(runs, key=words.window_hashes(runs, self.min_words)),
-            "paragraphs": by_text(firsts, n_words=lengths, members=lists_of(*sets), signatures=bands),
+            "paragraphs": by_text(firsts, n_words=lengths, members=members, signatures=bands),
         }
 
     @property
@@ -96,7 +97,7 @@ class PassageHasher:
     def _words_and_paragraphs(
         self, portion: pa.RecordBatch
     ) -> tuple[Spans, np.ndarray, np.ndarray]:
-        """The words, and the first word and the number of words of each line that is long enough."""
+        """The words, and the first word and the length of each line that is long enough."""
         texts = lowered(portion["text"])
         words, lines = Spans(texts), Spans(texts, LINE_BYTES)
         firsts = np.searchsorted(words.starts, lines.starts)

@@ -56,8 +56,8 @@ class SearchIndex:
         texts = docs.select(F.col("doc_id").cast("long"), utf8()).where("doc_id IS NOT NULL")
         fields = [f"{name} ARRAY<BIGINT>" for name in _LISTS] + [f"{n} BINARY" for n in _POSTINGS]
         shards = stage(texts.mapInArrow(index, ", ".join(fields)))
-        lists = shards.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "length")
-        frequencies = stage(lists.groupBy("term").agg(F.sum("length").alias("holders")))
+        lists = shards.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "docs")
+        frequencies = stage(lists.groupBy("term").agg(F.sum("docs").alias("holders")))
         lengths = shards.select(F.explode("doc_lengths").alias("length"))
         documents, terms = lengths.agg(F.count("*"), F.sum("length")).first()
         return cls(shards, frequencies, Bm25(documents, terms / documents if documents else 1.0))
@@ -69,11 +69,11 @@ class SearchIndex:
         block_docs: int = BLOCK_DOCS,
         query_block_terms: int = QUERY_BLOCK_TERMS,
     ) -> DataFrame:
-        """For each row (``query_id``, ``text``), its ``k`` best ``doc_id`` by ``rank`` and ``score``.
+        """Per row (``query_id``, ``text``), ``k`` hits with ``rank``, ``doc_id`` and ``score``.
 
         All terms of a query count, each as often as it occurs. Equal scores rank by ``doc_id``.
         Only documents that share a term are hits, so a null or empty query has none. The queries
-        are broadcast in blocks of about ``query_block_terms``, with a pass over the shards for each.
+        are broadcast in blocks of about ``query_block_terms``, each for one pass over the shards.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -161,7 +161,8 @@ def _shard_contents(batches: Iterator[pa.RecordBatch], shard_docs: int) -> Itera
 def _as_row(shard: Shard) -> pa.RecordBatch:
     fields = vars(shard)
     lists = {name: lists_of([0, len(fields[name])], fields[name]) for name in _LISTS}
-    return pa.record_batch(lists | {name: [fields[name].astype("<i4").tobytes()] for name in _POSTINGS})
+    postings = {name: [fields[name].astype("<i4").tobytes()] for name in _POSTINGS}
+    return pa.record_batch(lists | postings)
 
 
 def _from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:

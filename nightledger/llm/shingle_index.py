@@ -95,7 +95,8 @@ class ShingleIndex:
             "id BIGINT, size BIGINT, members ARRAY<BIGINT>, list_lengths ARRAY<BIGINT>, "
             "home BIGINT, typicality DOUBLE"
         )
-        return self._shared_postings().groupBy("bucket").cogroup(askers).applyInArrow(gather, schema)
+        answers = self._shared_postings().groupBy("bucket")
+        return answers.cogroup(askers).applyInArrow(gather, schema)
 
     def _shared_postings(self) -> DataFrame:
         width, buckets, hot = self._width, self._buckets, self._hot

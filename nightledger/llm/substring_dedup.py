@@ -74,7 +74,7 @@ class SubstringDedup:
         marks = store(texts.mapInArrow(hasher.marks, MARKS))
         is_band, word = F.col("is_band"), F.col("word")
         places = (
-            lookup(marks, store(_first_holders(marks).select("key")), "key", "left_semi")
+            _with_first_holder(marks, store)
             .groupBy("doc_id")
             .agg(
                 F.collect_set(F.when(~is_band, word)).alias("anchors"),
@@ -87,7 +87,7 @@ class SubstringDedup:
 
     def _repeated_runs(self, suspects: DataFrame, store: Stage) -> DataFrame:
         runs = suspects.select("doc_id", "text_hash", F.inline("runs"))
-        later = lookup(runs, store(_first_holders(runs)), "key", "inner").where("doc_id > first")
+        later = _with_first_holder(runs, store).where("doc_id > first")
         n_words = F.lit(self.min_words).cast("long").alias("n_words")
         return later.select("doc_id", "text_hash", "word", n_words)
 
@@ -106,19 +106,26 @@ class SubstringDedup:
         return lookup(places, by_set, "id").where("doc_id > keeper").drop("id", "keeper")
 
 
-def _first_holders(keyed: DataFrame) -> DataFrame:
-    """Each ``key`` that several documents have, with the ``first`` of them."""
-    ends = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ends.where("first < last").drop("last")
+def _with_first_holder(keyed: DataFrame, store: Stage) -> DataFrame:
+    """The rows whose ``key`` several documents have, with the ``first`` of these documents."""
+    ends = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    by_key = keyed.groupBy("key").agg(*ends, F.count("*").alias("count"))
+    shared = store(by_key.where("first < last").drop("last"))
+    return lookup(keyed, shared.drop("count"), "key", "inner", counts=shared)
 
 
 def _with_homes(sets: DataFrame, store: Stage) -> DataFrame:
-    """The sets that collide with a different one, each at home with the first that it meets."""
-    posted = sets.select("id", F.explode("signatures").alias("band"))
-    buckets = posted.groupBy("band").agg(F.min("id").alias("home"), F.count("*").alias("sets"))
-    homes = (
-        lookup(posted, store(buckets.where("sets > 1")), "band", "inner")
-        .groupBy("id")
-        .agg(F.min("home").alias("home"), F.sum("sets").alias("typicality"))
-    )
+    """The sets that collide with a different one, each at home with the most typical that it meets.
+
+    The more sets one collides with, the more typical it is.
+    """
+    band = F.explode("signatures").alias("band")
+    buckets = store(sets.select(band).groupBy("band").count().where("count > 1"))
+    met = lookup(sets.select("id", band), buckets, "band", "inner", counts=buckets)
+    sets = store(sets.join(met.groupBy("id").agg(F.sum("count").alias("typicality")), "id"))
+
+    posted = sets.select("id", "typicality", band)
+    leaders = posted.groupBy("band").agg(F.max(F.struct("typicality", "id")).alias("leader"))
+    met = lookup(posted, leaders, "band", counts=buckets)
+    homes = met.groupBy("id").agg(F.max("leader")["id"].alias("home"))
     return store(sets.join(homes, "id").withColumn("size", F.size("members").cast("long")))

@@ -51,7 +51,7 @@ class Bm25:
 
 @dataclass(frozen=True)
 class Bags:
-    """Texts as their distinct ``terms`` with ``counts``; text ``t`` has the run at ``offsets[t]``."""
+    """Texts as distinct ``terms`` with ``counts``; text ``t`` has the run at ``offsets[t]``."""
 
     ids: np.ndarray
     offsets: np.ndarray

@@ -1,4 +1,4 @@
-"""Small corpora, and plain Python versions of the text rules. All texts are made up for the tests."""
+"""Small corpora, made up for the tests, and plain Python versions of the text rules."""
 
 from __future__ import annotations
 

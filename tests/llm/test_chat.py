@@ -79,9 +79,9 @@ def test_odd_conversations_are_read_back(spark):
     texts = [*ODD_TEXTS, prose("long", 50_000)]
     texts += ["".join(chance.choices(bits, k=8)) for _ in range(300)]
     rows = [(n % 7, n, "assistant", text) for n, text in enumerate(texts)]
-    rows += [(10, n, role, "text") for n, role in enumerate([None, "", "a b+%|>\n</s>\n", "system"])]
+    rows += [(10, n, role, "hi") for n, role in enumerate([None, "", "a b+%|>\n</s>\n", "system"])]
     rows += [(11, 0, "user", "twice")] * 2 + [(11, None, "assistant", "last")]
-    rows += [(None, 0, "system", "only this"), (12, 0, "system", prose(0, 600)), (12, 1, "user", "")]
+    rows += [(None, 0, "system", "alone"), (12, 0, "system", prose(0, 600)), (12, 1, "user", "")]
     digests = queries.chat_digests(with_clashing_columns(turns_of(spark, rows[::-1]), "start"))
     assert {row[:5] for row in tuples(digests)} == brute_force_digests(rows)
 

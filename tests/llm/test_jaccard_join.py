@@ -30,7 +30,8 @@ def tricky_texts() -> dict[int, str | None]:
         *(edited(prose("crowd", 150), copy, copy % 7) for copy in range(90)),
         *(prose(small, 5 + small % 14, vocabulary=2) for small in range(150)),
         *(f"{prose('footer', 30)} {prose(own, 40)}" for own in range(30)),
-        *(long, edited(long, 0, 100), edge.upper(), edge.rsplit(" ", 20)[0], edge.split(" ", 21)[-1]),
+        *(long, edited(long, 0, 100)),
+        *(edge.upper(), edge.rsplit(" ", 20)[0], edge.split(" ", 21)[-1]),
     ]
     ids = random.Random(0).sample(range(-(10**12), 10**12), len(texts))
     return dict(zip(ids, texts))

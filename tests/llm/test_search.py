@@ -66,7 +66,9 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir, sample_texts):
     assert_same_hits(queries.similar_documents(spark, sample_dir), brute_force(docs, asked, 10))
 
 
-@pytest.mark.parametrize("docs, asked", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "docs, asked", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_nothing_to_search_or_to_ask(spark, docs, asked):
     assert SearchIndex.build(documents(spark, docs)).search(as_queries(spark, asked)).count() == 0
 

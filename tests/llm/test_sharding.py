@@ -44,8 +44,8 @@ def test_files_hold_the_slots_in_order_under_any_partitioning(spark, tmp_path):
 
 
 def test_one_more_shard_takes_its_share_from_the_others(spark):
-    moves = spark.range(22_000).select(*(shard_of(F.col("id"), n).alias(f"of{n}") for n in (10, 11)))
-    pairs = tuples(moves)
+    shards = (shard_of(F.col("id"), count).alias(f"of_{count}") for count in (10, 11))
+    pairs = tuples(spark.range(22_000).select(*shards))
     assert all(after in (before, 10) for before, after in pairs)
     assert list(Counter(after for _, after in pairs).values()) == pytest.approx([2000] * 11, 0.1)
 

@@ -111,7 +111,7 @@ def test_the_tuned_bands_reach_their_recall_at_the_threshold():
 
     def collisions(size: int) -> float:
         offsets = np.arange(len(unions) + 1) * size
-        a, b = (banding.keys(offsets, sets.ravel()) for sets in (unions[:, :size], unions[:, -size:]))
+        a, b = (banding.keys(offsets, s.ravel()) for s in (unions[:, :size], unions[:, -size:]))
         return (a == b).any(axis=1).mean()
 
     assert collisions(size=90) >= 0.9985

@@ -1,6 +1,5 @@
 import hashlib
 
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
