@@ -72,7 +72,7 @@ def calendar_runs(cleaner: Cleaner, updates: DataFrame) -> DataFrame:
         .where("nights > 0")
         .join(listing_attributes(cleaner, ["minimum_nights", "price"]), "listing_id")
     )
-    revenue = F.zeroifnull("own_revenue") + F.col("unpriced") * F.col("price")
+    revenue = F.zeroifnull("own_revenue") + F.col("unpriced") * F.zeroifnull("price")
     return runs.withColumn("revenue", revenue.cast(TOTAL)).drop("own_revenue", "unpriced", "price")
 
 

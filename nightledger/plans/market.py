@@ -222,13 +222,13 @@ class RawMarket(Market):
 
         fill = F.coalesce("listing_price", self.cleaner.median_price())
 
-        def topped_up(total: str, unpriced_nights: str) -> Column:
-            return (F.zeroifnull(total) + F.expr(unpriced_nights) * fill).cast(TOTAL)
+        def topped_up(total: str, unpriced_nights: str, price: Column) -> Column:
+            return (F.zeroifnull(total) + F.expr(unpriced_nights) * price).cast(TOTAL)
 
         filled = totals.join(self.cleaner.listing_prices, "listing_id", "left").withColumns(
             {
-                "price_total": topped_up("price_total", "nights - priced_nights"),
-                "revenue_total": topped_up("revenue_total", "booked_unpriced"),
+                "price_total": topped_up("price_total", "nights - priced_nights", fill),
+                "revenue_total": topped_up("revenue_total", "booked_unpriced", F.zeroifnull(fill)),
                 "priced_nights": F.when(fill.isNotNull(), F.col("nights")).otherwise(0),
             }
         )
@@ -332,7 +332,8 @@ def _added_up(nights: DataFrame, by: Sequence[str], money: bool, *more: Column)
     if money:
         nights = nights.withColumn("cents", to_cents(F.col("night_price")))
         cents = F.col("cents")
-        amounts = (F.count(cents), sum_cents(cents), sum_cents(cents * F.col("booked_flag")))
+        earned = F.zeroifnull(cents) * F.col("booked_flag")
+        amounts = (F.count(cents), sum_cents(cents), sum_cents(earned))
         sums.update(zip(MONEY_TOTALS, amounts))
     return nights.groupBy(*by).agg(*(total.alias(name) for name, total in sums.items()), *more)
 

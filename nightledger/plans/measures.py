@@ -54,7 +54,11 @@ MEASURES = {
     "average_daily_price": Measure(
         "Mean price of open and booked nights alike.", mean_amount, ("price_total", "priced_nights")
     ),
-    "estimated_revenue": Measure("The prices of unavailable nights.", _amount, ("revenue_total",)),
+    "estimated_revenue": Measure(
+        "The prices of unavailable nights: 0 if none has one, and null only without any nights.",
+        _amount,
+        ("revenue_total",),
+    ),
     "revenue_per_listing": Measure(
         "Estimated revenue over all listings, also those that earned nothing.",
         mean_amount,

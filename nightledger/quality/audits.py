@@ -112,7 +112,7 @@ def reconcile_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 def revenue_by_price_source(cleaner: Cleaner) -> DataFrame:
     """Per month and price source: the revenue, and the part that rests on missing availability."""
     nights = cleaner.priced(cleaner.raw["calendar"]).withColumn("cents", to_cents(F.col("price")))
-    cents = F.col("cents")
+    cents = F.zeroifnull("cents")
     daily = nights.groupBy("date", "price_source").agg(
         F.count("*").alias("nights"),
         F.count_if(is_booked()).alias("booked_nights"),

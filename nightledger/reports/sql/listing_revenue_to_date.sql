@@ -6,7 +6,7 @@ SELECT id AS listing_id, m.month_id,
        sum(revenue)::DECIMAL(22, 2) AS revenue_ytd
 FROM listings
 JOIN (SELECT DISTINCT month_id FROM priced_nights) m ON m.month_id IS NOT NULL
-LEFT JOIN (SELECT listing_id, month_id, sum(booked_flag * price) AS revenue
+LEFT JOIN (SELECT listing_id, month_id, sum(booked_flag * coalesce(price, 0)) AS revenue
            FROM priced_nights GROUP BY ALL) t
        ON t.listing_id = id AND t.month_id // 100 = m.month_id // 100 AND t.month_id <= m.month_id
 GROUP BY ALL

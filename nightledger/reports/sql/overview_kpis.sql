@@ -3,7 +3,7 @@ SELECT (SELECT count(*) FROM listings) AS listing_count,
        sum(available_flag)::BIGINT AS available_nights,
        sum(booked_flag)::BIGINT AS unavailable_nights, avg(booked_flag) AS booking_rate,
        avg(available_flag) AS availability_rate, avg(price) AS average_daily_price,
-       sum(booked_flag * price)::DECIMAL(22, 2) AS estimated_revenue,
+       sum(booked_flag * coalesce(price, 0))::DECIMAL(22, 2) AS estimated_revenue,
        estimated_revenue::DOUBLE / (SELECT nullif(count(*), 0) FROM listings)
            AS revenue_per_listing,
        (SELECT avg(price) FROM listing_rows) AS average_listing_price,
