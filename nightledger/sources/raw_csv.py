@@ -7,13 +7,14 @@ them all by the first header it sees, so they are split with built-in string fun
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import readable_as
-from nightledger.schemas import MARKET_TABLES
+from nightledger.schemas import MARKET_TABLES, ddl
 from nightledger.sources.files import Location
 
 # The whole fields that stand for a missing value, quoted or not.
@@ -47,6 +48,9 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+_NO_SEPARATOR = "\ufdd0"
 _CHUNK_RECORDS = 2000
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -54,27 +58,15 @@ _BYTE_ORDER_MARK = "\ufeff"
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a CSV file of ``kind`` listings, calendar or reviews, or a folder with one header.
 
-    Calendars hold no free text, so their files can be split among tasks. A file whose header
-    differs from the others' fails the job instead of shifting columns.
+    Calendars hold no free text, so their files can be split among tasks at any line; a line that
+    ends inside quotes fails the job. So does a file whose header differs from the others'.
     """
     columns = MARKET_TABLES[kind]
-    # Left to detect CRLF, Spark would rewrite it inside quoted text as well. So records end at
-    # LF here, and the CR that stays behind on a last field or a blank line is removed.
-    reader = spark.read.options(header=True, enforceSchema=False, lineSep="\n", **QUOTING)
-    text = reader.csv(path, multiLine=kind != "calendar")
-    header = [name.removesuffix("\r") for name in text.columns]
-    text = text.toDF(*(f"field_{place}" for place in range(len(header))))
-    if header:
-        text = text.where(~text[0].eqNullSafe("\r"))
-
-    def cell(name: str) -> Column:
-        if name not in header:
-            return F.lit(None).cast("string")
-        field = text[header.index(name)]
-        without_last = F.left(field, F.length(field) - 1)
-        return _unless_missing(F.when(field.endswith("\r"), without_last).otherwise(field))
-
-    return text.select(*(cell(name).alias(name) for name in columns)).select(*_typed(columns))
+    rows, fields = (_read_lines if kind == "calendar" else _read_records)(spark, path)
+    absent = F.lit(None).cast("string")
+    cells = rows.select(*(fields.get(name, absent).alias(name) for name in columns))
+    known = cells.select(*(_unless_missing(cells[name]).alias(name) for name in columns))
+    return known.select(*_typed(columns))
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -98,7 +90,7 @@ def split_records(files: DataFrame, wanted: Column) -> DataFrame:
     """
     kept = [column for column in files.columns if column != "content"]
     content = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
-    header = F.transform(_split_fields(F.get("lines", 0)), _unquoted)
+    header = F.transform(split_fields(F.get("lines", 0)), _unquoted)
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(_CHUNK_RECORDS))
     chunks = (
@@ -112,7 +104,7 @@ def split_records(files: DataFrame, wanted: Column) -> DataFrame:
 
     records = chunks.select("*", F.posexplode_outer("chunk").alias("offset", "record"))
     texts = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
-    return records.withColumn("fields", _split_fields(F.col("record"))).select(
+    return records.withColumn("fields", split_fields(F.col("record"))).select(
         *kept,
         (F.col("start") + F.col("offset")).alias("position"),
         "places",
@@ -134,11 +126,55 @@ def read_deliveries(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of a record's text, each with the quotes that it was written in."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
+def _reader(spark: SparkSession, **options: object) -> DataFrameReader:
+    """Records end at LF. Left to detect CRLF, Spark would rewrite it inside quoted text as well."""
+    return spark.read.options(header=True, enforceSchema=False, lineSep="\n").options(**options)
+
+
+def _read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per line, and its fields by header name."""
+    lines = _reader(spark, sep=_NO_SEPARATOR, quote="").csv(path)
+    if not lines.columns:
+        return lines, {}
+    header = next(csv.reader(lines.columns))
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    complaint = F.raise_error(F.concat(F.lit("a line ends inside quotes: "), line))
+    is_open = line.contains('"') & ~line.rlike(_CLOSED_RECORD)
+    fields = F.when(is_open, complaint).otherwise(split_fields(record))
+    rows = lines.toDF("line").select(fields.alias("fields"))
+    return rows, {name: _unquoted(F.get("fields", header.index(name))) for name in header}
+
+
+def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per record, which may span lines, and its fields by header name."""
+    named = _reader(spark, multiLine=True, **QUOTING).csv(path)
+    if len(named.inputFiles()) > 1:
+        named.write.format("noop").mode("append").save()
+    header = [name.removesuffix("\r") for name in named.columns]
+
+    # Only a record's own text tells a quoted CR from that of a line end. Spark hands that text over
+    # for a record that doesn't fit the schema, so the schema has one field too many. It can't
+    # compare the files' headers then, which is why several files were read through above.
+    schema = ddl(dict.fromkeys([*map(str, range(len(header) + 1)), "record"], "STRING"))
+    options = {"multiLine": True, "enforceSchema": True, "columnNameOfCorruptRecord": "record"}
+    rows = _reader(spark, **options, **QUOTING).schema(schema).csv(path)
+
+    def field(place: int) -> Column:
+        unclear = rows[place].endswith("\r") & rows.record.isNotNull()
+        exact = _unquoted(F.get(split_fields(rows.record), place))
+        return F.when(unclear, exact).otherwise(rows[place])
+
+    blank = rows[0].eqNullSafe("\r") & rows.record.eqNullSafe("")
+    return rows.where(~blank), {name: field(header.index(name)) for name in header}
+
+
 def _unquoted(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
