@@ -53,10 +53,12 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     weight: Column,
     also: Sequence[Column] = (),
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per group, the aggregates ``also`` and the named, linearly interpolated quantiles.
 
-    A row stands for ``weight`` equal values, none of which may be null.
+    A row stands for ``weight`` equal values, none of which may be null. Without ``interpolate``, a
+    quantile that falls between two values is the lower one.
     """
     placed = (
         SortedRows.of(rows, [*by, value])
@@ -71,7 +73,7 @@ def exact_quantiles(
     def quantile(fraction: float) -> Column:
         position = (F.col("_size") - 1) * fraction
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position % 1)
+        return lower + (upper - lower) * F.max(position % 1) if interpolate else lower
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
     return placed.groupBy(*by).agg(*also, *quantiles)

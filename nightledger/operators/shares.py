@@ -17,7 +17,7 @@ def with_share(rows: DataFrame, name: str, value: str, within: Sequence[str] = (
     rows = stage(rows)
     totals = rows.groupBy(*within).agg(F.sum(value).alias("_total"))
     if within:
-        totalled = lookup(rows, totals, within)
+        totalled = lookup(rows, stage(totals), within)
     else:
         totalled = rows.withColumn("_total", totals.scalar())
     return totalled.select(*rows.columns, ratio(F.col(value), F.col("_total")).alias(name))

@@ -16,7 +16,7 @@ from nightledger.functions.money import PRICE, to_cents
 from nightledger.functions.parsing import known_number, once, readable_amount, valid_date
 from nightledger.operators.lookup import fits_broadcast, lookup
 from nightledger.operators.medians import Middle, middle_values
-from nightledger.runtime import concurrently, union_all
+from nightledger.runtime import concurrently, stage, union_all
 from nightledger.schemas import AREA_GROUP, LISTING_COLUMNS, NEIGHBOURHOOD
 
 UNKNOWN = "Unknown"
@@ -57,13 +57,20 @@ class Cleaner:
     """Cleaned views of the raw ``listings``, ``calendar`` and ``reviews``.
 
     Medians take a pass over their table, so each is computed when a column first needs it and
-    then remembered. Ask only for the columns you use. Listing ids must be unique.
+    then remembered, unless its ``middles`` are given. Ask only for the columns you use. Listing
+    ids must be unique.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], home: Home = Home()):
+    def __init__(
+        self,
+        raw: Mapping[str, DataFrame],
+        home: Home = Home(),
+        middles: Mapping[str, Middle | None] | None = None,
+    ):
         self.raw = raw
         self._text_defaults = {**TEXT_DEFAULTS, **asdict(home)}
-        self._middles: dict[str, Middle | None] = {}
+        self._middles = dict(middles or {})
+        self._unpriced_counts: DataFrame | None = None
         self._price_lock, self._attribute_lock = Lock(), Lock()
 
     def listings(self, *columns: str) -> DataFrame:
@@ -101,13 +108,14 @@ class Cleaner:
         nights without a price of their own are shuffled to meet them.
         """
         parsed, prices = nights.withColumn("price", readable_amount("price")), self.listing_prices
+        amounts = (F.col("price"), F.col("listing_price"), self.median_price())
         if fits_broadcast(prices):
             joined = parsed.join(prices, "listing_id", "left")
         else:
-            asking = lookup(parsed.where("price IS NULL"), prices, "listing_id", like=nights)
+            unpriced, counts = parsed.where("price IS NULL"), self._unpriced_counts
+            asking = lookup(unpriced, prices, "listing_id", like=nights, counts=counts)
             joined = union_all([asking, with_own_price(nights)])
 
-        amounts = (F.col("price"), F.col("listing_price"), self.median_price())
         sources = [F.when(a.isNotNull(), s) for a, s in zip(amounts, ("own", "listing", "median"))]
         return joined.withColumns(
             {"price_source": F.coalesce(*sources, F.lit("none")), "price": F.coalesce(*amounts)}
@@ -151,15 +159,22 @@ class Cleaner:
     def _night_price_counts(self) -> DataFrame:
         """Count nights by their price in cents or, if they have none, by the listing to ask.
 
-        Both kinds of number share one column, which gives the join two rows per key at most.
+        Both kinds of number share one column, which gives the join two rows per key at most. If
+        pricing will shuffle nights, the same counts are kept to tell it the hot listings.
         """
-        return (
+        counts = (
             self.raw["calendar"]
             .withColumn("cents", to_cents(readable_amount("price")))
             .selectExpr("cents IS NOT NULL AS has_own", "coalesce(cents, listing_id) AS number")
             .groupBy("has_own", "number")
             .count()
-            .join(self.listing_prices, F.expr("number = listing_id"), "left")
+        )
+        if not fits_broadcast(self.listing_prices):
+            counts = stage(counts)
+            unpriced = counts.where("NOT has_own")
+            self._unpriced_counts = unpriced.withColumnRenamed("number", "listing_id")
+        return (
+            counts.join(self.listing_prices, F.expr("number = listing_id"), "left")
             .selectExpr("IF(has_own, number, bigint(listing_price * 100)) AS cents", "count")
             .withColumn(NIGHT_PRICE, F.col("cents") / 100)
         )

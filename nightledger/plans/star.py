@@ -22,7 +22,7 @@ from nightledger.functions.parsing import valid_date
 from nightledger.operators.lookup import lookup
 from nightledger.operators.ranking import with_dense_key
 from nightledger.plans.cleaning import FILLED_WITH_MEDIAN, Cleaner, dated
-from nightledger.runtime import concurrently, for_each
+from nightledger.runtime import concurrently, for_each, stage
 from nightledger.schemas import (
     AREA_GROUP,
     DIM_DATE,
@@ -64,8 +64,9 @@ def date_dimension(calendar: DataFrame) -> DataFrame:
 
 
 def room_type_dimension(cleaner: Cleaner) -> DataFrame:
-    """The distinct room types, numbered in code point order."""
-    return with_dense_key(cleaner.listings("room_type").distinct(), "room_type_id", ["room_type"])
+    """The distinct room types, numbered in code point order; staged, so joins know their size."""
+    room_types = cleaner.listings("room_type").distinct()
+    return stage(with_dense_key(room_types, "room_type_id", ["room_type"]))
 
 
 def location_dimension(cleaner: Cleaner) -> DataFrame:

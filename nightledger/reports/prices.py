@@ -9,9 +9,11 @@ from nightledger.functions.availability import is_booked
 from nightledger.functions.dates import DATE_ATTRIBUTES
 from nightledger.functions.money import mean_amount, sum_cents, to_cents
 from nightledger.functions.parsing import known_number, once, readable_amount
+from nightledger.operators.lookup import lookup
 from nightledger.operators.ranking import exact_quantiles, with_mean_rank
 from nightledger.plans.cleaning import dated, with_own_price
-from nightledger.plans.market import Market, RawMarket
+from nightledger.plans.market import RawMarket
+from nightledger.runtime import stage
 from nightledger.schemas import AREA_GROUP
 
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
@@ -29,10 +31,15 @@ CORRELATED_TARGETS = ("price", "booking_rate")
 _SEGMENT = (AREA_GROUP, "room_type")
 
 
-def price_distribution(market: Market) -> DataFrame:
-    """Exact percentiles of night prices by area and room type. Only distinct prices are sorted."""
-    counts = market.nights(*_SEGMENT).groupBy(*_SEGMENT, "night_price").count()
-    counts = counts.withColumn("night_price", once(F.col("night_price"))).dropna()
+def price_distribution(market: RawMarket) -> DataFrame:
+    """Exact percentiles of night prices by area and room type.
+
+    Nights are counted by listing and price before any join, and only distinct prices are sorted.
+    """
+    asked = stage(market.raw["calendar"].groupBy("listing_id", F.col("price").alias("own")).count())
+    labelled = lookup(asked, market.listings(*_SEGMENT, "price"), "listing_id", "inner")
+    priced = labelled.withColumn("night_price", once(F.coalesce(readable_amount("own"), "price")))
+    counts = priced.groupBy(*_SEGMENT, "night_price").agg(F.sum("count").alias("count")).dropna()
     nights = F.sum("count").alias("nights")
     return exact_quantiles(counts, _SEGMENT, "night_price", PERCENTILES, F.col("count"), [nights])
 

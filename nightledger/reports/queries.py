@@ -211,7 +211,7 @@ def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six filling medians, estimated in one pass within a known rank error."""
+    """The filling medians: five sketched within a known rank error, and the night price exactly."""
     return estimates.filling_medians(Cleaner(TableFolder(spark, data_dir)))
 
 
