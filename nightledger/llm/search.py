@@ -27,7 +27,7 @@ SHARD_DOCS = 12_000
 BLOCK_DOCS = 256
 QUERY_BLOCK_TERMS = 2**21
 
-_SHARD_POSTINGS = 2**22
+_SHARD_POSTINGS = 2**21
 _MERGE_FAN_IN = 1024
 _LISTS = ("doc_ids", "doc_lengths", "terms", "list_lengths")
 _POSTINGS = ("slots", "counts")
