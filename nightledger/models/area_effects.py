@@ -11,11 +11,11 @@ where ``n`` counts an area's listings by kind and ``N`` is their sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.lookup import lookup
@@ -24,16 +24,17 @@ from nightledger.plans.cleaning import label, with_own_price
 from nightledger.runtime import stage
 from nightledger.schemas import AREA_GROUP, NEIGHBOURHOOD
 
-DIRECT_KINDS = 500
+# The model has one number per kind. This bounds its broadcast, and the cells of any one area.
+MAX_KINDS = 2**22
 
 _TOLERANCE = 1e-12
 
 
-def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS) -> DataFrame:
+def adjusted_area_prices(listings: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Each neighbourhood's geometric mean price, as it is and at the whole market's mix.
 
-    Up to ``direct_kinds`` kinds the system is summed up in one pass and solved as a small matrix.
-    With more, conjugate gradients solve it without ever forming the matrix.
+    Conjugate gradients solve the system without forming its matrix. The cells are gathered by area
+    once, and each iteration is one pass over them. Raises if ``max_iterations`` don't converge.
     """
     guests = F.coalesce("accommodates", F.lit(0)).alias("accommodates")
     cells = stage(
@@ -45,15 +46,26 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
         )
         .agg(F.count("*").alias("homes"), F.sum(F.log("price")).alias("logs"))
     )
-    kinds = with_dense_key(cells.select("kind").distinct(), "kind_id", ["kind"])
-    cells = lookup(cells, kinds, "kind").drop("kind")
-    kind_count = kinds.count()
-    if kind_count <= direct_kinds:
-        effects = F.lit(_solve_directly(cells, kind_count).tolist()).cast("array<double>")
-        fitted = cells.withColumn("effect", F.element_at(effects, F.col("kind_id")))
-    else:
-        fitted = lookup(cells, _solve_iteratively(stage(cells)), "kind_id")
+    sizes = cells.groupBy("kind").agg(F.sum("homes").alias("size"))
+    kinds = stage(with_dense_key(sizes, "kind_id", ["kind"], after=-1))
+    if kinds.count() > MAX_KINDS:
+        raise ValueError(f"more than {MAX_KINDS} pairs of room type and capacity")
+    mix = F.collect_list(F.struct("kind_id", "homes", "logs")).alias("mix")
+    areas = stage(lookup(cells, kinds, "kind").groupBy("area").agg(mix))
+
+    diagonal = kinds.select("kind_id", "size").toArrow().sort_by("kind_id")["size"].to_numpy() + 1.0
+    effects = _conjugate_gradients(
+        lambda direction: direction + _centred_sums(areas, direction, log_share=0),
+        _centred_sums(areas, np.zeros(len(diagonal)), log_share=1),
+        diagonal,
+        max_iterations,
+    )
+    by_kind = pa.table({"kind_id": np.arange(len(effects), dtype=np.int32), "effect": effects})
+    by_kind = listings.sparkSession.createDataFrame(by_kind)
+    return _price_levels(lookup(areas.select("area", F.inline("mix")), by_kind, "kind_id"))
 
+
+def _price_levels(fitted: DataFrame) -> DataFrame:
     homes, mix = F.sum("homes"), F.sum(F.col("homes") * F.col("effect"))
     market_mix = fitted.agg(mix / homes).scalar()
     areas = fitted.groupBy("area").agg(
@@ -69,56 +81,45 @@ def adjusted_area_prices(listings: DataFrame, direct_kinds: int = DIRECT_KINDS)
     )
 
 
-def _solve_directly(cells: DataFrame, kind_count: int) -> np.ndarray:
-    """Each task sums its areas' terms into one matrix, with the right-hand side as last column."""
-
-    def summed_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system = np.zeros((kind_count, kind_count + 1))
-        for areas in batches:
-            for kinds, homes, logs in areas.itertuples(index=False):
-                kinds, shares = kinds - 1, homes / homes.sum()
-                system[np.ix_(kinds, kinds)] += np.diag(homes) - np.outer(homes, shares)
-                system[kinds, -1] += logs - shares * logs.sum()
-        (filled,) = np.nonzero(system.ravel())
-        yield pd.DataFrame({"entry": filled, "term": system.ravel()[filled]})
+def _centred_sums(areas: DataFrame, effects: np.ndarray, log_share: float) -> np.ndarray:
+    """Per kind, the sum of its listings' values less their areas' means.
 
-    mix = F.collect_list(F.struct("kind_id", "homes", "logs")).alias("mix")
-    areas = cells.groupBy("area").agg(mix).select("mix.kind_id", "mix.homes", "mix.logs")
-    terms = areas.mapInPandas(summed_terms, "entry BIGINT, term DOUBLE")
-    system = np.eye(kind_count, kind_count + 1)
-    for entry, term in terms.groupBy("entry").sum("term").collect():
-        system.flat[entry] += term
-    return np.linalg.solve(system[:, :-1], system[:, -1])
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, on one row of state per kind."""
-
-    def centred(rows: DataFrame, total: Column) -> DataFrame:
-        """Per kind, the sum of its listings' values less their areas' means."""
-        rows = rows.select("area", "kind_id", "homes", total.alias("total"))
-        means = rows.groupBy("area").agg((F.sum("total") / F.sum("homes")).alias("mean"))
-        deviation = F.sum(F.col("total") - F.col("homes") * F.col("mean")).alias("deviation")
-        weight = (F.sum("homes") + 1).alias("weight")
-        return lookup(rows, means, "area").groupBy("kind_id").agg(deviation, weight)
-
-    def dot(state: DataFrame, a: Column, b: Column) -> float:
-        return state.agg(F.sum(a * b)).first()[0]
-
-    residual, direction, pushed = F.col("residual"), F.col("direction"), F.col("pushed")
-    scaled = residual / F.col("weight")
-    state = centred(cells, F.col("logs")).withColumnRenamed("deviation", "residual")
-    state = stage(state.withColumns({"effect": F.lit(0.0), "direction": scaled}))
-    error = first_error = dot(state, residual, scaled)
-    while error > _TOLERANCE**2 * first_error:
-        moved = lookup(cells, state.select("kind_id", "direction"), "kind_id")
-        response = centred(moved, F.col("homes") * direction).drop("weight")
-        state = state.join(response, "kind_id").withColumn("pushed", F.col("deviation") + direction)
-        state = stage(state.drop("deviation"))
-        step = error / dot(state, direction, pushed)
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * pushed}
-        )
-        previous_error, error = error, dot(state, residual, scaled)
-        state = state.withColumn("direction", scaled + error / previous_error * direction)
-    return state.select("kind_id", "effect")
+    A listing's value is its kind's effect plus ``log_share`` times its log price.
+    """
+    shared = areas.sparkSession.sparkContext.broadcast(effects)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(shared.value))
+        for batch in batches:
+            area = batch["mix"].value_parent_indices().to_numpy()
+            kind, homes, logs = (field.to_numpy() for field in batch["mix"].flatten().flatten())
+            totals = homes * shared.value[kind] + log_share * logs
+            means = np.bincount(area, totals) / np.bincount(area, homes)
+            np.add.at(sums, kind, totals - homes * means[area])
+        yield pa.record_batch({"kind": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    parts = areas.select("mix").mapInArrow(partial_sums, "kind BIGINT, part DOUBLE")
+    kinds, totals = (column.to_numpy() for column in parts.groupBy("kind").sum("part").toArrow())
+    shared.destroy()
+    return np.bincount(kinds, totals, len(effects)).astype(float)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    max_iterations: int,
+) -> np.ndarray:
+    """Solve ``multiply(x) = target``, with ``diagonal`` as the preconditioner."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    iterations = 0
+    while not error <= _TOLERANCE**2 * first_error:
+        if (iterations := iterations + 1) > max_iterations:
+            raise ArithmeticError(f"the kind effects did not converge in {max_iterations} steps")
+        pushed = multiply(direction)
+        step = error / (direction @ pushed)
+        solution, residual = solution + step * direction, residual - step * pushed
+        previous_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous_error * direction
+    return solution

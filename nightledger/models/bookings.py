@@ -20,63 +20,85 @@ HORIZON_DAYS = 28
 # Stays last a few days, so what was true on the last known day fades at about this rate per day.
 _DAILY_CARRY_OVER = 0.75
 
+# A listing's booked share starts from so many nights at the market's share.
+_PRIOR_NIGHTS = 14
+_HISTORY_SPANS = {"ever": Window.unboundedPreceding, "in_quarter": -91, "in_month": -28}
+
 
 def predict_night_bookings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each night of the last four weeks, the chance that it is booked and whether it was.
 
-    A logistic regression learns the same task one step earlier: it sees each listing's history up
-    to eight weeks before the end, and the four weeks that followed. It is then given the history
-    up to four weeks before the end, so no tested night has any part in its own prediction.
+    A logistic regression learns from all earlier nights. They are cut into periods of four weeks,
+    or into halves if there are fewer than eight. Like the tested weeks, each period is predicted
+    from the nights before it, so no night has any part in its own prediction.
     """
     masks = day_masks(dated(calendar), "listing_id", is_booked())
     known = masks.join(listings.select(F.col("id").alias("listing_id")), "listing_id")
     nights = seen_days(stage(known), "listing_id")
-    nights = nights.withColumn("booked_flag", F.col("marked").cast("smallint"))
-    last_date = nights.agg(F.max("date")).first()[0]
-    nights = nights.withColumn("age", F.datediff(F.lit(last_date).cast("date"), "date"))
-
-    examples = stage(_with_history(nights, 2 * HORIZON_DAYS).select("booked_flag", "inputs"))
-    size, booked = examples.agg(F.count("*"), F.count_if(F.col("booked_flag") == 1)).first()
-    tested = _with_history(nights, HORIZON_DAYS)
-    if 0 < booked < size:
+    last_date, days = nights.agg(F.max("date"), F.datediff(F.max("date"), F.min("date"))).first()
+    age = F.datediff(F.lit(last_date).cast("date"), "date") - HORIZON_DAYS
+    market_share = nights.where(age >= 0).agg(F.avg("marked")).first()[0]
+
+    training_days = (days or 0) + 1 - HORIZON_DAYS
+    period_days = min(max((training_days + 1) // 2, 1), HORIZON_DAYS)
+    period_age = F.when(age < 0, -1).otherwise(age - age % period_days + period_days - 1)
+    nights = _with_history(nights.withColumn("start", F.unix_date("date") + age - period_age))
+
+    chance = F.lit(0.5 if market_share is None else market_share)
+    if market_share and market_share < 1:
+        inputs = _inputs(market_share)
+        examples = stage(nights.where(age >= 0).select("booked_flag", F.array(*inputs).alias("x")))
         learner = LogisticRegression(labelCol="booked_flag", regParam=1e-4, tol=1e-4, maxIter=50)
-        model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
-        terms = (F.col("inputs")[n] * weight for n, weight in enumerate(model.coefficients))
+        model = learner.fit(examples.withColumn("features", array_to_vector("x")))
+        terms = (value * weight for value, weight in zip(inputs, model.coefficients))
         chance = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        chance = F.col("usual_share")
+    tested = nights.where(age < 0)
     return tested.select("listing_id", "date", "booked_flag", chance.alias("booked_probability"))
 
 
-def _with_history(nights: DataFrame, cutoff_age: int) -> DataFrame:
-    """The four weeks after a cutoff, with ``inputs`` drawn only from the nights up to it."""
-    age, booked = F.col("age"), F.col("booked_flag")
-
-    def share(days: int | None) -> Column:
-        flags = F.when(age < cutoff_age + days, booked) if days else booked
-        return (F.coalesce(F.sum(flags), F.lit(0)) + 0.5) / (F.count(flags) + 1)
+def _with_history(nights: DataFrame) -> DataFrame:
+    """Each night with what was known of its listing before the ``start`` of its period.
 
-    history = nights.where(age >= cutoff_age).groupBy("listing_id").agg(
-        share(None).alias("usual_share"),
-        share(91).alias("quarter_share"),
-        share(28).alias("month_share"),
-        F.min(age).alias("last_age"),
-        (2 * F.min_by(booked, age) - 1).alias("last_state"),
+    A period's nights travel as two bit masks, so a listing's window has one row per period.
+    """
+    day = F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1), day - F.col("start"))
+    periods = nights.groupBy("listing_id", "start").agg(
+        F.bit_or(bit).alias("seen"),
+        F.bit_or(bit * F.col("marked")).alias("booked"),
+        F.max(day).alias("last_day"),
+        (2 * F.max_by("marked", day) - 1).alias("last_state"),
     )
-    ahead = nights.where(age.between(cutoff_age - HORIZON_DAYS, cutoff_age - 1))
-    shares = ["usual_share", "quarter_share", "month_share"]
-    joined = ahead.join(history, "listing_id", "left").fillna(0.5, shares)
+    in_order = Window.partitionBy("listing_id").orderBy("start")
+    history = {name: F.lag(name).over(in_order) for name in ("last_day", "last_state")}
+    for span, since in _HISTORY_SPANS.items():
+        earlier = in_order.rangeBetween(since, -1)
+        for mask in ("seen", "booked"):
+            history[f"{mask}_{span}"] = F.zeroifnull(F.sum(F.bit_count(mask)).over(earlier))
+    return (
+        periods.withColumns(history)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
+        .where(F.getbit("seen", "offset") == 1)
+        .withColumn("date", F.date_from_unix_date(F.col("start") + F.col("offset")))
+        .withColumn("booked_flag", F.getbit("booked", "offset").cast("smallint"))
+    )
+
+
+def _inputs(market_share: float) -> list[Column]:
+    def log_odds(span: str) -> Column:
+        booked = F.col(f"booked_{span}") + _PRIOR_NIGHTS * market_share
+        return F.log(booked / (F.col(f"seen_{span}") + _PRIOR_NIGHTS - booked))
 
     def faded(rate: float) -> Column:
-        return F.coalesce(F.col("last_state") * rate ** (F.col("last_age") - age), F.lit(0.0))
+        days_ahead = F.unix_date("date") - F.col("last_day")
+        return F.coalesce(F.col("last_state") * rate**days_ahead, F.lit(0.0))
 
-    inputs = [
-        *(F.log(F.col(name) / (1 - F.col(name))) for name in shares),
+    return [
+        *map(log_odds, _HISTORY_SPANS),
         faded(_DAILY_CARRY_OVER),
         faded(_DAILY_CARRY_OVER**0.25),
         *((F.weekday("date") == day).cast("double") for day in range(6)),
     ]
-    return joined.withColumn("inputs", F.array(*inputs))
 
 
 def forecast_booking_rates(market: Market) -> DataFrame:

@@ -41,9 +41,26 @@ def test_too_little_to_learn_from_is_no_error(spark, empty_dir, worked_dir, name
     assert all(row[-1] is not None for row in getattr(queries, name)(spark, worked_dir).collect())
 
 
-@pytest.mark.parametrize("direct_kinds", [500, 0], ids=["direct", "iterative"])
-def test_area_effects_are_the_least_squares_fit(spark, awkward_dir, direct_kinds):
-    listings = stated("listing_rows", awkward_dir).to_pandas().dropna(subset=["own_price"])
+@pytest.fixture(scope="module")
+def many_kinds_dir(tmp_path_factory) -> str:
+    draw = random.Random(4)
+    homes = [(draw.choice([0, draw.randrange(40)]), draw.randrange(800)) for _ in range(3000)]
+    listings = [
+        {"id": n, NEIGHBOURHOOD: str(area), "accommodates": size, "price": str(n % 97 + size + 1)}
+        for n, (area, size) in enumerate(homes)
+    ]
+    return write_market(tmp_path_factory.mktemp("kinds"), listings=listings)
+
+
+def test_area_effects_that_do_not_converge_are_an_error(spark, many_kinds_dir):
+    with pytest.raises(ArithmeticError, match="converge"):
+        adjusted_area_prices(read_table(spark, many_kinds_dir, "listings"), max_iterations=1)
+
+
+@pytest.mark.parametrize("market", ["awkward_dir", "many_kinds_dir"])
+def test_area_effects_are_the_least_squares_fit(spark, request, market):
+    folder = request.getfixturevalue(market)
+    listings = stated("listing_rows", folder).to_pandas().dropna(subset=["own_price"])
     listings = listings[listings.own_price > 0]
     logs = np.log(listings.own_price.to_numpy(float))
     areas = pd.get_dummies(pd.Series(zip(listings[AREA_GROUP], listings[NEIGHBOURHOOD])))
@@ -56,7 +73,7 @@ def test_area_effects_are_the_least_squares_fit(spark, awkward_dir, direct_kinds
         area: pytest.approx((rows.sum(), np.exp(logs[rows].mean()), np.exp(effect + mix)), rel=1e-9)
         for (area, rows), effect in zip(areas.items(), effects)
     }
-    found = adjusted_area_prices(read_table(spark, awkward_dir, "listings"), direct_kinds)
+    found = adjusted_area_prices(read_table(spark, folder, "listings"))
     assert {row[:2]: row[2:] for row in found.collect()} == expected
 
 
@@ -111,10 +128,14 @@ def last_four_weeks(nights: pd.DataFrame) -> pd.Series:
     return nights.date > nights.date.max() - timedelta(28)
 
 
-def test_night_predictions_beat_the_overall_booked_share(spark, sample_dir):
+@pytest.mark.parametrize("days", [40, 56, 400])
+def test_night_predictions_beat_the_overall_booked_share(spark, sample_dir, days):
     nights = stated("listing_days", sample_dir).to_pandas().query("known")
+    first_date, raw = nights.date.max() - timedelta(days - 1), TableFolder(spark, sample_dir)
+    nights = nights[nights.date >= first_date]
     tested = last_four_weeks(nights)
-    found = queries.night_booking_model(spark, sample_dir).toPandas()
+    calendar = raw["calendar"].where(f"date >= '{first_date}'")
+    found = predict_night_bookings(raw["listings"], calendar).toPandas()
     columns = ["listing_id", "date", "booked_flag"]
     assert sorted(found[columns].values.tolist()) == sorted(nights[tested][columns].values.tolist())
     assert found.booked_probability.between(0, 1).all()
