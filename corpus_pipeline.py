@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each ``text`` by its ``token_ids`` and their number, none for a null text."""
-    encoded = byte_bpe.encode(docs, BYTE_RANKS).drop("text")
+    """Replace each ``text`` by its ``token_ids``, none for null, and decode these as a check."""
+    encoded = byte_bpe.encode(docs, BYTE_RANKS, verify=True).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

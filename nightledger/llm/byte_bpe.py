@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import lists_of, offsets_of, run_sums
+from nightledger.llm.arrays import lists_of, offsets_of
 from nightledger.llm.columns import once_per_worker, utf8, with_computed
 from nightledger.llm.vocabularies import byte_ranks, read_tokenizer_file
 
@@ -24,22 +23,31 @@ SECTION_CHARS = 2**15
 _BLANK, _NOT_BLANK = r"\p{White_Space}", r"\P{White_Space}"
 
 
-def encode(docs: DataFrame, ranks_path: str, section_chars: int = SECTION_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, verify: bool = False, section_chars: int = SECTION_CHARS
+) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without any special token.
 
-    A long text is encoded in sections of about ``section_chars``, which never changes its ids. A
+    With ``verify``, ``round_trips`` tells whether decoding the ids gives back the text's bytes. A
+    long text is encoded in sections of about ``section_chars``, which never changes its ids. A
     null or empty text has no ids. Nothing is shuffled: each row stays, repeated or not, and an
     empty table stays empty.
     """
     rank_file = read_tokenizer_file(ranks_path)
-    encoder = once_per_worker(docs.sparkSession, Encoder, rank_file, section_chars)
+    codec = once_per_worker(docs.sparkSession, Codec, rank_file, section_chars)
 
     def ids_of(portion: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoded = [encoder().encode(text.decode()) for text in portion["text"].to_pylist()]
+        texts = portion["text"].to_pylist()
+        encoded = [codec().encode(text.decode()) for text in texts]
         offsets = offsets_of([len(ids) for ids in encoded])
-        return {"token_ids": lists_of(offsets, np.concatenate(encoded))}
+        columns = {"token_ids": lists_of(offsets, np.concatenate(encoded))}
+        if verify:
+            same = [codec().decode(ids) == text for ids, text in zip(encoded, texts)]
+            columns["round_trips"] = pa.array(same)
+        return columns
 
-    return with_computed(docs, ids_of, "token_ids ARRAY<INT>", utf8())
+    schema = "token_ids ARRAY<INT>" + ", round_trips BOOLEAN" * verify
+    return with_computed(docs, ids_of, schema, utf8())
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -47,24 +55,19 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id that the file lacks.
     """
-    spellings = once_per_worker(rows.sparkSession, _spellings, read_tokenizer_file(ranks_path))
+    codec = once_per_worker(rows.sparkSession, Codec, read_tokenizer_file(ranks_path))
 
     def bytes_of(lists: pa.Array) -> pa.Array:
-        tokens = spellings()
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        broken = run_sums((ids < 0) | (ids >= len(tokens)), offsets) > 0
-        broken |= lists.is_null().to_numpy(zero_copy_only=False)
         decoded = [
-            None if skip else _joined(tokens.take(ids[first:end]))
-            for skip, (first, end) in zip(broken, pairwise(offsets))
+            None if ids is None or ids.null_count else codec().decode(ids.to_numpy())
+            for ids in (entry.values if entry.is_valid else None for entry in lists)
         ]
         return pa.array(decoded, pa.binary())
 
     return rows.withColumn("decoded", F.arrow_udf(bytes_of, "BINARY")("token_ids"))
 
 
-class Encoder:
+class Codec:
     """Gives tiktoken's ids for a text of any length, by cutting it only where a match ends."""
 
     def __init__(self, rank_file: bytes, section_chars: int = SECTION_CHARS):
@@ -87,6 +90,12 @@ class Encoder:
                 encoded += [_ids(self._by_pattern, section) for section in self._sections(part)]
         return np.concatenate(encoded)
 
+    def decode(self, ids: np.ndarray) -> bytes | None:
+        try:
+            return self._by_pattern.decode_bytes(ids.tolist())
+        except (KeyError, OverflowError):
+            return None
+
     def _sections(self, text: str) -> Iterator[str]:
         """No match runs from another character into white space, so a cut there is safe."""
         start = 0
@@ -108,15 +117,3 @@ class Encoder:
 
 def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-
-
-def _spellings(rank_file: bytes) -> pa.BinaryArray:
-    """The bytes of each id; null for an id that the file skips."""
-    tokens = {rank: token for token, rank in byte_ranks(rank_file).items()}
-    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-
-
-def _joined(tokens: pa.BinaryArray) -> bytes | None:
-    if tokens.null_count:
-        return None
-    return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()

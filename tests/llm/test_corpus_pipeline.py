@@ -32,6 +32,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         *[(1, texts[1].encode(), len(texts[1]))] * 3,
         *[(3, own.encode(), len(own))] * 3,
     ]
+    assert result.where("NOT round_trips").isEmpty()
     assert 80 < result.where("source IS NULL").count() < 100
 
 

@@ -22,7 +22,7 @@ PIECES = SentencePieceProcessor(model_proto=MODEL)
 TIKTOKEN = tiktoken.Encoding(
     "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_ranks(RANKS), special_tokens={}
 )
-COUNTER, SHORT_SECTIONS = TokenCounter(MODEL), byte_bpe.Encoder(RANKS, section_chars=2)
+COUNTER, SHORT_SECTIONS = TokenCounter(MODEL), byte_bpe.Codec(RANKS, section_chars=2)
 
 TEXTS = [*ODD_TEXTS, prose("long", 100_000), "a" * 50_001, " " * 70_000 + "x", "梦" * 40_000]
 ROWS = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "no id")]
@@ -69,7 +69,7 @@ def test_sections_never_change_the_ids(text):
 
 def test_white_space_too_long_for_the_library_is_encoded():
     text = "a" + "\n" * 2_000_000 + " b"
-    ids = byte_bpe.Encoder(RANKS).encode(text).tolist()
+    ids = byte_bpe.Codec(RANKS).encode(text).tolist()
     assert TIKTOKEN.decode(ids) == text
     assert len(ids) == 1_000_002
 
