@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.columns import with_facts
-from nightledger.operators.lookup import hashable_columns
+from nightledger.operators.lookup import hashable_columns, lookup
 from nightledger.runtime import stage
 
 RECORD_OVERHEAD = 16
@@ -48,20 +48,27 @@ def write_shards(
     """Write ``docs`` as ``shard=N`` folders in a new ``folder``, and return them ``with_slots``.
 
     ``doc_id`` alone decides the shard, so equal texts scatter like any others, and rows with a
-    null id share one shard. The order depends only on the rows and the arguments. Every row is
-    written whole, whatever its text; rows that are equal in every column share a bucket. An empty
-    table gives no shards. Adds ``shard``, ``bucket`` and ``bucket_slot``.
+    null id share one shard. Every row is written whole, whatever its text and however often it is
+    repeated. The order depends only on the rows and the arguments, unless one row's repeats
+    outgrow a bucket. An empty table gives no shards. Adds ``shard``, ``bucket``, ``bucket_slot``.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    shard = shard_of(F.col("doc_id"), shards, seed)
-    shard_bytes = docs.groupBy(shard).agg(F.sum(record_size()).alias("bytes"))
-    buckets = math.ceil((shard_bytes.agg(F.max("bytes")).first()[0] or 1) / bucket_bytes)
-
-    ticket = F.xxhash64(F.lit(seed), *hashable_columns(docs))
-    scattered = docs.select(
-        (shard * buckets + F.pmod(ticket, buckets)).cast("int").alias("pile"),
-        F.struct(ticket.alias("ticket"), F.struct("*").alias("row")).alias("record"),
+    records = docs.select(
+        shard_of(F.col("doc_id"), shards, seed).alias("shard"),
+        F.xxhash64(F.lit(seed), *hashable_columns(docs)).alias("ticket"),
+        record_size().alias("bytes"),
+        F.struct("*").alias("row"),
+    )
+    size = F.sum("bytes").alias("bytes")
+    alike = stage(records.groupBy("shard", "ticket").agg(size))
+    largest_shard = alike.groupBy("shard").agg(size).agg(F.max("bytes")).first()[0]
+    buckets = math.ceil((largest_shard or 1) / bucket_bytes)
+
+    records = _with_crowds_split(records, stage(alike.where(F.col("bytes") > bucket_bytes)))
+    scattered = records.select(
+        (F.col("shard") * buckets + F.pmod("ticket", buckets)).cast("int").alias("pile"),
+        F.struct("ticket", "row").alias("record"),
     ).repartitionById(shards * buckets, "pile")
 
     # Records arrive in any order, so they are sorted before the shuffle, which Spark seeds anew
@@ -93,5 +100,17 @@ def with_slots(stored: DataFrame) -> DataFrame:
     return started.withColumn("slot", F.col("slot") + F.col("bucket_slot"))
 
 
+def _with_crowds_split(records: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give a ticket of its own to each repeat of a row that has too many for one bucket.
+
+    The repeats are numbered after a sort, so a task that is run again gives out the same tickets.
+    """
+    if crowds.isEmpty():
+        return records
+    crowded, rest = (lookup(records, crowds, "ticket", how) for how in ("left_semi", "left_anti"))
+    own_ticket = F.xxhash64("ticket", F.monotonically_increasing_id())
+    return rest.unionByName(crowded.sortWithinPartitions("ticket").withColumn("ticket", own_ticket))
+
+
 def _by_ticket(a: Column, b: Column) -> Column:
     return F.when(a["ticket"] < b["ticket"], -1).when(a["ticket"] > b["ticket"], 1).otherwise(0)

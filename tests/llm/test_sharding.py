@@ -59,6 +59,13 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     assert_clashing_columns_survive(stored.collect())
 
 
+def test_the_repeats_of_one_row_do_not_overfill_a_bucket(spark, tmp_path):
+    rows = [(n, "some text") for n in range(200)] + [(7, "again")] * 800
+    stored = write_shards(documents(spark, rows), str(tmp_path / "shards"), 1, bucket_bytes=2000)
+    assert sorted(orders(stored)[0]) == sorted(doc_id for doc_id, _ in rows)
+    assert max(tuples(stored.groupBy("bucket").count(), "count")) < (130,)
+
+
 def test_an_empty_table_gives_no_shards_and_no_folder_is_overwritten(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 3).isEmpty()
     with pytest.raises(AnalysisException):
