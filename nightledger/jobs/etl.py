@@ -59,12 +59,12 @@ def run_etl(
 
 
 def export_tables(spark: SparkSession, tables: Tables, processed_dir: str) -> DataFrame:
-    """Write built tables as the next export, and return the quality report taken on the way."""
+    """Publish built tables as the next export, and only then the report taken on the way."""
     watch = QualityWatch(spark)
     with Versions(spark, processed_dir).writing() as folder:
         for_each(spark, tables, lambda t: write_processed(watch.watched(t, tables[t]), t, folder))
-        report_path = (folder / REPORT_NAME).path
-        watch.report().write.parquet(report_path)
+    report_path = (folder / REPORT_NAME).path
+    watch.report().write.parquet(report_path)
     return spark.read.schema(ddl(REPORT_COLUMNS)).parquet(report_path)
 
 

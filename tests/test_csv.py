@@ -2,7 +2,9 @@
 
 import csv
 import io
+import itertools
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -83,11 +85,37 @@ def test_a_calendar_with_crlf_and_blank_lines(spark, tmp_path, quoting):
     assert tuples(found, "listing_id", "price") == [(1, "$1,000"), (2, None), (3, None)]
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_survives_in_any_column(spark, tmp_path, line_end):
+    def written(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text
+
+    texts = ["\r", "a\r", "\ra", "a\r\n", "plain ", 'say "a"\r', "long\r" * 3000]
+    records = list(itertools.product(texts, repeat=3))
+    lines = [",".join(map(written, record)) for record in records]
+    content = line_end.join(["name,city,state", *lines, "", '"\r"', 'a,b,"last\r"'])
+    (tmp_path / "listings.csv").write_bytes(content.encode())
+    found = read_raw_csv(spark, str(tmp_path / "listings.csv"), "listings")
+    expected = [*records, ("\r", None, None), ("a", "b", "last\r")]
+    assert Counter(tuples(found, "name", "city", "state")) == Counter(expected)
+
+
+def test_a_calendar_keeps_quoted_carriage_returns_and_refuses_line_breaks(spark, tmp_path):
+    file = tmp_path / "calendar.csv"
+    file.write_bytes(b'date,price\r\n"\r","5\r"\r\n\r\nsix"inch,"""7"""\r\n')
+    found = read_raw_csv(spark, str(file), "calendar")
+    assert tuples(found, "date", "price") == [("\r", "5\r"), ('six"inch', '"7"')]
+    file.write_bytes(b'listing_id,price,available\n1,"$5\n2,3",t\n')
+    with pytest.raises(Exception, match="ends inside quotes"):
+        read_raw_csv(spark, str(file), "calendar").collect()
+
+
+@pytest.mark.parametrize("kind", ["reviews", "calendar"])
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, kind):
     (tmp_path / "a.csv").write_text("listing_id,id,date\n1,2,2024-01-01\n")
     (tmp_path / "b.csv").write_text("id,listing_id,date\n1,2,2024-01-01\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
-        read_raw_csv(spark, str(tmp_path), "reviews").collect()
+        read_raw_csv(spark, str(tmp_path), kind).collect()
 
 
 def test_all_missing_raw_files_are_named(spark, tmp_path):
@@ -108,7 +136,7 @@ def test_any_text_survives_an_export(spark, tmp_path):
     frame = spark.createDataFrame(rows, "room_type_id INT, room_type STRING")
     write_processed(frame, DIM_ROOM_TYPE, Location(spark, str(tmp_path)))
     records = read_processed(spark, str(tmp_path), [DIM_ROOM_TYPE])[DIM_ROOM_TYPE]
-    assert dict(records.collect()) == {str(key): text or None for key, text in rows}
+    assert set(records.collect()) == {(str(key), text or None, None) for key, text in rows}
 
 
 def test_the_listings_that_fit_come_back_in_warehouse_types(spark, awkward_dir):

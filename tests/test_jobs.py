@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pytest
@@ -12,7 +13,7 @@ from nightledger.jobs.refresh import DASHBOARD_DATASETS
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.star import build_tables
 from nightledger.quality import constraints
-from nightledger.quality.report import row_counts
+from nightledger.quality.report import QualityWatch, row_counts
 from nightledger.schemas import (
     DIM_DATE,
     DIM_LISTING,
@@ -47,7 +48,7 @@ def warehouse(spark, tmp_path):
 def with_more(records, table, *lines: str):
     """The records with further ones for ``table``, given as made-up CSV lines."""
     rows = records[table]
-    padded = [(line.split(",") + [""] * 21)[: len(table.fields)] for line in lines]
+    padded = [(line.split(",") + [""] * 21)[: len(rows.columns)] for line in lines]
     more = [[text or None for text in fields] for fields in padded]
     return {**records, table: rows.union(rows.sparkSession.createDataFrame(more, rows.schema))}
 
@@ -162,6 +163,12 @@ def test_an_export_replaces_the_one_before_only_when_it_is_complete(spark, worke
     assert exported_rows() == dict.fromkeys(SIZES, 1)
 
 
+def test_a_failing_report_leaves_a_readable_export(spark, worked_dir, tmp_path):
+    with patch.object(QualityWatch, "report", side_effect=OSError), pytest.raises(OSError):
+        queries.etl_full_rebuild(spark, worked_dir, str(tmp_path))
+    assert dict(tuples(row_counts(read_processed(spark, str(tmp_path))))) == SIZES
+
+
 def test_a_repeated_listing_id_stops_the_export(spark, tmp_path):
     market = worked_market()
     folder = write_market(tmp_path, **{**market, "listings": [*market["listings"], {"id": 2}]})
