@@ -6,57 +6,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import TOTAL, sum_cents, to_cents
+from nightledger.incremental.fills import StoredFills
 from nightledger.incremental.sightings import (
     latest_per_night,
-    names_a_night,
     never_updated,
     newer_than_stored,
+    unusable_and_new,
 )
-from nightledger.operators.lookup import lookup
-from nightledger.plans.cleaning import Cleaner
-from nightledger.plans.star import fact_rows
+from nightledger.operators.lookup import lookup, probably_in
+from nightledger.operators.ranking import latest_per_key
+from nightledger.plans.cleaning import NIGHT_PRICE, Cleaner
+from nightledger.plans.star import availability_fact, fact_rows
 from nightledger.runtime import concurrently, stage
 from nightledger.schemas import FACT_AVAILABILITY, INPUT_TABLES, SIGHTING_ORDER
 from nightledger.sources.layout import MONTH, by_month_and_listing, with_month
-from nightledger.sources.versions import AppendedTable, PartitionedTable
+from nightledger.sources.versions import AppendedTable, ChangeLog, PartitionedTable
+
+STORED_NIGHT = {**FACT_AVAILABILITY.spark_types, **SIGHTING_ORDER, MONTH: "INT"}
 
 _KEY = list(FACT_AVAILABILITY.key)
 
 
 class StoredFact:
-    """The fact with one folder per month. A row remembers the update that it came from, if any."""
+    """The fact with one folder per month. A row remembers the update that it came from, if any.
+
+    A merge only appends to ``changes``, which readers lay over the ``table``. ``compact`` moves
+    them into the table, and is worth running once they are no longer few.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = {**FACT_AVAILABILITY.spark_types, **SIGHTING_ORDER, MONTH: "INT"}
-        self.table = PartitionedTable(spark, f"{folder}/nights", columns, by=MONTH)
+        self.table = PartitionedTable(spark, f"{folder}/nights", STORED_NIGHT, by=MONTH)
+        self.changes = ChangeLog(spark, f"{folder}/changes", STORED_NIGHT)
         as_sent = INPUT_TABLES["calendar_updates"]
         self.set_aside = AppendedTable(spark, f"{folder}/set_aside", as_sent)
+        self._fills = StoredFills(spark, f"{folder}/fills")
 
     def store(self, fact: DataFrame) -> None:
         """Write built fact rows, replacing the months that they fall in."""
         self.table.write(by_month_and_listing(never_updated(with_month(fact))))
 
+    def start_from(self, cleaner: Cleaner) -> None:
+        """Store a market's fact and all that merges need, unless that has been done already."""
+        self._fills.start_from(cleaner, [NIGHT_PRICE])
+        if not self.table.has_version(0):
+            self.store(availability_fact(cleaner))
+
     def read(self) -> DataFrame:
-        return self.table.read().select(*FACT_AVAILABILITY.columns, "update_id")
+        nights = self.table.read()
+        if self.changes.pending():
+            nights = overlaid(nights, self.changes.read())
+        return nights.select(*FACT_AVAILABILITY.columns, "update_id")
 
-    def merge(self, updates: DataFrame, cleaner: Cleaner) -> None:
-        """Let each night's latest update replace all its rows; ``cleaner`` fills missing prices.
+    def merge(self, updates: DataFrame) -> None:
+        """Let each night's latest update replace all its rows, priced as the original nights were.
 
-        Only months in which something changes are rewritten. Updates without a listing id or a
-        valid date name no night and are kept in ``set_aside``.
+        Updates without a listing id or a valid date name no night and are kept in ``set_aside``.
         """
-        concurrently(
-            updates.sparkSession,
-            [
-                lambda: self._replace_nights(updates, cleaner),
-                lambda: self._set_aside(updates.where(~names_a_night())),
-            ],
-        )
+
+        def log_changes() -> None:
+            offered = offered_nights(updates, self._fills.cleaner())
+            stored = self.table.read_touched_by(offered).unionByName(self.changes.read())
+            if not (changes := newer_than_stored(offered, stored, _KEY)).isEmpty():
+                self.changes.write(changes.sortWithinPartitions(MONTH, *_KEY))
+
+        def set_aside() -> None:
+            if not (unusable := unusable_and_new(updates, self.set_aside.read())).isEmpty():
+                self.set_aside.write(unusable)
+
+        concurrently(updates.sparkSession, [log_changes, set_aside])
+
+    def compact(self) -> None:
+        """Rewrite the months that have changes with those in them. Readers see no difference."""
+        if self.changes.pending():
+            changes = self.changes.read()
+            months = overlaid(self.table.read_touched_by(changes), changes)
+            self.table.write(by_month_and_listing(months))
+            self.changes.compact(lambda applied: applied.limit(0))
+
+    def replaced_by(self, version: int) -> DataFrame:
+        """The rows whose place a pending version of the ``changes`` took."""
+        arriving = self.changes.read_version(version)
+        earlier = self.changes.read_versions(n for n in self.changes.pending() if n < version)
+        tables = (self.table.read_touched_by(arriving), earlier)
+        nearby = overlaid(*(stage(probably_in(rows, arriving, _KEY)) for rows in tables))
+        return lookup(nearby, arriving.select(*_KEY), _KEY, "left_semi")
 
     def describe_months(self) -> DataFrame:
         """Rows, listings, first and last date and revenue of each stored month."""
-        nights = self.table.read()
-        per_listing = nights.groupBy(MONTH, "listing_id").agg(
+        per_listing = with_month(self.read()).groupBy(MONTH, "listing_id").agg(
             F.count("*").alias("rows"),
             F.min("date_id").alias("first"),
             F.max("date_id").alias("last"),
@@ -67,20 +104,17 @@ class StoredFact:
             F.count("listing_id").alias("listing_count"),
             F.min("first").alias("first_date_id"),
             F.max("last").alias("last_date_id"),
-            F.sum("revenue").cast(TOTAL).alias("estimated_revenue"),
+            F.zeroifnull(F.sum("revenue")).cast(TOTAL).alias("estimated_revenue"),
         )
 
-    def _replace_nights(self, updates: DataFrame, cleaner: Cleaner) -> None:
-        latest = cleaner.priced(latest_per_night(updates))
-        offered = stage(with_month(fact_rows(latest, *SIGHTING_ORDER)))
-        changes = newer_than_stored(offered, self.table.read_touched_by(offered), _KEY)
-        if changes.isEmpty():
-            return
-        kept = lookup(self.table.read_touched_by(changes), changes.select(*_KEY), _KEY, "left_anti")
-        self.table.write(by_month_and_listing(kept.unionByName(changes)))
-
-    def _set_aside(self, updates: DataFrame) -> None:
-        distinct = updates.dropDuplicates(["update_id"])
-        unseen = stage(distinct.join(self.set_aside.read(), "update_id", "left_anti"))
-        if not unseen.isEmpty():
-            self.set_aside.write(unseen)
+
+def offered_nights(updates: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Each night's latest update as a stored fact row, computed once."""
+    latest = cleaner.priced(stage(latest_per_night(updates)))
+    return stage(with_month(fact_rows(latest, *SIGHTING_ORDER)))
+
+
+def overlaid(nights: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored ``nights``, with each night's latest change in place of all its rows."""
+    latest = latest_per_key(changes, _KEY, SIGHTING_ORDER)
+    return lookup(nights, changes.select(*_KEY), _KEY, "left_anti").unionByName(latest)

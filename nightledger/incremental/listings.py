@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from nightledger.incremental.sightings import never_updated, newer_than_stored
 from nightledger.operators.ranking import latest_per_key, with_dense_key
 from nightledger.operators.sorted_rows import SortedRows
 from nightledger.plans.cleaning import label
-from nightledger.plans.star import LOCATION_COLUMNS, LOCATION_ORDER
-from nightledger.runtime import union_all
+from nightledger.plans.star import LOCATION_ORDER
+from nightledger.runtime import stage, union_all
 from nightledger.schemas import DIM_LOCATION, LISTING_COLUMNS, SIGHTING_ORDER
 from nightledger.sources.versions import AppendedTable, StoredTable
 
@@ -77,16 +79,19 @@ class StoredLocations:
 
     def append(self, locations: DataFrame) -> None:
         """Add the cleaned ``locations`` that aren't members yet, numbered on in sort order."""
-        stored = self.read()
-        location = F.struct(*LOCATION_COLUMNS).alias("location")
-        seen, members = locations.select(location).distinct(), stored.select(location)
-        unseen = seen.join(members, "location", "left_anti")
-        last_key = stored.agg(F.max("location_id")).first()[0] or 0
-        added = with_dense_key(unseen.select("location.*"), "location_id", LOCATION_ORDER, last_key)
+        added = new_members(locations, self.read(), "location_id", LOCATION_ORDER)
         if not added.isEmpty():
             self.table.write(added.withColumn("is_new", F.lit(True)))
 
 
+def new_members(seen: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The distinct values of the columns ``order`` that a dimension lacks, with the next keys."""
+    member = F.struct(*order).alias("member")
+    unseen = seen.select(member).distinct().join(stored.select(member), "member", "left_anti")
+    last_key = stored.agg(F.max(key)).first()[0] or 0
+    return stage(with_dense_key(unseen.select("member.*"), key, order, last_key))
+
+
 def price_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """One dated version per change of a listing's advertised price or room type.
 

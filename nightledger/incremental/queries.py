@@ -16,9 +16,9 @@ from nightledger.incremental.listings import (
     price_history,
 )
 from nightledger.incremental.summary import MonthlySummary
+from nightledger.incremental.warehouse import LiveWarehouse, describe_listings
 from nightledger.plans import star
 from nightledger.plans.cleaning import Cleaner
-from nightledger.plans.market import RawMarket
 from nightledger.runtime import new_run_folder
 from nightledger.sources.tables import TableFolder
 from nightledger.sources.versions import StoredTable
@@ -37,9 +37,8 @@ def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """The stored fact after later calendar sightings have been merged into it."""
     cleaner = Cleaner(TableFolder(spark, data_dir))
     fact = StoredFact(spark, output_dir or new_run_folder(spark, "fact"))
-    if not fact.table.has_version(0):
-        fact.store(star.availability_fact(cleaner))
-    fact.merge(cleaner.raw["calendar_updates"], cleaner)
+    fact.start_from(cleaner)
+    fact.merge(cleaner.raw["calendar_updates"])
     return fact.read()
 
 
@@ -47,13 +46,24 @@ def monthly_summary_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The summary by month and room type after calendar updates, beside the revenue before."""
-    market = RawMarket.in_folder(spark, data_dir)
-    summary = MonthlySummary(spark, output_dir or new_run_folder(spark, "summary"), market)
-    summary.start()
-    summary.merge(market.raw["calendar_updates"])
+    cleaner = Cleaner(TableFolder(spark, data_dir))
+    summary = MonthlySummary(spark, output_dir or new_run_folder(spark, "summary"))
+    summary.start_from(cleaner)
+    summary.merge(cleaner.raw["calendar_updates"])
     return summary.read()
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge both kinds of update into all five stored tables at once; describes each listing."""
+    raw = TableFolder(spark, data_dir)
+    warehouse = LiveWarehouse(spark, output_dir or new_run_folder(spark, "live"))
+    warehouse.start_from(raw)
+    warehouse.refresh(raw["listing_updates"], raw["calendar_updates"])
+    return describe_listings(warehouse.tables())
+
+
 def listing_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each listing's current raw record after later sightings, and how it has changed."""
     raw = TableFolder(spark, data_dir)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import valid_date
+from nightledger.operators.lookup import lookup, probably_in
 from nightledger.operators.ranking import latest_per_key
-from nightledger.runtime import stage
-from nightledger.schemas import CALENDAR_COLUMNS, SIGHTING_ORDER
+from nightledger.runtime import stage, union_all
+from nightledger.schemas import CALENDAR_COLUMNS, LISTING_COLUMNS, SIGHTING_ORDER
 
 NIGHT = ["listing_id", "date"]
 
@@ -24,14 +27,31 @@ def latest_per_night(updates: DataFrame) -> DataFrame:
     return latest_per_key(usable, NIGHT, SIGHTING_ORDER)
 
 
+def updated_raw_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw tables as all later sightings leave them, computed once for a build to read."""
+    records = union_all([raw["listings"], raw["listing_updates"]])
+    listings = latest_per_key(records, ["id"], SIGHTING_ORDER).select(*LISTING_COLUMNS)
+    nights = stage(latest_per_night(raw["calendar_updates"]).select(*CALENDAR_COLUMNS))
+    untouched = lookup(raw["calendar"], nights.select(*NIGHT), NIGHT, "left_anti")
+    calendar = untouched.unionByName(nights)
+    return {"listings": stage(listings), "calendar": stage(calendar), "reviews": raw["reviews"]}
+
+
 def never_updated(rows: DataFrame) -> DataFrame:
     """Original rows, marked as older than any sighting."""
     return rows.withColumns(dict.fromkeys(SIGHTING_ORDER, F.lit(None)))
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Of each key's ``latest`` sighting, those that beat the one applied so far, computed once."""
+    """Of each key's ``latest`` sighting, those that beat all applied so far, computed once."""
     age = F.struct(*SIGHTING_ORDER)
-    applied = stored.where(F.col("update_id").isNotNull()).select(*key, age.alias("applied"))
+    rivals = probably_in(stored.where(F.col("update_id").isNotNull()), latest, key)
+    applied = rivals.groupBy(*key).agg(F.max(age).alias("applied"))
     newer = F.col("applied").isNull() | (age > F.col("applied"))
     return stage(latest.join(applied, key, "left").where(newer).drop("applied"))
+
+
+def unusable_and_new(updates: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The calendar updates that name no night and aren't yet ``set_aside``, each once."""
+    distinct = updates.where(~names_a_night()).dropDuplicates(["update_id"])
+    return stage(distinct.join(set_aside, "update_id", "left_anti"))

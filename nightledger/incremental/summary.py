@@ -5,88 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import TOTAL, ratio
-from nightledger.incremental.sightings import NIGHT, latest_per_night, newer_than_stored
-from nightledger.operators.lookup import lookup
-from nightledger.plans.market import RawMarket
-from nightledger.plans.measures import evaluate
-from nightledger.plans.star import fact_rows
-from nightledger.runtime import stage, union_all
-from nightledger.schemas import CALENDAR_COLUMNS, SIGHTING_ORDER
-from nightledger.sources.layout import MONTH, with_month
-from nightledger.sources.versions import AppendedTable, StoredTable
+from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
+from nightledger.incremental.fact import StoredFact
+from nightledger.plans.cleaning import Cleaner
+from nightledger.plans.star import listing_attributes
+from nightledger.runtime import union_all
+from nightledger.sources.layout import MONTH
+from nightledger.sources.versions import StoredTable
 
 _GROUP = {MONTH: "INT", "room_type": "STRING"}
-_TOTALS = {"nights": "BIGINT", "booked_nights": "BIGINT", "estimated_revenue": TOTAL}
+_TOTALS = {
+    "nights": "BIGINT",
+    "booked_nights": "BIGINT",
+    "priced_nights": "BIGINT",
+    "estimated_revenue": TOTAL,
+    "revenue_before": TOTAL,
+}
 
 
 class MonthlySummary:
     """Nights, bookings and revenue of a market's dated nights, as later sightings leave them.
 
-    Updates that change something are first logged in ``applied``. The summary is then stored
-    under the number of the last log version that it reflects, so a run that stops in between is
+    Updates that change something are first logged by the stored ``fact``. The summary is then
+    stored under the number of log versions that it reflects, so a run that stops in between is
     made good by the next, and no difference is ever added twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, market: RawMarket):
-        self._market = market
-        summary = {**_GROUP, **_TOTALS, "revenue_before": TOTAL}
-        self.table = StoredTable(spark, f"{folder}/summary", summary)
-        sighting = {**CALENDAR_COLUMNS, **SIGHTING_ORDER}
-        self.applied = AppendedTable(spark, f"{folder}/applied", sighting)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, f"{folder}/summary", {**_GROUP, **_TOTALS})
+        self.fact = StoredFact(spark, f"{folder}/fact")
+        listing = {"listing_id": "BIGINT", "room_type": "STRING"}
+        self._listings = StoredTable(spark, f"{folder}/listings", listing)
 
-    def start(self) -> None:
-        """Store the summary of the original calendar, unless that has been done already."""
+    def start_from(self, cleaner: Cleaner) -> None:
+        """Store the original nights and their summary, unless that has been done already."""
         if not self.table.has_version(0):
-            original = evaluate(self._market, list(_TOTALS), list(_GROUP))
-            self.table.write(original.withColumn("revenue_before", F.col("estimated_revenue")), 0)
+            self.fact.start_from(cleaner)
+            self._listings.write(listing_attributes(cleaner, ["room_type"]), 0)
+            original = self._totals(self.fact.table.read(), sign=1)
+            self._store([original.withColumn("revenue_before", F.col("estimated_revenue"))], 0)
 
     def merge(self, updates: DataFrame) -> None:
         """Let each night's latest update count in place of what the summary has for that night."""
         self._catch_up()
-        changes = newer_than_stored(
-            latest_per_night(updates), latest_per_night(self.applied.read()), NIGHT
-        )
-        if not changes.isEmpty():
-            self.applied.write(changes, self._reflected() + 1)
-            self._catch_up()
+        self.fact.merge(updates)
+        self._catch_up()
+
+    def compact(self) -> None:
+        """Move the logged changes into the stored nights, once the summary reflects them."""
+        self._catch_up()
+        self.fact.compact()
 
     def read(self) -> DataFrame:
         """The summary; ``revenue_before`` is what a group earned in the original calendar."""
-        rate = ratio(F.col("booked_nights"), F.col("nights")).alias("booking_rate")
-        revenues = ("estimated_revenue", "revenue_before")
-        return self.table.read().select(*_GROUP, "nights", "booked_nights", rate, *revenues)
-
-    def _reflected(self) -> int:
-        return max(self.table.versions.finished())
+        return self.table.read().select(
+            *_GROUP,
+            "nights",
+            "booked_nights",
+            ratio(F.col("booked_nights"), F.col("nights")).alias("booking_rate"),
+            F.expr("IF(priced_nights > 0, estimated_revenue, NULL) AS estimated_revenue"),
+            "revenue_before",
+        )
 
     def _catch_up(self) -> None:
-        pending = self._reflected() + 1
-        if not self.applied.has_version(pending):
-            return
-        arriving = self.applied.read_version(pending)
-        earlier = latest_per_night(self.applied.read_versions(range(1, pending)))
-        first_changes = arriving.join(earlier, NIGHT, "left_anti").select(*NIGHT)
-        leaving = [
-            earlier.join(arriving, NIGHT, "left_semi"),
-            lookup(self._market.raw["calendar"], first_changes, NIGHT, "left_semi"),
-        ]
-        signed = union_all(
-            rows.select(*CALENDAR_COLUMNS, F.lit(sign).alias("sign"))
-            for sign, rows in zip((1, -1, -1), (arriving, *leaving))
-        )
-        groups = union_all([self.table.read(), self._differences(signed)]).groupBy(*_GROUP)
-        sums = (F.sum(name).alias(name) for name in (*_TOTALS, "revenue_before"))
-        self.table.write(groups.agg(*sums), pending)
+        pending = max(self.table.versions.finished())
+        if self.fact.changes.has_version(pending):
+            arriving = self._totals(self.fact.changes.read_version(pending), sign=1)
+            leaving = self._totals(self.fact.replaced_by(pending), sign=-1)
+            self._store([self.table.read(), arriving, leaving], pending + 1)
 
-    def _differences(self, signed: DataFrame) -> DataFrame:
-        """What signed calendar rows add to each listing's months. Equal rows are netted first."""
-        netted = stage(signed.groupBy(*CALENDAR_COLUMNS).agg(F.sum("sign").alias("net")))
-        nights = with_month(fact_rows(self._market.cleaner.priced(netted), "net"))
-        net = F.col("net")
-        per_listing = nights.groupBy(MONTH, "listing_id").agg(
-            F.sum(net).alias("nights"),
-            F.sum(net * F.col("booked_flag")).alias("booked_nights"),
-            F.sum(net * F.col("estimated_revenue")).cast(TOTAL).alias("estimated_revenue"),
+    def _totals(self, nights: DataFrame, sign: int) -> DataFrame:
+        """What stored nights add to, or take from, each known listing's months."""
+        cents = to_cents(F.col("estimated_revenue"))
+        per_listing = nights.dropna(subset="date_id").groupBy(MONTH, "listing_id").agg(
+            (sign * F.count("*")).alias("nights"),
+            (sign * F.sum("booked_flag")).alias("booked_nights"),
+            (sign * F.count(cents)).alias("priced_nights"),
+            sum_cents(sign * cents).alias("estimated_revenue"),
         )
-        return per_listing.join(self._market.listings("room_type"), "listing_id")
+        return per_listing.join(self._listings.read(), "listing_id")
+
+    def _store(self, parts: list[DataFrame], version: int) -> None:
+        sums = (F.sum(name).alias(name) for name in _TOTALS)
+        self.table.write(union_all(parts).groupBy(*_GROUP).agg(*sums), version)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +107,38 @@ class AppendedTable(StoredTable):
         return list(self.versions.finished().values())
 
 
+class ChangeLog(AppendedTable):
+    """An appended table whose versions can be folded into fewer rows and files."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Mapping[str, str], by: str | None = None
+    ):
+        super().__init__(spark, folder, columns, by)
+        # Its version n stands for all versions of the log below n.
+        self._compacted = StoredTable(spark, f"{folder}/compacted", columns, by)
+
+    def pending(self) -> list[int]:
+        """The numbers of the versions that have been added since the last compaction."""
+        return self._live_versions()[1]
+
+    def read(self) -> DataFrame:
+        compacted, pending = self._live_versions()
+        return self._compacted.read_versions(compacted).unionByName(self.read_versions(pending))
+
+    def live_folders(self) -> list[Location]:
+        finished = self.versions.finished()
+        return [*self._compacted.live_folders(), *(finished[number] for number in self.pending())]
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``fold`` of all rows stand for them, unless nothing has been added."""
+        if pending := self.pending():
+            self._compacted.write(fold(self.read()), max(pending) + 1)
+
+    def _live_versions(self) -> tuple[list[int], list[int]]:
+        compacted = list(self._compacted.versions.finished())[-1:]
+        return compacted, [n for n in self.versions.finished() if n >= max(compacted, default=0)]
+
+
 class PartitionedTable(StoredTable):
     """A table with one folder per value of the column ``by``.
 

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.operators.lookup import fits_broadcast
+from nightledger.operators.lookup import probably_in
 
 
 class TableStream(ABC):
@@ -52,9 +52,6 @@ def not_seen_before(rows: DataFrame, seen: DataFrame, key: list[str]) -> DataFra
     """The distinct ``rows`` whose ``key`` is not in ``seen``.
 
     A redelivery may come at any time, so keys can never expire; a table holds them at less cost
-    than a state store. For a small batch that table is only scanned, never shuffled.
+    than a state store. Of that table, little more than the batch's own keys is shuffled.
     """
-    seen, arrived = seen.select(*key), rows.select(*key)
-    if fits_broadcast(arrived):
-        seen = seen.join(arrived, key, "left_semi")
-    return rows.distinct().join(seen, key, "left_anti")
+    return rows.distinct().join(probably_in(seen.select(*key), rows, key), key, "left_anti")

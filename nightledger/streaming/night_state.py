@@ -12,7 +12,7 @@ from nightledger.functions.parsing import readable_amount
 from nightledger.plans.cleaning import dated
 from nightledger.schemas import SIGHTING_ORDER, ddl
 from nightledger.sources.layout import MONTH, by_month_and_listing
-from nightledger.sources.versions import PartitionedTable
+from nightledger.sources.versions import ChangeLog
 from nightledger.streaming.base import TableStream
 
 _NIGHT = {"listing_id": "BIGINT", "date": "DATE", MONTH: "INT"}
@@ -23,13 +23,14 @@ _LAST_PRICED = {**SIGHTING_ORDER, "price": PRICE}
 class NightState(TableStream):
     """Keeps each night's latest sighting and its latest priced one, in one folder per month.
 
-    Both are maxima, so order and repeats don't matter and the table is all the state there is.
+    Both are maxima, so order and repeats don't matter. A batch thus only appends its own maxima,
+    without reading the table, and a reader takes the maxima of those.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         columns = {**_NIGHT, **_LATEST, "last_priced": f"STRUCT<{ddl(_LAST_PRICED)}>"}
-        self.table = PartitionedTable(spark, f"{folder}/nights", columns, by=MONTH)
+        self.table = ChangeLog(spark, f"{folder}/nights", columns, by=MONTH)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         sightings = dated(source.dropna(subset="listing_id")).withColumns(
@@ -43,18 +44,14 @@ class NightState(TableStream):
         return sightings.select(*_NIGHT, *_LATEST, last_priced.alias("last_priced"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        latest = F.max(F.struct(*_LATEST)).alias("latest")
-        merged = (
-            self.table.read_touched_by(batch)
-            .unionByName(batch)
-            .groupBy(*_NIGHT)
-            .agg(latest, F.max("last_priced").alias("last_priced"))
-            .select(*_NIGHT, "latest.*", "last_priced")
-        )
-        self.table.write(by_month_and_listing(merged, day="date"), number)
+        self.table.write(_laid_out(batch), number)
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per night, which makes reading it cheaper."""
+        self.table.compact(_laid_out)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return _current(self.table.read()).select(
             "listing_id",
             "date",
             "update_id",
@@ -63,3 +60,13 @@ class NightState(TableStream):
             "price",
             F.col("last_priced.price").alias("last_known_price"),
         )
+
+
+def _current(sightings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_LATEST)).alias("latest")
+    nights = sightings.groupBy(*_NIGHT).agg(latest, F.max("last_priced").alias("last_priced"))
+    return nights.select(*_NIGHT, "latest.*", "last_priced")
+
+
+def _laid_out(sightings: DataFrame) -> DataFrame:
+    return by_month_and_listing(_current(sightings), day="date")

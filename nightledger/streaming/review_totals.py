@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import valid_date
 from nightledger.runtime import union_all
-from nightledger.sources.versions import AppendedTable, StoredTable
+from nightledger.sources.versions import ChangeLog
 from nightledger.streaming.base import TableStream, not_seen_before
 
 _REVIEW = {"listing_id": "BIGINT", "id": "BIGINT"}
@@ -24,31 +24,39 @@ class ReviewTotals(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.seen = AppendedTable(spark, f"{folder}/seen", _REVIEW)
-        self.table = StoredTable(spark, f"{folder}/totals", _COLUMNS)
+        self.seen = ChangeLog(spark, f"{folder}/seen", _REVIEW)
+        self.table = ChangeLog(spark, f"{folder}/totals", _COLUMNS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.dropna(subset="listing_id").withColumn("date", valid_date("date"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        """Only new ids add to the count, but any row may move the first or the last date."""
+        """Append the batch's own totals. Only new ids count, but any row may move the dates.
+
+        Ids are stored in order, so the search skips the files outside the batch's range of ids.
+        """
         ids = batch.select(*_REVIEW).dropna()
-        self.seen.write(not_seen_before(ids, self.seen.read(), list(_REVIEW)), number)
+        lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+        nearby = self.seen.read().where(F.col("id").between(lowest, highest))
+        self.seen.write(not_seen_before(ids, nearby, list(_REVIEW)).sort("id"), number)
         parts = [
-            self.read(),
             self.seen.read_version(number).selectExpr("listing_id", "1L AS distinct_reviews"),
             batch.selectExpr("listing_id", "date AS first_review_date", "date AS last_review_date"),
         ]
-        merged = (
-            union_all(parts)
-            .groupBy("listing_id")
-            .agg(
-                F.zeroifnull(F.sum("distinct_reviews")).alias("distinct_reviews"),
-                F.min("first_review_date").alias("first_review_date"),
-                F.max("last_review_date").alias("last_review_date"),
-            )
-        )
-        self.table.write(merged, number)
+        self.table.write(_totals(union_all(parts)), number)
+
+    def compact(self) -> None:
+        """Rewrite the totals with one row per listing, and the ids as one sorted run of files."""
+        self.table.compact(_totals)
+        self.seen.compact(lambda ids: ids.sort("id"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return _totals(self.table.read())
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("listing_id").agg(
+        F.zeroifnull(F.sum("distinct_reviews")).alias("distinct_reviews"),
+        F.min("first_review_date").alias("first_review_date"),
+        F.max("last_review_date").alias("last_review_date"),
+    )

@@ -10,12 +10,13 @@ from nightledger.incremental import queries
 from nightledger.incremental.fact import StoredFact
 from nightledger.incremental.listings import StoredListings
 from nightledger.incremental.summary import MonthlySummary
+from nightledger.incremental.warehouse import LiveWarehouse, describe_listings
 from nightledger.plans.cleaning import Cleaner
-from nightledger.plans.market import RawMarket
-from nightledger.plans.star import availability_fact
+from nightledger.quality.report import row_counts
+from nightledger.schemas import DIM_DATE, FACT_AVAILABILITY
 from nightledger.sources.files import Location
 from nightledger.sources.tables import TableFolder
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, stated, tuples
 
 OUT_OF_ORDER = ["update_id % 3 = 0", "scraped_at >= '2023-11-15'", "true"]
 
@@ -28,31 +29,35 @@ def cleaner(spark, awkward_dir):
 @pytest.fixture
 def fact(spark, cleaner, tmp_path):
     fact = StoredFact(spark, str(tmp_path / "fact"))
-    fact.store(availability_fact(cleaner))
+    fact.start_from(cleaner)
     return fact
 
 
 def test_the_fact_after_overlapping_batches(cleaner, fact, awkward_dir, tmp_path):
     for batch in OUT_OF_ORDER:
-        fact.merge(cleaner.raw["calendar_updates"].where(batch), cleaner)
+        fact.merge(cleaner.raw["calendar_updates"].where(batch))
     assert_same_rows(fact.read(), stated("fact_upsert", awkward_dir))
 
     updates = stated("night_updates", awkward_dir).to_pandas()
     assert fact.set_aside.read().count() == updates[["listing_id", "date"]].isna().any(axis=1).sum()
 
     files = set(tmp_path.rglob("*"))
-    fact.merge(cleaner.raw["calendar_updates"], cleaner)
+    fact.merge(cleaner.raw["calendar_updates"])
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_the_summary_after_overlapping_batches_and_a_stop(spark, awkward_dir, tmp_path):
-    market = RawMarket.in_folder(spark, awkward_dir)
-    first, second, everything = (market.raw["calendar_updates"].where(b) for b in OUT_OF_ORDER)
-    summary = MonthlySummary(spark, str(tmp_path), market)
-    summary.start()
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
+
+
+def test_the_summary_after_batches_a_stop_and_a_compaction(spark, cleaner, awkward_dir, tmp_path):
+    first, second, everything = (cleaner.raw["calendar_updates"].where(b) for b in OUT_OF_ORDER)
+    MonthlySummary(spark, str(tmp_path)).start_from(cleaner)
+    summary = MonthlySummary(spark, str(tmp_path))
     summary.merge(first)
     with patch.object(summary.table, "write", side_effect=OSError), pytest.raises(OSError):
         summary.merge(second)
+    summary.compact()
     summary.merge(everything)
     assert_same_rows(summary.read(), stated("monthly_summary_refresh", awkward_dir))
 
@@ -61,18 +66,63 @@ def test_the_summary_after_overlapping_batches_and_a_stop(spark, awkward_dir, tm
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_a_merge_rewrites_only_the_months_that_change(cleaner, fact):
+def test_a_merge_needs_no_raw_table_and_writes_only_its_changes(spark, cleaner, fact, tmp_path):
+    batch = cleaner.raw["calendar_updates"].where("date LIKE '2024-01-1%' AND listing_id > 0")
+    batch.write.parquet(str(tmp_path / "batch" / "calendar_updates.parquet"))
+    before = set(tmp_path.rglob("*"))
+    queries.fact_upsert(spark, str(tmp_path / "batch"), str(tmp_path / "fact"))
+    nights = batch.select("listing_id", "date").distinct().count()
+    assert rows_in(set(tmp_path.rglob("*")) - before) == nights > 0
+
+
+def test_compaction_rewrites_only_the_changed_months_and_may_stop(cleaner, fact):
     before = set(fact.table.live_folders())
-    fact.merge(cleaner.raw["calendar_updates"].where("date LIKE '2024-01-%'"), cleaner)
+    fact.merge(cleaner.raw["calendar_updates"].where("date LIKE '2024-01-%'"))
+    merged = fact.read().toArrow()
+    with patch.object(fact.changes, "compact", side_effect=OSError), pytest.raises(OSError):
+        fact.compact()
+    assert_same_rows(fact.read(), merged)
+    fact.compact()
+    assert fact.changes.read().isEmpty()
+    assert_same_rows(fact.read(), merged)
     rewritten = set(fact.table.live_folders()) - before
     assert [Path(month.path).name for month in rewritten] == ["month_id=202401"]
 
 
+def test_the_five_tables_change_together(spark, cleaner, awkward_dir, tmp_path):
+    updates = [cleaner.raw[name] for name in ("listing_updates", "calendar_updates")]
+    warehouse = LiveWarehouse(spark, str(tmp_path))
+    warehouse.start_from(cleaner.raw)
+    warehouse.refresh(updates[0].limit(0), updates[1].where(OUT_OF_ORDER[0]))
+    sizes, publish = tuples(row_counts(warehouse.tables())), Location.touch
+
+    def stop_before_the_tables_appear(mark: Location) -> None:
+        if "/tables/" in mark.path:
+            raise OSError
+        publish(mark)
+
+    with patch.object(Location, "touch", stop_before_the_tables_appear), pytest.raises(OSError):
+        warehouse.refresh(*updates)
+    assert tuples(row_counts(warehouse.tables())) == sizes
+
+    warehouse.refresh(*updates)
+    warehouse.compact()
+    tables, files = warehouse.tables(), set(tmp_path.rglob("*"))
+    listings = stated("warehouse_incremental_refresh", awkward_dir)
+    assert_same_rows(describe_listings(tables), listings)
+    nights = stated("fact_upsert", awkward_dir).drop("update_id")
+    assert_same_rows(tables[FACT_AVAILABILITY], nights)
+    dates = tables[FACT_AVAILABILITY].select("date_id").dropna().distinct()
+    assert tuples(tables[DIM_DATE], "date_id") == tuples(dates)
+    warehouse.refresh(*updates)
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_merge_that_stops_before_its_end_can_be_repeated(cleaner, fact, awkward_dir):
     with patch.object(Location, "touch", side_effect=OSError), pytest.raises(OSError):
-        fact.merge(cleaner.raw["calendar_updates"], cleaner)
+        fact.merge(cleaner.raw["calendar_updates"])
     assert_same_rows(fact.read().drop("update_id"), stated("build_fact_availability", awkward_dir))
-    fact.merge(cleaner.raw["calendar_updates"], cleaner)
+    fact.merge(cleaner.raw["calendar_updates"])
     assert_same_rows(fact.read(), stated("fact_upsert", awkward_dir))
 
 

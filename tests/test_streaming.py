@@ -8,8 +8,10 @@ from nightledger.sources.files import Location
 from nightledger.sources.tables import read_table, stream_table
 from nightledger.streaming import queries
 from nightledger.streaming.fact_ingest import FactIngest
+from nightledger.streaming.night_state import NightState
+from nightledger.streaming.review_totals import ReviewTotals
 from tests.compare import assert_same_rows, stated, tuples
-from tests.markets import as_arrow, awkward_market
+from tests.markets import as_arrow, as_frame, awkward_market
 
 SOURCES = {
     "stream_fact_ingest": "calendar",
@@ -55,6 +57,26 @@ def test_three_deliveries_and_two_stops(spark, awkward_dir, tmp_path, monkeypatc
     assert_same_rows(run(), stated(name, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "kind"), [("stream_night_state", NightState), ("stream_review_summary", ReviewTotals)]
+)
+def test_a_small_batch_writes_little_and_compaction_changes_nothing(
+    spark, awkward_dir, tmp_path, name, kind
+):
+    stream, rows = kind(spark, str(tmp_path)), awkward_market()[SOURCES[name]]
+    stream.store(stream.prepare(as_frame(spark, SOURCES[name], rows[5:])), 0)
+    stream.compact()
+    before = set(tmp_path.rglob("*.parquet"))
+    stream.store(stream.prepare(as_frame(spark, SOURCES[name], rows[:8])), 1)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 2 * 8
+
+    stream.compact()
+    expected = stated(name, awkward_dir)
+    assert stream.table.read().count() == expected.num_rows
+    assert_same_rows(stream.read(), expected)
+
+
 def test_refused_rows_are_kept_as_they_were_sent(spark, worked_dir, tmp_path):
     ingest = FactIngest(spark, str(tmp_path), read_table(spark, worked_dir, "listings"))
     ingest.catch_up(stream_table(spark, worked_dir, "calendar"))
