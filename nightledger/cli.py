@@ -10,20 +10,28 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.catalogue import all_queries
+from nightledger.incremental.fact import StoredFact
+from nightledger.incremental.summary import MonthlySummary
+from nightledger.incremental.warehouse import LiveWarehouse
 from nightledger.jobs import etl, load
 from nightledger.jobs.publish import publish_tables
 from nightledger.jobs.refresh import refresh_dashboards
+from nightledger.jobs.screening import Screening
 from nightledger.plans.cleaning import Home
 from nightledger.plans.market import Market, WarehouseMarket
 from nightledger.plans.measures import MEASURES, evaluate, rollup
 from nightledger.plans.to_date import to_date_revenue
+from nightledger.quality.diff import compare_builds
 from nightledger.quality.report import load_checks
 from nightledger.reports.dashboards import DATASETS
+from nightledger.reports.exported import processed_market, published_market
 from nightledger.runtime import build_session
 from nightledger.sources.catalog import Warehouse
 from nightledger.sources.database import Database, DatabaseSettings
 from nightledger.sources.processed_csv import read_processed
 from nightledger.sources.tables import TableFolder, read_table
+from nightledger.streaming.night_state import NightState
+from nightledger.streaming.review_totals import ReviewTotals
 
 DATABASE_PREFIX = "NIGHTLEDGER_DB_"
 
@@ -35,6 +43,15 @@ _RAW_READERS = {
     ),
 }
 
+# The queries that append changes, and what keeps their tables.
+_STORES = {
+    "fact_upsert": StoredFact,
+    "monthly_summary_refresh": MonthlySummary,
+    "warehouse_incremental_refresh": LiveWarehouse,
+    "stream_night_state": NightState,
+    "stream_review_summary": ReviewTotals,
+}
+
 Options = argparse.Namespace
 
 
@@ -42,6 +59,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The exit code is 1 if a strict load refused a table."""
     options = _parser().parse_args(argv)
     result = options.run(spark or build_session(), options)
+    if result is None:
+        return 0
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -74,12 +93,26 @@ def _verify(spark: SparkSession, options: Options) -> DataFrame:
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the warehouse to the database in NIGHTLEDGER_DB_URL, _USER and _PASSWORD."""
-    names = (setting.name for setting in fields(DatabaseSettings))
-    settings = {name: os.environ.get(DATABASE_PREFIX + name.upper(), "") for name in names}
-    database = Database(spark, DatabaseSettings.from_mapping(settings))
+    database = _database(spark)
     return publish_tables(_warehouse(spark, options).tables(), database)
 
 
+def _screen(spark: SparkSession, options: Options) -> DataFrame:
+    """Count the fields of all processed records, and keep the ragged ones with their text."""
+    return Screening(spark, options.output).run(options.processed)
+
+
+def _diff(spark: SparkSession, options: Options) -> DataFrame:
+    """Compare the warehouse with an earlier one, telling changes from renumbered keys."""
+    before = Warehouse(spark, options.before, f"{options.namespace}_before").register()
+    return compare_builds(before.tables(), _warehouse(spark, options).tables())
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold the changes that a merge or a stream has appended into its tables."""
+    _STORES[options.name](spark, options.output).compact()
+
+
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     """Store the dashboard datasets."""
     return refresh_dashboards(spark, _market(spark, options), options.output)
@@ -111,8 +144,19 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace).register()
 
 
+def _database(spark: SparkSession) -> Database:
+    names = (setting.name for setting in fields(DatabaseSettings))
+    settings = {name: os.environ.get(DATABASE_PREFIX + name.upper(), "") for name in names}
+    return Database(spark, DatabaseSettings.from_mapping(settings))
+
+
 def _market(spark: SparkSession, options: Options) -> Market:
-    market = WarehouseMarket(_warehouse(spark, options).tables())
+    if options.processed:
+        market = processed_market(spark, options.processed)
+    elif options.database:
+        market = published_market(_database(spark))
+    else:
+        market = WarehouseMarket(_warehouse(spark, options).tables())
     return market.sliced(**{attribute: values for attribute, *values in options.slice})
 
 
@@ -125,7 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, metavar="FOLDER")
     stored.add_argument("--namespace", default="rentals")
 
-    sliced = argparse.ArgumentParser(add_help=False, parents=[stored])
+    sliced = argparse.ArgumentParser(add_help=False)
+    source = sliced.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", metavar="FOLDER")
+    source.add_argument("--processed", metavar="FOLDER", help="read processed CSV without a load")
+    source.add_argument("--database", action="store_true", help="read what publish has stored")
+    sliced.add_argument("--namespace", default="rentals")
     sliced.add_argument(
         "--slice", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
     )
@@ -151,6 +200,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--processed", required=True, metavar="FOLDER")
     option("--quarantine", action="store_true", help="set bad records aside instead of stopping")
 
+    option = command("screen", _screen)
+    option("--processed", required=True, metavar="FOLDER")
+    option("--output", required=True, metavar="FOLDER")
+
+    option = command("diff", _diff, stored)
+    option("--before", required=True, metavar="FOLDER")
+
+    option = command("compact", _compact)
+    option("name", choices=_STORES, metavar="NAME", help=", ".join(_STORES))
+    option("--output", required=True, metavar="FOLDER", help="where the query keeps its tables")
+
     command("verify", _verify, stored)
     command("publish", _publish, stored)
 

@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.incremental.sightings import updated_raw_tables
 from nightledger.jobs import etl, load
 from nightledger.jobs.publish import publish_tables
 from nightledger.jobs.refresh import refresh_dashboards
 from nightledger.plans.cleaning import Cleaner
 from nightledger.plans.market import RawMarket, WarehouseMarket
 from nightledger.plans.star import BuiltTables
+from nightledger.quality.diff import compare_builds
 from nightledger.quality.records import with_declared_types
 from nightledger.quality.report import load_checks
+from nightledger.reports import exported
 from nightledger.reports.dashboards import market_report
-from nightledger.runtime import new_run_folder
-from nightledger.schemas import DIM_LISTING
+from nightledger.runtime import for_each, new_run_folder, stage
+from nightledger.schemas import DIM_LISTING, Tables
 from nightledger.sources.catalog import Warehouse
 from nightledger.sources.database import Database, DatabaseSettings, in_process_database
 from nightledger.sources.processed_csv import read_processed, write_processed
@@ -124,14 +127,40 @@ def database_bulk_load(
     Without connection ``settings`` this is a trial run against a database inside the job's own
     process, which only a local session can use.
     """
-    if settings is None:
-        target = in_process_database(spark)
-    else:
-        target = nullcontext(Database(spark, DatabaseSettings.from_mapping(settings)))
-    with target as database:
-        _, warehouse = _destinations(spark, None)
-        load.load_with_quarantine(BuiltTables(Cleaner(TableFolder(spark, data_dir))), warehouse)
-        return publish_tables(warehouse.tables(), database)
+    with _database(spark, settings) as database:
+        return publish_tables(_valid_tables(spark, data_dir), database)
+
+
+def database_report(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Publish like ``database_bulk_load``, then answer the saved selections from the database."""
+    selections = read_table(spark, data_dir, "slicer_selections")
+    with _database(spark, settings) as database:
+        database.publish(_valid_tables(spark, data_dir))
+        return stage(exported.cards_per_selection(exported.published_market(database), selections))
+
+
+def processed_csv_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the tables, and report from those files alone, with unmatched nights as blanks."""
+    processed_dir = output_dir or new_run_folder(spark, "processed")
+    etl_full_rebuild(spark, data_dir, processed_dir)
+    return exported.cards_with_blanks(exported.processed_market(spark, processed_dir))
+
+
+def rebuild_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a build without the later sightings and one with them, and say what changed."""
+    folder, raw = output_dir or new_run_folder(spark, "builds"), TableFolder(spark, data_dir)
+    inputs = {"old": raw, "new": updated_raw_tables(raw)}
+
+    def stored_build(name: str) -> Tables:
+        _, warehouse = _destinations(spark, f"{folder}/{name}")
+        load.store_as_built(BuiltTables(Cleaner(inputs[name])), warehouse)
+        return warehouse.tables()
+
+    return compare_builds(**for_each(spark, inputs, stored_build))
 
 
 def dashboard_refresh(
@@ -142,6 +171,20 @@ def dashboard_refresh(
     return refresh_dashboards(spark, market, output_dir or new_run_folder(spark, "dashboards"))
 
 
+def _database(
+    spark: SparkSession, settings: Mapping[str, str] | None
+) -> AbstractContextManager[Database]:
+    if settings is None:
+        return in_process_database(spark)
+    return nullcontext(Database(spark, DatabaseSettings.from_mapping(settings)))
+
+
+def _valid_tables(spark: SparkSession, data_dir: str) -> Tables:
+    _, warehouse = _destinations(spark, None)
+    load.load_with_quarantine(BuiltTables(Cleaner(TableFolder(spark, data_dir))), warehouse)
+    return warehouse.tables()
+
+
 def _destinations(spark: SparkSession, output_dir: str | None) -> tuple[str, Warehouse]:
     """Each output folder gets its own namespace, so that runs never share a table."""
     folder = output_dir or new_run_folder(spark, "warehouse")

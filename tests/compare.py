@@ -18,12 +18,16 @@ from nightledger.schemas import INPUT_TABLES
 
 def stated(name: str, folder: str) -> pa.Table:
     """The result of the library's SQL statement ``name`` over the input tables in ``folder``."""
+    return result_of(statements.sql_for(name), folder)
+
+
+def result_of(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
-        return connection.sql(statements.sql_for(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def physical_plan(rows: DataFrame) -> str:

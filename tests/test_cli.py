@@ -39,6 +39,9 @@ def test_from_raw_files_to_reports(run, tmp_path):
     assert tuples(cards, "listing_count", "estimated_revenue") == [(4, 1200)]
     _, cities = run("measure nights --by city --subtotals --warehouse @/store --slice year 2016")
     assert tuples(cities) == [(0, "Lyon", 3), (1, None, 3)]
+    _, unloaded = run("report overview_kpis --processed @/csv --slice month_name January May")
+    assert tuples(unloaded) == tuples(cards)
+    assert tuples(run("measure nights --by city --processed @/csv")[1]) == [("Lyon", 6)]
     _, running = run("to-date --by year --warehouse @/store")
     assert tuples(running, "revenue_ytd") == [(630,), (1200,)]
     assert run("refresh --warehouse @/store --output @/pages")[1].count() == 10
@@ -52,10 +55,11 @@ def test_a_refused_table_fails_the_command_unless_there_is_a_quarantine(run, tmp
     assert run("load --processed @/csv --warehouse @/store --quarantine")[0] == 0
 
 
-def test_any_query_by_name(run, worked_dir, tmp_path):
+def test_any_query_by_name(spark, run, worked_dir, tmp_path):
     _, months = run(f"query fact_partitioned_write --tables {worked_dir} --output @/fact")
     assert tuples(months, "month_id", "estimated_revenue") == [(201612, 630), (201701, 1200)]
     assert len(list(tmp_path.glob("fact/nights/*/month_id=*"))) == 2
+    assert main(["compact", "fact_upsert", "--output", str(tmp_path / "fact")], spark) == 0
 
 
 def test_publishing_needs_connection_settings(run, monkeypatch):
