@@ -1,9 +1,10 @@
 """Tell stays from host closures, which the calendar shows alike as unavailable nights.
 
-Each run of unavailable nights starts with a chance of being a stay that depends on its length.
-Two signs then move the odds: a review soon after the run, and an update that saw one of its
-nights turn from open to booked. How much a sign says is measured on the market itself, from how
-often it comes with short runs, which are nearly all stays, and with very long ones, which aren't.
+Each run of unavailable nights starts with a chance of being a stay that depends on its length,
+either assumed or learned from what hosts say. Two signs then move the odds: a review soon after
+the run, and an update that saw one of its nights turn from open to booked. How much a sign says is
+measured on the market itself, from how often it comes with short runs, which are nearly all stays,
+and with very long ones, which aren't.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.availability import is_booked
 from nightledger.functions.money import TOTAL, ratio, sum_cents, to_cents
 from nightledger.functions.parsing import readable_amount
+from nightledger.operators.lookup import lookup
 from nightledger.plans.cleaning import Cleaner, dated
 from nightledger.plans.star import listing_attributes
 from nightledger.reports.demand import availability_changes
@@ -25,15 +27,21 @@ STAY_CHANCE_IF_LONGER = 0.05
 STAY_CHANCE_IF_BELOW_MINIMUM = 0.5
 REVIEW_DELAY_DAYS = 14
 
+_LENGTH_BANDS = (7, 14, 30, 45, 60, 75, 90)
 _SIGNS = ("reviewed", "picked_up")
 
 
-def correct_for_closures(cleaner: Cleaner, updates: DataFrame) -> DataFrame:
+def correct_for_closures(
+    cleaner: Cleaner, updates: DataFrame, statements: DataFrame | None = None
+) -> DataFrame:
     """Per listing with dated nights: occupancy and revenue as estimated, and without closures.
 
-    The corrected figures weigh every unavailable night by the chance that its run is a stay.
+    The corrected figures weigh every unavailable night by the chance that its run is a stay. If
+    some hosts have made ``statements``, the chances by length are learned from those.
     """
-    runs = with_stay_chance(stage(calendar_runs(cleaner, updates)))
+    runs = stage(calendar_runs(cleaner, updates))
+    prior = assumed_stay_chance() if statements is None else stated_stay_chance(runs, statements)
+    runs = with_stay_chance(runs, prior)
     nights, unavailable = F.sum("nights"), F.sum("unavailable_nights")
     likely = F.sum(F.col("unavailable_nights") * F.col("stay_chance"))
     likely_revenue = (F.col("revenue") * F.col("stay_chance")).cast(TOTAL)
@@ -99,13 +107,40 @@ def _listing_days(calendar: DataFrame, reviews: DataFrame, updates: DataFrame) -
     )
 
 
-def with_stay_chance(runs: DataFrame) -> DataFrame:
-    """Add ``stay_chance`` to ``calendar_runs``."""
+def assumed_stay_chance() -> Column:
+    """The chance that a run is a stay, from its length alone and without any testimony."""
     length = F.col("length")
     prior = F.lit(STAY_CHANCE_IF_LONGER)
     for nights, chance in sorted(STAY_CHANCE_BY_LENGTH.items(), reverse=True):
         prior = F.when(length <= nights, chance).otherwise(prior)
-    prior = F.least(prior, F.when(length < F.col("minimum_nights"), STAY_CHANCE_IF_BELOW_MINIMUM))
+    return F.least(prior, F.when(length < F.col("minimum_nights"), STAY_CHANCE_IF_BELOW_MINIMUM))
+
+
+def stated_stay_chance(runs: DataFrame, statements: DataFrame) -> Column:
+    """Per band of lengths, the share of the ``runs``' nights that their hosts call stays.
+
+    Statements with another reason or without a sound span are ignored, and a repeated one counts
+    once. The assumed chance weighs as much as one stated run, so it stands where there is none.
+    """
+    spans = statements.where(F.col("reason").isin("stay", "closure"))
+    spans = spans.selectExpr("listing_id", "first_date AS since", "last_date AS until", "reason")
+    paired = lookup(spans.dropna().distinct(), runs.where("length > 0"), "listing_id", "inner")
+    last_night = F.date_add("first_date", F.col("length").cast("int") - 1)
+    shared = F.datediff(F.least("until", last_night), F.greatest("since", "first_date")) + 1
+    share = F.sum(F.when(F.col("reason") == "stay", shared).otherwise(0)) / F.sum(shared)
+
+    band = sum((F.col("length") > limit).cast("int") for limit in _LENGTH_BANDS)
+    by_run = paired.where(shared > 0).groupBy("listing_id", "first_date", band.alias("band"))
+    by_band = by_run.agg(share.alias("share")).groupBy("band").agg(F.sum("share"), F.count("*"))
+    chance = assumed = assumed_stay_chance()
+    for number, stays, stated in by_band.collect():
+        chance = F.when(band == number, (stays + assumed) / (stated + 1)).otherwise(chance)
+    return chance
+
+
+def with_stay_chance(runs: DataFrame, prior: Column) -> DataFrame:
+    """Add ``stay_chance`` to ``calendar_runs``: the ``prior`` chance, moved by the signs."""
+    length = F.col("length")
 
     def weights(sign: str) -> Column:
         """What the sign's presence and absence do to the odds; nothing if stays don't favour it."""

@@ -43,3 +43,9 @@ def blocked_night_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's occupancy and revenue once likely host closures are taken out."""
     raw = TableFolder(spark, data_dir)
     return correct_for_closures(Cleaner(raw), raw["calendar_updates"])
+
+
+def stated_closure_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for all listings, with the odds of a closure learned from some hosts' statements."""
+    raw = TableFolder(spark, data_dir)
+    return correct_for_closures(Cleaner(raw), raw["calendar_updates"], raw["host_statements"])

@@ -7,10 +7,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.plans.cleaning import Cleaner
-from nightledger.plans.market import RawMarket
+from nightledger.plans.market import RawMarket, WarehouseMarket
 from nightledger.plans.measures import MEASURES, evaluate
+from nightledger.plans.star import BuiltTables
 from nightledger.plans.to_date import running_revenue, to_date_revenue
-from nightledger.reports import dashboards, demand, estimates, maps, prices, selections
+from nightledger.reports import dashboards, demand, estimates, maps, prices, questions, selections
+from nightledger.runtime import for_each, stage
 from nightledger.schemas import AREA_GROUP
 from nightledger.sources.tables import TableFolder, read_table
 
@@ -26,6 +28,14 @@ def measure_query(
     return evaluate(RawMarket.in_folder(spark, data_dir).sliced(**slicers or {}), measures, by)
 
 
+def saved_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all saved questions as one long table, from one build of the warehouse."""
+    raw = TableFolder(spark, data_dir)
+    built = BuiltTables(Cleaner(raw))
+    market = WarehouseMarket(for_each(spark, built, lambda table: stage(built[table])))
+    return questions.answer_questions(market, raw["measure_questions"])
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview cards: eleven measures over the whole market."""
     return dashboards.overview_kpis(RawMarket.in_folder(spark, data_dir))

@@ -69,6 +69,19 @@ INPUT_TABLES = {
         "room_types": "ARRAY<STRING>",
         "area_groups": "ARRAY<STRING>",
     },
+    "measure_questions": {
+        "question_id": "BIGINT",
+        "measures": "ARRAY<STRING>",
+        "attributes": "ARRAY<STRING>",
+        "slicers": "ARRAY<STRUCT<attribute: STRING, value: STRING>>",
+    },
+    "host_statements": {
+        "statement_id": "BIGINT",
+        "listing_id": "BIGINT",
+        "first_date": "DATE",
+        "last_date": "DATE",
+        "reason": "STRING",
+    },
 }
 
 AREA_GROUP = "neighbourhood_group_cleansed"

@@ -24,7 +24,11 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "DATE": pa.date32(),
     "ARRAY<STRING>": pa.list_(pa.string()),
+    "ARRAY<STRUCT<attribute: STRING, value: STRING>>": pa.list_(
+        pa.struct({"attribute": pa.string(), "value": pa.string()})
+    ),
 }
 
 

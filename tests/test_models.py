@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.models import queries
 from nightledger.models.area_effects import adjusted_area_prices
 from nightledger.models.bookings import forecast_booking_rates, predict_night_bookings
+from nightledger.models.closures import correct_for_closures
 from nightledger.models.listing_prices import predict_listing_prices
 from nightledger.models.segments import FEATURES, segment_listings
 from nightledger.plans.market import RawMarket
@@ -27,6 +28,7 @@ MODELS = [
     "night_booking_model",
     "booking_rate_forecast",
     "blocked_night_inference",
+    "stated_closure_correction",
 ]
 
 
@@ -203,6 +205,23 @@ def test_closures_are_told_from_stays_where_the_truth_is_known(spark, tmp_path):
     assert np.allclose(found.corrected_revenue.astype(float), 10 * guesses[0], atol=0.1)
 
 
+def test_statements_of_some_hosts_help_to_predict_those_of_the_others(spark, sample_dir):
+    cleaner = RawMarket.in_folder(spark, sample_dir).cleaner
+    statements, updates = cleaner.raw["host_statements"], cleaner.raw["calendar_updates"]
+    held_out = F.hash("listing_id") % 2 == 0
+    closed = {}
+    for _, listing_id, first, last, reason in statements.where(held_out).dropna().collect():
+        nights = pd.date_range(first, last) if reason == "closure" else ()
+        closed.setdefault(listing_id, set()).update(nights)
+
+    def error(known_statements) -> float:
+        found = correct_for_closures(cleaner, updates, known_statements).toPandas()
+        stated_closed = found.listing_id.map({key: len(nights) for key, nights in closed.items()})
+        return (found.likely_closed_nights - stated_closed).abs().mean()
+
+    assert error(statements.where(~held_out)) < 0.7 * error(None)
+
+
 def test_corrections_start_from_the_plain_estimates(spark, awkward_dir):
     nights = stated("market_rows", awkward_dir)
     nights = nights.filter(pc.field("known") & pc.field("date").is_valid())
