@@ -61,12 +61,12 @@ def write_shards(
         F.struct("*").alias("row"),
     )
     size = F.sum("bytes").alias("bytes")
-    alike = stage(records.groupBy("shard", "ticket").agg(size))
+    alike = stage(records.groupBy("shard", "ticket").agg(size, F.count("*").alias("rows")))
     largest_shard = alike.groupBy("shard").agg(size).agg(F.max("bytes")).first()[0]
     buckets = math.ceil((largest_shard or 1) / bucket_bytes)
 
-    records = _with_crowds_split(records, stage(alike.where(F.col("bytes") > bucket_bytes)))
-    scattered = records.select(
+    crowds = stage(alike.where((F.col("rows") > 1) & (F.col("bytes") > bucket_bytes)))
+    scattered = _with_crowds_split(records, crowds).select(
         (F.col("shard") * buckets + F.pmod("ticket", buckets)).cast("int").alias("pile"),
         F.struct("ticket", "row").alias("record"),
     ).repartitionById(shards * buckets, "pile")
