@@ -10,6 +10,7 @@ share one, and only the runs around a shared anchor are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,12 +48,21 @@ class SubstringDedup:
 
         A span has the ``start`` (from 0) and the ``length`` of a cut in the old text's code points.
         """
+        texts = docs.select(F.col("doc_id").cast("long"), utf8()).where("doc_id IS NOT NULL")
+        banding = Banding.tuned(self.percent / 100, self.recall)
+        hasher = PassageHasher(self.min_words, self.width, banding)
         with scratch_tables(docs.sparkSession) as store:
-            texts = docs.select(F.col("doc_id").cast("long"), utf8()).where("doc_id IS NOT NULL")
-            suspects = store(self._suspects(texts, store))
+
+            def result_of(step: Callable[[DataFrame, Stage], DataFrame], rows: DataFrame):
+                """Keep what a step gives, and free its own tables before the next one starts."""
+                with scratch_tables(docs.sparkSession) as briefly:
+                    return store(step(rows, briefly))
+
+            places = result_of(_shared_places, texts.mapInArrow(hasher.marks, MARKS))
+            suspects = store(_details(texts.join(places, "doc_id"), hasher))
             cuts = stage(
-                self._repeated_runs(suspects, store)
-                .unionByName(self._repeated_paragraphs(suspects, store))
+                result_of(self._repeated_runs, suspects)
+                .unionByName(result_of(self._repeated_paragraphs, suspects))
                 .groupBy("doc_id", "text_hash")
                 .agg(F.collect_list(F.struct("word", "n_words")).alias("removed_spans"))
             )
@@ -67,29 +77,14 @@ class SubstringDedup:
         shortened = F.col("row").withField("text", F.col("text"))
         return left.select(shortened.alias("row")).select("row.*")
 
-    def _suspects(self, texts: DataFrame, store: Stage) -> DataFrame:
-        """Per text, the ``runs`` and ``paragraphs`` around the marks that other documents have."""
-        banding = Banding.tuned(self.percent / 100, self.recall)
-        hasher = PassageHasher(self.min_words, self.width, banding)
-        marks = store(texts.mapInArrow(hasher.marks, MARKS))
-        is_band, word = F.col("is_band"), F.col("word")
-        places = (
-            _with_first_holder(marks, store)
-            .groupBy("doc_id")
-            .agg(
-                F.collect_set(F.when(~is_band, word)).alias("anchors"),
-                F.collect_set(F.when(is_band, word)).alias("collided"),
-            )
-        )
-        inputs = map(F.col, ("text", "anchors", "collided"))
-        found = with_computed(texts.join(store(places), "doc_id"), hasher.details, DETAILS, *inputs)
-        return found.select("doc_id", F.hash("text").alias("text_hash"), "runs", "paragraphs")
-
     def _repeated_runs(self, suspects: DataFrame, store: Stage) -> DataFrame:
+        """Runs that start less than ``min_words`` apart overlap, and so merge into one cut."""
         runs = suspects.select("doc_id", "text_hash", F.inline("runs"))
         later = _with_first_holder(runs, store).where("doc_id > first")
-        n_words = F.lit(self.min_words).cast("long").alias("n_words")
-        return later.select("doc_id", "text_hash", "word", n_words)
+        near = F.expr(f"word DIV {self.min_words}").alias("near")
+        n_words = (F.max("word") - F.min("word") + self.min_words).alias("n_words")
+        overlapping = later.groupBy("doc_id", "text_hash", near)
+        return overlapping.agg(F.min("word").alias("word"), n_words).drop("near")
 
     def _repeated_paragraphs(self, suspects: DataFrame, store: Stage) -> DataFrame:
         paragraphs = suspects.select("doc_id", "text_hash", F.inline("paragraphs"))
@@ -106,6 +101,26 @@ class SubstringDedup:
         return lookup(places, by_set, "id").where("doc_id > keeper").drop("id", "keeper")
 
 
+def _shared_places(marks: DataFrame, store: Stage) -> DataFrame:
+    """Per document, where its ``anchors`` and paragraph bands are that another one has too."""
+    is_band, word = F.col("is_band"), F.col("word")
+    return (
+        _with_first_holder(store(marks), store)
+        .groupBy("doc_id")
+        .agg(
+            F.collect_set(F.when(~is_band, word)).alias("anchors"),
+            F.collect_set(F.when(is_band, word)).alias("collided"),
+        )
+    )
+
+
+def _details(marked: DataFrame, hasher: PassageHasher) -> DataFrame:
+    """Per text, the ``runs`` and ``paragraphs`` at its shared places."""
+    inputs = map(F.col, ("text", "anchors", "collided"))
+    found = with_computed(marked, hasher.details, DETAILS, *inputs)
+    return found.select("doc_id", F.hash("text").alias("text_hash"), "runs", "paragraphs")
+
+
 def _with_first_holder(keyed: DataFrame, store: Stage) -> DataFrame:
     """The rows whose ``key`` several documents have, with the ``first`` of these documents."""
     ends = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
