@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,9 +38,10 @@ def with_computed(
     """
     fields = StructType.fromDDL(schema)
 
-    def in_portions(given: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(given)
-        return pa.concat_arrays([structs_of(**compute(portion)) for portion in portions(batch)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            for portion in portions(batch):
+                yield structs_of(**compute(portion))
 
     # So marked, the function is run once and not again inside each later use of its result.
     computed = F.arrow_udf(in_portions, fields).asNondeterministic()(F.struct(*inputs))

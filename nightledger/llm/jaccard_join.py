@@ -71,7 +71,7 @@ class JaccardJoin:
         Of rows with the same id and text, one stays.
         """
         groups = self.groups(docs)
-        later = groups.where("doc_id <> component_id").select("doc_id")
+        later = stage(groups.where("doc_id <> component_id").select("doc_id"))
         packed = docs.select("doc_id", F.struct("*").alias("row"))
         kept = packed.join(later, "doc_id", "left_anti")
         if not groups.where("n_rows > 1").isEmpty():

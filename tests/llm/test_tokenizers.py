@@ -24,7 +24,7 @@ TIKTOKEN = tiktoken.Encoding(
 )
 COUNTER, SHORT_SECTIONS = TokenCounter(MODEL), byte_bpe.Codec(RANKS, section_chars=2)
 
-TEXTS = [*ODD_TEXTS, prose("long", 100_000), "a" * 50_001, " " * 70_000 + "x", "梦" * 40_000]
+TEXTS = [*ODD_TEXTS, prose("long", 200_000), "a" * 50_001, " " * 70_000 + "x", "梦" * 40_000]
 ROWS = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "no id")]
 FRAGMENTS = st.sampled_from([*" \n\r\t\xa0\x1f 'sthe.,-1é▁梦🙂", "  ", "ing", "'ll", "<s>"])
 ANY_TEXT = st.lists(FRAGMENTS | st.characters(codec="utf-8"), max_size=60).map("".join)
