@@ -53,11 +53,14 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def probably_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def probably_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], negate: bool = False
+) -> DataFrame:
     """The ``rows`` whose keys are among the ``others``, and perhaps more, without a shuffle.
 
     This is a Bloom filter of a fixed size, so its broadcast is bounded. It lets about one row in a
-    hundred through by chance with three million other keys, and more with more.
+    hundred through by chance with three million other keys, and more with more. With ``negate``,
+    the result is all the other rows, whose keys are surely not among the ``others``.
     """
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, _FILTER_WORDS)
@@ -66,7 +69,7 @@ def probably_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     mask = first.bitwiseOR(second)
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     matches = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), matches, "left_semi")
+    return rows.join(F.broadcast(words), matches, "left_anti" if negate else "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
