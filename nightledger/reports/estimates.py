@@ -1,4 +1,4 @@
-"""Estimates with a known error, for inputs where exact answers cost too much."""
+"""Sketch-based estimates with a known error, for inputs where exact answers cost too much."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from nightledger.functions.dates import month_id
 from nightledger.functions.money import PRICE
 from nightledger.functions.parsing import known_number
 from nightledger.operators.lookup import lookup
-from nightledger.operators.ranking import exact_quantiles
 from nightledger.plans.cleaning import (
     FILLED_WITH_MEDIAN,
     NIGHT_PRICE,
@@ -24,6 +23,8 @@ from nightledger.schemas import AREA_GROUP
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_PIECE = 1000
+
 
 def filling_medians(cleaner: Cleaner, accuracy: int = 5000) -> DataFrame:
     """A value for each filling median that is off by at most ``1 / accuracy`` in rank.
@@ -48,22 +49,32 @@ def filling_medians(cleaner: Cleaner, accuracy: int = 5000) -> DataFrame:
     return cleaner.raw["listings"].agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def price_quantiles(market: RawMarket) -> DataFrame:
-    """Typical and high asking prices by area and month, off by less than one place in rank.
+def price_quantiles(market: RawMarket, accuracy: int = 1000) -> DataFrame:
+    """Typical and high asking prices by area and month, off by at most ``1 / accuracy`` in rank.
 
-    Nights are counted by listing, month and price before any join. Those counts are smaller than
-    the nights that a sketch would have to be fed with, so the quantiles are read from them.
+    Nights travel to the listings as counts by month and price, a large count in several pieces,
+    and are spelled out again only to feed the sketches.
     """
-    group, month = (AREA_GROUP, "month_id"), month_id(F.col("date")).alias("month_id")
+    month, count = month_id(F.col("date")).alias("month_id"), F.col("count")
     offered = dated(market.raw["calendar"].dropna(subset="price"))
-    asked = stage(with_own_price(offered.groupBy("listing_id", month, "price").count()))
-    labelled = lookup(asked, market.listings(AREA_GROUP), "listing_id", "inner")
-    counts = labelled.groupBy(*group, "price").agg(F.sum("count").alias("count"))
-    nights = [F.sum("count").alias("nights")]
-    found = exact_quantiles(
-        counts, group, "price", PRICE_QUANTILES, F.col("count"), nights, interpolate=False
+    counts = with_own_price(offered.groupBy("listing_id", month, "price").count())
+    pieces = counts.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_PIECE))))
+    pieces = stage(pieces.withColumn("count", F.least(count - F.col("first"), F.lit(_PIECE))))
+
+    prices = F.explode(F.array_repeat(F.col("price").cast("double"), count.cast("int")))
+    quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
+    # Spark sorts rows by group to build many sketches, and a number sorts faster than a name.
+    sort_key = F.xxhash64(AREA_GROUP, "month_id").alias("sort_key")
+    return (
+        lookup(pieces, market.listings(AREA_GROUP), "listing_id", "inner")
+        .withColumn("price", prices)
+        .groupBy(sort_key, AREA_GROUP, "month_id")
+        .agg(
+            F.count("*").alias("nights"),
+            *(quantiles[n].cast(PRICE).alias(name) for n, name in enumerate(PRICE_QUANTILES)),
+        )
+        .drop("sort_key")
     )
-    return found.withColumns({name: F.col(name).cast(PRICE) for name in PRICE_QUANTILES})
 
 
 def booked_listings(market: Market, precision_bits: int = 15) -> DataFrame:
