@@ -79,10 +79,10 @@ def judge(measured: DataFrame, host: Column, rules: Rules = Rules()) -> DataFram
 
     A document is kept if it fails no rule and its ``host`` is not blocked; a value exactly at a
     limit passes. A document with a null host answers only for itself. Each row stays and counts
-    for its host, repeated or not, and an empty table stays empty.
+    for its host, repeated or not, and an empty table stays empty. ``measured`` is read twice.
     """
     failed = [F.when(failure, name) for name, failure in rules.failures().items()]
-    checked = stage(measured.withColumn("failed_rules", F.array_compact(F.array(*failed))))
+    checked = measured.withColumn("failed_rules", F.array_compact(F.array(*failed)))
     passed = F.size("failed_rules") == 0
     outcomes = checked.select(host.alias("host"), (~passed).alias("failed"))
     verdicts = host_verdicts(outcomes, rules.max_host_failure_rate)
@@ -92,7 +92,10 @@ def judge(measured: DataFrame, host: Column, rules: Rules = Rules()) -> DataFram
 
 
 def drop_low_quality(docs: DataFrame, host: Column, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with just the columns that they had."""
+    """The rows of ``docs`` that ``judge`` keeps, with just the columns that they had.
+
+    The texts are measured twice, once for their hosts, rather than stored or shuffled in between.
+    """
     packed = docs.select(F.struct("*").alias("document"), "text", host.alias("host"))
     judged = judge(measure(packed).drop("text"), F.col("host"), rules)
     return judged.where("kept").select("document.*")

@@ -92,7 +92,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality measures and its verdict, with its source as its host."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
-    judged = quality.judge(quality.measure(docs).drop("text"), F.col("source"))
+    judged = quality.judge(stage(quality.measure(docs).drop("text")), F.col("source"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_phrases"]))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     reasons = ("failed_rules", "host_failure_rate", "host_blocked")
