@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from nightledger.llm.arrays import structs_of
 from nightledger.llm.words import portions
-from nightledger.operators.lookup import lookup, named
+from nightledger.operators.lookup import lookup, named, probably_in
+from nightledger.runtime import union_all
 
 T = TypeVar("T")
 
@@ -51,17 +52,22 @@ def with_computed(
 
 
 def with_facts(
-    rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], hot: bool = True
+    rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], sparse: bool = False
 ) -> DataFrame:
     """Add the other columns of the one row of ``facts`` that has a row's ``keys``, or nulls.
 
-    A null key matches a null key. Unless ``hot`` is off, keys with many rows are split.
+    A null key matches a null key. Keys with many rows are split. If the facts are ``sparse``
+    instead, for few rows and no hot key, then the rows without any are not shuffled at all.
     """
     added = [name for name in facts.columns if name not in keys]
     key = F.struct(*(value.alias(name) for name, value in keys.items()))
     left = rows.select(key.alias("_key"), F.struct("*").alias("_row"))
     right = facts.select(F.struct(*keys).alias("_key"), *added)
-    joined = lookup(left, right, "_key") if hot else left.join(right, "_key", "left")
+    if sparse:
+        some, rest = (probably_in(left, right, ["_key"], negate) for negate in (False, True))
+        joined = union_all([some.join(right, "_key", "left"), rest])
+    else:
+        joined = lookup(left, right, "_key")
     others = rows.drop(*map(named, added)).columns
     return joined.select(*(F.col("_row")[name].alias(name) for name in others), *added)
 

@@ -20,7 +20,7 @@ from nightledger.llm.columns import utf8, with_computed, with_facts
 from nightledger.llm.minhash import Banding
 from nightledger.llm.passages import CUT_TEXT, DETAILS, MARKS, PassageHasher, cut_texts
 from nightledger.llm.verification import BLOCK_SETS, linked_groups
-from nightledger.operators.lookup import lookup
+from nightledger.operators.lookup import lookup, probably_in
 from nightledger.runtime import Stage, scratch_tables, stage
 
 
@@ -59,7 +59,8 @@ class SubstringDedup:
                     return store(step(rows, briefly))
 
             places = result_of(_shared_places, texts.mapInArrow(hasher.marks, MARKS))
-            suspects = store(_details(texts.join(places, "doc_id"), hasher))
+            suspects = probably_in(texts, places, ["doc_id"]).join(places, "doc_id")
+            suspects = store(_details(suspects, hasher))
             cuts = stage(
                 result_of(self._repeated_runs, suspects)
                 .unionByName(result_of(self._repeated_paragraphs, suspects))
@@ -68,7 +69,8 @@ class SubstringDedup:
             )
         keys = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.hash(utf8())}
         inputs = (utf8(), F.isnull("text").alias("is_null"), F.col("removed_spans").alias("cuts"))
-        return with_computed(with_facts(docs, cuts, keys, hot=False), cut_texts, CUT_TEXT, *inputs)
+        marked = with_facts(docs, cuts, keys, sparse=True)
+        return with_computed(marked, cut_texts, CUT_TEXT, *inputs)
 
     def drop_repeats(self, docs: DataFrame) -> DataFrame:
         """``docs`` with their texts cut and no column added; a row cut down to nothing goes."""
