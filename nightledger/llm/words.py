@@ -24,7 +24,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def portions(batch: pa.RecordBatch, size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """The batch in slices with about ``size`` bytes of ``text``. No text is cut."""
+    """The batch in slices with about ``size`` bytes of ``text``. No text is cut.
+
+    Workers outlive their tasks, so memory that earlier batches have freed is first given back.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
     for first, end in pairwise(run_offsets(starts // size)):
         yield batch.slice(first, end - first)
