@@ -3,10 +3,10 @@
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). All lists are
 cut at the same documents, and the queries of a batch move from block to block together:
 
-1. A query skips a block if the block maxima of its terms add up to less than its threshold, the
-   k-th best score so far.
+1. A query skips the shard if the maxima of its lists add up to less than its threshold, the k-th
+   best score so far.
 2. It reads its short lists. A document is a pivot if its score from these, plus the block maxima of
-   the query's long lists, reaches the threshold.
+   the query's long lists, reaches the threshold, which rises from block to block.
 3. The long lists are decoded, and scores completed, only where there is a pivot.
 """
 
@@ -26,10 +26,12 @@ from nightledger.llm.arrays import find, offsets_of, owners_of, ranges, run_offs
 SCORE_UNIT = 2.0**-24
 
 _BATCH_QUERIES = 512
-_BATCH_TERMS = 2**18
+_BATCH_TERMS = 2**19
 _LONG_LISTS = 2048
-# A list is long if this share of a batch's query-document pairs have its term in some block.
-_LONG_SHARE = 1 / 128
+_QUERIES_PER_STEP = 8
+# A list is long if this share of the shard's documents have its term, or else if this share of a
+# batch's query-document pairs do in some block.
+_LONG_IN_SHARD, _LONG_IN_BATCH = 1 / 4, 1 / 64
 
 
 @dataclass(frozen=True)
@@ -109,9 +111,9 @@ class Queries:
         known, places = find(frequencies["term"], self.vocabulary)
         holders[known] = frequencies["holders"].to_numpy()[places]
         self.idf = bm25.idf(holders)
-        numbers = np.arange(len(bags.ids))
-        cuts = run_offsets(numbers // _BATCH_QUERIES, bags.offsets[:-1] // _BATCH_TERMS)
-        self.batches = [bags.take(numbers[a:b]).alike_together() for a, b in pairwise(cuts)]
+        loads = np.maximum(np.diff(bags.offsets), _BATCH_TERMS // _BATCH_QUERIES)
+        cuts = run_offsets(offsets_of(loads)[:-1] // _BATCH_TERMS)
+        self.batches = [bags.take(np.arange(a, b)).alike_together() for a, b in pairwise(cuts)]
 
 
 class BlockMaxIndex:
@@ -123,20 +125,23 @@ class BlockMaxIndex:
         terms, slots = np.repeat(terms, shard.list_lengths[asked]), shard.slots[postings]
         counts, lengths = shard.counts[postings], shard.doc_lengths[slots]
         self._scores = bm25.term_scores(queries.idf[terms], counts, lengths)
-        blocks, places = np.divmod(slots, block_docs)
-        self._places = places.astype(np.min_scalar_type(block_docs - 1))
-        self._doc_ids, self._block_docs = shard.doc_ids, block_docs
+        self._slots, self._doc_ids, self._block_docs = slots, shard.doc_ids, block_docs
+        self._block_count = len(shard.doc_ids) // block_docs + 1
         self.completed_scores = 0
 
         # A segment is the part of one list that lies in one block.
-        self._segments = run_offsets(terms, blocks)
-        self._blocks = blocks[self._segments[:-1]]
-        self._maxima = np.maximum.reduceat(self._scores, self._segments[:-1])
-        segment_terms = terms[self._segments[:-1]]
-        lists = run_offsets(segment_terms)
-        self._first_segment = np.zeros(len(queries.vocabulary), np.int64)
-        self._first_segment[segment_terms[lists[:-1]]] = lists[:-1]
-        self._segment_counts = np.bincount(segment_terms, minlength=len(queries.vocabulary))
+        self._segments = run_offsets(terms, slots // block_docs)
+        self._block_maxima = np.maximum.reduceat(self._scores, self._segments[:-1])
+        lists = run_offsets(terms[self._segments[:-1]])
+
+        def by_term(values: np.ndarray) -> np.ndarray:
+            spread = np.zeros(len(queries.vocabulary), values.dtype)
+            spread[terms[self._segments[lists[:-1]]]] = values
+            return spread
+
+        self._first_segment, self._segment_counts = by_term(lists[:-1]), by_term(np.diff(lists))
+        self._list_maxima = by_term(np.maximum.reduceat(self._block_maxima, lists[:-1]))
+        self._fullest_segment = by_term(np.maximum.reduceat(np.diff(self._segments), lists[:-1]))
 
     def top(self, batch: Bags, terms: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, ...]:
         """The query, document id and score of the hits that enter a query's top k, best first.
@@ -155,40 +160,28 @@ class BlockMaxIndex:
         self, batch: Bags, terms: np.ndarray, best: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
         size, k = self._block_docs, best.shape[1]
-        starts, lengths, maxima = self._by_block_and_term(terms)
         askers, weights = owners_of(np.diff(batch.offsets)), batch.counts.astype(float)
-        shares = np.bincount(batch.terms) / len(best) * lengths.max(axis=0) / size
-        long = np.flatnonzero(shares >= _LONG_SHARE)
-        long = long[np.argsort(-shares[long])[:_LONG_LISTS]]
-        is_long, columns = find(long, batch.terms)
+        asked = terms[batch.terms]
+        live = run_sums(weights * self._list_maxima[asked], batch.offsets) >= best[:, 0]
+
+        long = self._long_lists(terms, np.bincount(batch.terms) / len(best))
+        starts, lengths, maxima = self._by_block_and_term(long)
+        is_long, columns = find(long, asked)
         long_weights = np.zeros((len(best), len(long)))
         long_weights[askers[is_long], columns] = weights[is_long]
-        long_bounds = maxima[:, long] @ long_weights.T
-        askers, short, weights = askers[~is_long], batch.terms[~is_long], weights[~is_long]
-        by_asker, short = np.searchsorted(askers, np.arange(len(best) + 1)), short.astype(np.int64)
+        long_bounds = maxima @ long_weights.T
+        short = live[askers] & ~is_long
+        from_short = self._read_whole(askers[short], asked[short], weights[short], len(best))
+        bounds = from_short.max(axis=2).T + long_bounds
 
         # The most promising blocks come first, to raise the thresholds early.
-        for block in np.argsort(-long_bounds.sum(axis=1)):
+        for block in np.argsort(-bounds.sum(axis=1)):
             thresholds = np.maximum(best[:, 0], SCORE_UNIT)
-            needed = thresholds - long_bounds[block]
-            live = run_sums(weights * maxima[block][short], by_asker) >= needed
-            if not live.any():
-                continue
-
-            counts = lengths[block][short]
-            read = np.flatnonzero(live[askers] & (counts > 0))
-            counts = counts[read]
-            postings = ranges(starts[block][short[read]], counts)
-            cells, gains = np.repeat(askers[read] * size, counts), np.repeat(weights[read], counts)
-            cells += self._places.take(postings)
-            gains *= self._scores.take(postings)
-            partial = np.bincount(cells, gains, len(best) * size).reshape(-1, size)
-            pivoted = np.flatnonzero(live & (partial.max(axis=1) >= needed))
+            pivoted = np.flatnonzero(live & (bounds[block] >= thresholds))
             if not len(pivoted):
                 continue
-
-            decoded = self._decoded(starts[block][long], lengths[block][long])
-            scores = long_weights[pivoted] @ decoded + partial[pivoted]
+            scores = long_weights[pivoted] @ self._decoded(starts[block], lengths[block])
+            scores += from_short[pivoted, block]
             self.completed_scores += scores.size
 
             gaining = scores.max(axis=1) >= thresholds[pivoted]
@@ -197,21 +190,52 @@ class BlockMaxIndex:
             rows, places = np.nonzero(scores >= np.maximum(best[queries, :1], SCORE_UNIT))
             yield queries[rows], self._doc_ids[block * size + places], scores[rows, places]
 
+    def _long_lists(self, terms: np.ndarray, query_shares: np.ndarray) -> np.ndarray:
+        shares = np.maximum(
+            self._lists(terms)[1] / max(len(self._doc_ids), 1) / _LONG_IN_SHARD,
+            query_shares * self._fullest_segment[terms] / self._block_docs / _LONG_IN_BATCH,
+        )
+        long = np.flatnonzero(shares >= 1)
+        return terms[long[np.argsort(-shares[long])[:_LONG_LISTS]]]
+
+    def _lists(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the length of each term's list."""
+        first = self._first_segment[terms]
+        starts = self._segments[first]
+        return starts, self._segments[first + self._segment_counts[terms]] - starts
+
+    def _read_whole(
+        self, askers: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int
+    ) -> np.ndarray:
+        """The scores that whole lists give, by query, block and place in the block.
+
+        Only a few queries are taken at a time, so that their scores stay in the processor's cache.
+        """
+        width = self._block_count * self._block_docs
+        scores, (starts, lengths) = np.zeros(queries * width), self._lists(terms)
+        for first, end in pairwise(run_offsets(askers // _QUERIES_PER_STEP)):
+            counts = lengths[first:end]
+            postings = ranges(starts[first:end], counts)
+            cells = np.repeat(askers[first:end] * width, counts) + self._slots.take(postings)
+            gains = np.repeat(weights[first:end], counts) * self._scores.take(postings)
+            np.add.at(scores, cells, gains)
+        return scores.reshape(queries, self._block_count, self._block_docs)
+
     def _decoded(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Some segments as rows with a score, or 0, for each document of their block."""
-        postings = ranges(starts, lengths)
-        rows = np.zeros(len(starts) * self._block_docs)
-        cells = np.repeat(np.arange(0, len(rows), self._block_docs), lengths)
-        rows[cells + self._places.take(postings)] = self._scores.take(postings)
-        return rows.reshape(-1, self._block_docs)
+        postings, size = ranges(starts, lengths), self._block_docs
+        rows, slots = np.zeros(len(starts) * size), self._slots.take(postings)
+        first_slot = slots.max(initial=0) // size * size
+        cells = np.repeat(np.arange(0, len(rows), size) - first_slot, lengths)
+        rows[cells + slots] = self._scores.take(postings)
+        return rows.reshape(-1, size)
 
     def _by_block_and_term(self, terms: np.ndarray) -> Iterator[np.ndarray]:
         """Tables of the start, the length and the maximum of each term's segment in each block."""
         segments = ranges(self._first_segment[terms], self._segment_counts[terms])
-        cells = self._blocks[segments], owners_of(self._segment_counts[terms])
-        starts = self._segments[segments].astype(np.int32)
-        lengths = self._segments[segments + 1].astype(np.int32) - starts
-        for values in (starts, lengths, self._maxima[segments]):
-            table = np.zeros((len(self._doc_ids) // self._block_docs + 1, len(terms)), values.dtype)
+        starts = self._segments[segments]
+        cells = self._slots[starts] // self._block_docs, owners_of(self._segment_counts[terms])
+        for values in (starts, self._segments[segments + 1] - starts, self._block_maxima[segments]):
+            table = np.zeros((self._block_count, len(terms)), values.dtype)
             table[cells] = values
             yield table

@@ -85,3 +85,26 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     _, doc_ids, _ = index.top(*asked.batches[0], best=np.zeros((1, 1)))
     assert doc_ids.tolist() == [0]
     assert index.completed_scores == 10
+
+
+def test_thresholds_carried_from_shard_to_shard_lose_no_hit():
+    chance, k = np.random.default_rng(0), 5
+    counts = chance.poisson(3 / np.arange(1, 81), (600, 80))
+    counts[::7] = counts[0]
+    texts, terms = np.nonzero(counts)
+    offsets = np.searchsorted(texts, np.arange(len(counts) + 1))
+    bags = Bags(np.arange(len(counts)), offsets, terms, counts[texts, terms])
+    lengths, holders = counts.sum(axis=1, keepdims=True), np.bincount(terms)
+    bm25 = Bm25(len(counts), lengths.mean())
+    frequencies = pa.table({"term": np.arange(len(holders)), "holders": holders})
+    asked = Queries(bags.take(np.arange(40)), frequencies, bm25)
+
+    ((batch, batch_terms),) = asked.batches
+    best, hits = np.zeros((40, k)), defaultdict(list)
+    for part in np.split(chance.permutation(len(counts)), 4):
+        index = BlockMaxIndex(Shard.of(bags.take(part)), asked, bm25, block_docs=8)
+        for query, doc_id, score in zip(*index.top(batch, batch_terms, best)):
+            hits[batch.ids[query]].append((-score, doc_id))
+    scores = counts[:40] @ bm25.term_scores(bm25.idf(holders), counts, lengths).T
+    for query, row in enumerate(scores):
+        assert sorted(hits[query])[:k] == sorted(zip(-row, range(len(row))))[:k]
