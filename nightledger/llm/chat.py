@@ -41,11 +41,8 @@ def format_conversations(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    placed = _placed(turns, word_count(F.col("text")) if tokens is None else tokens)
-    is_system = (F.col("turn.place") == 0) & (F.col("turn.role") == "system")
-    systems = stage(placed.where(is_system).select("conv_id", F.col("turn").alias("system")))
+    placed = stage(_placed(turns, word_count(F.col("text")) if tokens is None else tokens))
     segments = _segments(placed, budget * _BUDGETS_PER_SEGMENT, history)
-    segments = with_facts(segments, systems, {"conv_id": F.col("conv_id")})
     return _formatted(_windows(segments, budget, history), budget)
 
 
@@ -73,12 +70,22 @@ def _placed(turns: DataFrame, tokens: Column) -> DataFrame:
 
 
 def _segments(placed: DataFrame, length: int, history: int) -> DataFrame:
-    """The ``turns`` that start in each segment, after those that it may need as history."""
+    """The ``turns`` that start in each segment, after the ``system`` turn and possible history."""
+
+    def is_system(turn: Column) -> Column:
+        return (turn["place"] == 0) & (turn["role"] == "system")
+
     start = F.col("turn.start")
     begins = [position - position % length for position in (start, start + history)]
     copies = placed.withColumn("begin", F.explode(F.array_distinct(F.array(*begins))))
-    in_order = F.sort_array(F.collect_list("turn"))
-    return copies.groupBy("conv_id", "begin").agg(in_order.alias("turns"))
+    later = copies.where("begin > 0").select("conv_id", "begin").distinct()
+    systems = placed.where(is_system(F.col("turn")))
+    retained = with_facts(later, systems, {"conv_id": F.col("conv_id")}).dropna(subset="turn")
+
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    segments = copies.unionByName(retained).groupBy("conv_id", "begin").agg(in_order)
+    first = F.get("turns", 0)
+    return segments.withColumn("system", F.when(is_system(first), first))
 
 
 def _windows(segments: DataFrame, budget: int, history: int) -> DataFrame:

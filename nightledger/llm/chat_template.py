@@ -15,17 +15,19 @@ TURN_END = "</s>\n"
 # This template's markers, and those that other common templates would read as a turn.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "[INST]", "[/INST]")
 
-# The place after a control string's first character, however often it was escaped before.
-_INSIDE_CONTROL = "|".join(rf"(?<=\Q{s[0]}\E)(?=\\*\Q{s[1:]}\E)" for s in CONTROL_STRINGS)
+# The first character of a control string, however often that was escaped before.
+_FIRSTS = "".join(control[0] for control in CONTROL_STRINGS)
+_RESTS = "|".join(rf"(?<=\Q{s[0]}\E)(?=\\*\Q{s[1:]}\E)" for s in CONTROL_STRINGS)
+_CONTROL_START = rf"[\Q{_FIRSTS}\E](?:{_RESTS})"
 
 
 def escape(text: Column) -> Column:
     r"""Break up control strings, ``</s>`` to ``<\/s>`` and that to ``<\\/s>``; change no more."""
-    return F.regexp_replace(text, _INSIDE_CONTROL, r"\\")
+    return F.regexp_replace(text, _CONTROL_START, r"$0\\")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(?=\\)(?:{_INSIDE_CONTROL})\\", "")
+    return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
 
 
 def header(role: Column) -> Column:
