@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.shingle_index import ShingleIndex
 from nightledger.llm.verification import BLOCK_SETS, all_links, linked_groups
-from nightledger.operators.lookup import lookup
+from nightledger.operators.lookup import hashable_columns, lookup
 from nightledger.runtime import Stage, scratch_tables, stage
 
 # Shuffling one signature costs about as much as scanning this many entries of a list.
@@ -68,17 +68,16 @@ class JaccardJoin:
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep the first document of each group, with all its columns, and all rows without an id.
 
-        Of rows with the same id and text, one stays.
+        Of rows with the same id and text, one stays, and their values alone decide which.
         """
         groups = self.groups(docs)
         later = stage(groups.where("doc_id <> component_id").select("doc_id"))
-        packed = docs.select("doc_id", F.struct("*").alias("row"))
-        kept = packed.join(later, "doc_id", "left_anti")
+        named, nameless = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
         if not groups.where("n_rows > 1").isEmpty():
-            same = Window.partitionBy("doc_id", F.md5("row.text")).orderBy("doc_id")
-            kept = kept.withColumn("copy", F.row_number().over(same))
-            kept = kept.where("copy = 1 OR doc_id IS NULL")
-        return kept.select("row.*")
+            named = _without_repeats(named)
+        packed = named.select("doc_id", F.struct("*").alias("row"))
+        kept = packed.join(later, "doc_id", "left_anti").select("row.*")
+        return kept if nameless.isEmpty() else kept.union(nameless)
 
     def _prepared(self, docs: DataFrame, store: Stage) -> tuple[DataFrame, DataFrame]:
         """The documents with their representatives, and those of the latter that may have links."""
@@ -141,3 +140,12 @@ def cheapest_boundary(costs: Mapping[int, tuple[float, float]], percent: int) ->
         )
 
     return min(range(max(costs, default=0) * 100 // percent + 1), key=total)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row per id and text. Each task drops its own repeats before the shuffle."""
+    tie_break = F.xxhash64(*hashable_columns(docs)).alias("tie_break")
+    digest = F.md5("text").alias("digest")
+    packed = docs.select("doc_id", digest, tie_break, F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("tie_break"))
+    return packed.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -116,3 +116,14 @@ def test_components_of_a_long_chain_and_a_star(spark, at_scale):
     found = smallest_reachable(spark.createDataFrame(links, "a BIGINT, b BIGINT"), stage)
     sizes = found.groupBy("component").agg(F.count_distinct("node"), F.count("*")).toDF(*"abc")
     assert tuples(sizes) == [(-199, 200, 200), (min(chain), 59, 59)]
+
+
+def test_a_hot_row_is_thinned_before_the_shuffle_and_the_same_one_stays(spark):
+    text = prose("hot", 30)
+    rows = [*((1, text, f"source {n % 7}") for n in range(300)), *[(None, text, "no id")] * 3]
+    kept = JaccardJoin().drop_near_duplicates(documents(spark, rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 1, Partial" in plan
+    assert tuples(kept, "doc_id") == [(None,)] * 3 + [(1,)]
+    reordered = JaccardJoin().drop_near_duplicates(documents(spark, rows[::-1], 5))
+    assert tuples(reordered) == tuples(kept)
