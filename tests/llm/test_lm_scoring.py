@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 from functools import cache
@@ -73,6 +74,33 @@ def test_odd_rows_under_the_existing_scores_equal_brute_force(spark, frequent_wo
     assert [row[-1] - math.log10(end) for row in found] == pytest.approx(scores)
 
 
+def unigram_model_file(chance: dict[str, float]) -> bytes:
+    """A SentencePiece model with just these pieces and the unknown one, in protobuf's encoding."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    pieces = (entry(piece, math.log(value), kind=1) for piece, value in chance.items())
+    return entry("<unk>", 0.0, kind=2) + b"".join(pieces)
+
+
+def test_a_unigram_model_keeps_the_ratios_of_its_own_scores(tmp_path):
+    # This vocabulary is made up for the test.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file({"▁": 0.3, "a": 0.25, "b": 0.05, "▁a": 0.15, "ab": 0.25}))
+    model = PieceModel.from_file(str(path))
+    chance = dict(zip(model.pieces, np.exp(model.log_weights)))
+    assert sum(chance.values()) == pytest.approx(1)
+
+    scale = chance[b" "] / 0.3
+    assert chance[b"z"] == pytest.approx(0.05 * scale)
+    ways = 0.3 * 0.25 * 0.05 * scale**3 + (0.15 * 0.05 + 0.3 * 0.25) * scale**2
+    lattice = Lattice([b"ab"], PieceTrie(model.pieces), model.log_weights)
+    assert lattice.log_marginals() == pytest.approx([math.log(ways)])
+
+
 def test_a_very_long_word_does_not_underflow():
     lattice = Lattice([b"q\xff" * 3000], PieceTrie(MODEL.pieces), MODEL.log_weights)
     assert -np.inf < lattice.log_marginals()[0] < -10_000
