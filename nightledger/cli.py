@@ -30,6 +30,8 @@ from nightledger.sources.catalog import Warehouse
 from nightledger.sources.database import Database, DatabaseSettings
 from nightledger.sources.processed_csv import read_processed
 from nightledger.sources.tables import TableFolder, read_table
+from nightledger.streaming.area_activity import AreaActivity
+from nightledger.streaming.fact_ingest import FactIngest
 from nightledger.streaming.night_state import NightState
 from nightledger.streaming.review_totals import ReviewTotals
 
@@ -48,7 +50,9 @@ _STORES = {
     "fact_upsert": StoredFact,
     "monthly_summary_refresh": MonthlySummary,
     "warehouse_incremental_refresh": LiveWarehouse,
+    "stream_fact_ingest": FactIngest,
     "stream_night_state": NightState,
+    "stream_daily_area_activity": AreaActivity,
     "stream_review_summary": ReviewTotals,
 }
 

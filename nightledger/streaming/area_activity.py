@@ -13,7 +13,7 @@ from nightledger.functions.money import TOTAL, mean_amount, sum_cents, to_cents
 from nightledger.functions.parsing import readable_amount
 from nightledger.plans.cleaning import label
 from nightledger.schemas import AREA_GROUP
-from nightledger.sources.versions import AppendedTable, StoredTable
+from nightledger.sources.versions import ChangeLog, StoredTable
 from nightledger.streaming.base import TableStream, not_seen_before
 
 _UPDATE = {
@@ -36,19 +36,22 @@ _TOTALS = {
 
 
 class AreaActivity(TableStream):
-    """Counts each update once; those that arrive after ``late_after`` are counted apart."""
+    """Counts each update once; those that arrive after ``late_after`` are counted apart.
+
+    Only new batches need the ``listings``; reading and compacting don't.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        listings: DataFrame,
+        listings: DataFrame | None = None,
         late_after: timedelta = timedelta(hours=72),
     ):
         super().__init__(folder)
-        self._areas = listings.select(F.col("id").alias("listing_id"), label(AREA_GROUP))
+        self._listings = listings
         self._late_after = late_after
-        self.seen = AppendedTable(spark, f"{folder}/seen", _UPDATE, by="scrape_month")
+        self.seen = ChangeLog(spark, f"{folder}/seen", _UPDATE, by="scrape_month")
         self.table = StoredTable(spark, f"{folder}/activity", {**_KEY, **_TOTALS})
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -68,6 +71,7 @@ class AreaActivity(TableStream):
         # Copies of an update share their day of sighting, so other months needn't be searched.
         earlier = self.seen.read_touched_by(batch)
         self.seen.write(not_seen_before(batch, earlier, ["update_id"]), number)
+        areas = self._listings.select(F.col("id").alias("listing_id"), label(AREA_GROUP))
         added = (
             self.seen.read_version(number)
             .groupBy("listing_id", "scrape_date")
@@ -78,12 +82,16 @@ class AreaActivity(TableStream):
                 sum_cents(F.col("cents")).alias("price_total"),
                 F.count_if(~F.col("timely")).alias("late_updates"),
             )
-            .join(self._areas, "listing_id")
+            .join(areas, "listing_id")
             .drop("listing_id")
         )
         merged = self.table.read().unionByName(added).groupBy(*_KEY)
         self.table.write(merged.agg(*(F.sum(name).alias(name) for name in _TOTALS)), number)
 
+    def compact(self) -> None:
+        """Rewrite the updates seen so far as one sorted run of files for each month."""
+        self.seen.compact(lambda updates: updates.sort("scrape_month", "update_id"))
+
     def read(self) -> DataFrame:
         average = mean_amount(F.col("price_total"), F.col("priced_updates")).alias("average_price")
         return self.table.read().select(

@@ -12,7 +12,7 @@ from nightledger.plans.cleaning import listing_prices
 from nightledger.plans.star import fact_rows
 from nightledger.schemas import CALENDAR_COLUMNS, FACT_AVAILABILITY, ddl
 from nightledger.sources.layout import MONTH, with_month
-from nightledger.sources.versions import AppendedTable
+from nightledger.sources.versions import ChangeLog
 from nightledger.streaming.base import TableStream
 
 ACCEPTED = "accepted"
@@ -28,18 +28,20 @@ class FactIngest(TableStream):
     """Appends to the fact and to the quarantine in one write, with a folder per outcome.
 
     A stream has no median to fall back on, so a night needs its own or its listing's price.
+    Only new batches need the ``listings``; reading and compacting don't.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame | None = None):
         super().__init__(folder)
-        self._prices = listing_prices(listings).withColumn("known", F.lit(True))
-        self.table = AppendedTable(spark, f"{folder}/nights", _COLUMNS, by="outcome")
+        self._listings = listings
+        self.table = ChangeLog(spark, f"{folder}/nights", _COLUMNS, by="outcome")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select(*CALENDAR_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        priced = lookup(batch, self._prices, "listing_id").withColumns(
+        prices = listing_prices(self._listings).withColumn("known", F.lit(True))
+        priced = lookup(batch, prices, "listing_id").withColumns(
             {
                 "as_sent": F.struct(*CALENDAR_COLUMNS),
                 "price": F.coalesce(readable_amount("price"), "listing_price"),
@@ -59,6 +61,16 @@ class FactIngest(TableStream):
         )
         self.table.write(rows, number)
 
+    def compact(self) -> None:
+        """Rewrite the batches' files as ranges of dates and listings, with a busy night split."""
+        order = ("outcome", "date_id", "listing_id")
+
+        def in_ranges(rows: DataFrame) -> DataFrame:
+            ranges = rows.repartitionByRange(*order, F.spark_partition_id())
+            return ranges.sortWithinPartitions(*order)
+
+        self.table.compact(in_ranges)
+
     def fact(self) -> DataFrame:
         accepted = self.table.read().where(F.col("outcome") == ACCEPTED)
         return accepted.select(*FACT_AVAILABILITY.columns)

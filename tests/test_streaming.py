@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nightledger.cli import main
 from nightledger.sources.files import Location
 from nightledger.sources.tables import read_table, stream_table
 from nightledger.streaming import queries
+from nightledger.streaming.area_activity import AreaActivity
 from nightledger.streaming.fact_ingest import FactIngest
 from nightledger.streaming.night_state import NightState
 from nightledger.streaming.review_totals import ReviewTotals
@@ -77,6 +79,25 @@ def test_a_small_batch_writes_little_and_compaction_changes_nothing(
     assert_same_rows(stream.read(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "kind", "log"),
+    [
+        ("stream_fact_ingest", FactIngest, "table"),
+        ("stream_daily_area_activity", AreaActivity, "seen"),
+    ],
+)
+def test_batches_fold_into_one_folder_and_a_replayed_one_counts_once(
+    spark, awkward_dir, tmp_path, name, kind, log
+):
+    stream = kind(spark, str(tmp_path), read_table(spark, awkward_dir, "listings"))
+    rows = awkward_market()[SOURCES[name]]
+    for number in (0, 0, 1):
+        stream.store(stream.prepare(as_frame(spark, SOURCES[name], rows[number::2])), number)
+        assert main(["compact", name, "--output", str(tmp_path)], spark) == 0
+    assert len(getattr(stream, log).live_folders()) == 1
+    assert_same_rows(stream.read(), stated(name, awkward_dir))
+
+
 def test_refused_rows_are_kept_as_they_were_sent(spark, worked_dir, tmp_path):
     ingest = FactIngest(spark, str(tmp_path), read_table(spark, worked_dir, "listings"))
     ingest.catch_up(stream_table(spark, worked_dir, "calendar"))
