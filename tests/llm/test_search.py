@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nightledger.llm import queries
+from nightledger.llm import queries, wand
 from nightledger.llm.search import SearchIndex
 from nightledger.llm.wand import Bags, BlockMaxIndex, Bm25, Queries, Shard
 from tests.compare import tuples
@@ -108,3 +108,34 @@ def test_thresholds_carried_from_shard_to_shard_lose_no_hit():
     scores = counts[:40] @ bm25.term_scores(bm25.idf(holders), counts, lengths).T
     for query, row in enumerate(scores):
         assert sorted(hits[query])[:k] == sorted(zip(-row, range(len(row))))[:k]
+
+
+def search_table(counts: np.ndarray, query: np.ndarray, k: int, block_docs: int) -> BlockMaxIndex:
+    """Search term counts by document, kept in that order, and check the hits by brute force."""
+    terms, slots = np.nonzero(counts.T)
+    ids, vocabulary = map(np.arange, counts.shape)
+    lengths, holders = counts.sum(axis=1), np.count_nonzero(counts, axis=0)
+    bm25 = Bm25(len(ids), lengths.mean())
+    bag = Bags(ids[:1], np.array([0, len(query)]), vocabulary[: len(query)], query)
+    asked = Queries(bag, pa.table({"term": vocabulary, "holders": holders}), bm25)
+    shard = Shard(ids, lengths, vocabulary, holders, slots, counts[slots, terms])
+    index = BlockMaxIndex(shard, asked, bm25, block_docs)
+    _, doc_ids, scores = index.top(*asked.batches[0], best=np.zeros((1, k)))
+    exact = bm25.term_scores(bm25.idf(holders), counts, lengths[:, None])[:, : len(query)] @ query
+    assert list(zip(-scores, doc_ids)) == sorted(zip(-exact, ids))[:k]
+    return index
+
+
+def test_terms_that_crowd_one_block_do_not_keep_the_others_from_being_skipped():
+    counts = np.tile(np.eye(100, dtype=np.int64), (10, 1))
+    counts[:100, :20] = np.tile(np.eye(4), (25, 5))
+    index = search_table(counts, np.ones(20, np.int64), k=3, block_docs=100)
+    assert index.completed_scores == 100
+
+
+@pytest.mark.parametrize("room", [0, 5, 10_000])
+def test_dense_segments_without_room_in_the_table_lose_no_hit(monkeypatch, room):
+    monkeypatch.setattr(wand, "_DENSE_SCORES", room * 200)
+    chance = np.random.default_rng(1)
+    counts = chance.poisson(1 / np.arange(1, 81), (900, 80))
+    search_table(counts, chance.integers(1, 4, 70), k=10, block_docs=200)
