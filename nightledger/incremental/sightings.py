@@ -32,7 +32,7 @@ def updated_raw_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     records = union_all([raw["listings"], raw["listing_updates"]])
     listings = latest_per_key(records, ["id"], SIGHTING_ORDER).select(*LISTING_COLUMNS)
     nights = stage(latest_per_night(raw["calendar_updates"]).select(*CALENDAR_COLUMNS))
-    untouched = lookup(raw["calendar"], nights.select(*NIGHT), NIGHT, "left_anti")
+    untouched = lookup(raw["calendar"], nights.select(*NIGHT), NIGHT, "left_anti", sized=True)
     calendar = untouched.unionByName(nights)
     return {"listings": stage(listings), "calendar": stage(calendar), "reviews": raw["reviews"]}
 

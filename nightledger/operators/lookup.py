@@ -1,4 +1,4 @@
-"""Many-to-few joins that survive hot keys and shuffle no more than they must."""
+"""Many-to-few joins and groupings that survive hot keys and shuffle no more than they must."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from nightledger.runtime import materialize
+from nightledger.runtime import materialize, partitions_for, session_partitions, union_all
 
 _PROBE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
@@ -22,6 +22,7 @@ def lookup(
     how: str = "left",
     like: DataFrame | None = None,
     counts: DataFrame | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
@@ -33,19 +34,24 @@ def lookup(
     Hot keys are taken from ``counts``, the keys with their ``count``, if those are known. Else they
     are estimated from a sample, which decides where rows are joined but never whether. It is drawn
     from ``like``, if that cheaper frame has much the same keys as ``rows``.
+
+    A ``sized`` join counts the rows that it has to shuffle, and takes more partitions than the
+    session's if it needs them to keep what one task sorts small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
     if counts is None:
-        probe = (rows if like is None else like).select(*keys)
-        counts = probe.sample(fraction=_PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    hot_keys = F.broadcast(_hot_keys(counts, keys))
+        counts = _sampled_counts(rows if like is None else like, keys)
+    usual = session_partitions(rows.sparkSession)
+    partitions = max(usual, partitions_for(rows)) if sized else usual
+    hot_keys = F.broadcast(_hot_keys(counts, keys, partitions))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = marked.select(*side.columns, salt.alias("_salt"))
+        return marked.repartition(partitions, *keys, "_salt") if partitions > usual else marked
 
     pieces = F.coalesce("_pieces", F.lit(1))
     salted = with_salt(rows, _spread(hashable_columns(rows), pieces))
@@ -53,6 +59,20 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group ``rows`` by integer or text ``keys`` that are nearly unique, though any may be hot.
+
+    Aggregating before the shuffle would gain nothing for most keys, and hold a task's whole input
+    in memory. So only the hot keys are; the others are first dealt into partitions of a fixed size.
+    """
+    partitions = max(partitions_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    hot_keys = F.broadcast(_hot_keys(_sampled_counts(rows, keys), keys, partitions))
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    hot, others = (rows.join(hot_keys, is_hot, how) for how in ("left_semi", "left_anti"))
+    parts = (hot, others.repartition(partitions, *keys))
+    return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)
+
+
 def probably_in(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], negate: bool = False
 ) -> DataFrame:
@@ -105,12 +125,15 @@ def _spread(columns: Sequence[Column], pieces: Column) -> Column:
     return F.pmod(F.hash(*columns) % pieces + F.spark_partition_id(), pieces)
 
 
-def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0).groupBy(*keys).count()
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     """The hashes of the keys that outgrow one piece, with the number of pieces each needs.
 
     The shares add up to one, so there are fewer such keys than pieces in the whole shuffle.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * _PIECES_PER_PARTITION * partitions).cast("int")
     hot = counts.withColumn("_pieces", pieces).where(F.col("_pieces") > 1)

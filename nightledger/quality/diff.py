@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import sum_cents, to_cents
-from nightledger.operators.lookup import lookup
+from nightledger.operators.lookup import aggregate_by_key, lookup
 from nightledger.runtime import union_all
 from nightledger.schemas import DIM_LISTING, FACT_AVAILABILITY, WAREHOUSE_TABLES, Table, Tables
 
@@ -21,7 +21,7 @@ def compare_builds(old: Tables, new: Tables) -> DataFrame:
 
     A room type or a location is known by its values, and any other row by its key. An identity is
     ``added``, ``removed``, ``changed`` (repeats count), ``renumbered`` or ``unchanged``. Its rows
-    are compared by sums of 64-bit hashes, so each table takes one shuffle with map-side sums.
+    are compared by sums of 64-bit hashes, so each table takes one shuffle and no sort.
     """
     return union_all(_compare(table, old, new) for table in WAREHOUSE_TABLES)
 
@@ -41,10 +41,15 @@ def _compare(table: Table, old: Tables, new: Tables) -> DataFrame:
         change = change.when(_differ(numbers), "renumbered")
 
     revenue = F.zeroifnull("estimated_revenue") if table is FACT_AVAILABILITY else F.lit(None)
-    identities = rows.groupBy(*(values if table in _NUMBERED.values() else table.key)).agg(
+    outcome = (
         change.otherwise("unchanged").alias("change_type"),
         F.sum(F.col("sign") * to_cents(revenue)).alias("cents"),
     )
+    if table is FACT_AVAILABILITY:
+        identities = aggregate_by_key(rows, table.key, *outcome)
+    else:
+        identity = values if table in _NUMBERED.values() else table.key
+        identities = rows.groupBy(*identity).agg(*outcome)
     return identities.groupBy(F.lit(table.name).alias("table_name"), "change_type").agg(
         F.count("*").alias("identity_count"), sum_cents(F.col("cents")).alias("revenue_change")
     )

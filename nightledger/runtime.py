@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
@@ -23,6 +24,9 @@ Stage = Callable[[DataFrame], DataFrame]
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# So many nights take a task about 200 MB to sort or to group.
+ROWS_PER_TASK = 2**21
+
 # Results never depend on these; they only make the jobs cheaper.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -118,6 +122,16 @@ def _written(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def session_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle gets unless it asks for a number."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The partitions that narrow ``rows`` fill. They are counted, as file sizes say little."""
+    return math.ceil(rows.count() / ROWS_PER_TASK)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that small ones don't idle the cluster.
 

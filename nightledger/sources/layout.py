@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_of_date_id
+from nightledger.runtime import partitions_for, session_partitions
 
 MONTH = "month_id"
 
@@ -18,7 +19,11 @@ def by_month_and_listing(nights: DataFrame, day: str = "date_id") -> DataFrame:
 
     Every file gets its own range of listings, so a lookup by date reads one folder and a lookup
     by listing skips all but one file in each. Ranges have equal sizes: a busy listing is cut by
-    day, and a busy day by the partition its rows came from.
+    day, and a busy day by the partition its rows came from. If the session's partitions are too
+    few for the rows, there are more ranges, so what one task sorts doesn't grow with the table.
     """
     order = (MONTH, "listing_id", day)
-    return nights.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+    ranges = (*order, F.spark_partition_id())
+    if (partitions := partitions_for(nights)) > session_partitions(nights.sparkSession):
+        ranges = (partitions, *ranges)
+    return nights.repartitionByRange(*ranges).sortWithinPartitions(*order)
