@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from nightledger.streaming.base import TableStream
 
 ACCEPTED = "accepted"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# More than there are outcomes, since Spark goes back to sorting on reaching this number.
+_OPEN_FILES = 8
+
 _COLUMNS = {
     **FACT_AVAILABILITY.spark_types,
     "refused_row": f"STRUCT<{ddl(CALENDAR_COLUMNS)}>",
@@ -41,7 +48,7 @@ class FactIngest(TableStream):
 
     def store(self, batch: DataFrame, number: int) -> None:
         prices = listing_prices(self._listings).withColumn("known", F.lit(True))
-        priced = lookup(batch, prices, "listing_id").withColumns(
+        priced = lookup(batch, prices, "listing_id", sized=True).withColumns(
             {
                 "as_sent": F.struct(*CALENDAR_COLUMNS),
                 "price": F.coalesce(readable_amount("price"), "listing_price"),
@@ -59,7 +66,8 @@ class FactIngest(TableStream):
                 "outcome": F.coalesce(flaw, F.lit(ACCEPTED)),
             }
         )
-        self.table.write(rows, number)
+        with _file_per_outcome(rows.sparkSession):
+            self.table.write(rows, number)
 
     def compact(self) -> None:
         """Rewrite the batches' files as ranges of dates and listings, with a busy night split."""
@@ -93,3 +101,17 @@ class FactIngest(TableStream):
                 F.when(accepted, revenue).alias("estimated_revenue"),
             )
         )
+
+
+@contextmanager
+def _file_per_outcome(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each outcome, instead of sorting all its rows by outcome.
+
+    A running stream has a session of its own, so other jobs don't see the setting.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from nightledger.cli import main
 from nightledger.sources.files import Location
@@ -106,3 +107,28 @@ def test_refused_rows_are_kept_as_they_were_sent(spark, worked_dir, tmp_path):
         (3, "2016-12-31", None, None, "no_price"),
         (3, "2017-01-01", "t", "abc", "no_price"),
     ]
+
+
+def test_a_batch_is_written_without_sorting_it_by_outcome(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    setting, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    before, sorts_from = spark.conf.get(setting), []
+
+    def watched(writer, *args, **options) -> None:
+        sorts_from.append(int(spark.conf.get(setting)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    ingest = FactIngest(spark, str(tmp_path), read_table(spark, awkward_dir, "listings"))
+    ingest.store(read_table(spark, awkward_dir, "calendar"), 0)
+    assert min(sorts_from) > len(list(tmp_path.rglob("outcome=*"))) == 5
+    assert spark.conf.get(setting) == before
+    assert_same_rows(ingest.read(), stated("stream_fact_ingest", awkward_dir))
+
+
+def test_a_batch_too_large_for_the_sessions_partitions(spark, at_scale, awkward_dir, monkeypatch):
+    nights = len(awkward_market()["calendar"])
+    monkeypatch.setattr("nightledger.runtime.ROWS_PER_TASK", nights // 12)
+    ingested = queries.stream_fact_ingest(spark, awkward_dir)
+    assert_same_rows(ingested, stated("stream_fact_ingest", awkward_dir))
